@@ -1,0 +1,40 @@
+"""Chooses where to cut one cell, from a sample of its points."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def choose_cuts(sample: np.ndarray, scales: np.ndarray, capacity: int) -> list[tuple[int, float, int, int, int]]:
+    """A binary tree of cuts whose leaves hold at most ``capacity`` of the sampled points.
+
+    ``sample`` has one row per point; ``scales`` tells how much distance one unit of each axis is worth. A node is
+    ``(axis, bound, node below the bound, node from the bound, depth)``. The root is first; a leaf leads to itself.
+    """
+    nodes, members = [], [(sample, 0)]
+    for node, (points, depth) in enumerate(members):
+        cut = _widest_cut(points, scales) if len(points) > capacity else None
+        if cut is None:
+            nodes.append((0, 0.0, node, node, depth))
+            continue
+        axis, bound = cut
+        below = points[:, axis] < bound
+        nodes.append((axis, bound, len(members), len(members) + 1, depth))
+        members += [(points[below], depth + 1), (points[~below], depth + 1)]
+    return nodes
+
+
+def _widest_cut(points: np.ndarray, scales: np.ndarray) -> tuple[int, float] | None:
+    """The axis and bound whose two sides lie farthest apart, of those that leave a quarter on each side.
+
+    Sides are compared by their medians, so that a few absurd values do not claim every cut.
+    """
+    n, axes = len(points), np.arange(len(scales))
+    ordered = np.sort(points, axis=0)
+    n_below = np.arange(1, n)
+    smaller_side = np.minimum(n_below, n - n_below)[:, None] * (ordered[1:] > ordered[:-1])
+    at, balance = smaller_side.argmax(axis=0) + 1, smaller_side.max(axis=0) / n
+    apart = ordered[(at + n) // 2, axes] / 2 - ordered[(at - 1) // 2, axes] / 2
+    merit = np.where(balance >= 0.25, apart * scales * balance, -1.0)
+    axis = int(merit.argmax())
+    return (axis, float(ordered[at[axis], axis])) if merit[axis] >= 0 else None

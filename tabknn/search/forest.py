@@ -1,0 +1,85 @@
+"""Approximate neighbor lists for long vectors, where no exact search can skip much of the table.
+
+The vectors are partitioned into cells along random directions, several times over, and each is compared only with
+its cellmates. Near vectors share a cell in some of the partitions. Partitions are added until the lists of a fixed
+number of vectors, whose true neighbors are known, are good enough.
+"""
+
+from __future__ import annotations
+
+import math
+import random
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabknn.functions.sqltext import quote
+from tabknn.kernels.tiles import NUMBERS
+from tabknn.runtime import Limits, concurrently, materialize, measure
+from tabknn.search.index import NeighborIndex
+from tabknn.search.lists import closest_others, first_copies
+from tabknn.search.metrics import Axis, VectorMetric
+
+_TRIAL_VECTORS = 1000
+_FIRST_PARTITIONS = 4
+_ELEMENTS_PER_DIRECTION = 3
+# Building and searching one partition costs about as much as comparing each vector with this many cells.
+_CELLS_PER_PARTITION = 4
+
+
+@dataclass(frozen=True)
+class _RandomDirections(VectorMetric):
+    """Cuts along signed sums of a few random elements. These give no valid lower bound, so search home cells only."""
+
+    seed: int = 0
+
+    @property
+    def axes(self) -> list[Axis]:
+        draw = random.Random(self.seed)
+
+        def term() -> str:
+            return f"{draw.choice('+-')} get({NUMBERS}, {draw.getrandbits(30)} % array_size({NUMBERS}))"
+
+        return [Axis(" ".join(term() for _ in range(_ELEMENTS_PER_DIRECTION)), 1.0) for _ in super().axes]
+
+
+def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_column: str, recall: float) -> DataFrame:
+    """Lists like those of ``top_k_others`` in which about the share ``recall`` of the entries are true neighbors.
+
+    Distances are true and every list has its full length. Where the partitions needed would cost as much as the
+    exact search, as in a small table, the exact lists are returned.
+    """
+    spark, key = vectors.sparkSession, quote(id_column)
+    candidates = measure(first_copies(vectors, metric, id_column, k + 1))
+    index = partial(NeighborIndex, candidates.frame, tags=[id_column], scope=metric.dimension)
+    exact_index = index(metric)
+
+    def exact(queries: DataFrame) -> DataFrame:
+        return closest_others(exact_index.nearest(queries, k + 1, [id_column]), id_column, k)
+
+    def cellmates(seed: int) -> DataFrame:
+        hits = index(_RandomDirections(metric.column, metric.norm, seed)).nearest_at_home(vectors, k + 1, [id_column])
+        return hits.drop("n_rows")
+
+    affordable = candidates.n_rows / Limits.of(spark).cell_rows / _CELLS_PER_PARTITION
+    if affordable < _FIRST_PARTITIONS:
+        return exact(vectors)
+
+    trial = exact(vectors.orderBy(F.xxhash64(key), key).limit(_TRIAL_VECTORS))
+    truth = materialize(trial.groupBy(key).agg(F.expr("max(dist) AS _radius"), F.expr("count(*) AS _n_true")))
+    (n_true,) = truth.selectExpr("coalesce(sum(_n_true), 0)").first()
+
+    found, n_made, n_needed = [], 0, _FIRST_PARTITIONS
+    while n_needed <= affordable:
+        found += concurrently(spark, [partial(cellmates, seed) for seed in range(n_made, n_needed)])
+        lists = materialize(closest_others(reduce(DataFrame.unionByName, found).repartition(key).distinct(), id_column, k))
+        n_right = lists.join(F.broadcast(truth), id_column).where("dist <= _radius").count()
+        if n_right >= recall * n_true:
+            full = lists.where(f"neighbor_rank = {k}").select(key)
+            return lists.join(full, id_column, "left_semi").union(exact(vectors.join(full, id_column, "left_anti")))
+        found, n_made = [lists.drop("neighbor_rank")], n_needed
+        # The share of missed neighbors falls about geometrically with the number of partitions.
+        n_needed = 1 + math.ceil(n_made * math.log(1 - recall) / math.log(1 - max(n_right, 0.5) / n_true))
+    return exact(vectors)
