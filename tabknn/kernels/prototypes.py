@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tabknn.kernels.tiles import CATEGORIES, NUMBERS, Cell, Formula, as_matrix
+from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula, as_matrix
+from tabknn.kernels.tiles import Points
 
 _SEED_CANDIDATES = 8
 _SAMPLE_PASSES = 30
@@ -13,11 +14,11 @@ _SAMPLE_PASSES = 30
 
 def distances(rows: pa.RecordBatch, prototypes: pa.RecordBatch, formula: Formula) -> np.ndarray:
     """The matrix of exact distances, with one row per prototype."""
-    return _distances(Cell(rows, formula), prototypes)
+    return _distances(Points(rows, formula), prototypes)
 
 
-def _distances(cell: Cell, prototypes: pa.RecordBatch) -> np.ndarray:
-    return cell.distance(cell.block_of(prototypes), np.arange(len(prototypes))[:, None], np.arange(len(cell.rows)))
+def _distances(points: Points, prototypes: pa.RecordBatch) -> np.ndarray:
+    return points.distances(points.block_of(prototypes), np.arange(len(prototypes))[:, None], np.arange(len(points.rows)))
 
 
 def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int, seed: int) -> pa.RecordBatch:
@@ -25,11 +26,11 @@ def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int,
 
     Most of their travel then costs no pass over the table. There are fewer if the sample has few distinct rows.
     """
-    cell, random = Cell(sample, formula), np.random.default_rng(seed)
-    chosen, nearest = [0], _distances(cell, sample[:1])[0]
+    points, random = Points(sample, formula), np.random.default_rng(seed)
+    chosen, nearest = [0], _distances(points, sample[:1])[0]
     while len(chosen) < n_groups and 0 < nearest.sum() < np.inf:
         candidates = random.choice(len(sample), _SEED_CANDIDATES, p=nearest / nearest.sum())
-        improved = np.minimum(nearest, _distances(cell, sample.take(candidates)))
+        improved = np.minimum(nearest, _distances(points, sample.take(candidates)))
         best = improved.sum(axis=1).argmin()
         chosen, nearest = [*chosen, candidates[best]], improved[best]
 
@@ -37,7 +38,7 @@ def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int,
     codes = categories.indices.to_numpy().reshape(len(sample), -1)
     prototypes, groups = sample.take(chosen), None
     for _ in range(_SAMPLE_PASSES):
-        previous, groups = groups, _distances(cell, prototypes).argmin(axis=0)
+        previous, groups = groups, _distances(points, prototypes).argmin(axis=0)
         if np.array_equal(groups, previous):
             break
         members = [groups == group for group in np.unique(groups)]

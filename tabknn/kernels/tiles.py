@@ -6,54 +6,100 @@ same, bit for bit, as if every pair had been computed exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Columns of the rows that a task receives and returns.
-NUMBERS, CATEGORIES, POINTS, RADIUS, HITS = "_numbers", "_categories", "_points", "_radius", "_hits"
-CELL = "_cell"
+from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula, as_matrix
+
+RADIUS, HITS = "_radius", "_hits"
 
 _PAIRS_PER_STEP = 1 << 19
+# With more than this share of the pairs left, a better bound for all is cheaper than their exact distances.
+_CROWDED = 1 / 16
 _REDUCERS = {"sum": np.add, "min": np.minimum, "max": np.maximum}
 # Clipping never lengthens a distance, and keeps squares finite in 32 bits.
 _FAR = 1e15
 
 
-def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A column of equally long arrays as a matrix with one row each."""
-    return np.asarray(pc.list_flatten(arrays)).reshape(len(arrays), -1)
+class Block(NamedTuple):
+    """Rows as arrays by feature: exact numbers, category codes, and 32-bit offsets from the cell's center."""
 
+    numbers: list[np.ndarray]
+    codes: np.ndarray
+    offsets: np.ndarray
 
-def pack(points: pa.Table) -> bytes:
-    """A cell's points as one value, which Spark then moves as a single row."""
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, points.schema) as writer:
-        writer.write_table(points.combine_chunks())
-    return sink.getvalue().to_pybytes()
 
+class Points:
+    """The points of one cell, ready to be compared with blocks of queries."""
 
-@dataclass(frozen=True)
-class Formula:
-    """``numeric_share * norm(numbers) + (weights of the unequal categories) / n_features``.
+    def __init__(self, rows: pa.RecordBatch, formula: Formula) -> None:
+        self.rows, self._formula = rows, formula
+        self._values = pc.unique(rows[CATEGORIES].flatten())
+        some = as_matrix(rows[NUMBERS])[:: 1 + len(rows) // 64]
+        self._center = np.sort(some, axis=0)[len(some) // 2, :, None]
+        self._own = self.block_of(rows)
 
-    The numbers at the positions ``narrow`` are subtracted in 32 bits. The cosine norm expects unit vectors.
-    """
+        # Covers the rounding of a 32-bit sum with one term per feature, relative to the size of its terms.
+        self._slack = (len(self._center) + 16) * 2.0**-22
+        self._sizes = formula.term(self._own.offsets).sum(axis=0)
+        self._factors = np.vstack([-2 * self._own.offsets, np.ones_like(self._sizes), self._sizes * (1 - self._slack)])
+
+    def block_of(self, rows: pa.RecordBatch) -> Block:
+        """Convert rows. A category value that no point of the cell has gets the code -1."""
+        numbers = np.ascontiguousarray(as_matrix(rows[NUMBERS]).T)
+        codes = pc.index_in(rows[CATEGORIES].flatten(), self._values).fill_null(-1).to_numpy()
+        return Block(
+            numbers=[x.astype(np.float32) if i in self._formula.narrow else x for i, x in enumerate(numbers)],
+            codes=codes.reshape(len(rows), -1).T.astype(np.min_scalar_type(-1 - len(self._values)), order="C"),
+            offsets=np.clip(numbers - self._center, -_FAR, _FAR).astype(np.float32),
+        )
+
+    def least_sums(self, queries: Block, part: slice) -> np.ndarray:
+        """A matrix of queries by points that never exceeds the sum of their numeric terms."""
+        offsets = queries.offsets[:, part]
+        sizes = self._formula.term(offsets).sum(axis=0)
+        if self._formula.norm != "manhattan":
+            return np.vstack([offsets, sizes * (1 - self._slack), np.ones_like(sizes)]).T @ self._factors
+        total = np.add.outer(-self._slack * sizes, -self._slack * self._sizes)
+        term = np.empty_like(total)
+        for ours, theirs in zip(offsets, self._own.offsets):
+            total += np.abs(np.subtract(ours[:, None], theirs, out=term), out=term)
+        return total
+
+    def least_distances(self, queries: Block, part: slice, least_sums: np.ndarray) -> np.ndarray:
+        """The same matrix as a bound on the whole distance, categories included."""
+        formula = self._formula
+        least = formula.from_sum(np.maximum(least_sums, np.zeros_like(self._sizes), out=least_sums))
+        for weight in set(formula.mismatch_weights):
+            n_unequal = np.zeros(least.shape, np.uint8)
+            for i in np.flatnonzero(np.equal(formula.mismatch_weights, weight)):
+                n_unequal += (queries.codes[i, part, None] != self._own.codes[i]).view(np.uint8)
+            least += np.multiply(n_unequal, np.float32(weight / formula.n_features), out=least_sums)
+        return least
 
-    norm: str
-    narrow: Sequence[int] = ()
-    mismatch_weights: Sequence[float] = ()
-    numeric_share: float = 1.0
-    n_features: int = 1
+    def distances(self, queries: Block, query: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The exact distances of the pairs that two arrays of positions name."""
+        formula = self._formula
+        total, unequal = np.zeros((2, *np.broadcast_shapes(query.shape, point.shape)))
+        for ours, theirs in zip(queries.numbers, self._own.numbers):
+            if formula.norm == "cosine":
+                total += ours[query] * theirs[point]
+            else:
+                total += formula.term((ours[query] - theirs[point]).astype(np.float64, copy=False))
+        for weight, ours, theirs in zip(formula.mismatch_weights, queries.codes, self._own.codes):
+            unequal += (ours[query] != theirs[point]) * weight
+        numeric = (1.0 - total) * formula.numeric_share if formula.norm == "cosine" else formula.from_sum(total)
+        return numeric + unequal / formula.n_features
 
 
 @dataclass(frozen=True)
 class TileSearch:
-    """The function for ``mapInArrow`` over rows sorted by cell, each packed cell ahead of its queries.
+    """Finds each query's hits among the points of a cell.
 
     Every query returns its ``carried`` columns, its radius narrowed to the ``k``-th nearest row of the cell, and its
     hits within that radius plus ``margin``. A hit is a distance with the ``totals`` (column name to reducer) and
@@ -67,61 +113,60 @@ class TileSearch:
     k: int | None
     margin: float
 
-    def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, name = None, None
-        for batch in batches:
-            for start, stop in pairwise([0, *pc.run_end_encode(batch[CELL]).run_ends.to_pylist()]):
-                run = batch[start:stop]
-                if run[POINTS][0].is_valid:
-                    points = pa.ipc.open_stream(run[POINTS][0].as_buffer()).read_next_batch()
-                    cell, name = Cell(points, self.formula), run[CELL][0]
-                if run[POINTS].null_count and run[CELL][0] == name:
-                    yield from self._search(cell, run[-run[POINTS].null_count :])
-
-    def _search(self, cell: Cell, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        radii = queries[RADIUS].to_numpy().copy()
-        carried = queries.select(self.carried)
-        step = max(1, _PAIRS_PER_STEP // len(cell.rows))
-        with np.errstate(over="ignore"):
-            block = cell.block_of(queries)
+    def __call__(self, cell: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if cell is None:
+            return
+        points, step = Points(cell, self.formula), max(1, _PAIRS_PER_STEP // len(cell))
+        for queries in batches:
+            block, carried, radii = points.block_of(queries), queries.select(self.carried), np.array(queries[RADIUS])
             for start in range(0, len(queries), step):
                 part = slice(start, min(start + step, len(queries)))
-                query, hits = self._hits(cell, *self._pairs(cell, block, part, radii))
+                candidates = self._candidates(points, block, part, radii)
+                query, hits = self._hits(cell, *self._nearest(points, block, *candidates, radii))
                 offsets = np.searchsorted(query, np.arange(part.start, part.stop + 1)).astype(np.int32)
                 found = carried[part].append_column(RADIUS, pa.array(radii[part]))
                 yield found.append_column(HITS, pa.ListArray.from_arrays(offsets, hits))
 
-    def _pairs(self, cell: Cell, block: Block, part: slice, radii: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The pairs within reach, ordered by query and distance. Narrows ``radii`` in place."""
-        floor = cell.floor(block, part)
-
-        def within_reach() -> np.ndarray:
-            return floor <= ((radii[part, None] + self.margin) * (1 + 1e-5) + 1e-12).astype(np.float32)
-
-        possible = within_reach()
-        if self.k and (np.count_nonzero(possible) > self.k * len(floor) or np.isinf(radii[part]).any()):
-            radii[part] = np.minimum(radii[part], self._kth_distance(cell, block, part, floor))
-            possible = within_reach()
-        query, point = np.divmod(np.flatnonzero(possible), floor.shape[1])
-        query += part.start
-        dist = cell.distance(block, query, point)
+    def _candidates(self, points: Points, block: Block, part: slice, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs that the lower bounds cannot rule out. May narrow ``radii``."""
+
+        def reach() -> np.ndarray:
+            return (radii[part, None] + self.margin) * (1 + 1e-5) + 1e-12
+
+        least = points.least_sums(block, part)
+        possible = least <= self.formula.to_sum(reach()).astype(np.float32)
+        if np.count_nonzero(possible) > _CROWDED * possible.size:
+            least = points.least_distances(block, part, least)
+            possible = least <= reach().astype(np.float32)
+            if self.k and np.count_nonzero(possible) > max(_CROWDED / 4 * possible.size, self.k * len(possible)):
+                likely = np.argpartition(least, self.k - 1, axis=1)[:, : self.k]
+                enough = points.distances(block, np.arange(part.start, part.stop)[:, None], likely).max(axis=1)
+                radii[part] = np.minimum(radii[part], enough)
+                possible = least <= reach().astype(np.float32)
+        query, point = np.divmod(np.flatnonzero(possible), possible.shape[1])
+        return query + part.start, point
+
+    def _nearest(
+        self, points: Points, block: Block, query: np.ndarray, point: np.ndarray, radii: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """The candidates within their query's radius, after narrowing ``radii`` to the k-th nearest row."""
+        dist = points.distances(block, query, point)
         kept = np.flatnonzero(dist <= radii[query] + self.margin)
         if self.k:
             kept = kept[np.lexsort((dist[kept], query[kept]))]
+            n_before = np.r_[0, points.rows["n_rows"].to_numpy()[point[kept]].cumsum()]
+            owners, first, n_kept = np.unique(query[kept], return_index=True, return_counts=True)
+            kth = np.searchsorted(n_before, n_before[first] + self.k) - 1
+            has_k = kth < first + n_kept
+            radii[owners[has_k]] = np.minimum(radii[owners[has_k]], dist[kept[kth[has_k]]])
+            kept = kept[dist[kept] <= radii[query[kept]] + self.margin]
         return query[kept], point[kept], dist[kept]
 
-    def _kth_distance(self, cell: Cell, block: Block, part: slice, floor: np.ndarray) -> np.ndarray:
-        """A distance that reaches ``k`` rows of the cell from each query; infinite if the cell has fewer."""
-        n = min(self.k, floor.shape[1])
-        likely = np.argpartition(floor, n - 1, axis=1)[:, :n]
-        dist = cell.distance(block, np.arange(part.start, part.stop)[:, None], likely)
-        order = dist.argsort(axis=1)
-        reached = cell.rows["n_rows"].to_numpy()[np.take_along_axis(likely, order, 1)].cumsum(axis=1) >= self.k
-        return np.where(reached, np.take_along_axis(dist, order, 1), np.inf).min(axis=1)
-
-    def _hits(self, cell: Cell, query: np.ndarray, point: np.ndarray, dist: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    def _hits(
+        self, cell: pa.RecordBatch, query: np.ndarray, point: np.ndarray, dist: np.ndarray
+    ) -> tuple[np.ndarray, pa.Array]:
         names = [*self.totals, *self.tags]
-        columns = cell.rows.select(names).take(point).columns
+        columns = cell.select(names).take(point).columns
         if not self.tags and len(query):
             differs = query[1:] != query[:-1]
             starts = np.flatnonzero(np.r_[True, differs | (dist[1:] != dist[:-1]) if self.k else differs])
@@ -129,80 +174,3 @@ class TileSearch:
             columns = [reducer.reduceat(column.to_numpy(), starts) for reducer, column in zip(reducers, columns)]
             query, dist = query[starts], np.maximum.reduceat(dist, starts)
         return query, pa.StructArray.from_arrays([dist, *columns], ["dist", *names])
-
-
-@dataclass(frozen=True)
-class Block:
-    """Rows as arrays by feature: exact numbers, category codes, and 32-bit offsets from the cell's center."""
-
-    numbers: list[np.ndarray]
-    codes: np.ndarray
-    offsets: np.ndarray
-
-
-class Cell:
-    """The points of one cell, ready to be compared with blocks of queries."""
-
-    def __init__(self, rows: pa.RecordBatch, formula: Formula) -> None:
-        self.rows, self._formula = rows, formula
-        self._values = pc.unique(rows[CATEGORIES].flatten())
-        some = as_matrix(rows[NUMBERS])[:: 1 + len(rows) // 64]
-        self._center = np.sort(some, axis=0)[len(some) // 2, :, None]
-        self._points = self.block_of(rows)
-        # Covers the rounding of a 32-bit sum with one term per feature, relative to the size of its terms.
-        self._slack = np.float32((len(self._center) + 16) * 2.0**-22)
-
-    def block_of(self, rows: pa.RecordBatch) -> Block:
-        """Convert rows. A category value that no point of the cell has gets the code -1."""
-        numbers = np.ascontiguousarray(as_matrix(rows[NUMBERS]).T)
-        codes = pc.index_in(rows[CATEGORIES].flatten(), self._values).fill_null(-1).to_numpy()
-        return Block(
-            numbers=[x.astype(np.float32) if i in self._formula.narrow else x for i, x in enumerate(numbers)],
-            codes=codes.reshape(len(rows), -1).T.astype(np.min_scalar_type(-1 - len(self._values)), order="C"),
-            offsets=np.clip(numbers - self._center, -_FAR, _FAR).astype(np.float32),
-        )
-
-    def floor(self, queries: Block, part: slice) -> np.ndarray:
-        """A matrix of queries by points that never exceeds their distance."""
-        formula = self._formula
-        left, right = queries.offsets[:, part], self._points.offsets
-        floor = self._manhattan_floor(left, right) if formula.norm == "manhattan" else self._square_floor(left, right)
-        if formula.norm == "euclidean":
-            np.sqrt(floor, out=floor)
-        # Between unit vectors the cosine distance is half the squared Euclidean one.
-        floor *= np.float32(formula.numeric_share / (2 if formula.norm == "cosine" else 1))
-        for weight in set(formula.mismatch_weights):
-            n_unequal = np.zeros(floor.shape, np.uint8)
-            for i in np.flatnonzero(np.equal(formula.mismatch_weights, weight)):
-                n_unequal += (queries.codes[i, part, None] != self._points.codes[i]).view(np.uint8)
-            floor += n_unequal * np.float32(weight / formula.n_features)
-        return floor
-
-    def _square_floor(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        left_sizes, right_sizes = ((x * x).sum(axis=0) * (1 - self._slack) for x in (left, right))
-        left = np.vstack([-2 * left, left_sizes, np.ones_like(left_sizes)])
-        squares = left.T @ np.vstack([right, np.ones_like(right_sizes), right_sizes])
-        return np.maximum(squares, 0, out=squares)
-
-    def _manhattan_floor(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        total = -self._slack * np.add.outer(np.abs(left).sum(axis=0), np.abs(right).sum(axis=0))
-        term = np.empty_like(total)
-        for ours, theirs in zip(left, right):
-            total += np.abs(np.subtract(ours[:, None], theirs, out=term), out=term)
-        return total
-
-    def distance(self, queries: Block, query: np.ndarray, point: np.ndarray) -> np.ndarray:
-        """The exact distances of the given pairs."""
-        formula = self._formula
-        numeric, unequal = np.zeros((2, *np.broadcast_shapes(query.shape, point.shape)))
-        for ours, theirs in zip(queries.numbers, self._points.numbers):
-            if formula.norm == "cosine":
-                numeric += ours[query] * theirs[point]
-            else:
-                difference = (ours[query] - theirs[point]).astype(np.float64, copy=False)
-                numeric += np.abs(difference) if formula.norm == "manhattan" else difference * difference
-        if formula.norm != "manhattan":
-            numeric = 1.0 - numeric if formula.norm == "cosine" else np.sqrt(numeric)
-        for weight, ours, theirs in zip(formula.mismatch_weights, queries.codes, self._points.codes):
-            unequal += (ours[query] != theirs[point]) * weight
-        return numeric * formula.numeric_share + unequal / formula.n_features

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import quote
 from tabknn.kernels.prototypes import distances, starting_prototypes
-from tabknn.kernels.tiles import CATEGORIES, NUMBERS, Formula
+from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula
 from tabknn.operators.scaling import TIE_MARGIN
 from tabknn.runtime import materialize
 from tabknn.search.metrics import MixedMetric

@@ -123,13 +123,13 @@ def join_latest(
     return Lookup(answers, [key, row_time]).join(rows, "left")
 
 
-def pair_with_probes(rows: DataFrame, probes: Measured) -> DataFrame:
+def pair_with_probes(rows: DataFrame, probes: DataFrame | Measured) -> DataFrame:
     """Repeat each row once per probe, with the probe's columns beside it, for reports that list every such pair.
 
     A few probes travel inside the plan, and ``rows`` is not shuffled. More are packed into groups of that size,
     each of which meets the rows through an equi-join that spreads the pairs evenly over the cluster.
     """
-    spark = rows.sparkSession
+    spark, probes = rows.sparkSession, measure(probes)
     pack = F.collect_list(F.struct(*map(quote, probes.frame.columns))).alias("_probes")
     n_packs = math.ceil(probes.n_rows / Limits.of(spark).scan_queries)
     if n_packs <= 1:

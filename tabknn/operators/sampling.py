@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import literal, quote
 from tabknn.operators.ordering import keys_at, with_position
-from tabknn.runtime import Limits, Measured
+from tabknn.runtime import Limits, Measured, measure
 
 DEFAULT_SEED = 42
 
 
-def share_of(n_rows: int, share: float) -> int:
+def share_of(n_rows: int, share: float | Fraction) -> int:
     """A share of a count, rounded down. The share is read as a decimal, so 0.29 of 100 is 29."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share must lie between 0 and 1, not {share}")
@@ -65,28 +65,33 @@ def _cut(rows: Measured, order: str, sizes: Mapping[str, int]) -> Split:
     return Split(rows.frame.selectExpr("*", f"{choice} AS split"), sizes)
 
 
-def train_test(rows: Measured, train_share: float = 0.8, seed: int = DEFAULT_SEED, id_column: str = "id") -> Split:
+def train_test(
+    rows: DataFrame | Measured, train_share: float = 0.8, seed: int = DEFAULT_SEED, id_column: str = "id"
+) -> Split:
     """Split rows with unique ids into ``test``, drawn first, and ``train``."""
+    rows = measure(rows)
     n_train = share_of(rows.n_rows, train_share)
     return _cut(rows, _draw_order(id_column, seed), {"test": rows.n_rows - n_train, "train": n_train})
 
 
 def train_validation_test(
-    rows: Measured,
+    rows: DataFrame | Measured,
     train_share: float = 0.6,
     validation_share: float = 0.2,
     seed: int = DEFAULT_SEED,
     id_column: str = "id",
 ) -> Split:
     """Split rows with unique ids into ``test``, ``validation`` and ``train``, drawn in that order."""
+    rows = measure(rows)
     n_train = share_of(rows.n_rows, train_share)
     n_seen = share_of(rows.n_rows, Fraction(str(train_share)) + Fraction(str(validation_share)))
     sizes = {"test": rows.n_rows - n_seen, "validation": n_seen - n_train, "train": n_train}
     return _cut(rows, _draw_order(id_column, seed), sizes)
 
 
-def leading_share(rows: Measured, share: float, id_column: str = "id") -> DataFrame:
+def leading_share(rows: DataFrame | Measured, share: float, id_column: str = "id") -> DataFrame:
     """Exactly this share of the rows: those whose unique ids come first as texts, by code point."""
+    rows = measure(rows)
     n_kept = share_of(rows.n_rows, share)
     return _cut(rows, _id_order(id_column), {"kept": n_kept, "rest": rows.n_rows - n_kept})["kept"]
 

@@ -12,7 +12,7 @@ from tabknn.functions.sqltext import literal
 from tabknn.operators.cleaning import fill_defaults
 from tabknn.operators.sampling import first_rows
 from tabknn.plans.records import DEFAULTS, FARE_METRIC, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, labeled_records
-from tabknn.runtime import Measured, materialize, measure
+from tabknn.runtime import materialize
 from tabknn.search.lists import NEIGHBOR, all_distances, side_by_side, top_k
 from tabknn.sources.tables import read_table
 
@@ -58,8 +58,8 @@ def knn_single_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_trip(labeled_records(spark, data_dir), EXAMPLE_TRIP, k=10)
 
 
-def _probes(spark: SparkSession, data_dir: str) -> Measured:
-    return measure(fill_defaults(read_table(spark, data_dir, "probe_trips"), DEFAULTS))
+def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_defaults(read_table(spark, data_dir, "probe_trips"), DEFAULTS)
 
 
 def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:

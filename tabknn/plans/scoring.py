@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabknn.models.knn import KnnRegressor
-from tabknn.operators.cleaning import fill_defaults
+from tabknn.operators.cleaning import fill_defaults, first_per_key
 from tabknn.operators.scaling import TIE_MARGIN, Scaler
 from tabknn.plans.neighbors import DEFAULT_K
 from tabknn.plans.records import (
@@ -117,7 +117,7 @@ class FareModel:
             WHEN reading_time IS NULL THEN 'no_weather'
             ELSE '{"scored" if self.n_records else "no_model"}'
         END"""
-        trips = self.weather.attach(fill_defaults(requests, DEFAULTS).distinct(), "left")
+        trips = self.weather.attach(fill_defaults(_once_each(requests), DEFAULTS), "left")
         trips = trips.selectExpr("request_id", f"{status} AS status", *FEATURES)
         trips, _ = concurrently(requests.sparkSession, [partial(materialize, trips), lambda: self._regressor])
         fares = self.predict(trips.where("status = 'scored'"), ["request_id"]).selectExpr(
@@ -126,10 +126,14 @@ class FareModel:
         return self._scaled(trips).join(fares, "request_id", "left")
 
 
+def _once_each(requests: DataFrame) -> DataFrame:
+    return first_per_key(requests, ["request_id"], requests.columns)
+
+
 def answer_requests(model: FareModel, requests: DataFrame, answers: StoredTable, load: str) -> None:
     """Append an answer for every request that the table has not answered yet."""
     if not answers.has(load):
-        unanswered = requests.distinct().join(answers.read(), "request_id", "left_anti")
+        unanswered = _once_each(requests).join(answers.read(), "request_id", "left_anti")
         answers.add(load, model.score(unanswered))
 
 

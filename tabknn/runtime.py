@@ -91,8 +91,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Materialize a DataFrame and take its size in the same pass."""
+def measure(frame: DataFrame | Measured) -> Measured:
+    """Materialize a DataFrame and take its size in the same pass, unless that has been done."""
+    if isinstance(frame, Measured):
+        return frame
     row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in frame.schema)
     size = Observation()
     stored = materialize(frame.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))

@@ -1,119 +1,90 @@
 """Range-partitions points along several axes at once, into cells of bounded size.
 
-Cells nest in levels and are named by their path, such as ``0/17/4``. Each level is an ordinary table keyed by the
-parent cell, so a row finds its cell, or all cells near it, through one equi-join per level. More data adds levels;
-no step ever holds the whole layout.
+Cells nest in levels and are named by their path, such as ``0/17/4``. Each level is a table keyed by the parent cell,
+so a row finds its cell, or all cells near it, in one step per level. More data adds levels; no task ever needs the
+whole layout.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabknn.functions.sqltext import literal, quote
-from tabknn.kernels.cuts import choose_cuts
-from tabknn.kernels.tiles import CELL, POINTS, as_matrix, pack
-from tabknn.operators.joins import Lookup
-from tabknn.runtime import Limits, Measured, measure
-from tabknn.search.metrics import Axis, Metric
-
-TIEBREAK, BOUND = "_tiebreak", "_bound"
+from tabknn.kernels.layout import BOUND, HOME, REACH, Layout
+from tabknn.kernels.rows import CELL, HASHES, NUMBERS, PACKED, as_matrix, pack
+from tabknn.runtime import Limits, Measured
+from tabknn.search.packed import PackedCells
 
 # With this many sampled points per cell, a cell of twice the planned size is a one in a billion event.
 _SAMPLE_PER_CELL = 64
 _DRAW_RANGE = 1 << 52
+_BOX = "low array<double>, high array<double>"
 
 
 class Cells:
-    """The cells of a set of distinct points.
+    """The cells of a set of distinct, encoded points.
 
-    Points and queries are encoded by the metric. They bring their scope, which is the root of their path, in
-    ``CELL``, and in ``TIEBREAK`` a hash that parts points which no axis can part.
+    Points and queries bring their scope, which is the root of their path, in ``CELL``.
 
     Attributes:
-        table: one row per smallest cell, with its packed ``POINTS``.
-        count: the number of those cells.
+        points: the smallest cells with their points.
     """
 
-    def __init__(self, points: Measured, metric: Metric) -> None:
-        self._metric = metric
-        self._axes = [*metric.axes, Axis(TIEBREAK, 0.0)]
-        self._position = f"array({', '.join(f'double({axis.position})' for axis in self._axes)}) AS _position"
-        self._cuts: list[Lookup] = []
-
-        draw = f"pmod(xxhash64({TIEBREAK}), {_DRAW_RANGE})"
+    def __init__(self, points: Measured, layout: Layout) -> None:
+        self._layout = layout
+        self._cuts: list[PackedCells] = []
         for size in _planned_sizes(points.n_rows, Limits.of(points.frame.sparkSession)):
             rate = min(1.0, _SAMPLE_PER_CELL / size)
-            sample = self._place(points.frame.where(f"{draw} < {int(rate * _DRAW_RANGE)}"))
-            self._cuts.append(Lookup(self._choose_cuts(sample, capacity=round(rate * size)), [CELL]))
+            sample = points.frame.where(f"pmod(xxhash64({CELL}, {NUMBERS}, {HASHES}), {_DRAW_RANGE}) < {int(rate * _DRAW_RANGE)}")
+            self._cuts.append(_cut(self.home(sample, math.ceil(rate * points.n_rows)), layout, round(rate * size)))
+
+        def fill(members: pa.Table) -> dict:
+            positions = layout.positions(members)
+            box = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
+            return {PACKED: pack(members.drop_columns([CELL, HASHES])), **box}
 
-        self.table, self.count, _ = measure(_pack_cells(self._place(points.frame).drop(TIEBREAK)))
+        self.points = PackedCells(_per_cell(self.home(points.frame, points.n_rows), fill, _BOX), may_broadcast=False)
 
     @property
     def n_levels(self) -> int:
         """The number of levels below the roots; 0 if every scope is a single cell."""
         return len(self._cuts)
 
-    def home(self, rows: DataFrame) -> DataFrame:
+    def home(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """Move each row from its root to the one smallest cell that its position falls in."""
-        return self._place(rows).drop("_position")
+        for cuts in self._cuts:
+            rows = cuts.apply(self._layout.place, rows, n_rows)
+        return rows
 
-    def near(self, rows: DataFrame, reach: str) -> DataFrame:
-        """Copy each row to every smallest cell of its scope that may hold a point within the distance ``reach``.
+    def near(self, rows: DataFrame, n_rows: int, reach: str) -> DataFrame:
+        """Copy each row to every other smallest cell of its scope that may hold a point within the distance ``reach``.
 
         ``BOUND`` is the least distance from the row to the box around that cell's points.
         """
-        gaps = [
-            f"greatest(get(_low, {i}) - get(_position, {i}), get(_position, {i}) - get(_high, {i}), 0D)"
-            for i, _ in enumerate(self._metric.axes)
-        ]
-        # Slightly too low, so that rounding can never hide a neighbor.
-        bound = f"({self._metric.lower_bound(gaps)}) * {literal(1 - 1e-6)} - 1e-12D"
-        others = [quote(column) for column in rows.columns if column != CELL]
-        visits = rows.selectExpr(*others, self._position, f"{_ancestor(CELL, 0)} AS {CELL}")
+        routing = {HOME: CELL, CELL: _ancestor(0), REACH: reach, BOUND: "0D"}
+        visits = rows.withColumns({name: F.expr(value) for name, value in routing.items()})
         for boxes in self.boxes:
-            reached = boxes.join(visits, "inner", f"{bound} <= {reach}")
-            visits = reached.selectExpr(*others, "_position", f"_child AS {CELL}", f"{bound} AS {BOUND}")
-        return visits.drop("_position")
+            visits = boxes.apply(self._layout.route, visits, n_rows)
+        return visits
 
     @cached_property
-    def boxes(self) -> list[Lookup]:
-        """For each level from the top, the tightest box around the points of each cell, by parent cell."""
-        levels: list[Lookup] = []
-        boxes = self.table
-        for level in reversed(range(self.n_levels)):
-            if levels:
-                boxes = levels[0].table.groupBy(CELL).agg(_corner("least", "_low"), _corner("greatest", "_high"))
-            by_parent = boxes.selectExpr(f"{_ancestor(CELL, level)} AS {CELL}", f"{CELL} AS _child", "_low", "_high")
-            levels.insert(0, Lookup(by_parent, [CELL]))
-        return levels
-
-    def _place(self, rows: DataFrame) -> DataFrame:
-        step = "(node, _) -> if(_position[_axis[node]] < _cut[node], _below[node], _above[node])"
-        # A scope too small to appear in a level's sample has no cuts, and a single child.
-        leaf = f"coalesce(aggregate(array_repeat(0, _depth), 0, {step}), 0)"
-        others = [quote(column) for column in rows.columns if column != CELL]
-        placed = rows.selectExpr("*", self._position)
-        for cuts in self._cuts:
-            placed = cuts.join(placed, "left").selectExpr(*others, "_position", f"concat({CELL}, '/', {leaf}) AS {CELL}")
-        return placed
-
-    def _choose_cuts(self, sample: DataFrame, capacity: int) -> DataFrame:
-        """One row per cell with the tree of cuts that parts it into children, judging by its sampled points."""
-        scales = np.array([axis.scale for axis in self._axes])
+    def boxes(self) -> list[PackedCells]:
+        """For each level from the top, every parent with the tightest box around the points of each of its children."""
 
-        def choose(points: pa.Table) -> pa.Table:
-            axis, cut, below, above, depth = zip(*choose_cuts(as_matrix(points["_position"]), scales, capacity))
-            nodes = {"_axis": np.int32(axis), "_cut": cut, "_below": np.int32(below), "_above": np.int32(above)}
-            return pa.Table.from_pylist([{CELL: points[CELL][0].as_py(), "_depth": np.int32(max(depth)), **nodes}])
+        def enclose(children: pa.Table) -> dict:
+            box = {"low": as_matrix(children["low"]).min(axis=0), "high": as_matrix(children["high"]).max(axis=0)}
+            return {PACKED: pack(children.drop_columns(CELL).rename_columns({"child": CELL})), **box}
 
-        nodes = "_axis array<int>, _cut array<double>, _below array<int>, _above array<int>"
-        return sample.select(CELL, "_position").groupBy(CELL).applyInArrow(choose, f"{CELL} string, _depth int, {nodes}")
+        levels = [self.points]
+        for level in reversed(range(self.n_levels)):
+            children = levels[0].table.selectExpr(f"{_ancestor(level)} AS {CELL}", f"{CELL} AS child", "low", "high")
+            levels.insert(0, PackedCells(_per_cell(children, enclose, _BOX), may_broadcast=True))
+        return levels[:-1]
 
 
 def _planned_sizes(n_points: int, limits: Limits) -> list[float]:
@@ -125,22 +96,19 @@ def _planned_sizes(n_points: int, limits: Limits) -> list[float]:
     return [limits.cell_rows * n_cells ** (level / n_levels) for level in reversed(range(n_levels))]
 
 
-def _pack_cells(placed: DataFrame) -> DataFrame:
-    def pack_cell(points: pa.Table) -> pa.Table:
-        positions = as_matrix(points["_position"])
-        box = {"_low": positions.min(axis=0), "_high": positions.max(axis=0)}
-        packed = pack(points.drop_columns([CELL, "_position"]))
-        return pa.Table.from_pylist([{CELL: points[CELL][0].as_py(), **box, POINTS: packed}])
+def _cut(sample: DataFrame, layout: Layout, capacity: int) -> PackedCells:
+    """Each cell with the cuts that part it into children, judging by its sampled points."""
+    return PackedCells(_per_cell(sample, lambda points: {PACKED: pack(layout.cuts(points, capacity))}), may_broadcast=True)
+
 
-    schema = f"{CELL} string, _low array<double>, _high array<double>, {POINTS} binary"
-    return placed.groupBy(CELL).applyInArrow(pack_cell, schema)
+def _per_cell(rows: DataFrame, summarize: Callable[[pa.Table], dict], *other_columns: str) -> DataFrame:
+    """Reduce the rows of each cell, whose number the layout bounds, to ``PACKED`` and any other columns."""
 
+    def one_row(members: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist([{CELL: members[CELL][0].as_py(), **summarize(members)}])
 
-def _ancestor(cell: str, level: int) -> str:
-    return f"substring_index({cell}, '/', {level + 1})"
+    return rows.groupBy(CELL).applyInArrow(one_row, ", ".join([f"{CELL} string", f"{PACKED} binary", *other_columns]))
 
 
-def _corner(extreme: str, corner: str) -> Column:
-    """The corner of the box around a cell's children, of which it has a bounded number."""
-    widen = f"(a, b) -> zip_with(a, b, (x, y) -> {extreme}(x, y))"
-    return F.expr(f"aggregate(collect_list({corner}), cast(array() AS array<double>), {widen}) AS {corner}")
+def _ancestor(level: int) -> str:
+    return f"substring_index({CELL}, '/', {level + 1})"

@@ -8,43 +8,23 @@ number of vectors, whose true neighbors are known, are good enough.
 from __future__ import annotations
 
 import math
-import random
-from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import quote
-from tabknn.kernels.tiles import NUMBERS
 from tabknn.runtime import Limits, concurrently, materialize, measure
 from tabknn.search.index import NeighborIndex
 from tabknn.search.lists import closest_others, first_copies
-from tabknn.search.metrics import Axis, VectorMetric
+from tabknn.search.metrics import VectorMetric
 
 _TRIAL_VECTORS = 1000
 _FIRST_PARTITIONS = 4
-_ELEMENTS_PER_DIRECTION = 3
 # Building and searching one partition costs about as much as comparing each vector with this many cells.
 _CELLS_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
-class _RandomDirections(VectorMetric):
-    """Cuts along signed sums of a few random elements. These give no valid lower bound, so search home cells only."""
-
-    seed: int = 0
-
-    @property
-    def axes(self) -> list[Axis]:
-        draw = random.Random(self.seed)
-
-        def term() -> str:
-            return f"{draw.choice('+-')} get({NUMBERS}, {draw.getrandbits(30)} % array_size({NUMBERS}))"
-
-        return [Axis(" ".join(term() for _ in range(_ELEMENTS_PER_DIRECTION)), 1.0) for _ in super().axes]
-
-
 def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_column: str, recall: float) -> DataFrame:
     """Lists like those of ``top_k_others`` in which about the share ``recall`` of the entries are true neighbors.
 
@@ -53,15 +33,14 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
     """
     spark, key = vectors.sparkSession, quote(id_column)
     candidates = measure(first_copies(vectors, metric, id_column, k + 1))
-    index = partial(NeighborIndex, candidates.frame, tags=[id_column], scope=metric.dimension)
-    exact_index = index(metric)
+    index = partial(NeighborIndex, candidates.frame, metric, tags=[id_column], scope=metric.dimension)
+    exact_index = index()
 
     def exact(queries: DataFrame) -> DataFrame:
         return closest_others(exact_index.nearest(queries, k + 1, [id_column]), id_column, k)
 
     def cellmates(seed: int) -> DataFrame:
-        hits = index(_RandomDirections(metric.column, metric.norm, seed)).nearest_at_home(vectors, k + 1, [id_column])
-        return hits.drop("n_rows")
+        return index(seed=seed).nearest_at_home(vectors, k + 1, [id_column]).drop("n_rows")
 
     affordable = candidates.n_rows / Limits.of(spark).cell_rows / _CELLS_PER_PARTITION
     if affordable < _FIRST_PARTITIONS:

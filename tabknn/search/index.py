@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,15 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import literal, quote
-from tabknn.kernels.tiles import CATEGORIES, CELL, HITS, NUMBERS, POINTS, RADIUS, TileSearch
-from tabknn.operators.joins import SALT, Lookup, salt_hot_keys
-from tabknn.runtime import Limits, Measured, concurrently, materialize, measure
-from tabknn.search.cells import BOUND, TIEBREAK, Cells
+from tabknn.kernels.layout import BOUND, Layout
+from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS
+from tabknn.kernels.tiles import HITS, RADIUS, TileSearch
+from tabknn.runtime import Measured, concurrently, materialize, measure
+from tabknn.search.cells import Cells
 from tabknn.search.metrics import Metric
+from tabknn.search.packed import n_tasks
 
-_QUERIES_PER_TASK = 10_000
-_CELLS_PER_TASK = 200
-_MOST_TASKS_PER_CORE = 64
 _CALIBRATION_QUERIES = 2000
 
 
@@ -41,6 +39,7 @@ class NeighborIndex:
         totals: pairs of a non-null numeric column and ``sum``, ``min`` or ``max``, which hits report over their
             rows as ``<column>_<function>``.
         scope: an expression over both tables that gives a whole number. A query sees only the rows of its scope.
+        seed: lays the cells out along random directions. Such an index serves only ``nearest_at_home``.
     """
 
     def __init__(
@@ -50,10 +49,9 @@ class NeighborIndex:
         tags: Sequence[str] = (),
         totals: Sequence[tuple[str, str]] = (),
         scope: str = "0",
+        seed: int | None = None,
     ) -> None:
-        self._spark, self._metric = rows.sparkSession, metric
-        self._limits = Limits.of(self._spark)
-        self._formula = metric.formula(rows.schema)
+        self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
         self._root = f"string(bigint({scope})) AS {CELL}"
         self._tags = [f"neighbor_{column}" for column in tags]
         self._totals = {"n_rows": "sum", **{f"{column}_{how}": how for column, how in totals}}
@@ -65,10 +63,10 @@ class NeighborIndex:
             metric.encode(rows, self._root, *(f"{source} AS {quote(name)}" for name, source in reported.items()))
             .groupBy(*identity)
             .agg(*self._added_up())
-            .selectExpr("*", f"xxhash64({', '.join(identity)}) AS {TIEBREAK}")
+            .selectExpr("*", self._hashes(identity))
         )
         self._hit = T.StructType([T.StructField("dist", T.DoubleType()), *(points.frame.schema[n] for n in reported)])
-        self._cells = Cells(points, metric)
+        self._cells = Cells(points, Layout(self._formula, seed))
 
     def nearest(
         self, queries: DataFrame, k: int, keep: Sequence[str], margin: float = 0.0, radius: str | None = None
@@ -84,13 +82,11 @@ class NeighborIndex:
         """
         _check_k(k)
         encoded = self._encode(queries, keep, radius)
-        return self._rank(self._search(encoded, keep, k, margin), encoded.n_rows, keep, k, margin)
-
-    def nearest_at_home(self, queries: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
-        """The unranked nearest hits of each query among the rows of its own cell alone."""
-        encoded = self._encode(queries, keep)
-        found = self._compare(self._cells.home(encoded.frame), encoded.n_rows, keep, k)
-        return found.selectExpr(*map(quote, keep), f"inline({HITS})")
+        if self._cells.n_levels == 0:
+            found = self._compare(encoded.frame, encoded.n_rows, keep, k, margin)
+        else:
+            found = self._search_around(self._search_home(encoded, k, margin), encoded.n_rows, keep, k, margin)
+        return self._rank(found, encoded.n_rows, keep, k, margin)
 
     def nearly_nearest(self, queries: DataFrame, k: int, keep: Sequence[str], recall: float) -> DataFrame:
         """Like ``nearest``, but skips the cells at the edge of each query's radius, which seldom hold a neighbor.
@@ -103,118 +99,100 @@ class NeighborIndex:
             return self.nearest(queries, k, keep)
         encoded = self._encode(queries, keep)
         at_home = self._search_home(encoded, k)
-
-        # How far into its query's radius a cell lies, from 0 to 1.
-        depth = f"coalesce(nanvl(try_divide(greatest({BOUND}, 0D), {RADIUS}), 0D), 1D) AS _depth"
         stride = max(1, encoded.n_rows // _CALIBRATION_QUERIES)
         trial = at_home.where(f"pmod(xxhash64({quote(keep[0])}), {stride}) = 0")
-        trial_keep = [keep[0], "_depth"]
-        trial_away = self._compare(self._visits(trial).selectExpr("*", depth), _CALIBRATION_QUERIES, trial_keep, k)
-        trial_hits = trial.selectExpr("*", "0D AS _depth").select(trial_away.columns).union(trial_away)
-        nearest_first = f"PARTITION BY {quote(keep[0])} ORDER BY dist, _depth ROWS UNBOUNDED PRECEDING"
-        (needed,) = (
-            trial_hits.selectExpr(*map(quote, trial_keep), f"inline({HITS})")
-            .selectExpr("_depth", "n_rows", f"{k} + n_rows - sum(n_rows) OVER ({nearest_first}) AS _n_open")
-            .where("_n_open > 0")
-            .selectExpr(f"coalesce(percentile(ceil(_depth * 100), {literal(recall)}, least(n_rows, _n_open)) / 100, 1D)")
-            .first()
-        )
-        visits = self._visits(at_home.where(f"{RADIUS} > 0"), f"{RADIUS} * {literal(max(needed, 0.01))}")
-        away = self._compare(visits, encoded.n_rows, keep, k)
-        return self._rank(at_home.select(away.columns).union(away), encoded.n_rows, keep, k)
+        depth = self._depth_for(trial, encoded.n_rows // stride, keep[0], k, recall)
+        return self._rank(self._search_around(at_home, encoded.n_rows, keep, k, depth=depth), encoded.n_rows, keep, k)
+
+    def nearest_at_home(self, queries: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
+        """The unranked nearest hits of each query among the rows of its own cell alone."""
+        _check_k(k)
+        encoded, n_queries, _ = self._encode(queries, keep)
+        return _one_row_per_hit(self._compare(self._cells.home(encoded, n_queries), n_queries, keep, k), keep)
 
     def within(self, queries: DataFrame, radius: float, keep: Sequence[str]) -> DataFrame:
         """One row per query with ``n_rows`` and the totals of all rows no farther than ``radius``, however many."""
-        encoded = self._encode(queries, keep, literal(float(radius)))
-        found = self._compare(self._cells.near(encoded.frame, RADIUS), encoded.n_rows, keep, k=None)
-        hits = found.selectExpr(*map(quote, keep), f"inline({HITS})")
+        encoded, n_queries, _ = self._encode(queries, keep, literal(float(radius)))
+        found = self._compare(self._cells.near(encoded, n_queries, RADIUS), n_queries, keep, k=None)
         return (
-            hits.unionByName(encoded.frame.selectExpr(*map(quote, keep), "0L AS n_rows"), allowMissingColumns=True)
-            .groupBy(*keep)
+            _one_row_per_hit(found, keep)
+            .unionByName(encoded.selectExpr(*map(quote, keep), "0L AS n_rows"), allowMissingColumns=True)
+            .groupBy(*map(quote, keep))
             .agg(*self._added_up())
         )
 
     def _added_up(self) -> list[Column]:
         return [F.expr(f"{how}({quote(name)}) AS {quote(name)}") for name, how in self._totals.items()]
 
-    def _encode(self, queries: DataFrame, keep: Sequence[str], radius: str | None = None) -> Measured:
-        encoded = self._metric.encode(
-            queries,
-            *map(quote, keep),
-            self._root,
-            f"xxhash64({quote(keep[0])}) AS {TIEBREAK}",
-            f"coalesce(double({radius or 'NULL'}), double('inf')) AS {RADIUS}",
-        )
-        return measure(encoded)
+    def _hashes(self, identity: Sequence[str]) -> str:
+        hashed = [f"get({CATEGORIES}, {i})" for i, _ in enumerate(self._formula.mismatch_weights)]
+        return f"array({', '.join(f'hash({value})' for value in [*hashed, ', '.join(identity)])}) AS {HASHES}"
 
-    def _search(self, queries: Measured, keep: Sequence[str], k: int, margin: float) -> DataFrame:
-        if self._cells.n_levels == 0:
-            return self._compare(queries.frame, queries.n_rows, keep, k, margin)
-        at_home = self._search_home(queries, k, margin)
-        visits = self._visits(at_home, f"{RADIUS} + {literal(margin)}")
-        away = self._compare(visits, queries.n_rows, keep, k, margin)
-        return at_home.select(away.columns).union(away)
+    def _encode(self, queries: DataFrame, keep: Sequence[str], radius: str | None = None) -> Measured:
+        limit = f"coalesce(double({radius or 'NULL'}), double('inf')) AS {RADIUS}"
+        encoded = self._metric.encode(queries, *map(quote, keep), self._root, limit)
+        return measure(encoded.selectExpr("*", self._hashes([quote(keep[0])])))
 
     def _search_home(self, queries: Measured, k: int, margin: float = 0.0) -> DataFrame:
         """The queries with their home cell, the hits found there and the radius that these prove sufficient."""
-        placed = self._cells.home(queries.frame)
-        carried = [column for column in placed.columns if column != RADIUS]
-        at_home, _ = concurrently(
-            self._spark,
-            [lambda: materialize(self._compare(placed, queries.n_rows, carried, k, margin)), lambda: self._cells.boxes],
-        )
-        return at_home
 
-    def _visits(self, at_home: DataFrame, reach: str = RADIUS) -> DataFrame:
-        """One row for each query and each cell, other than its home, that lies within its reach."""
-        queries = at_home.drop(HITS).selectExpr("*", f"{CELL} AS _home")
-        return self._cells.near(queries, reach).where(f"{CELL} != _home")
+        def search() -> DataFrame:
+            placed = self._cells.home(queries.frame, queries.n_rows)
+            carried = [column for column in placed.columns if column != RADIUS]
+            return materialize(self._compare(placed, queries.n_rows, carried, k, margin))
+
+        return concurrently(self._spark, [search, lambda: self._cells.boxes])[0]
+
+    def _search_around(
+        self, at_home: DataFrame, n_queries: int, keep: Sequence[str], k: int, margin: float = 0.0, depth: float = 1.0
+    ) -> DataFrame:
+        """The hits at home, and those of the other cells that begin within the share ``depth`` of the radius."""
+        visits = self._cells.near(at_home.drop(HITS), n_queries, f"{RADIUS} * {literal(depth)} + {literal(margin)}")
+        away = self._compare(visits, n_queries, keep, k, margin)
+        return at_home.selectExpr(*map(quote, away.columns)).union(away)
+
+    def _depth_for(self, at_home: DataFrame, n_queries: int, key: str, k: int, recall: float) -> float:
+        """The share of the radius within which the cells begin that hold ``recall`` of the queries' neighbors."""
+        depth = f"coalesce(nanvl(try_divide(greatest({BOUND}, 0D), {RADIUS}), 0D), 1D) AS _depth"
+        visits = self._cells.near(at_home.drop(HITS), n_queries, RADIUS).selectExpr("*", depth)
+        away = self._compare(visits, n_queries, [key, "_depth"], k)
+        found = at_home.selectExpr(quote(key), "0D AS _depth", RADIUS, HITS).union(away)
+        n_up_to = f"sum(n_rows) OVER (PARTITION BY {quote(key)} ORDER BY dist, _depth ROWS UNBOUNDED PRECEDING)"
+        (percent,) = (
+            _one_row_per_hit(found, [key, "_depth"])
+            .selectExpr("ceil(_depth * 100) AS _percent", f"least(n_rows, {k} + n_rows - {n_up_to}) AS _n_needed")
+            .where("_n_needed > 0")
+            .selectExpr(f"coalesce(percentile(_percent, {literal(recall)}, _n_needed), 100D)")
+            .first()
+        )
+        return max(percent, 1) / 100
 
     def _compare(
         self, visits: DataFrame, n_queries: int, carried: Sequence[str], k: int | None, margin: float = 0.0
     ) -> DataFrame:
         """Bring each visit together with the points of its cell: one row of carried columns and hits per visit."""
-        cells = self._cells.table.select(CELL, POINTS)
-        visits = visits.selectExpr(*map(quote, dict.fromkeys([*carried, CELL, NUMBERS, CATEGORIES, RADIUS])))
+        visits = visits.selectExpr(*map(quote, dict.fromkeys([*carried, CELL, NUMBERS, CATEGORIES, HASHES, RADIUS])))
         schema = T.StructType([visits.schema[name] for name in [*carried, RADIUS]]).add(HITS, T.ArrayType(self._hit))
-        if n_queries < self._cells.count:
-            cells = Lookup(visits.select(CELL).distinct(), [CELL]).join(cells, "left_semi")
-        salt = "0"
-        if n_queries > self._limits.tile_queries:
-            visits, cells = salt_hot_keys(visits, cells, [CELL], carried[0], self._limits.tile_queries)
-            salt = SALT
-
-        # Sibling cells are numbered closely, so dealing them out by number fills the tasks more evenly than a hash.
-        sibling_no = f"substring_index({CELL}, '/', -1)"
-        family = f"hash(left({CELL}, length({CELL}) - length({sibling_no})))"
-        n_tasks = self._n_tasks(n_queries)
-        return (
-            cells.unionByName(visits, allowMissingColumns=True)
-            .repartitionById(n_tasks, F.expr(f"int(pmod({family} + bigint({sibling_no}) % {n_tasks} + {salt}, {n_tasks}))"))
-            .sortWithinPartitions(CELL, F.isnull(POINTS))
-            .mapInArrow(TileSearch(self._formula, self._totals, self._tags, list(carried), k, margin), schema)
-        )
-
-    def _n_tasks(self, n_queries: int) -> int:
-        """A search takes far more time per byte than Spark assumes when it sizes tasks, so they are counted here."""
-        cores = self._spark.sparkContext.defaultParallelism
-        waves = math.ceil((n_queries / _QUERIES_PER_TASK + self._cells.count / _CELLS_PER_TASK) / cores)
-        return cores * min(max(waves, 1), _MOST_TASKS_PER_CORE)
+        search = TileSearch(self._formula, self._totals, self._tags, list(carried), k, margin)
+        return self._cells.points.apply(search, visits, n_queries, schema)
 
     def _rank(self, found: DataFrame, n_queries: int, keep: Sequence[str], k: int, margin: float = 0.0) -> DataFrame:
         """Merge the lists of hits that each query found in different cells."""
         by_distance = f"PARTITION BY {quote(keep[0])} ORDER BY dist"
         tied = f"{literal(margin)} PRECEDING" if margin else "CURRENT ROW"
         n_up_to = f"sum(n_rows) OVER ({by_distance} RANGE UNBOUNDED PRECEDING)"
+        lists = found.where(f"size({HITS}) > 0").repartition(n_tasks(self._spark, n_queries), quote(keep[0]))
         return (
-            found.where(f"size({HITS}) > 0")
-            .repartition(self._n_tasks(n_queries), keep[0])
-            .selectExpr(*map(quote, keep), f"inline({HITS})")
+            _one_row_per_hit(lists, keep)
             .selectExpr("*", f"{n_up_to} - sum(n_rows) OVER ({by_distance} RANGE {tied}) + 1 AS neighbor_rank")
             .where(f"neighbor_rank <= {k}")
         )
 
 
+def _one_row_per_hit(found: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return found.selectExpr(*map(quote, keep), f"inline({HITS})")
+
+
 def _check_k(k: int) -> None:
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -13,26 +12,13 @@ from pyspark.sql import types as T
 from tabknn.functions import distance
 from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import is_finite
-from tabknn.kernels.tiles import CATEGORIES, NUMBERS, Formula
+from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula
 
 NORMS = ("euclidean", "manhattan", "cosine")
 
-# A mismatch adds to a distance in full, where a short numeric gap nearly vanishes under the square root. When a
-# cell is cut, the whole range of a category's hashes therefore counts as this many mismatches.
-_CATEGORY_WIDTH = 12
-_HASH_RANGE = 2**32
-_VECTOR_AXES = 16
-
-
-class Axis(NamedTuple):
-    """A direction in which cells can be cut: an expression over an encoded row, and the distance per unit."""
-
-    position: str
-    scale: float
-
 
 class Metric(ABC):
-    """A distance, with the geometry that lets a search skip whole cells."""
+    """A distance between rows, and the encoding in which a search sees them."""
 
     norm: str
 
@@ -41,19 +27,10 @@ class Metric(ABC):
     def features(self) -> list[str]:
         """The input columns that the distance reads."""
 
-    @property
-    @abstractmethod
-    def axes(self) -> list[Axis]:
-        """The coordinates by which rows are sorted into cells."""
-
     @abstractmethod
     def formula(self, schema: T.StructType) -> Formula:
         """The distance between the encoded rows of a table."""
 
-    @abstractmethod
-    def lower_bound(self, gaps: Sequence[str]) -> str:
-        """The least distance of two rows whose positions differ by these amounts along the axes."""
-
     @abstractmethod
     def _arrays(self) -> tuple[str, str]:
         """The expressions for a row's array of numbers and its array of categories."""
@@ -71,12 +48,6 @@ class Metric(ABC):
         if self.norm not in NORMS:
             raise ValueError(f"norm must be one of {NORMS}, not {self.norm!r}")
 
-    def _norm_of_gaps(self, gaps: Sequence[str]) -> str:
-        if self.norm == "manhattan":
-            return f"({' + '.join(['0D', *gaps])})"
-        squares = " + ".join(["0D", *(f"pow({gap}, 2)" for gap in gaps)])
-        return f"sqrt({squares})" if self.norm == "euclidean" else f"(({squares}) * 0.5D)"
-
 
 @dataclass(frozen=True)
 class MixedMetric(Metric):
@@ -129,23 +100,10 @@ class MixedMetric(Metric):
     def features(self) -> list[str]:
         return [*self.numeric, *self.categorical]
 
-    @property
-    def axes(self) -> list[Axis]:
-        hash_unit = _CATEGORY_WIDTH / len(self.features) / _HASH_RANGE
-        return [
-            *(Axis(f"get({NUMBERS}, {i})", self._numeric_share) for i, _ in enumerate(self._counted(self.numeric))),
-            *(Axis(f"hash(get({CATEGORIES}, {i}))", w * hash_unit) for i, w in enumerate(self._mismatch_weights)),
-        ]
-
     def formula(self, schema: T.StructType) -> Formula:
         narrow = [i for i, name in enumerate(self._counted(self.numeric)) if self._is_narrow(schema[name])]
         return Formula(self.norm, narrow, self._mismatch_weights, self._numeric_share, len(self.features))
 
-    def lower_bound(self, gaps: Sequence[str]) -> str:
-        n_numbers = len(self._counted(self.numeric))
-        unequal = [f"if({gap} > 0, {literal(w)}, 0D)" for gap, w in zip(gaps[n_numbers:], self._mismatch_weights)]
-        return " + ".join(self._weigh(self._norm_of_gaps(gaps[:n_numbers]), f"({' + '.join(['0D', *unequal])})"))
-
     def halves(self, schema: T.StructType, prefix: str) -> tuple[str, str]:
         """The numeric and the categorical half of the distance of two rows that stand side by side in one.
 
@@ -160,7 +118,8 @@ class MixedMetric(Metric):
             "manhattan": distance.manhattan(*numbers),
             "cosine": f"coalesce({distance.cosine(*numbers)}, 1D)",
         }
-        return self._weigh(norms[self.norm], distance.mismatches(*categories, self._mismatch_weights))
+        unequal = distance.mismatches(*categories, self._mismatch_weights)
+        return f"{norms[self.norm]} * {literal(self._numeric_share)}", f"{unequal} / {len(self.features)}"
 
     def _arrays(self) -> tuple[str, str]:
         numeric = self._counted(self.numeric)
@@ -178,9 +137,6 @@ class MixedMetric(Metric):
     def _mismatch_weights(self) -> list[float]:
         return [float(self.weights.get(name, 1)) for name in self._counted(self.categorical)]
 
-    def _weigh(self, numeric: str, unequal: str) -> tuple[str, str]:
-        return f"{numeric} * {literal(self._numeric_share)}", f"{unequal} / {len(self.features)}"
-
     def _counted(self, names: Sequence[str]) -> list[str]:
         return [name for name in names if self.weights.get(name, 1)]
 
@@ -218,15 +174,8 @@ class VectorMetric(Metric):
     def features(self) -> list[str]:
         return [self.column]
 
-    @property
-    def axes(self) -> list[Axis]:
-        return [Axis(f"coalesce(get({NUMBERS}, {i}), 0D)", 1.0) for i in range(_VECTOR_AXES)]
-
     def formula(self, schema: T.StructType) -> Formula:
         return Formula(self.norm)
 
-    def lower_bound(self, gaps: Sequence[str]) -> str:
-        return self._norm_of_gaps(gaps)
-
     def _arrays(self) -> tuple[str, str]:
         return quote(self.column), "array()"

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import is_finite
-from tabknn.sources.tables import RIDE_SCHEMA, WEATHER_SCHEMA
+from tabknn.sources.tables import RIDE_SCHEMA, WEATHER_SCHEMA, arriving_files
 
 QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason string"
 
@@ -89,9 +89,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_lines``, as a stream that takes each arriving file once, however old it is."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _named(reader.text(path, recursiveFileLookup=True))
+    """Like ``read_lines``, as a stream that takes each arriving file once."""
+    return _named(arriving_files(spark, files_per_batch).text(path))
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

@@ -1,8 +1,10 @@
-"""A folder of Parquet tables, each stored as ``<name>.parquet``."""
+"""The schemas of the fare tables, and Parquet tables read at once or as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 RIDE_SCHEMA = (
     "distance float, cab_type string, time_stamp bigint, destination string, source string, "
@@ -12,18 +14,33 @@ WEATHER_SCHEMA = (
     "temp float, location string, clouds float, pressure float, rain float, "
     "time_stamp bigint, humidity float, wind float"
 )
+REQUEST_SCHEMA = (
+    "request_id bigint, distance float, cab_type string, time_stamp bigint, destination string, source string, "
+    "surge_multiplier double, product_id string, name string"
+)
 
 # Stating a schema saves the Spark job that would infer it.
 _SCHEMAS = {
     "cab_rides": RIDE_SCHEMA,
     "withdrawn_rides": RIDE_SCHEMA,
     "weather_readings": WEATHER_SCHEMA,
+    "fare_requests": REQUEST_SCHEMA,
     "ride_lines": "file_name string, line_no bigint, raw_line string",
     "weather_lines": "file_name string, line_no bigint, raw_line string",
 }
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes each file once, however old it is. By default Spark skips those older than a week."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", recursiveFileLookup=True)
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int) -> DataFrame:
+    """The rows of the Parquet files that arrive under a folder, as a stream."""
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(folder)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one table of a folder."""
+    """Read the table that a folder stores as ``<name>.parquet``."""
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
     return reader.parquet(f"{folder}/{name}.parquet")

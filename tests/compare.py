@@ -19,6 +19,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def plan_of(result: DataFrame) -> str:
+    """A DataFrame's physical plan."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def sorted_rows(table: pa.Table) -> list[tuple]:
     """A table's rows in an order that rounding errors do not change."""
 

@@ -1,0 +1,54 @@
+"""Every report that has SQL beside it gives exactly that SQL's result, whichever plans its size limits select."""
+
+from __future__ import annotations
+
+import importlib
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tabknn.catalog import reports
+from tests.compare import assert_same, plan_of, run_sql
+
+REPORTS = reports()
+SQL = {
+    name: sql
+    for name, report in REPORTS.items()
+    if (sql := getattr(importlib.import_module(f"{report.__module__}_sql"), name.upper(), None))
+}
+
+# The fixtures for the session and for the tables.
+SETUPS = {
+    "supplied": ("spark", "small_tables"),
+    "odd": ("tight", "odd_tables"),
+    "lone": ("spark", "lone_tables"),
+    "empty": ("spark", "empty_tables"),
+}
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+def check(name: str, spark: SparkSession, data_dir: str) -> None:
+    result = REPORTS[name](spark, data_dir)
+    plan = plan_of(result)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    assert_same(result, run_sql(SQL[name], data_dir))
+
+
+@pytest.fixture(scope="module")
+def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts all selected checks in a few threads, since each mostly waits for short Spark jobs."""
+    selected = [item.callspec.params for item in request.session.items if item.function is test_report_matches_sql]
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["setup"], case["name"]): pool.submit(check, case["name"], *map(request.getfixturevalue, SETUPS[case["setup"]]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize("setup", SETUPS)
+def test_report_matches_sql(checks, setup, name):
+    checks[setup, name].result()
