@@ -21,7 +21,8 @@ def reports() -> dict[str, Report]:
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
-    return dict(sorted({name: report for module in modules for name, report in inspect.getmembers(module, _is_report)}.items()))
+    found = {name: report for module in modules for name, report in inspect.getmembers(module, _is_report)}
+    return dict(sorted(found.items()))
 
 
 def _is_report(member: object) -> bool:

@@ -15,7 +15,7 @@ from tabknn.catalog import reports
 from tabknn.plans import deliveries, probes, records, scoring
 from tabknn.plans.evaluation import EvaluationSettings, evaluate_fares
 from tabknn.session import session_builder
-from tabknn.sources.delimited import stream_lines
+from tabknn.sources.delimited import RIDES, WEATHER, archive_lines, stream_lines
 from tabknn.sources.store import StoredTable
 from tabknn.sources.tables import REQUEST_SCHEMA, RIDE_SCHEMA, WEATHER_SCHEMA, stream_parquet
 from tabknn.streaming import ingest, serving, upkeep
@@ -25,7 +25,9 @@ Command = Callable[[SparkSession, Namespace], DataFrame]
 
 def _evaluate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Measure the fare error for each k, from ride and weather CSV files."""
-    settings = EvaluationSettings(args.subset_share, args.train_share, args.seed, tuple(args.k), args.preview_rows, args.clock)
+    settings = EvaluationSettings(
+        args.subset_share, args.train_share, args.seed, tuple(args.k), args.preview_rows, args.clock
+    )
     return evaluate_fares(spark, args.input, args.output, settings).orderBy("k")
 
 
@@ -39,6 +41,13 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     return deliveries.load_whole_files(spark, args.input, args.output).orderBy("origin", "file_name")
 
 
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the lines of ride and weather CSV files that cannot be parsed, with their line numbers."""
+    inbox = deliveries.Inbox(spark, args.input)
+    numbered = (archive_lines(spark, inbox.pattern(layout)) for layout in (RIDES, WEATHER))
+    return deliveries.list_bad_lines(*numbered, args.output).orderBy("origin", "file_name", "line_no")
+
+
 def _classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find one trip's nearest records and their most common fare class."""
     weather = records.WeatherLookup.of(spark.read.parquet(args.readings))
@@ -54,7 +63,8 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Save a fare model made from rides and readings."""
-    model = scoring.FareModel.fit(spark.read.parquet(args.rides), spark.read.parquet(args.readings), args.k, args.scaling)
+    rides, readings = spark.read.parquet(args.rides), spark.read.parquet(args.readings)
+    model = scoring.FareModel.fit(rides, readings, args.k, args.scaling)
     model.save(args.model)
     return model.records
 
@@ -153,7 +163,9 @@ def _parser() -> ArgumentParser:
 
     def command(run: Command, *paths: str) -> ArgumentParser:
         name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+        added = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
         for path in paths:
             added.add_argument(path, help=_PATHS[path])
         added.add_argument("--show", type=int, default=20, help="rows of the result to print")
@@ -162,7 +174,7 @@ def _parser() -> ArgumentParser:
 
     defaults = EvaluationSettings()
     evaluate = command(_evaluate, "input", "output")
-    evaluate.add_argument("--subset-share", type=float, default=defaults.subset_share, help="share of the records to use")
+    evaluate.add_argument("--subset-share", type=float, default=defaults.subset_share, help="share of records to use")
     evaluate.add_argument("--train-share", type=float, default=defaults.train_share, help="share of those to train on")
     evaluate.add_argument("--seed", type=int, default=defaults.seed, help="decides which records are held out")
     evaluate.add_argument("--k", type=int, nargs="+", default=defaults.ks, help="numbers of neighbors")
@@ -177,6 +189,7 @@ def _parser() -> ArgumentParser:
             help="read ride times as seconds and join on whole hours",
         )
     command(_load, "input", "output")
+    command(_check, "input", "output")
 
     classify, fit = command(_classify, "rides", "readings"), command(_fit, "rides", "readings", "model")
     classify.add_argument("trip", type=_feature_value, nargs="+", metavar="FEATURE=VALUE")

@@ -1,4 +1,4 @@
-"""Missing values, rounding, bands and short ids."""
+"""Missing values, rounding, bands, hashes and short ids."""
 
 from __future__ import annotations
 
@@ -53,6 +53,11 @@ def band(value: str, lower_bounds: Mapping[str, float], sql_type: str = "double"
     return f"CASE WHEN isnan({value}) THEN NULL {cases} END"
 
 
+def hash_fraction(*values: str) -> str:
+    """A number from 0 to below 1 that is as good as random, but always the same for the same values."""
+    return f"(pmod(xxhash64({', '.join(values)}), {2**52}) / {2**52})"
+
+
 def short_id(value: str) -> str:
     """The part of an id before its first hyphen."""
     return f"substring_index({value}, '-', 1)"

@@ -70,10 +70,12 @@ class Layout:
         if boxes is None:
             return
         low, high = (np.ascontiguousarray(as_matrix(boxes[corner]).T) for corner in ("low", "high"))
-        for rows in (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP)):
+        steps = (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
+        for rows in steps:
             bounds = self._bounds(self.positions(rows), low, high)
             home = pc.index_in(rows[HOME], boxes[CELL]).fill_null(-1).to_numpy()
-            row, box = np.nonzero((bounds <= rows[REACH].to_numpy()[:, None]) & (home[:, None] != np.arange(len(boxes))))
+            in_reach = bounds <= rows[REACH].to_numpy()[:, None]
+            row, box = np.nonzero(in_reach & (home[:, None] != np.arange(len(boxes))))
             yield _replaced(_replaced(rows.take(row), CELL, boxes[CELL].take(box)), BOUND, pa.array(bounds[row, box]))
 
     def _bounds(self, positions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:

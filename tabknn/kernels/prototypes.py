@@ -18,7 +18,8 @@ def distances(rows: pa.RecordBatch, prototypes: pa.RecordBatch, formula: Formula
 
 
 def _distances(points: Points, prototypes: pa.RecordBatch) -> np.ndarray:
-    return points.distances(points.block_of(prototypes), np.arange(len(prototypes))[:, None], np.arange(len(points.rows)))
+    every_pair = np.ogrid[: len(prototypes), : len(points.rows)]
+    return points.distances(points.block_of(prototypes), *every_pair)
 
 
 def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int, seed: int) -> pa.RecordBatch:
@@ -42,6 +43,6 @@ def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int,
         if np.array_equal(groups, previous):
             break
         members = [groups == group for group in np.unique(groups)]
-        modes = [[categories.dictionary[np.bincount(column).argmax()].as_py() for column in codes[m].T] for m in members]
+        modes = [[categories.dictionary[np.bincount(c).argmax()].as_py() for c in codes[m].T] for m in members]
         prototypes = pa.record_batch([[numbers[m].mean(axis=0) for m in members], modes], schema=sample.schema)
     return prototypes

@@ -14,12 +14,13 @@ from tabknn.functions.sqltext import quote
 from tabknn.kernels.prototypes import distances, starting_prototypes
 from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula
 from tabknn.operators.scaling import TIE_MARGIN
+from tabknn.operators.statistics import typical_rows
 from tabknn.runtime import materialize
 from tabknn.search.metrics import MixedMetric
 
 log = logging.getLogger(__name__)
 
-_SEED_ROWS = 8192
+_SEED_ROWS = 4096
 _ENCODED = pa.schema({NUMBERS: pa.list_(pa.float64()), CATEGORIES: pa.list_(pa.string())})
 
 
@@ -73,20 +74,9 @@ def _compared(encoded: DataFrame, former: pa.RecordBatch, current: pa.RecordBatc
 
 def _next_prototypes(compared: DataFrame, current: pa.RecordBatch) -> tuple[dict[int, dict], float]:
     """The prototype of each next group that has members, and the share of the rows that move."""
-    numbers = range(len(current[NUMBERS][0]))
-    sums = {"n": "1", "n_moving": "int(moves)", **{f"x{i}": f"{NUMBERS}[{i}]" for i in numbers}}
-    summaries = (
-        compared.selectExpr("*", f"posexplode_outer({CATEGORIES}) AS (position, value)")
-        .groupBy("next_group", "position", "value")
-        .agg(*(F.expr(f"sum({source}) AS {name}") for name, source in sums.items()))
-        .groupBy("next_group", "position")
-        .agg(F.expr("min_by(value, struct(-n, value)) AS mode"), *(F.expr(f"sum({name}) AS {name}") for name in sums))
-        .collect()
-    )
-    prototypes: dict[int, dict] = {}
-    for row in sorted(summaries, key=lambda row: (row.next_group, row.position)):
-        means = [row[f"x{i}"] / row.n for i in numbers]
-        prototype = prototypes.setdefault(row.next_group, {NUMBERS: means, CATEGORIES: []})
-        if row.position is not None:
-            prototype[CATEGORIES].append(row.mode)
-    return prototypes, sum(row.n_moving for row in summaries) / sum(row.n for row in summaries)
+    numbers = {f"x{i}": f"{NUMBERS}[{i}]" for i, _ in enumerate(current[NUMBERS][0])}
+    texts = {f"t{i}": f"{CATEGORIES}[{i}]" for i, _ in enumerate(current[CATEGORIES][0])}
+    columns = compared.selectExpr("next_group", "moves", *(f"{x} AS {name}" for name, x in (numbers | texts).items()))
+    groups = sorted(typical_rows(columns, ["next_group"], ["moves", *numbers], list(texts)).collect())
+    prototypes = {g.next_group: {NUMBERS: [g[x] for x in numbers], CATEGORIES: [g[t] for t in texts]} for g in groups}
+    return prototypes, sum(g.moves * g.n_rows for g in groups) / sum(g.n_rows for g in groups)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import literal
-from tabknn.functions.values import cents_between
+from tabknn.functions.values import cents_between, hash_fraction
 from tabknn.models.knn import KnnRegressor
 from tabknn.operators import sampling
 from tabknn.operators.joins import Lookup
@@ -25,7 +25,6 @@ ERROR_CENTS = cents_between("label", "prediction")
 
 _FIRST_SAMPLE = 4000
 _STANDARD_ERRORS = 4
-_DRAW_RANGE = 1 << 52
 
 
 def mae() -> Column:
@@ -129,7 +128,7 @@ def estimate_mae(split: sampling.Split, metric: Metric, ks: Sequence[int], toler
     n_wanted = _FIRST_SAMPLE
     while True:
         chance = "1D" if n_wanted >= n_test else f"least(1D, {size} * {literal(n_wanted / n_test / mean_size)})"
-        drawn = test.where(f"pmod(xxhash64('estimate', id), {_DRAW_RANGE}) / {_DRAW_RANGE} < {chance}")
+        drawn = test.where(f"{hash_fraction('id')} < {chance}")
         weighted = model.predict(drawn, ks, LABELED).selectExpr(
             "k", f"{ERROR_CENTS} / 100 / {chance} AS error", f"{size} / {chance} AS size", f"1 - {chance} AS doubt"
         )

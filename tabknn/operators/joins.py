@@ -131,8 +131,9 @@ def pair_with_probes(rows: DataFrame, probes: DataFrame | Measured) -> DataFrame
     """
     spark, probes = rows.sparkSession, measure(probes)
     pack = F.collect_list(F.struct(*map(quote, probes.frame.columns))).alias("_probes")
-    n_packs = math.ceil(probes.n_rows / Limits.of(spark).scan_queries)
-    if n_packs <= 1:
+    limits = Limits.of(spark)
+    n_packs = math.ceil(probes.n_rows / limits.scan_queries)
+    if n_packs <= 1 and probes.n_bytes <= limits.broadcast_bytes:
         return rows.select("*", F.inline(probes.frame.agg(pack).scalar()))
 
     def spread(side: DataFrame, over: int) -> str:

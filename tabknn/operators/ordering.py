@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Sequence
 from functools import cache
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tabknn.functions.sqltext import quote
 from tabknn.runtime import Limits, local_frame, materialize
 
-# Each counting pass returns at most 16 ** _DIGITS_PER_PASS groups.
-_DIGITS_PER_PASS = 2
+# A counting pass returns at most 16 ** _MOST_DIGITS_PER_PASS groups.
+_MOST_DIGITS_PER_PASS = 4
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
 _ROW_BITS = 33
 
@@ -32,8 +33,9 @@ def keys_at(rows: DataFrame, n_rows: int, key: str, positions: Sequence[int]) ->
         return keys.where(f"startswith(key, '{prefix}')")
 
     @cache
-    def groups_under(prefix: str) -> list[tuple[str, int]]:
-        longer = F.expr(f"left(key, {len(prefix) + _DIGITS_PER_PASS})")
+    def groups_under(prefix: str, size: int) -> list[tuple[str, int]]:
+        n_digits = min(1 + math.ceil(math.log(size / sort_rows, 16)), _MOST_DIGITS_PER_PASS)
+        longer = F.expr(f"left(key, {len(prefix) + n_digits})")
         groups = sorted(map(tuple, under(prefix).groupBy(longer).count().collect()))
         if len(groups) > 1:
             return groups
@@ -43,7 +45,7 @@ def keys_at(rows: DataFrame, n_rows: int, key: str, positions: Sequence[int]) ->
     def key_at(position: int) -> str:
         prefix, size = "", n_rows
         while size > sort_rows:
-            for longer, size in groups_under(prefix):
+            for longer, size in groups_under(prefix, size):
                 if position < size:
                     break
                 position -= size
@@ -64,7 +66,8 @@ def with_position(rows: DataFrame, key: str, position: str = "position") -> Data
     numbered = materialize(ordered.withColumn("_row_id", F.monotonically_increasing_id()))
     numbered = numbered.selectExpr("*", f"shiftright(_row_id, {_ROW_BITS}) AS _range")
     sizes = dict(sorted(numbered.groupBy("_range").count().collect()))
-    starts = local_frame(rows.sparkSession, zip(sizes, accumulate(sizes.values(), initial=0)), "_range long, _start long")
+    n_before = accumulate(sizes.values(), initial=0)
+    starts = local_frame(rows.sparkSession, zip(sizes, n_before), "_range long, _start long")
     return numbered.join(F.broadcast(starts), "_range").selectExpr(
         *map(quote, rows.columns), f"_start + _row_id % {1 << _ROW_BITS} AS {quote(position)}"
     )

@@ -1,4 +1,4 @@
-"""Per-column statistics, each taken for all columns in one pass and reported as one row per column."""
+"""Statistics that are taken for many columns in one pass."""
 
 from __future__ import annotations
 
@@ -66,6 +66,28 @@ def correlations(rows: DataFrame, features: Sequence[str], target: str, by: Sequ
     return per_column(rows, features, aggregates, "feature", by)
 
 
+def typical_rows(rows: DataFrame, by: Sequence[str], numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """One row per group with its ``n_rows``, each numeric column's mean and each text column's most common value.
+
+    A tie goes to the lowest text. Values are counted as rows of their own, since the aggregate ``mode`` would hold
+    all of a group's distinct values in one task.
+    """
+    keys, numbers = [quote(key) for key in by], [quote(name) for name in numeric]
+    texts = [quote(name) for name in text if name not in by]
+    counted = (
+        rows.selectExpr(*keys, *numbers, f"posexplode(array({', '.join(texts) or 'NULL'})) AS (_position, _value)")
+        .groupBy(*keys, "_position", "_value")
+        .agg(F.expr("count(*) AS _n"), *(F.expr(f"sum(double({x})) AS {x}") for x in numbers))
+    )
+    once = "FILTER (WHERE _position = 0)"
+    most_common = "min_by(_value, struct(-_n, _value))"
+    return counted.groupBy(*keys).agg(
+        F.expr(f"sum(_n) {once} AS n_rows"),
+        *(F.expr(f"sum({x}) {once} / sum(_n) {once} AS {x}") for x in numbers),
+        *(F.expr(f"{most_common} FILTER (WHERE _position = {i}) AS {name}") for i, name in enumerate(texts)),
+    )
+
+
 def mean_pair_terms(left: DataFrame, right: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
     """Each feature's ``mean_term`` over all pairs of a left and a right row, without forming a single pair.
 

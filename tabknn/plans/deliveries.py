@@ -24,7 +24,7 @@ from tabknn.sources.delimited import (
     read_lines,
     restore_files,
 )
-from tabknn.sources.store import StoredTable
+from tabknn.sources.store import StoredTable, write_stored
 from tabknn.sources.tables import read_table
 
 
@@ -45,7 +45,7 @@ def restored_inbox(spark: SparkSession, data_dir: str) -> str:
 
 @dataclass(frozen=True)
 class Inbox:
-    """An input folder. Its files and subfolders with ``rides`` in their name hold rides, those with ``weather`` readings."""
+    """An input folder, whose files and subfolders have ``rides`` or ``weather`` in their names."""
 
     spark: SparkSession
     folder: str
@@ -74,19 +74,23 @@ class Inbox:
         StoredTable(self.spark, path, QUARANTINE_SCHEMA).replace(run_name, lines)
 
 
-def prepare_records(spark: SparkSession, input_folder: str, output_folder: str, ride_clock: Clock = RIDE_CLOCK) -> DataFrame:
+def prepare_records(
+    spark: SparkSession, input_folder: str, output_folder: str, ride_clock: Clock = RIDE_CLOCK
+) -> DataFrame:
     """Turn an input folder into the tables ``records`` and ``quarantine``, and return the stored records.
 
     A rerun on unchanged files writes only what an interrupted run left unfinished.
     """
     inbox = Inbox(spark, input_folder)
     run_name, records = concurrently(spark, [partial(inbox.run_name, ride_clock), partial(inbox.records, ride_clock)])
-    table = StoredTable(spark, f"{output_folder}/records", records.schema)
-    concurrently(
-        spark,
-        [partial(table.replace, run_name, records), partial(inbox.quarantine, f"{output_folder}/quarantine", run_name)],
-    )
-    return table.read()
+    store = partial(write_stored, records, f"{output_folder}/records", run_name)
+    return concurrently(spark, [store, partial(inbox.quarantine, f"{output_folder}/quarantine", run_name)])[0]
+
+
+def list_bad_lines(ride_lines: DataFrame, weather_lines: DataFrame, table_path: str) -> DataFrame:
+    """Write the bad ones among numbered lines to a quarantine table, for repair, and return it."""
+    judged = RIDES.judge(ride_lines).unionByName(WEATHER.judge(weather_lines), allowMissingColumns=True)
+    return write_stored(bad_lines(judged).select("origin", "file_name", "line_no", "raw_line", "reason"), table_path)
 
 
 def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -105,11 +109,11 @@ def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str)
             .selectExpr("*", "n_bad = 0 AS accepted")
         )
         known = table.read().select("file_name").distinct()
-        due = Lookup(verdicts.where("accepted").select("file_name").join(known, "file_name", "left_anti"), ["file_name"])
+        due = Lookup(verdicts.where("accepted").select("file_name").subtract(known), ["file_name"])
         if due.n_rows:
             table.add(uuid.uuid4().hex, due.join(good_rows(judged), "left_semi"))
         loaded = table.read().groupBy("file_name").agg(F.expr("count(*) AS n_loaded"))
-        return verdicts.join(loaded, "file_name", "left").selectExpr(*verdicts.columns, "coalesce(n_loaded, 0) AS n_loaded")
+        return verdicts.join(loaded, "file_name", "left").select(*verdicts.columns, "n_loaded").fillna({"n_loaded": 0})
 
     rides, weather = concurrently(spark, [partial(load, RIDES), partial(load, WEATHER)])
     return rides.union(weather)
@@ -125,17 +129,10 @@ def scan_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return good_rows(WEATHER.judge(read_lines(spark, restored(spark, data_dir, WEATHER))))
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Write every archived line that cannot be parsed to a quarantine table, with its position and the reason."""
-    rides, weather = (
-        bad_lines(layout.judge(read_table(spark, data_dir, f"{layout.origin}_lines"))).select(
-            "origin", "file_name", "line_no", "raw_line", "reason"
-        )
-        for layout in (RIDES, WEATHER)
-    )
-    table = StoredTable(spark, table_path or work_folder(spark, "quarantine"), rides.schema)
-    table.replace(uuid.uuid4().hex, rides.union(weather))
-    return table.read()
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ``list_bad_lines`` on the archived deliveries: every line that cannot be parsed, with position and reason."""
+    archives = (read_table(spark, data_dir, name) for name in ("ride_lines", "weather_lines"))
+    return list_bad_lines(*archives, work_folder(spark, "quarantine"))
 
 
 def csv_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ LINES = f"""
     judged AS (FROM ride_judged UNION ALL BY NAME FROM weather_judged),
     delivered_rides AS (
         SELECT * EXCLUDE (origin, line_no, raw_line, reason, product_id) FROM ride_judged WHERE reason IS NULL),
-    delivered_readings AS (SELECT * EXCLUDE (origin, line_no, raw_line, reason) FROM weather_judged WHERE reason IS NULL)"""
+    delivered_readings AS (
+        SELECT * EXCLUDE (origin, line_no, raw_line, reason) FROM weather_judged WHERE reason IS NULL)"""
 
 DELIVERED_RECORDS = f"{LINES}, {records('delivered_rides', 'delivered_readings')}"
 
@@ -40,7 +41,8 @@ SCAN_RIDES_CSV = f"WITH {LINES} SELECT * FROM delivered_rides"
 
 SCAN_WEATHER_CSV = f"WITH {LINES} SELECT * FROM delivered_readings"
 
-CSV_QUARANTINE = f"WITH {LINES} SELECT origin, file_name, line_no, raw_line, reason FROM judged WHERE reason IS NOT NULL"
+CSV_QUARANTINE = f"""
+WITH {LINES} SELECT origin, file_name, line_no, raw_line, reason FROM judged WHERE reason IS NOT NULL"""
 
 CSV_STRICT_LOAD = f"""
 WITH {LINES}

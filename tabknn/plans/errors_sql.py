@@ -15,7 +15,8 @@ def sweep(of_pairs: str, ks: Sequence[int] = ALL_KS, margin: float = 0) -> str:
     """One row per k with the sizes of ``train`` and ``test``, the number of ties and the error."""
     return f"""(
     SELECT k, least(k, n_train)::INT AS effective_k, n_train, n_test, coalesce(n_tied, 0) AS n_tied, mae
-    FROM (SELECT unnest({list(ks)}) AS k, (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test)
+    FROM unnest({list(ks)}) ks(k)
+    CROSS JOIN (SELECT count(*) AS n_train FROM train) CROSS JOIN (SELECT count(*) AS n_test FROM test)
     LEFT JOIN (
         SELECT k, count(*) FILTER (n_neighbors > k) AS n_tied, {MAE} AS mae
         FROM {predicted(of_pairs, ks, margin)} GROUP BY k
@@ -26,7 +27,8 @@ K_SWEEP = f"WITH {TWO_WAY} SELECT * FROM {sweep(pairs())}"
 
 MEAN_ABS_ERROR = f"""
 WITH {TWO_WAY}
-SELECT count(*) AS n_test, {MAE} AS mae, sqrt(avg(pow(prediction - actual, 2))) AS rmse, avg(prediction - actual) AS bias
+SELECT count(*) AS n_test, {MAE} AS mae, sqrt(avg(pow(prediction - actual, 2))) AS rmse,
+    avg(prediction - actual) AS bias
 FROM {PREDICTED}"""
 
 CROSS_VALIDATE_K = f"""
@@ -39,7 +41,8 @@ GROUP BY fold, k, n"""
 # Epoch second 363600 is midnight of a Monday at UTC-5.
 WEEKLY_BACKTEST = f"""
 WITH {RECORDS},
-weekly AS (SELECT *, ({floor_div(f"{RIDE_SECONDS} - 363600", 604800)} * 604800 + 363600)::BIGINT AS week_start FROM records)
+weekly AS (
+    SELECT *, ({floor_div(f"{RIDE_SECONDS} - 363600", 604800)} * 604800 + 363600)::BIGINT AS week_start FROM records)
 SELECT week_start, (sum(count(*)) OVER (ORDER BY week_start) - count(*))::BIGINT AS n_train, count(*) AS n_test,
     {MAE} AS mae
 FROM weekly LEFT JOIN {predicted(pairs("weekly", "weekly", allowed="t.week_start < q.week_start"))} USING (id)
@@ -47,7 +50,8 @@ GROUP BY week_start"""
 
 ERROR_BY_SEGMENT = f"""
 WITH {TWO_WAY}
-SELECT dimension, segment, count(*) AS n_test, avg(actual) AS mean_actual, avg(prediction) AS mean_prediction, {MAE} AS mae
+SELECT dimension, segment, count(*) AS n_test, avg(actual) AS mean_actual, avg(prediction) AS mean_prediction,
+    {MAE} AS mae
 FROM (
     SELECT actual, prediction, unnest(['cab_type', 'name', 'source', 'day', 'hour', 'all']) AS dimension,
         unnest([cab_type, name, source, day, hour::VARCHAR, 'all']) AS segment

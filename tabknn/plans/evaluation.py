@@ -16,7 +16,7 @@ from tabknn.plans.previews import PREVIEW_ROWS, preview_stages
 from tabknn.plans.records import FARE_METRIC, RIDE_CLOCK
 from tabknn.plans.splits import SUBSET_SHARE, TRAIN_SHARE
 from tabknn.runtime import concurrently, measure, work_folder
-from tabknn.sources.store import StoredTable
+from tabknn.sources.store import write_stored
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,9 @@ class EvaluationSettings:
             raise ValueError("give at least one k, and none below 1")
 
 
-def evaluate_fares(spark: SparkSession, input_folder: str, output_folder: str, settings: EvaluationSettings) -> DataFrame:
+def evaluate_fares(
+    spark: SparkSession, input_folder: str, output_folder: str, settings: EvaluationSettings
+) -> DataFrame:
     """Evaluate the fare model on an input folder, and return the stored report: the counts and the error per k.
 
     Writes the tables ``report``, ``stages`` (the previews, which are also logged) and ``quarantine`` (the bad lines).
@@ -64,18 +66,18 @@ def evaluate_fares(spark: SparkSession, input_folder: str, output_folder: str, s
     subset = records if settings.subset_share == 1 else measure(sampling.leading_share(records, settings.subset_share))
     split = sampling.train_test(subset, settings.train_share, settings.seed)
     log.info(
-        "%d of %d records used: %d train, %d test", subset.n_rows, records.n_rows, split.sizes["train"], split.sizes["test"]
+        "%(subset)d of %(records)d records used: %(train)d train, %(test)d test",
+        {"subset": subset.n_rows, "records": records.n_rows, **split.sizes},
     )
 
     def stored(name: str, rows: DataFrame) -> DataFrame:
-        table = StoredTable(spark, f"{output_folder}/{name}", rows.schema)
-        table.replace(run_name, rows)
-        return table.read()
+        return write_stored(rows, f"{output_folder}/{name}", run_name)
 
     def show_stages() -> None:
         if settings.preview_rows:
             stages = stored("stages", preview_stages(split, settings.ks, settings.preview_rows)).toPandas()
-            log.info("first rows of each stage:\n%s", stages.sort_values(["k", "stage", "row_no"]).to_string(index=False))
+            shown = stages.sort_values(["k", "stage", "row_no"]).to_string(index=False, na_rep="")
+            log.info("first rows of each stage:\n%s", shown)
 
     def write_report() -> DataFrame:
         counts = f"{records.n_rows}L AS n_records", f"{subset.n_rows}L AS n_subset"

@@ -23,7 +23,8 @@ def scaled(table: str, fitted_on: str, method: str) -> str:
 
     def column(name: str) -> str:
         x = f"{name}::DOUBLE"
-        origin, unit = (f"avg({x})", f"stddev_pop({x})") if method == "zscore" else (f"min({x})", f"max({x}) - min({x})")
+        by_method = {"zscore": (f"avg({x})", f"stddev_pop({x})"), "range": (f"min({x})", f"max({x}) - min({x})")}
+        origin, unit = by_method[method]
         return f"""CASE WHEN (SELECT min({x}) < max({x}) FROM {fitted_on})
             THEN ({x} - (SELECT {origin} FROM {fitted_on})) / (SELECT {unit} FROM {fitted_on}) ELSE 0 END AS {name}"""
 

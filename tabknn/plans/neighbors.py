@@ -24,7 +24,8 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
     """Every test record's ``k`` nearest training records, and all that tie with the last."""
     split = load_split(spark, data_dir)
     hits = NeighborIndex(split["train"], FARE_METRIC, tags=["id", "label"]).nearest(split["test"], k, ["id", "label"])
-    return hits.selectExpr("id", "neighbor_id", "dist", "int(neighbor_rank) AS neighbor_rank", "label", "neighbor_label")
+    rank = "int(neighbor_rank) AS neighbor_rank"
+    return hits.selectExpr("id", "neighbor_id", "dist", rank, "label", "neighbor_label")
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96) -> DataFrame:

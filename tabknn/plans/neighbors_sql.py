@@ -68,7 +68,9 @@ FROM test LEFT JOIN (SELECT * FROM {pairs()} WHERE dist <= 0.5) USING (id) GROUP
 KNN_OUTLIERS = f"""
 WITH {RECORDS}
 SELECT (row_number() OVER (ORDER BY kth_dist DESC, id))::INT AS outlier_rank, id, kth_dist
-FROM (SELECT id, list_max(min(dist, 5)) AS kth_dist FROM {pairs("records", "records", allowed="q.id <> t.id")} GROUP BY id)
+FROM (
+    SELECT id, list_max(min(dist, 5)) AS kth_dist
+    FROM {pairs("records", "records", allowed="q.id <> t.id")} GROUP BY id)
 QUALIFY outlier_rank <= 100"""
 
 NEIGHBOR_TABLE_REFRESH = f"""

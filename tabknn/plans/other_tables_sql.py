@@ -11,7 +11,8 @@ WITH parts AS (
         coalesce(p_type, '') AS p_type, coalesce(p_size, 0)::DOUBLE AS p_size
     FROM part)
 SELECT id AS p_partkey, max(dist) AS kth_dist, count(dist) AS n_neighbors, avg(neighbor_label) AS prediction
-FROM parts LEFT JOIN {neighbors(pairs("parts", "parts", _PART_DISTANCE, "q.id <> t.id AND isfinite(t.label)"))} USING (id)
+FROM parts
+LEFT JOIN {neighbors(pairs("parts", "parts", _PART_DISTANCE, "q.id <> t.id AND isfinite(t.label)"))} USING (id)
 GROUP BY id"""
 
 _VECTORS = """vectors AS (

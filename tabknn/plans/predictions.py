@@ -23,9 +23,13 @@ from tabknn.search.metrics import MixedMetric
 
 
 def predict_test_fares(
-    split: Split, k: int = DEFAULT_K, metric: MixedMetric = FARE_METRIC, margin: float = 0.0, details: Sequence[str] = ()
+    split: Split,
+    k: int = DEFAULT_K,
+    metric: MixedMetric = FARE_METRIC,
+    margin: float = 0.0,
+    details: Sequence[str] = (),
 ) -> DataFrame:
-    """The columns of ``KnnRegressor.predict`` for each test record, with its rounded ``actual`` fare and ``details``."""
+    """``KnnRegressor.predict`` for each test record, with its rounded ``actual`` fare and the columns ``details``."""
     predicted = KnnRegressor(split["train"], metric, margin=margin).predict(split["test"], [k], [*LABELED, *details])
     return predicted.selectExpr("*", f"{round_half_even('label', 2)} AS actual")
 

@@ -75,4 +75,5 @@ KNN_CLASSIFY = f"WITH {TWO_WAY} SELECT * EXCLUDE (k) FROM {classified([5])}"
 
 ABS_ERROR = f"""
 WITH {TWO_WAY}
-SELECT id, r.label, prediction, abs(r.label - prediction) AS abs_error FROM records r LEFT JOIN {PREDICTED} USING (id)"""
+SELECT id, r.label, prediction, abs(r.label - prediction) AS abs_error
+FROM records r LEFT JOIN {PREDICTED} USING (id)"""

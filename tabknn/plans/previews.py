@@ -13,7 +13,14 @@ from tabknn.models.knn import for_each_k
 from tabknn.operators.cleaning import top_per_key
 from tabknn.operators.sampling import Split, first_rows
 from tabknn.plans.neighbors import DEFAULT_K
-from tabknn.plans.records import FARE_METRIC, NUMERIC_FEATURES, RECORD_COLUMNS, labeled_records, load_split
+from tabknn.plans.records import (
+    FARE_METRIC,
+    NUMERIC_FEATURES,
+    RECORD_COLUMNS,
+    filter_priced,
+    labeled_records,
+    load_split,
+)
 from tabknn.runtime import materialize, measure
 from tabknn.search.lists import all_distances
 
@@ -69,3 +76,16 @@ def preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFr
     readable = {"id": F.expr(short_id("id")), **{n: F.expr(round_half_even(n, PRICE_PLACES)) for n in fractions}}
     first = first_rows(labeled_records(spark, data_dir), "id", n, "row_no")
     return first.withColumns(readable).withColumnRenamed("id", "short_id")
+
+
+def rounded_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many priced rides have each fare once it is rounded to cents, and how many of them the rounding changed."""
+    fare = round_half_even("price", PRICE_PLACES)
+    by_fare = filter_priced(spark, data_dir).groupBy(F.expr(f"{fare} AS fare"))
+    return by_fare.agg(F.expr("count(*) AS n_rides"), F.expr(f"count_if({fare} != price) AS n_changed"))
+
+
+def short_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The way back from a preview: every short id with the number of records that share it and their lowest id."""
+    by_short_id = labeled_records(spark, data_dir).groupBy(F.expr(f"{short_id('id')} AS short_id"))
+    return by_short_id.agg(F.expr("count(*) AS n_records"), F.expr("min(id) AS first_id"))

@@ -27,3 +27,12 @@ WITH {RECORDS}
 SELECT (row_number() OVER (ORDER BY id))::INT AS row_no, split_part(id, '-', 1) AS short_id,
     * EXCLUDE (id) REPLACE ({_ROUNDED})
 FROM (SELECT {RECORD_LIST} FROM records) QUALIFY row_no <= 4"""
+
+ROUNDED_FARES = f"""
+WITH {RECORDS}
+SELECT fare, count(*) AS n_rides, count(*) FILTER (fare <> price) AS n_changed
+FROM (SELECT price, {half_even("price * 100")} / 100 AS fare FROM priced) GROUP BY fare"""
+
+SHORT_IDS = f"""
+WITH {RECORDS}
+SELECT split_part(id, '-', 1) AS short_id, count(*) AS n_records, min(id) AS first_id FROM records GROUP BY short_id"""

@@ -65,7 +65,8 @@ def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixed distance, with its numeric and its text half, of every what-if trip to every record."""
     pairs = all_distances(labeled_records(spark, data_dir), _probes(spark, data_dir), FARE_METRIC)
-    return pairs.selectExpr("probe_id", "neighbor_id AS id", "neighbor_label AS label", "numeric_dist", "text_dist", "dist")
+    record = "neighbor_id AS id", "neighbor_label AS label"
+    return pairs.selectExpr("probe_id", *record, "numeric_dist", "text_dist", "dist")
 
 
 def pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +85,6 @@ def pair_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_k_per_key(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """Exactly the ``k`` most similar records of each what-if trip, with ties cut by id."""
-    nearest = top_k(labeled_records(spark, data_dir), _probes(spark, data_dir), FARE_METRIC, k, "probe_id", ["id", "label"])
+    records, probes = labeled_records(spark, data_dir), _probes(spark, data_dir)
+    nearest = top_k(records, probes, FARE_METRIC, k, "probe_id", tags=["id", "label"])
     return nearest.selectExpr("probe_id", "neighbor_rank", "neighbor_id AS id", "dist", "neighbor_label AS label")

@@ -45,4 +45,5 @@ nearest AS (
     SELECT (row_number() OVER (ORDER BY dist, neighbor_id))::INT AS neighbor_rank, neighbor_id AS id, dist,
         {fare_class("neighbor_label")} AS fare_class
     FROM {pairs(_TRIP, "records")} QUALIFY neighbor_rank <= 10)
-SELECT *, (SELECT fare_class FROM nearest GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS predicted_class FROM nearest"""
+SELECT *, (SELECT fare_class FROM nearest GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS predicted_class
+FROM nearest"""

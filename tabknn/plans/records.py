@@ -15,7 +15,17 @@ from tabknn.runtime import Measured, measure
 from tabknn.search.metrics import MixedMetric
 from tabknn.sources.tables import read_table
 
-RIDE_COLUMNS = ("distance", "cab_type", "time_stamp", "destination", "source", "price", "surge_multiplier", "id", "name")
+RIDE_COLUMNS = (
+    "distance",
+    "cab_type",
+    "time_stamp",
+    "destination",
+    "source",
+    "price",
+    "surge_multiplier",
+    "id",
+    "name",
+)
 MEASURES = ("temp", "clouds", "pressure", "rain", "humidity", "wind")
 BUCKET = ("day", "hour", "slot")
 WEATHER_KEY = ("location", *BUCKET)

@@ -137,7 +137,9 @@ def answer_requests(model: FareModel, requests: DataFrame, answers: StoredTable,
         answers.add(load, model.score(unanswered))
 
 
-def score_requests(requests: DataFrame, rides: DataFrame, readings: DataFrame, table_path: str, k: int = SCORING_K) -> DataFrame:
+def score_requests(
+    requests: DataFrame, rides: DataFrame, readings: DataFrame, table_path: str, k: int = SCORING_K
+) -> DataFrame:
     """Answer trip requests from all rides and readings, and return the table of answers. A rerun adds no second one."""
     answers = StoredTable(requests.sparkSession, table_path, ANSWER_SCHEMA)
     answer_requests(FareModel.fit(rides, readings, k), requests, answers, uuid.uuid4().hex)
@@ -146,7 +148,8 @@ def score_requests(requests: DataFrame, rides: DataFrame, readings: DataFrame, t
 
 def load_model(spark: SparkSession, data_dir: str, k: int = SCORING_K, scaling: str | None = None) -> FareModel:
     """Fit a model on all records of a folder of tables."""
-    return FareModel.fit(read_table(spark, data_dir, "cab_rides"), read_table(spark, data_dir, "weather_readings"), k, scaling)
+    rides, readings = read_table(spark, data_dir, "cab_rides"), read_table(spark, data_dir, "weather_readings")
+    return FareModel.fit(rides, readings, k, scaling)
 
 
 def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:

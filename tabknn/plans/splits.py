@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabknn.operators import sampling
@@ -33,7 +35,7 @@ def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.train_validation_test(load_records(spark, data_dir)).rows.select("id", "split", "label")
 
 
-def split_summary(spark: SparkSession, data_dir: str, shares: tuple[float, ...] = (SUBSET_SHARE, 0.1, 1.0)) -> DataFrame:
+def split_summary(spark: SparkSession, data_dir: str, shares: Sequence[float] = (SUBSET_SHARE, 0.1, 1.0)) -> DataFrame:
     """How many records an evaluation would train and test on at each subset share, to size a run beforehand."""
     n_records = labeled_records(spark, data_dir).count()
     report = []

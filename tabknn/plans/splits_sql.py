@@ -7,7 +7,8 @@ def two_way(table: str = "records") -> str:
     """The common table expressions ``drawn``, ``test`` and ``train``."""
     return f"""
     drawn AS MATERIALIZED (
-        SELECT *, row_number() OVER (ORDER BY md5('42:' || id), id) - 1 AS drawn_at, count(*) OVER () AS n FROM {table}),
+        SELECT *, row_number() OVER (ORDER BY md5('42:' || id), id) - 1 AS drawn_at, count(*) OVER () AS n
+        FROM {table}),
     test AS (SELECT * FROM drawn WHERE drawn_at < n - 4 * n // 5),
     train AS (SELECT * FROM drawn WHERE drawn_at >= n - 4 * n // 5)"""
 

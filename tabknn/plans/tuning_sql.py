@@ -27,4 +27,5 @@ METRIC_SWEEP = f"WITH {TWO_WAY} " + " UNION ALL ".join(
 WEATHER_ABLATION = f"""
 WITH {TWO_WAY}
 SELECT 'all' AS feature_set, k, n_test, mae FROM {sweep(pairs())}
-UNION ALL SELECT 'ride_only', k, n_test, mae FROM {sweep(pairs(dist=mixed(("distance", "hour", "surge_multiplier"))))}"""
+UNION ALL SELECT 'ride_only', k, n_test, mae
+FROM {sweep(pairs(dist=mixed(("distance", "hour", "surge_multiplier"))))}"""

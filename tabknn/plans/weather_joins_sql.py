@@ -42,7 +42,8 @@ JOIN hourly USING (source, hour_start)"""
 JOIN_LATEST_READING = f"""
 SELECT request_id, reading_time, try_cast(asked_at - reading_time AS BIGINT) AS age_seconds, {MEASURE_LIST}
 FROM (SELECT DISTINCT request_id, coalesce(source, '') AS place, {RIDE_SECONDS} AS asked_at FROM fare_requests) q
-LEFT JOIN (SELECT coalesce(location, '') AS place, time_stamp AS reading_time, {FILLED_MEASURES} FROM weather_readings) w
+LEFT JOIN (
+    SELECT coalesce(location, '') AS place, time_stamp AS reading_time, {FILLED_MEASURES} FROM weather_readings) w
     ON q.place = w.place AND reading_time <= asked_at
 QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY reading_time DESC, {MEASURE_LIST}) = 1"""
 

@@ -38,6 +38,7 @@ class Limits:
         cell_fanout: how many times larger a cell of the search tree is than its children.
         tile_queries: queries that one task compares with one cell before the cell is salted.
         scan_queries: up to this many queries are answered by one scan, without an index.
+        rewrite_bytes: the largest stored table that is rewritten whole by every merge.
         concurrent_jobs: independent Spark jobs submitted at the same time.
     """
 
@@ -48,6 +49,7 @@ class Limits:
     cell_fanout: int = 256
     tile_queries: int = 32_768
     scan_queries: int = 64
+    rewrite_bytes: int = 256 << 20
     concurrent_jobs: int = 6
 
     @classmethod

@@ -29,11 +29,11 @@ _PATTERN = [f"_pattern_{half}" for half in _HALVES]
 
 
 class AgreementIndex:
-    """Rows prepared for categorical searches. Hits are like those of ``NeighborIndex``, with ``<column>_sum`` totals."""
+    """Rows prepared for categorical searches. Hits are like those of ``NeighborIndex``, with ``<column>_sum``."""
 
     def __init__(self, rows: DataFrame, metric: MixedMetric, sums: Sequence[str] = ()) -> None:
         if not self.suits(metric):
-            raise ValueError(f"only an unweighted metric of 1 to {_MOST_COLUMNS} categories can be searched by counting")
+            raise ValueError(f"counting needs an unweighted metric of 1 to {_MOST_COLUMNS} categories")
         self._columns = list(metric.categorical)
         self._totals = [quote(name) for name in ("n_rows", *(f"{column}_sum" for column in sums))]
         self._most_broadcast_keys = Limits.of(rows.sparkSession).broadcast_bytes // (8 * (3 + len(self._totals)))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabknn.functions.sqltext import literal
+from tabknn.functions.values import hash_fraction
 from tabknn.kernels.layout import BOUND, HOME, REACH, Layout
 from tabknn.kernels.rows import CELL, HASHES, NUMBERS, PACKED, as_matrix, pack
 from tabknn.runtime import Limits, Measured
@@ -22,7 +24,6 @@ from tabknn.search.packed import PackedCells
 
 # With this many sampled points per cell, a cell of twice the planned size is a one in a billion event.
 _SAMPLE_PER_CELL = 64
-_DRAW_RANGE = 1 << 52
 _BOX = "low array<double>, high array<double>"
 
 
@@ -40,7 +41,7 @@ class Cells:
         self._cuts: list[PackedCells] = []
         for size in _planned_sizes(points.n_rows, Limits.of(points.frame.sparkSession)):
             rate = min(1.0, _SAMPLE_PER_CELL / size)
-            sample = points.frame.where(f"pmod(xxhash64({CELL}, {NUMBERS}, {HASHES}), {_DRAW_RANGE}) < {int(rate * _DRAW_RANGE)}")
+            sample = points.frame.where(f"{hash_fraction(CELL, NUMBERS, HASHES)} < {literal(rate)}")
             self._cuts.append(_cut(self.home(sample, math.ceil(rate * points.n_rows)), layout, round(rate * size)))
 
         def fill(members: pa.Table) -> dict:
@@ -98,7 +99,8 @@ def _planned_sizes(n_points: int, limits: Limits) -> list[float]:
 
 def _cut(sample: DataFrame, layout: Layout, capacity: int) -> PackedCells:
     """Each cell with the cuts that part it into children, judging by its sampled points."""
-    return PackedCells(_per_cell(sample, lambda points: {PACKED: pack(layout.cuts(points, capacity))}), may_broadcast=True)
+    cuts = _per_cell(sample, lambda points: {PACKED: pack(layout.cuts(points, capacity))})
+    return PackedCells(cuts, may_broadcast=True)
 
 
 def _per_cell(rows: DataFrame, summarize: Callable[[pa.Table], dict], *other_columns: str) -> DataFrame:

@@ -53,7 +53,8 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
     found, n_made, n_needed = [], 0, _FIRST_PARTITIONS
     while n_needed <= affordable:
         found += concurrently(spark, [partial(cellmates, seed) for seed in range(n_made, n_needed)])
-        lists = materialize(closest_others(reduce(DataFrame.unionByName, found).repartition(key).distinct(), id_column, k))
+        all_found = reduce(DataFrame.unionByName, found).repartition(key).distinct()
+        lists = materialize(closest_others(all_found, id_column, k))
         n_right = lists.join(F.broadcast(truth), id_column).where("dist <= _radius").count()
         if n_right >= recall * n_true:
             full = lists.where(f"neighbor_rank = {k}").select(key)

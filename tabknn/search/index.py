@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import literal, quote
+from tabknn.functions.values import hash_fraction
 from tabknn.kernels.layout import BOUND, Layout
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS
 from tabknn.kernels.tiles import HITS, RADIUS, TileSearch
@@ -99,9 +100,9 @@ class NeighborIndex:
             return self.nearest(queries, k, keep)
         encoded = self._encode(queries, keep)
         at_home = self._search_home(encoded, k)
-        stride = max(1, encoded.n_rows // _CALIBRATION_QUERIES)
-        trial = at_home.where(f"pmod(xxhash64({quote(keep[0])}), {stride}) = 0")
-        depth = self._depth_for(trial, encoded.n_rows // stride, keep[0], k, recall)
+        n_trial = min(encoded.n_rows, _CALIBRATION_QUERIES)
+        trial = at_home.where(f"{hash_fraction(quote(keep[0]))} * {encoded.n_rows} < {n_trial}")
+        depth = self._depth_for(trial, n_trial, keep[0], k, recall)
         return self._rank(self._search_around(at_home, encoded.n_rows, keep, k, depth=depth), encoded.n_rows, keep, k)
 
     def nearest_at_home(self, queries: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:

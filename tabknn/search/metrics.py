@@ -42,7 +42,8 @@ class Metric(ABC):
         if self.norm == "cosine":
             to_unit_length = f"total -> transform({numbers}, x -> if(total > 0, x / sqrt(total), 0D))"
             numbers = f"aggregate({numbers}, 0D, (total, x) -> total + x * x, {to_unit_length})"
-        return rows.selectExpr(*others, f"{numbers} AS {NUMBERS}", f"cast({categories} AS array<string>) AS {CATEGORIES}")
+        categories = f"cast({categories} AS array<string>)"
+        return rows.selectExpr(*others, f"{numbers} AS {NUMBERS}", f"{categories} AS {CATEGORIES}")
 
     def _check_norm(self) -> None:
         if self.norm not in NORMS:
@@ -111,7 +112,9 @@ class MixedMetric(Metric):
         """
         sides = ("", prefix)
         numeric = [(name, self._is_narrow(schema[name])) for name in self._counted(self.numeric)]
-        numbers = [[quote(side + name) if narrow else self._wide(name, side) for name, narrow in numeric] for side in sides]
+        numbers = [
+            [quote(side + name) if narrow else self._wide(name, side) for name, narrow in numeric] for side in sides
+        ]
         categories = [[quote(side + name) for name in self._counted(self.categorical)] for side in sides]
         norms = {
             "euclidean": distance.euclidean(*numbers),

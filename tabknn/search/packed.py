@@ -38,7 +38,9 @@ class PackedCells:
         if may_broadcast and n_bytes <= self._limits.broadcast_bytes:
             self._shared = self._spark.sparkContext.broadcast(dict(self.table.select(CELL, PACKED).collect()))
 
-    def apply(self, work: CellWork, rows: DataFrame, most_per_cell: int, schema: T.StructType | None = None) -> DataFrame:
+    def apply(
+        self, work: CellWork, rows: DataFrame, most_per_cell: int, schema: T.StructType | None = None
+    ) -> DataFrame:
         """Run ``work`` on each cell's table and rows. Its results have ``schema``, by default that of the rows."""
         schema, shared = schema or rows.schema, self._shared
         if shared is None:

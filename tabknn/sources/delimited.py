@@ -9,10 +9,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import is_finite
+from tabknn.operators.joins import Lookup
+from tabknn.runtime import materialize
 from tabknn.sources.tables import RIDE_SCHEMA, WEATHER_SCHEMA, arriving_files
 
 QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason string"
@@ -20,8 +23,8 @@ QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason st
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A delivery is one file, or a folder "delivery=<escaped name>.parts" of pieces that several tasks wrote.
-_PIECES_FOLDER = r"/delivery=([^/]*)\.parts/[^/]*$"
+# A restored file is written in pieces, each in a folder "piece=<escaped file name>.<piece number>".
+_PIECE_PATH = r"/piece=([^/]*)\.[0-9]+/part-[^/]*$"
 _LINES_PER_PIECE = 1_000_000
 
 
@@ -93,23 +96,37 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     return _named(arriving_files(spark, files_per_batch).text(path))
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write archived lines (``file_name``, ``line_no``, ``raw_line``) out unchanged, as deliveries in a new folder.
+def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_lines``, with each line's ``line_no`` in its file. A large file is still read by many tasks."""
+    place = "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset"
+    lines = _named(spark.read.text(path, recursiveFileLookup=True), *place, "monotonically_increasing_id() AS _row_no")
+    lines = materialize(lines)
+    n_up_to = "sum(_size) OVER (PARTITION BY file_name ORDER BY _path, _offset)"
+    splits = (
+        lines.groupBy("file_name", "_path", "_offset")
+        .agg(F.expr("count(*) AS _size"), F.expr("max(_row_no) AS _last_row_no"))
+        .selectExpr("_path", "_offset", f"{n_up_to} - _last_row_no AS _shift")
+    )
+    shifted = Lookup(splits, ["_path", "_offset"]).join(lines)
+    return shifted.selectExpr("file_name", "_row_no + _shift AS line_no", "raw_line")
 
-    A long file is written in pieces by several tasks.
-    """
-    escaped = "translate(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write archived lines out unchanged, into a new folder that ``read_lines`` reads like the original files."""
+    escaped_name = "translate(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    piece_no = f"lpad(abs(line_no div {_LINES_PER_PIECE}), 13, '0')"
     (
-        archive.selectExpr(f"concat({escaped}, '.parts') AS delivery", f"line_no div {_LINES_PER_PIECE} AS piece", "*")
-        .repartition("delivery", "piece")
-        .sortWithinPartitions("delivery", "line_no")
-        .select("delivery", "raw_line")
-        .write.partitionBy("delivery")
+        archive.selectExpr(f"concat({escaped_name}, '.', {piece_no}) AS piece", "line_no", "raw_line")
+        .repartition("piece")
+        .sortWithinPartitions("piece", "line_no")
+        .drop("line_no")
+        .write.partitionBy("piece")
         .text(folder)
     )
 
 
-def _named(text: DataFrame) -> DataFrame:
-    unescaped = f"url_decode(translate(regexp_extract(_metadata.file_path, {literal(_PIECES_FOLDER)}), '~', '%'))"
-    name = f"if(contains(_metadata.file_path, '.parts/part-'), {unescaped}, url_decode(replace(_metadata.file_name, '+', '%2B')))"
-    return text.selectExpr(f"{name} AS file_name", "value AS raw_line")
+def _named(text: DataFrame, *others: str) -> DataFrame:
+    of_piece = f"translate(regexp_extract(_metadata.file_path, {literal(_PIECE_PATH)}), '~', '%')"
+    of_file = "replace(_metadata.file_name, '+', '%2B')"
+    name = f"url_decode(if(contains(_metadata.file_path, '/piece='), {of_piece}, {of_file}))"
+    return text.selectExpr(f"{name} AS file_name", "value AS raw_line", *others)

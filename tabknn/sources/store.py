@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -17,17 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import quote
-from tabknn.runtime import local_frame
+from tabknn.operators.joins import Lookup
+from tabknn.runtime import Limits, local_frame
 from tabknn.sources import files
 
 MARKER = "_COMMITTED"
-WHOLE, PART = "whole", "part"
+# A folder holds the whole content, more rows to append, or changes that still have to be merged in.
+WHOLE, MORE, CHANGES = "whole", "more", "changes"
 
-_FOLDER_NAME = re.compile(rf"(\d{{10}})\.({WHOLE}|{PART})\.([\w-]+)\.[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"(\d{{10}})\.({WHOLE}|{MORE}|{CHANGES})\.([\w-]+)\.[0-9a-f]+")
 
 
 class Commit(NamedTuple):
-    """A completely written folder: the ``WHOLE`` content, or a ``PART`` that adds to what came before."""
+    """A completely written folder."""
 
     number: int
     kind: str
@@ -48,7 +50,7 @@ class Commits:
 
     @property
     def current(self) -> list[Commit]:
-        """The latest whole commit and the parts after it."""
+        """The latest whole commit and all after it."""
         wholes = [i for i, commit in enumerate(self.history) if commit.kind == WHOLE]
         return self.history[max(wholes, default=0) :]
 
@@ -66,82 +68,101 @@ class Commits:
 
 
 class StoredTable:
-    """A table that grows by named loads. A load whose name is already committed is skipped.
+    """A table to which named loads are appended. A load whose name is already committed is skipped."""
 
-    Without ``combine`` loads are appended. With it they are merged: it reduces any rows of the schema to the
-    table's rows, and must give the same result however they are grouped. A load then writes only its own rows,
-    and the table is rewritten once the loads since the last rewrite have reached its size. The bytes written thus
-    stay in proportion to the bytes loaded, however small the loads are.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str | T.StructType,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> None:
-        self._spark, self._combine = spark, combine
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType) -> None:
+        self._spark = spark
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._commits = Commits(spark, path)
 
-    @property
-    def is_new(self) -> bool:
-        """Whether nothing has been committed yet."""
-        return not self._commits.history
-
     def has(self, load: str) -> bool:
         """Whether a load of this name was ever committed."""
         return any(commit.load == load for commit in self._commits.history)
 
-    def is_at(self, load: str) -> bool:
-        """Whether this is the name of the latest load."""
-        return not self.is_new and self._commits.history[-1].load == load
-
     def read(self) -> DataFrame:
         """The table's rows."""
-        rows = self.read_unmerged()
-        return self._combined(rows) if len(self._commits.current) > 1 else rows
-
-    def read_unmerged(self) -> DataFrame:
-        """The stored rows before ``combine``, for callers that filter by key first."""
-        if self.is_new:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(commit.folder for commit in self._commits.current))
+        return self._read(self._commits.current)
 
     def add(self, load: str, rows: DataFrame) -> None:
-        """Append or merge one load."""
-        if self.has(load):
-            return
-        rows = self._conformed(rows)
-        if self._combine and self._rewrite_is_due():
-            self._write(WHOLE, load, self._combined(self.read_unmerged().union(rows)))
-        else:
-            self._write(PART, load, self._combined(rows))
+        """Take in one load."""
+        if not self.has(load):
+            self._write(MORE, load, rows)
 
     def replace(self, load: str, rows: DataFrame) -> None:
-        """Make these rows the whole table, unless it is at this load already."""
-        if not self.is_at(load):
-            self._write(WHOLE, load, self._combined(self._conformed(rows)))
+        """Make these rows the whole table, unless this load is the latest already."""
+        if [commit.load for commit in self._commits.current] != [load]:
+            self._write(WHOLE, load, rows)
 
-    def _rewrite_is_due(self) -> bool:
-        sizes = [files.size(self._spark, commit.folder) for commit in self._commits.current]
-        return len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            return local_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(commit.folder for commit in commits))
+
+    def _write(self, kind: str, load: str, rows: DataFrame) -> None:
+        with self._commits.writing(kind, load) as folder:
+            self._conformed(rows).write.parquet(folder)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quote, self._schema.names))
 
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        return self._conformed(self._combine(rows)) if self._combine else rows
 
-    def _write(self, kind: str, load: str, rows: DataFrame) -> None:
-        with self._commits.writing(kind, load) as folder:
-            rows.write.parquet(folder)
+class MergedTable(StoredTable):
+    """A table into which named loads are merged by non-null ``keys``.
+
+    ``combine`` reduces the rows of each key to those that the table keeps, and must give the same result in one step
+    as in several. A small table is rewritten by every load. In a large one a load writes only its changes, which
+    readers merge in, until these have reached the table's own size. The bytes written thus stay in proportion to
+    the bytes loaded, however small the loads are.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | T.StructType,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self._keys, self._combine = keys, combine
+
+    def read(self) -> DataFrame:
+        whole, changes = self._commits.current[:1], self._commits.current[1:]
+        stored = self._read(whole)
+        if not changes:
+            return stored
+        changed = Lookup(self._read(changes).select(*self._keys).distinct(), self._keys)
+        if not changed.fits_broadcast:
+            return self._conformed(self._combine(self.read_unmerged()))
+        merged = self._combine(changed.join(stored, "left_semi").union(self._read(changes)))
+        return changed.join(stored, "left_anti").union(self._conformed(merged))
+
+    def read_unmerged(self) -> DataFrame:
+        """The stored rows and changes side by side, for callers that combine them in their own way."""
+        return super().read()
+
+    def add(self, load: str, rows: DataFrame) -> None:
+        if self.has(load):
+            return
+        whole_bytes, *change_bytes = [files.size(self._spark, commit.folder) for commit in self._commits.current] or [0]
+        if whole_bytes <= max(sum(change_bytes), Limits.of(self._spark).rewrite_bytes):
+            self._write(WHOLE, load, self._combine(self.read_unmerged().union(self._conformed(rows))))
+        else:
+            self._write(CHANGES, load, self._combine(self._conformed(rows)))
+
+
+def write_stored(rows: DataFrame, path: str, load: str | None = None) -> DataFrame:
+    """Make these rows the table at a path, and return them as read back. See ``StoredTable.replace`` for ``load``."""
+    table = StoredTable(rows.sparkSession, path, rows.schema)
+    table.replace(load or uuid.uuid4().hex, rows)
+    return table.read()
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of an appended or replaced table that some job has written."""
-    folders = [commit.folder for commit in Commits(spark, path).current]
-    if not folders:
+    """The rows of a table that some job has written."""
+    commits = Commits(spark, path).current
+    if not commits:
         raise FileNotFoundError(f"no completely written table at {path}")
-    return spark.read.parquet(*folders)
+    if commits[-1].kind == CHANGES:
+        raise ValueError(f"the table at {path} has changes to merge in; read it through the job that keeps it")
+    return spark.read.parquet(*(commit.folder for commit in commits))

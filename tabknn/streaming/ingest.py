@@ -29,7 +29,7 @@ from tabknn.sources.delimited import (
     read_lines,
     stream_lines,
 )
-from tabknn.sources.store import StoredTable
+from tabknn.sources.store import MergedTable, StoredTable
 from tabknn.sources.tables import read_table
 from tabknn.streaming.job import REPLAY_BATCHES, StreamJob, files_per_batch
 
@@ -95,11 +95,13 @@ class RideUpsert(DeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/rides", f"{DELIVERED_RIDE_SCHEMA}, was_stored boolean", self._latest)
+        schema = f"{DELIVERED_RIDE_SCHEMA}, was_stored boolean"
+        self.table = MergedTable(spark, f"{folder}/rides", schema, ["id"], self._latest)
 
     def start_from(self, rides: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
-        self.table.add(_START, rides.where("id != ''").selectExpr("*", "string(NULL) AS file_name", "true AS was_stored"))
+        identified = rides.where("id != ''")
+        self.table.add(_START, identified.selectExpr("*", "string(NULL) AS file_name", "true AS was_stored"))
 
     def table_rows(self, delivered: DataFrame) -> DataFrame:
         return delivered.where("id != ''").selectExpr("*", "false AS was_stored")
@@ -122,7 +124,7 @@ class WeatherUpsert(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{KEPT_READING_SCHEMA}, is_delivered boolean, was_stored boolean"
-        self.table = StoredTable(spark, f"{folder}/lookup", schema, self._first)
+        self.table = MergedTable(spark, f"{folder}/lookup", schema, WEATHER_KEY, self._first)
 
     def start_from(self, kept_readings: DataFrame) -> None:
         """Write the starting table, unless that has been done."""

@@ -25,7 +25,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1"""
 WEATHER_LOOKUP_UPSERT = f"""
 WITH {LINES},
 starting AS (
-    SELECT location, day, hour, slot, (time_stamp, {MEASURE_LIST}) AS reading FROM ({first_readings("weather_readings")}))
+    SELECT location, day, hour, slot, (time_stamp, {MEASURE_LIST}) AS reading
+    FROM ({first_readings("weather_readings")}))
 SELECT * EXCLUDE (reading), CASE WHEN reading IS NULL THEN 'inserted'
     WHEN reading = (time_stamp, {MEASURE_LIST}) THEN 'kept' ELSE 'replaced' END AS outcome
 FROM ({first_readings("(FROM weather_readings UNION ALL BY NAME FROM delivered_readings)")})

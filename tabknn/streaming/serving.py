@@ -13,7 +13,7 @@ from tabknn.plans.neighbors import DEFAULT_K
 from tabknn.plans.records import FARE_METRIC, RIDE_CLOCK, load_split
 from tabknn.plans.scoring import ANSWER_SCHEMA, FareModel, answer_requests, load_model
 from tabknn.runtime import concurrently, work_folder
-from tabknn.sources.store import StoredTable
+from tabknn.sources.store import MergedTable, StoredTable
 from tabknn.sources.tables import read_table
 from tabknn.streaming.job import StreamJob, replay
 
@@ -41,7 +41,7 @@ class ErrorMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: KnnRegressor, k: int = DEFAULT_K) -> None:
         super().__init__(spark, folder)
         self._model, self._k = model, k
-        self.table = StoredTable(spark, f"{folder}/daily-errors", self._SCHEMA, self._per_day)
+        self.table = MergedTable(spark, f"{folder}/daily-errors", self._SCHEMA, ["day_start"], self._per_day)
 
     def process(self, batch: DataFrame, load: str) -> None:
         dated = batch.selectExpr("*", f"{RIDE_CLOCK.day_start('time_stamp')} AS day_start")
@@ -52,7 +52,8 @@ class ErrorMonitor(StreamJob):
 
     def result(self) -> DataFrame:
         days = self.table.read()
-        return days.selectExpr("day_start", "n_test", "total_cents / n_test / 100 AS mae", "max_cents / 100 AS max_error")
+        in_dollars = "total_cents / n_test / 100 AS mae", "max_cents / 100 AS max_error"
+        return days.selectExpr("day_start", "n_test", *in_dollars)
 
     @staticmethod
     def _per_day(errors: DataFrame) -> DataFrame:
@@ -75,5 +76,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the test records as a stream, predict each from the training records, and track the error per day."""
     split = load_split(spark, data_dir)
-    held_out, model = concurrently(spark, [partial(replay, split["test"]), partial(KnnRegressor, split["train"], FARE_METRIC)])
+    held_out, model = concurrently(
+        spark, [partial(replay, split["test"]), partial(KnnRegressor, split["train"], FARE_METRIC)]
+    )
     return ErrorMonitor(spark, work_folder(spark, "error-monitor"), model).run(held_out)

@@ -4,7 +4,9 @@ from tabknn.plans.records_sql import LABELED_RECORDS, MEASURES, bucketed_reading
 
 STREAM_WEATHER_LOOKUP = f"""
 SELECT * FROM ({first_readings("weather_readings")})
-JOIN (SELECT location, day, hour, slot, count(*) AS n_readings FROM ({bucketed_readings("weather_readings")}) GROUP BY ALL)
+JOIN (
+    SELECT location, day, hour, slot, count(*) AS n_readings
+    FROM ({bucketed_readings("weather_readings")}) GROUP BY ALL)
 USING (location, day, hour, slot)"""
 
 STREAM_LABELED_RECORDS = LABELED_RECORDS
@@ -12,7 +14,8 @@ STREAM_LABELED_RECORDS = LABELED_RECORDS
 STREAM_RIDE_WEATHER_JOIN = f"""
 SELECT id, r.source, hour_start::BIGINT AS hour_start, count(DISTINCT time_stamp) AS n_times,
     max({filled("temp")}) AS max_temp, max({filled("rain")}) AS max_rain
-FROM (SELECT id, coalesce(source, '') AS source, {floor_div("time_stamp", 3600000)} * 3600 AS hour_start FROM cab_rides) r
+FROM (
+    SELECT id, coalesce(source, '') AS source, {floor_div("time_stamp", 3600000)} * 3600 AS hour_start FROM cab_rides) r
 JOIN weather_readings ON coalesce(location, '') = r.source AND {floor_div("time_stamp", 3600)} * 3600 = hour_start
 WHERE id <> '' GROUP BY 1, 2, 3"""
 

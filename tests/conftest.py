@@ -21,6 +21,7 @@ TIGHT_LIMITS = {
     "cell_fanout": 4,
     "tile_queries": 20,
     "scan_queries": 3,
+    "rewrite_bytes": 0,
 }
 
 

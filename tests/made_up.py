@@ -28,7 +28,12 @@ SCHEMAS = {
     "weather_lines": _LINE,
     "fare_requests": {"request_id": _LONG, **_TRIP, "surge_multiplier": _DOUBLE, "product_id": _TEXT, "name": _TEXT},
     "probe_trips": _PROBE,
-    "part": {"p_partkey": _LONG, "p_name": _TEXT, "p_brand": _TEXT, "p_type": _TEXT, "p_size": _INT, "p_retailprice": _DOUBLE},
+    "part": {
+        "p_partkey": _LONG,
+        **dict.fromkeys(["p_name", "p_brand", "p_type"], _TEXT),
+        "p_size": _INT,
+        "p_retailprice": _DOUBLE,
+    },
     "embeddings": {"vec_id": _LONG, "embedding": pa.list_(_FLOAT), "label": _INT},
 }
 
@@ -54,7 +59,13 @@ _DAMAGED_RIDES = [
     *(f"1,Kite,{time},Mill,Quay,7,1,t{time},p," for time in ("1.7E12", "+5", "-5", " 5", "9223372036854775808", "٥")),
     *(f"{x},Kite,5,Mill,Quay,{x},1,n{x},p,Go" for x in ("NaN", "1e39", "1e999", "1e-60", ".5", "5.", ".", "1f", "5 ")),
 ]
-_DAMAGED_READINGS = [",".join(_READING), " ", "40,Quay,1,1000,,5,0.5,", "x,Quay,1,1000,,y,0.5,1", "Infinity,Quay,1,1,1,1,1,1"]
+_DAMAGED_READINGS = [
+    ",".join(_READING),
+    " ",
+    "40,Quay,1,1000,,5,0.5,",
+    "x,Quay,1,1000,,y,0.5,1",
+    "Infinity,Quay,1,1,1,1,1,1",
+]
 
 
 def write_tables(folder: Path, rows: Mapping[str, Sequence[dict]]) -> str:
@@ -98,7 +109,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
         return draw.choice(rare if draw.random() < 0.08 else usual)
 
     def second() -> int:
-        return MONDAY + WEEK * draw.randrange(6) + 86_400 * draw.choice([0, 6]) + draw.choice([0, 1799, 1800, 45_000, 86_399])
+        day = MONDAY + WEEK * draw.randrange(6) + 86_400 * draw.choice([0, 6])
+        return day + draw.choice([0, 1799, 1800, 45_000, 86_399])
 
     def ride(i: int) -> dict:
         priced = RIDE | {

@@ -15,7 +15,8 @@ def inputs(tmp_path_factory, lone_tables):
     """CSV files with ten rides whose fare is twice their length, and folders of one Parquet file each."""
     folder = tmp_path_factory.mktemp("inputs")
     rides = [made_up.RIDE | {"id": f"r{n}-x", "distance": n, "price": 2 * n} for n in range(10)]
-    for name, lines in {"cab_rides": map(made_up.csv_line, rides), "weather": [made_up.csv_line(made_up.READING)]}.items():
+    for name, rows in {"cab_rides": rides, "weather": [made_up.READING]}.items():
+        lines = map(made_up.csv_line, rows)
         (folder / "csv" / name).mkdir(parents=True)
         (folder / "csv" / name / "day-1.csv").write_text("\n".join([*lines, "cut short"]))
     for name in ("cab_rides", "weather_readings", "fare_requests"):
@@ -51,6 +52,7 @@ def test_evaluation_follows_its_settings(spark, run, tmp_path, caplog):
         ("list", "k_sweep:Themeanabsolutefareerror"),
         ("prepare {csv} {out}", "|r3-x|3.0|Kite|MONDAY|0|"),
         ("load {csv} {out}", "|ride|day-1.csv|10|1|false|0|"),
+        ("check {csv} {out}", "|ride|day-1.csv|11|cutshort|field_count|"),
         ("classify {rides} {readings} distance=2.5 day=MONDAY --k 3", "|1|a-1|"),
         ("score {requests} {rides} {readings} {out}", "|1|scored|1|12.5|12.5|12.5|"),
         ("append-rides {csv}/cab_rides {out}", "|day-1.csv|10|10|1|"),

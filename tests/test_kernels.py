@@ -20,7 +20,8 @@ def encoded(numbers: np.ndarray, codes: np.ndarray, **constants: object) -> pa.R
         HASHES: np.c_[codes, np.arange(n)].tolist(),
         "id": np.arange(n),
     }
-    return pa.record_batch(columns | {name: [value] * n for name, value in {CELL: "0", "n_rows": 1, **constants}.items()})
+    constants = {CELL: "0", "n_rows": 1, **constants}
+    return pa.record_batch(columns | {name: [value] * n for name, value in constants.items()})
 
 
 @st.composite
@@ -29,7 +30,8 @@ def searches(draw) -> tuple[Formula, pa.RecordBatch, pa.RecordBatch]:
     random = np.random.default_rng(draw(st.integers(0, 2**32)))
     norm, n_numbers = draw(st.sampled_from(["euclidean", "manhattan", "cosine"])), draw(st.sampled_from([0, 1, 3, 40]))
     weights = draw(st.lists(st.sampled_from([1.0, 0.3, 50.0]), min_size=0 if n_numbers else 1, max_size=3))
-    n_points, magnitudes = draw(st.sampled_from([1, 7, 400])), st.sampled_from([1e-30, 1e-22, 1e-3, 0.1, 1e3, 1e9, 1e30])
+    n_points = draw(st.sampled_from([1, 7, 400]))
+    magnitudes = st.sampled_from([1e-30, 1e-22, 1e-3, 0.1, 1e3, 1e9, 1e30])
 
     shape = n_points + 30, n_numbers
     numbers = random.integers(-4, 5, shape) * draw(magnitudes) + (random.random(shape) < 0.1) * draw(magnitudes)

@@ -86,7 +86,8 @@ def test_linear_model_solves_each_products_ridge_problem(either, tables):
         expected = sets["train"].label.mean()
         if len(train):
             system = np.r_[np.c_[np.ones(len(train)), train[NUMBERS]], np.eye(10)[1:]]
-            expected = np.c_[np.ones(len(test)), test[NUMBERS]] @ np.linalg.lstsq(system, np.r_[train.label, [0] * 9])[0]
+            coefficients, *_ = np.linalg.lstsq(system, np.r_[train.label, [0] * 9])
+            expected = np.c_[np.ones(len(test)), test[NUMBERS]] @ coefficients
         assert set(found.n_train[test.index]) == {len(train)}
         assert np.allclose(found.prediction[test.index], expected, atol=1e-6, rtol=0)
 

@@ -26,7 +26,8 @@ def in_draw_order(ids, seed=42):
 
 
 def test_defaults_keep_types_and_other_values(spark):
-    rows = local_frame(spark, [(None, None, None), (nan, "", 1), (-inf, " a", 2), (0.5, "b", 3)], "x float, s string, n int")
+    values = [(None, None, None), (nan, "", 1), (-inf, " a", 2), (0.5, "b", 3)]
+    rows = local_frame(spark, values, "x float, s string, n int")
     filled = fill_defaults(rows, {"x": 1, "s": "?", "absent": 0})
     assert filled.dtypes == rows.dtypes
     assert rows_of(filled) == Counter([(1, "?", None), (1, "", 1), (1, " a", 2), (0.5, "b", 3)])

@@ -51,7 +51,8 @@ def resumed(stop_at, odd_tables):
 
 def test_ride_file_ingest_resumes(spark, odd_tables, tmp_path, resumed):
     lines = stream_lines(spark, deliveries.restored(spark, odd_tables, RIDES), 2)
-    resumed(lambda: ingest.RideFileIngest(spark, str(tmp_path)), lines, "quarantine", ingest_sql.STREAM_RIDE_FILE_INGEST)
+    sql = ingest_sql.STREAM_RIDE_FILE_INGEST
+    resumed(lambda: ingest.RideFileIngest(spark, str(tmp_path)), lines, "quarantine", sql)
 
 
 def test_ride_upsert_resumes(spark, odd_tables, tmp_path, resumed):
@@ -87,7 +88,8 @@ def test_reading_streams_resume(spark, odd_tables, tmp_path, resumed, job, table
 
 def test_record_stream_resumes(spark, odd_tables, tmp_path, resumed):
     weather, rides = records.load_weather(spark, odd_tables), replay(read_table(spark, odd_tables, "cab_rides"))
-    resumed(lambda: upkeep.RecordStream(spark, str(tmp_path), weather), rides, "records", upkeep_sql.STREAM_LABELED_RECORDS)
+    sql = upkeep_sql.STREAM_LABELED_RECORDS
+    resumed(lambda: upkeep.RecordStream(spark, str(tmp_path), weather), rides, "records", sql)
 
 
 def test_stream_join_resumes(spark, odd_tables, tmp_path, resumed):
@@ -98,7 +100,8 @@ def test_stream_join_resumes(spark, odd_tables, tmp_path, resumed):
 
 def test_request_stream_resumes(spark, odd_tables, tmp_path, resumed):
     model, requests = scoring.load_model(spark, odd_tables), replay(read_table(spark, odd_tables, "fare_requests"))
-    resumed(lambda: serving.RequestStream(spark, str(tmp_path), model), requests, "answers", scoring_sql.SCORE_REQUESTS_JOB)
+    sql = scoring_sql.SCORE_REQUESTS_JOB
+    resumed(lambda: serving.RequestStream(spark, str(tmp_path), model), requests, "answers", sql)
 
 
 def test_error_monitor_resumes(spark, odd_tables, tmp_path, resumed):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -42,8 +43,8 @@ def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fut
     selected = [item.callspec.params for item in request.session.items if item.function is test_report_matches_sql]
     pool = ThreadPoolExecutor(5)
     yield {
-        (case["setup"], case["name"]): pool.submit(check, case["name"], *map(request.getfixturevalue, SETUPS[case["setup"]]))
-        for case in selected
+        (setup, name): pool.submit(check, name, *map(request.getfixturevalue, SETUPS[setup]))
+        for setup, name in map(itemgetter("setup", "name"), selected)
     }
     pool.shutdown(cancel_futures=True)
 

@@ -109,7 +109,7 @@ def test_counting_agrees_with_comparing(either):
     train, queries = either.createDataFrame(rows[:200]), either.createDataFrame(rows[200:])
     counted = AgreementIndex(train, metric, ["label"]).nearest(queries, 4, ["id"])
     compared = NeighborIndex(train, metric, totals=[("label", "sum")]).nearest(queries, 4, ["id"])
-    by_distance = (hits.groupBy("id", "dist", "neighbor_rank").sum("n_rows", "label_sum") for hits in (counted, compared))
+    by_distance = (h.groupBy("id", "dist", "neighbor_rank").sum("n_rows", "label_sum") for h in (counted, compared))
     found, expected = (sorted(hits.collect()) for hits in by_distance)
     assert found == expected
 

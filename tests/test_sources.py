@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tabknn.runtime import local_frame
-from tabknn.sources.delimited import WEATHER, read_lines, restore_files
-from tabknn.sources.store import WHOLE, Commits, StoredTable, read_stored
+from tabknn.sources.delimited import WEATHER, archive_lines, read_lines, restore_files
+from tabknn.sources.store import WHOLE, Commits, MergedTable, StoredTable, read_stored
+from tests.conftest import with_limits
 
 REASONS = {
     "40,A,1,1000,,1545003901,0.5,": None,
@@ -47,6 +48,16 @@ def test_archived_lines_survive_the_trip_through_files(spark, tmp_path):
     assert sorted(read_lines(spark, f"{tmp_path}/out").collect()) == sorted((name, text) for name, _, text in lines)
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    lines = ["" if n % 7 == 0 else str(n) for n in range(1, 300)]
+    for name in "ab":
+        (tmp_path / name).write_text("\n".join(lines))
+    expected = [(name, line_no, text) for name in "ab" for line_no, text in enumerate(lines, 1)]
+    assert sorted(archive_lines(session, str(tmp_path)).collect()) == expected
+
+
 def ids(rows):
     return sorted(row.id for row in rows.collect())
 
@@ -79,12 +90,17 @@ def test_replacing_leaves_earlier_readers_their_rows(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
-def test_small_merges_do_not_rewrite_the_table(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "id long", lambda rows: rows.distinct())
-    for load, n_rows in enumerate([5000, 3, 3, 6000, 3]):
-        table.add(str(load), spark.range(n_rows))
-    assert [commit.load for commit in Commits(spark, str(tmp_path)).history if commit.kind == WHOLE] == ["4"]
-    assert ids(table.read()) == list(range(6000))
+@pytest.mark.parametrize(("rewrite_bytes", "rewrites"), [(0, "04"), (10**9, "012345")])
+def test_merges_rewrite_a_large_table_only_when_the_changes_reach_its_size(spark, tmp_path, rewrite_bytes, rewrites):
+    session = with_limits(spark, rewrite_bytes=rewrite_bytes)
+    table = MergedTable(session, str(tmp_path), "id long", ["id"], lambda rows: rows.distinct())
+    for load, (start, end) in enumerate([(0, 5000), (0, 3), (0, 3), (0, 6000), (0, 3), (5998, 6002)]):
+        table.add(str(load), session.range(start, end))
+    assert "".join(commit.load for commit in Commits(spark, str(tmp_path)).history if commit.kind == WHOLE) == rewrites
+    assert ids(table.read()) == list(range(6002))
+    if not rewrite_bytes:
+        with pytest.raises(ValueError, match="changes to merge"):
+            read_stored(spark, str(tmp_path))
 
 
 def test_bad_load_names_and_missing_tables_are_refused(spark, tmp_path):
