@@ -57,13 +57,8 @@ class Layout:
     def place(self, cuts: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Move rows to the child that their position falls in. A cell without cuts has a single child."""
         for rows in batches:
-            node, previous = np.zeros(len(rows), np.int64), None
-            if cuts is not None:
-                positions, (axis, bound, below, above) = self.positions(rows), map(np.asarray, cuts.columns)
-                while not np.array_equal(node, previous):
-                    is_below = positions[np.arange(len(rows)), axis[node]] < bound[node]
-                    node, previous = np.where(is_below, below[node], above[node]), node
-            yield _replaced(rows, CELL, pc.binary_join_element_wise(rows[CELL], pc.cast(node, pa.string()), "/"))
+            child = np.zeros(len(rows), np.int64) if cuts is None else _leaf_numbers(cuts, self.positions(rows))
+            yield _replaced(rows, CELL, pc.binary_join_element_wise(rows[CELL], pc.cast(child, pa.string()), "/"))
 
     def route(self, boxes: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Copy rows to every child whose box, from ``low`` to ``high``, lies within their reach."""
@@ -95,6 +90,15 @@ def _replaced(rows: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBat
     return rows.set_column(rows.schema.get_field_index(name), name, column)
 
 
+def _leaf_numbers(cuts: pa.RecordBatch, positions: np.ndarray) -> np.ndarray:
+    """Walk all positions down a tree of cuts at once. Leaves are numbered from 0."""
+    axis, bound, below, above = map(np.asarray, cuts.columns)
+    is_leaf, node = below == above, np.zeros(len(positions), np.int64)
+    while not is_leaf[node].all():
+        node = np.where(positions[np.arange(len(node)), axis[node]] < bound[node], below[node], above[node])
+    return is_leaf.cumsum()[node] - 1
+
+
 def _widest_cut(points: np.ndarray, scales: np.ndarray) -> tuple[int, float] | None:
     """The axis and bound whose two sides lie farthest apart, of those that leave a quarter on each side.
 
@@ -108,4 +112,6 @@ def _widest_cut(points: np.ndarray, scales: np.ndarray) -> tuple[int, float] | N
     apart = ordered[(at + n) // 2, axes] / 2 - ordered[(at - 1) // 2, axes] / 2
     merit = np.where(balance >= 0.25, apart * scales * balance, -1.0)
     axis = int(merit.argmax())
-    return (axis, float(ordered[at[axis], axis])) if merit[axis] >= 0 else None
+    last_below, first_above = ordered[at[axis] - 1 : at[axis] + 1, axis]
+    middle = last_below / 2 + first_above / 2
+    return (axis, float(middle if middle > last_below else first_above)) if merit[axis] >= 0 else None

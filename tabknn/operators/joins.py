@@ -19,13 +19,18 @@ SALT = "_salt"
 _MOST_SALTED_KEYS = 100_000
 
 
+def salt_evenly(rows: DataFrame, table: DataFrame, spread_by: str, n_salts: str) -> tuple[DataFrame, DataFrame]:
+    """Give each row a ``SALT`` by the hash of ``spread_by``, and copy each ``table`` row to all ``n_salts`` of them."""
+    return (
+        rows.selectExpr("*", f"pmod(hash({quote(spread_by)}), {n_salts}) AS {SALT}"),
+        table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {SALT}"),
+    )
+
+
 def salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, rows_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides, so that no key and salt hold much more than ``rows_per_task`` rows.
-
-    The rows of a hot key are spread by the hash of ``spread_by``, and its ``table`` rows are copied to every salt.
-    """
+    """Like ``salt_evenly``, with just enough salts for each key that none gets much over ``rows_per_task`` rows."""
     key_hash = F.xxhash64(*keys)
     hot = measure(
         rows.groupBy(key_hash.alias("_key_hash"))
@@ -35,16 +40,11 @@ def salt_hot_keys(
         .limit(_MOST_SALTED_KEYS)
     )
     if hot.n_rows == 0:
-        return rows.withColumn(SALT, F.lit(0)), table.withColumn(SALT, F.lit(0))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        counted = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot.frame), "_key_hash", "left")
-        return counted.selectExpr(*map(quote, side.columns), f"{salt} AS {SALT}")
-
-    return (
-        salted(rows, f"pmod(hash({quote(spread_by)}), coalesce(_n_salts, 1))"),
-        salted(table, "explode(sequence(0, coalesce(_n_salts, 1) - 1))"),
-    )
+        return salt_evenly(rows, table, spread_by, "1")
+    sides = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    counted = (side.join(F.broadcast(hot.frame), "_key_hash", "left") for side in sides)
+    rows, table = salt_evenly(*counted, spread_by, "coalesce(_n_salts, 1)")
+    return rows.drop("_key_hash", "_n_salts"), table.drop("_key_hash", "_n_salts")
 
 
 class Lookup:

@@ -13,7 +13,7 @@ from tabknn.operators.sampling import first_rows
 from tabknn.plans.records import FARE_METRIC, load_records, load_split
 from tabknn.runtime import work_folder
 from tabknn.search.index import NeighborIndex
-from tabknn.search.lists import closest, first_copies
+from tabknn.search.lists import closest, list_index
 from tabknn.search.stored import NeighborTable
 
 DEFAULT_K = 5
@@ -23,7 +23,8 @@ K_VALUES = (5, 10, 50, 100)
 def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Every test record's ``k`` nearest training records, and all that tie with the last."""
     split = load_split(spark, data_dir)
-    hits = NeighborIndex(split["train"], FARE_METRIC, tags=["id", "label"]).nearest(split["test"], k, ["id", "label"])
+    index = NeighborIndex(split["train"], FARE_METRIC, tags=["id", "label"], tags_are_unique=True)
+    hits = index.nearest(split["test"], k, ["id", "label"])
     rank = "int(neighbor_rank) AS neighbor_rank"
     return hits.selectExpr("id", "neighbor_id", "dist", rank, "label", "neighbor_label")
 
@@ -31,7 +32,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96) -> DataFrame:
     """Exactly ``k`` near training records for every test record, of which about ``recall`` are truly the nearest."""
     split = load_split(spark, data_dir)
-    index = NeighborIndex(first_copies(split["train"], FARE_METRIC, "id", k), FARE_METRIC, tags=["id"])
+    index = list_index(split["train"], FARE_METRIC, ["id"], k)
     return closest(index.nearly_nearest(split["test"], k, ["id"], recall), "id", ["id"], k)
 
 

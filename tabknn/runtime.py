@@ -23,6 +23,8 @@ Result = TypeVar("Result")
 
 SETTING_PREFIX = "spark.tabknn."
 
+_WORTH_SPREADING, _FULL_PARTITION = 1 << 18, 4 << 20
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -65,6 +67,12 @@ class Measured(NamedTuple):
     n_rows: int
     n_bytes: int
 
+    def on_all_cores(self) -> DataFrame:
+        """The rows, for a step that is costly per byte. Spark packs a small result into too few partitions for that."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        is_packed_tightly = _WORTH_SPREADING < self.n_bytes < cores * _FULL_PARTITION
+        return self.frame.repartition(cores) if is_packed_tightly else self.frame
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.

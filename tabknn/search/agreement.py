@@ -22,6 +22,7 @@ from tabknn.search.metrics import Metric, MixedMetric
 
 # The number of keys doubles with each column.
 _MOST_COLUMNS = 12
+_KEYS_PER_PASS = 64
 # A key is a 128-bit fingerprint of the columns that it does not ignore, held in two halves.
 _HALVES = ("a", "b")
 _KEY = [f"_key_{half}" for half in _HALVES]
@@ -36,11 +37,11 @@ class AgreementIndex:
             raise ValueError(f"counting needs an unweighted metric of 1 to {_MOST_COLUMNS} categories")
         self._columns = list(metric.categorical)
         self._totals = [quote(name) for name in ("n_rows", *(f"{column}_sum" for column in sums))]
-        self._most_broadcast_keys = Limits.of(rows.sparkSession).broadcast_bytes // (8 * (3 + len(self._totals)))
+        self._most_broadcast_values = Limits.of(rows.sparkSession).broadcast_bytes // 8
         sources = ["1L", *(f"double({quote(column)})" for column in sums)]
         totals = (F.expr(f"sum({source}) AS {name}") for source, name in zip(sources, self._totals))
         patterns = rows.groupBy(*map(quote, self._columns)).agg(*totals)
-        self._patterns = materialize(patterns.selectExpr(*self._hashes(), *self._totals))
+        self._patterns = measure(patterns.selectExpr(*self._hashes(), *self._totals)).on_all_cores()
 
     @staticmethod
     def suits(metric: Metric) -> bool:
@@ -57,7 +58,7 @@ class AgreementIndex:
 
         hits, last = [], -1
         while not hits or pending.n_rows:
-            levels = self._next_levels(last + 1, pending.n_rows)
+            levels = self._next_levels(last + 1)
             last = levels[-1]
             counted = self._count(pending, levels)
             if last == len(self._columns):
@@ -84,10 +85,10 @@ class AgreementIndex:
     def _n_keys(self, levels: range) -> int:
         return sum(comb(len(self._columns), level) for level in levels)
 
-    def _next_levels(self, first: int, n_pending: int) -> range:
-        """As many numbers of ignored columns as keep the queries' keys small enough to broadcast, and at least one."""
+    def _next_levels(self, first: int) -> range:
+        """The numbers of ignored columns for one pass: the next, and as many more as add only a few keys."""
         options = [range(first, stop) for stop in range(len(self._columns) + 1, first, -1)]
-        return next((o for o in options if n_pending * self._n_keys(o) <= self._most_broadcast_keys), options[-1])
+        return next((levels for levels in options if self._n_keys(levels) <= _KEYS_PER_PASS), options[-1])
 
     def _keyed(self, patterns: DataFrame, levels: range, *others: str) -> DataFrame:
         masks = ", ".join(str(mask) for mask in range(1 << len(self._columns)) if mask.bit_count() in levels)
@@ -96,14 +97,16 @@ class AgreementIndex:
 
     def _count(self, pending: Measured, levels: range) -> DataFrame:
         """Extend each total's array by one entry per level: its sum over all keys that ignore that many columns."""
-        wanted = self._keyed(pending.frame, levels, *_PATTERN, "bit_count(_ignored) AS _level")
+        wanted = self._keyed(pending.on_all_cores(), levels, *_PATTERN, "bit_count(_ignored) AS _level")
         offered = self._keyed(self._patterns, levels, *self._totals)
-        sums = [F.expr(f"sum({name}) AS {name}") for name in self._totals]
-        if pending.n_rows * self._n_keys(levels) <= self._most_broadcast_keys:
+        n_wanted = pending.n_rows * self._n_keys(levels)
+        if n_wanted <= self._most_broadcast_values:
             offered = offered.join(F.broadcast(wanted.select(_KEY[0])), _KEY[0], "left_semi")
-            found = wanted.join(F.broadcast(offered.groupBy(*_KEY).agg(*sums)), _KEY)
+        totals = offered.groupBy(*_KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._totals))
+        if n_wanted * len(totals.columns) <= self._most_broadcast_values:
+            found = wanted.join(F.broadcast(totals), _KEY)
         else:
-            found = Lookup(offered.groupBy(*_KEY).agg(*sums), _KEY).join(wanted)
+            found = Lookup(totals, _KEY).join(wanted)
 
         new = {(i, level): f"_new{i}_{level}" for i, _ in enumerate(self._totals) for level in levels}
         by_level = found.groupBy(*_PATTERN).agg(

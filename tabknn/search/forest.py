@@ -33,7 +33,7 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
     """
     spark, key = vectors.sparkSession, quote(id_column)
     candidates = measure(first_copies(vectors, metric, id_column, k + 1))
-    index = partial(NeighborIndex, candidates.frame, metric, tags=[id_column], scope=metric.dimension)
+    index = partial(NeighborIndex, candidates.frame, metric, [id_column], scope=metric.dimension, tags_are_unique=True)
     exact_index = index()
 
     def exact(queries: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ class NeighborIndex:
         totals: pairs of a non-null numeric column and ``sum``, ``min`` or ``max``, which hits report over their
             rows as ``<column>_<function>``.
         scope: an expression over both tables that gives a whole number. A query sees only the rows of its scope.
+        tags_are_unique: promises that no two rows share their tags, which saves a shuffle.
         seed: lays the cells out along random directions. Such an index serves only ``nearest_at_home``.
     """
 
@@ -50,6 +51,7 @@ class NeighborIndex:
         tags: Sequence[str] = (),
         totals: Sequence[tuple[str, str]] = (),
         scope: str = "0",
+        tags_are_unique: bool = False,
         seed: int | None = None,
     ) -> None:
         self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
@@ -60,12 +62,9 @@ class NeighborIndex:
         sources = ["1L", *(f"double({quote(column)})" for column, _ in totals), *map(quote, tags)]
         reported = dict(zip([*self._totals, *self._tags], sources))
         identity = [quote(column) for column in (CELL, NUMBERS, CATEGORIES, *self._tags)]
-        points = measure(
-            metric.encode(rows, self._root, *(f"{source} AS {quote(name)}" for name, source in reported.items()))
-            .groupBy(*identity)
-            .agg(*self._added_up())
-            .selectExpr("*", self._hashes(identity))
-        )
+        encoded = metric.encode(rows, self._root, *(f"{source} AS {quote(name)}" for name, source in reported.items()))
+        distinct = encoded if tags_are_unique else encoded.groupBy(*identity).agg(*self._added_up())
+        points = measure(distinct.selectExpr("*", self._hashes(identity)))
         self._hit = T.StructType([T.StructField("dist", T.DoubleType()), *(points.frame.schema[n] for n in reported)])
         self._cells = Cells(points, Layout(self._formula, seed))
 

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabknn.kernels.rows import CELL, HASHES, PACKED, CellWork, by_cell
-from tabknn.operators.joins import SALT, Lookup, salt_hot_keys
+from tabknn.operators.joins import SALT, Lookup, salt_evenly, salt_hot_keys
 from tabknn.runtime import Limits, measure
 
 _ROWS_PER_TASK = 50_000
-_ROWS_PER_PACKED_TABLE = 100
 _MOST_TASKS_PER_CORE = 64
+# Moving and unpacking a cell's table takes about as long as this many rows do.
+_ROWS_PER_PACKED_TABLE = 100
+# Extra copies of all packed tables count as cheap up to this multiple of the broadcast limit.
+_CHEAP_COPIES = 4
 
 
 def n_tasks(spark: SparkSession, n_rows: int) -> int:
@@ -33,9 +36,9 @@ class PackedCells:
 
     def __init__(self, table: DataFrame, may_broadcast: bool) -> None:
         self._spark, self._limits = table.sparkSession, Limits.of(table.sparkSession)
-        self.table, self.n_cells, n_bytes = measure(table)
+        self.table, self.n_cells, self._n_bytes = measure(table)
         self._shared = None
-        if may_broadcast and n_bytes <= self._limits.broadcast_bytes:
+        if may_broadcast and self._n_bytes <= self._limits.broadcast_bytes:
             self._shared = self._spark.sparkContext.broadcast(dict(self.table.select(CELL, PACKED).collect()))
 
     def apply(
@@ -49,23 +52,31 @@ class PackedCells:
         return in_runs.mapInArrow(lambda batches: by_cell(batches, work, shared.value), schema)
 
     def _together(self, rows: DataFrame, most_per_cell: int) -> DataFrame:
-        packed, n_rows, salt = self.table.select(CELL, PACKED), most_per_cell, "0"
-        is_sparse, may_be_hot = most_per_cell < self.n_cells, most_per_cell > self._limits.tile_queries
-        if is_sparse or may_be_hot:
+        """Shuffle rows and packed tables so that each task reads a cell's table first and then rows of that cell."""
+        packed, n_rows, limits = self.table.select(CELL, PACKED), most_per_cell, self._limits
+        # This many salts are enough even if all rows go to one cell. For a small table that beats counting them.
+        n_salts = max(1, math.ceil(most_per_cell / limits.tile_queries))
+        must_count = (n_salts - 1) * self._n_bytes > _CHEAP_COPIES * limits.broadcast_bytes
+        is_sparse = most_per_cell < self.n_cells
+        if must_count or is_sparse:
             rows, n_rows, _ = measure(rows)
         if is_sparse:
             packed = Lookup(rows.select(CELL).distinct(), [CELL]).join(packed, "left_semi")
-        if may_be_hot:
-            rows, packed = salt_hot_keys(rows, packed, [CELL], HASHES, self._limits.tile_queries)
-            salt = SALT
 
-        # Sibling cells are numbered closely, so dealing them out by number fills the tasks more evenly than a hash.
+        tasks = n_tasks(self._spark, n_rows + _ROWS_PER_PACKED_TABLE * min(n_rows, self.n_cells))
+        if must_count:
+            (rows, packed), n_salts = salt_hot_keys(rows, packed, [CELL], HASHES, limits.tile_queries), 1
+        else:
+            n_salts = max(n_salts, min(math.ceil(tasks / max(self.n_cells, 1)), n_rows // _ROWS_PER_PACKED_TABLE))
+            rows, packed = salt_evenly(rows, packed, HASHES, str(n_salts))
+
+        # Sibling cells are numbered in a row, so dealing them out by number fills the tasks more evenly than a hash.
         sibling_no = f"substring_index({CELL}, '/', -1)"
         family = f"hash(left({CELL}, length({CELL}) - length({sibling_no})))"
-        tasks = n_tasks(self._spark, n_rows + _ROWS_PER_PACKED_TABLE * min(n_rows, self.n_cells))
+        task = f"{family} + bigint({sibling_no}) % {tasks} * {n_salts} + {SALT}"
         return (
             rows.unionByName(packed, allowMissingColumns=True)
-            .repartitionById(tasks, F.expr(f"int(pmod({family} + bigint({sibling_no}) % {tasks} + {salt}, {tasks}))"))
+            .repartitionById(tasks, F.expr(f"int(pmod({task}, {tasks}))"))
             .drop(SALT)
             .sortWithinPartitions(CELL, F.expr(f"{PACKED} IS NULL"))
         )
