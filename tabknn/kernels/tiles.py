@@ -19,6 +19,9 @@ from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula, as_matrix
 RADIUS, HITS = "_radius", "_hits"
 
 _PAIRS_PER_STEP = 1 << 19
+# A matrix product with fewer rows than this spends its time reading the points.
+_QUERIES_PER_PRODUCT = 128
+_SHORTEST_SEGMENT = 32
 # With more than this share of the pairs left, a better bound for all is cheaper than their exact distances.
 _CROWDED = 1 / 16
 _REDUCERS = {"sum": np.add, "min": np.minimum, "max": np.maximum}
@@ -103,7 +106,7 @@ class TileSearch:
 
     Every query returns its ``carried`` columns, its radius narrowed to the ``k``-th nearest row of the cell, and its
     hits within that radius plus ``margin``. A hit is a distance with the ``totals`` (column name to reducer) and
-    ``tags`` of a point. Without tags, the hits at one distance are added up into one; without ``k``, all are.
+    ``tags`` of all points that share both. Without ``k``, points at any distance share a hit.
     """
 
     formula: Formula
@@ -116,17 +119,27 @@ class TileSearch:
     def __call__(self, cell: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if cell is None:
             return
-        points, step = Points(cell, self.formula), max(1, _PAIRS_PER_STEP // len(cell))
+        cell, kinds = self._by_kind(cell)
+        points = Points(cell, self.formula)
+        step = max(_PAIRS_PER_STEP // len(cell), 1 if self.formula.norm == "manhattan" else _QUERIES_PER_PRODUCT)
         for queries in batches:
             block, carried, radii = points.block_of(queries), queries.select(self.carried), np.array(queries[RADIUS])
             for start in range(0, len(queries), step):
                 part = slice(start, min(start + step, len(queries)))
                 candidates = self._candidates(points, block, part, radii)
-                query, hits = self._hits(cell, *self._nearest(points, block, *candidates, radii))
+                query, hits = self._hits(cell, kinds, *self._nearest(points, block, *candidates, radii))
                 offsets = np.searchsorted(query, np.arange(part.start, part.stop + 1)).astype(np.int32)
                 found = carried[part].append_column(RADIUS, pa.array(radii[part]))
                 yield found.append_column(HITS, pa.ListArray.from_arrays(offsets, hits))
 
+    def _by_kind(self, cell: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        """The points sorted by their tags, and for each a number that is equal where the tags are."""
+        if not self.tags:
+            return cell, np.zeros(len(cell), np.int8)
+        codes = np.array([cell[tag].dictionary_encode("encode").indices for tag in self.tags])
+        order = np.lexsort(codes)
+        return cell.take(order), np.r_[0, np.diff(codes[:, order]).any(axis=0).cumsum()]
+
     def _candidates(self, points: Points, block: Block, part: slice, radii: np.ndarray) -> tuple[np.ndarray, ...]:
         """The pairs that the lower bounds cannot rule out. May narrow ``radii``."""
 
@@ -139,7 +152,7 @@ class TileSearch:
             least = points.least_distances(block, part, least)
             possible = least <= reach().astype(np.float32)
             if self.k and np.count_nonzero(possible) > max(_CROWDED / 4 * possible.size, self.k * len(possible)):
-                likely = np.argpartition(least, self.k - 1, axis=1)[:, : self.k]
+                likely = _low_columns(least, self.k)
                 enough = points.distances(block, np.arange(part.start, part.stop)[:, None], likely).max(axis=1)
                 radii[part] = np.minimum(radii[part], enough)
                 possible = least <= reach().astype(np.float32)
@@ -163,14 +176,27 @@ class TileSearch:
         return query[kept], point[kept], dist[kept]
 
     def _hits(
-        self, cell: pa.RecordBatch, query: np.ndarray, point: np.ndarray, dist: np.ndarray
+        self, cell: pa.RecordBatch, kinds: np.ndarray, query: np.ndarray, point: np.ndarray, dist: np.ndarray
     ) -> tuple[np.ndarray, pa.Array]:
-        names = [*self.totals, *self.tags]
-        columns = cell.select(names).take(point).columns
-        if not self.tags and len(query):
-            differs = query[1:] != query[:-1]
-            starts = np.flatnonzero(np.r_[True, differs | (dist[1:] != dist[:-1]) if self.k else differs])
-            reducers = (_REDUCERS[reducer] for reducer in self.totals.values())
-            columns = [reducer.reduceat(column.to_numpy(), starts) for reducer, column in zip(reducers, columns)]
-            query, dist = query[starts], np.maximum.reduceat(dist, starts)
-        return query, pa.StructArray.from_arrays([dist, *columns], ["dist", *names])
+        """Add up each run of pairs that belong to one hit; returns the query of each hit and the hits."""
+        starts_hit = np.arange(len(query)) == 0
+        for key in (query, kinds[point], dist) if self.k else (query, kinds[point]):
+            starts_hit[1:] |= key[1:] != key[:-1]
+        starts = np.flatnonzero(starts_hit)
+        totals = [_REDUCERS[how].reduceat(cell[name].to_numpy()[point], starts) for name, how in self.totals.items()]
+        columns = [np.maximum.reduceat(dist, starts), *totals, *(cell[tag].take(point[starts]) for tag in self.tags)]
+        return query[starts], pa.StructArray.from_arrays(columns, ["dist", *self.totals, *self.tags])
+
+
+def _low_columns(matrix: np.ndarray, k: int) -> np.ndarray:
+    """``k`` different columns for each row, whose values are among its lowest.
+
+    In a long row only the lowest value of each of a few segments competes, which is much quicker than all of them.
+    """
+    n_segments = 4 * k
+    width = matrix.shape[1] // n_segments
+    if width < _SHORTEST_SEGMENT:
+        return np.argpartition(matrix, k - 1, axis=1)[:, :k]
+    segments = matrix[:, : n_segments * width].reshape(len(matrix), n_segments, width)
+    lowest = segments.argmin(axis=2) + width * np.arange(n_segments)
+    return np.take_along_axis(lowest, _low_columns(np.take_along_axis(matrix, lowest, axis=1), k), axis=1)

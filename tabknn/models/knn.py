@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import quote
-from tabknn.functions.values import is_finite, rounded_mean
+from tabknn.functions.values import finite_or_null, rounded_mean
 from tabknn.search.agreement import AgreementIndex
 from tabknn.search.index import NeighborIndex
 from tabknn.search.metrics import Metric
 
+_BITS_PER_MAGNITUDE = 16
+
 
 def for_each_k(hits: DataFrame, ks: Sequence[int]) -> DataFrame:
     """From one search at the largest k, the hits of every k, named in the column ``k``."""
@@ -113,9 +115,13 @@ def regress_leave_one_out(rows: DataFrame, metric: Metric, k: int, id_column: st
     One row per id with ``kth_dist``, ``n_neighbors`` and the unrounded ``prediction``; a row without any neighbor
     has a count of 0 and two nulls.
     """
-    labeled = rows.selectExpr("*", f"if({is_finite(quote(label))}, double({quote(label)}), NULL) AS _label")
-    index = NeighborIndex(labeled.where("_label IS NOT NULL"), metric, totals=[("_label", "sum")])
-    hits = _without_self(index.nearest(labeled, k + 1, [id_column, "_label"]), id_column, k, "_label IS NOT NULL")
+    # A row's label is subtracted from the sum that it shares with its copies. Only labels of similar size share a
+    # sum, or an absurd one would leave nothing of the others.
+    magnitude = f"floor(log2(abs(_label)) / {_BITS_PER_MAGNITUDE}) AS _magnitude"
+    labeled = rows.selectExpr("*", f"double({finite_or_null(quote(label))}) AS _label").selectExpr("*", magnitude)
+    index = NeighborIndex(labeled.where("_label IS NOT NULL"), metric, tags=["_magnitude"], totals=[("_label", "sum")])
+    hits = index.nearest(labeled, k + 1, [id_column, "_label", "_magnitude"])
+    hits = _without_self(hits, id_column, k, "_label IS NOT NULL", may_hold="neighbor__magnitude <=> _magnitude")
     predicted = hits.groupBy(quote(id_column)).agg(
         F.expr("max(dist) AS kth_dist"),
         F.expr("sum(n_rows) AS n_neighbors"),

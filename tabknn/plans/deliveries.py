@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,35 +42,35 @@ def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     return inbox
 
 
-@dataclass(frozen=True)
 class Inbox:
-    """An input folder, whose files and subfolders have ``rides`` or ``weather`` in their names."""
+    """An input folder, whose files and subfolders have ``rides`` or ``weather`` in their names.
 
-    spark: SparkSession
-    folder: str
+    It is listed once, so all steps of a job see the same files.
 
-    def pattern(self, layout: CsvLayout) -> str:
-        """The path pattern of one origin's files."""
-        return f"{self.folder}/*{'rides' if layout == RIDES else 'weather'}*"
+    Attributes:
+        patterns: the path pattern of each layout's files.
+        judged: every line of each layout, typed and validated.
+    """
 
-    def judged(self, layout: CsvLayout) -> DataFrame:
-        """Every line of one origin, typed and validated."""
-        return layout.judge(read_lines(self.spark, self.pattern(layout)))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self.patterns = {RIDES: f"{folder}/*rides*", WEATHER: f"{folder}/*weather*"}
+        self.judged = {layout: layout.judge(read_lines(spark, pattern)) for layout, pattern in self.patterns.items()}
 
     def run_name(self, settings: object) -> str:
         """A name that stays the same as long as the files and the settings do."""
-        return files.fingerprint(self.spark, [self.pattern(RIDES), self.pattern(WEATHER)], settings)
+        listed = [sorted(lines.inputFiles()) for lines in self.judged.values()]
+        return files.fingerprint(self._spark, list(self.patterns.values()), (listed, settings))
 
     def records(self, ride_clock: Clock = RIDE_CLOCK) -> DataFrame:
         """The labeled records that the good lines give."""
-        weather = WeatherLookup.of(good_rows(self.judged(WEATHER)), ride_clock)
-        return build_records(good_rows(self.judged(RIDES)), weather).select(*RECORD_COLUMNS)
+        weather = WeatherLookup.of(good_rows(self.judged[WEATHER]), ride_clock)
+        return build_records(good_rows(self.judged[RIDES]), weather).select(*RECORD_COLUMNS)
 
     def quarantine(self, path: str, run_name: str) -> None:
         """Write the bad lines of both origins to a table."""
-        rides, weather = (bad_lines(self.judged(layout)) for layout in (RIDES, WEATHER))
-        lines = rides.unionByName(weather, allowMissingColumns=True)
-        StoredTable(self.spark, path, QUARANTINE_SCHEMA).replace(run_name, lines)
+        lines = self.judged[RIDES].unionByName(self.judged[WEATHER], allowMissingColumns=True)
+        StoredTable(self._spark, path, QUARANTINE_SCHEMA).replace(run_name, bad_lines(lines))
 
 
 def prepare_records(
@@ -101,7 +100,7 @@ def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str)
     inbox = Inbox(spark, input_folder)
 
     def load(layout: CsvLayout) -> DataFrame:
-        judged = inbox.judged(layout)
+        judged = inbox.judged[layout]
         table = StoredTable(spark, f"{output_folder}/{layout.origin}", good_rows(judged).schema)
         verdicts = materialize(
             judged.groupBy("origin", "file_name")

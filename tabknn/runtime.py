@@ -36,7 +36,8 @@ class Limits:
         broadcast_bytes: the largest measured table that is broadcast.
         key_rows: rows of one join key that one task takes before the key is salted.
         sort_rows: keys that one task sorts to find a split point.
-        cell_rows: distinct points that a search cell is cut to hold at most, on average.
+        cell_rows: distinct points that a search cell is planned to hold. Keep it above eight times the largest k.
+        cell_bytes: the planned size of a search cell, where its points are so large that this is reached first.
         cell_fanout: how many times larger a cell of the search tree is than its children.
         tile_queries: queries that one task compares with one cell before the cell is salted.
         scan_queries: up to this many queries are answered by one scan, without an index.
@@ -48,6 +49,7 @@ class Limits:
     key_rows: int = 1_000_000
     sort_rows: int = 10_000
     cell_rows: int = 4096
+    cell_bytes: int = 16 << 20
     cell_fanout: int = 256
     tile_queries: int = 32_768
     scan_queries: int = 64

@@ -30,16 +30,17 @@ _BOX = "low array<double>, high array<double>"
 class Cells:
     """The cells of a set of distinct, encoded points.
 
-    Points and queries bring their scope, which is the root of their path, in ``CELL``.
+    Points and queries bring their scope, which is the root of their path, in ``CELL``. ``size_factor`` makes cells
+    larger than the session's ``cell_rows``.
 
     Attributes:
         points: the smallest cells with their points.
     """
 
-    def __init__(self, points: Measured, layout: Layout) -> None:
+    def __init__(self, points: Measured, layout: Layout, size_factor: int = 1) -> None:
         self._layout = layout
         self._cuts: list[PackedCells] = []
-        for size in _planned_sizes(points.n_rows, Limits.of(points.frame.sparkSession)):
+        for size in _planned_sizes(points, size_factor):
             rate = min(1.0, _SAMPLE_PER_CELL / size)
             sample = points.frame.where(f"{hash_fraction(CELL, NUMBERS, HASHES)} < {literal(rate)}")
             self._cuts.append(_cut(self.home(sample, math.ceil(rate * points.n_rows)), layout, round(rate * size)))
@@ -88,13 +89,14 @@ class Cells:
         return levels[:-1]
 
 
-def _planned_sizes(n_points: int, limits: Limits) -> list[float]:
+def _planned_sizes(points: Measured, size_factor: int) -> list[float]:
     """The number of points per cell on each level from the top, shrinking by the same factor at every step."""
-    n_cells = n_points / limits.cell_rows
+    limits = Limits.of(points.frame.sparkSession)
+    n_cells = max(points.n_rows / limits.cell_rows / size_factor, points.n_bytes / limits.cell_bytes)
     if n_cells <= 2:
         return []
     n_levels = math.ceil(math.log(n_cells, limits.cell_fanout))
-    return [limits.cell_rows * n_cells ** (level / n_levels) for level in reversed(range(n_levels))]
+    return [points.n_rows / n_cells ** (level / n_levels) for level in range(1, n_levels + 1)]
 
 
 def _cut(sample: DataFrame, layout: Layout, capacity: int) -> PackedCells:

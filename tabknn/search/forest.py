@@ -22,7 +22,7 @@ from tabknn.search.metrics import VectorMetric
 _TRIAL_VECTORS = 1000
 _FIRST_PARTITIONS = 4
 # Building and searching one partition costs about as much as comparing each vector with this many cells.
-_CELLS_PER_PARTITION = 4
+_CELLS_PER_PARTITION = 6
 
 
 def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_column: str, recall: float) -> DataFrame:

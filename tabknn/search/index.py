@@ -66,7 +66,7 @@ class NeighborIndex:
         distinct = encoded if tags_are_unique else encoded.groupBy(*identity).agg(*self._added_up())
         points = measure(distinct.selectExpr("*", self._hashes(identity)))
         self._hit = T.StructType([T.StructField("dist", T.DoubleType()), *(points.frame.schema[n] for n in reported)])
-        self._cells = Cells(points, Layout(self._formula, seed))
+        self._cells = Cells(points, Layout(self._formula, seed), metric.cell_size_factor if seed is None else 1)
 
     def nearest(
         self, queries: DataFrame, k: int, keep: Sequence[str], margin: float = 0.0, radius: str | None = None

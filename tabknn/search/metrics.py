@@ -21,6 +21,8 @@ class Metric(ABC):
     """A distance between rows, and the encoding in which a search sees them."""
 
     norm: str
+    # Where few cells can be skipped, larger ones mean fewer copies of each query.
+    cell_size_factor = 1
 
     @property
     @abstractmethod
@@ -157,6 +159,7 @@ class VectorMetric(Metric):
 
     column: str
     norm: str = "euclidean"
+    cell_size_factor = 4
 
     def __post_init__(self) -> None:
         self._check_norm()

@@ -24,7 +24,8 @@ _CHEAP_COPIES = 4
 def n_tasks(spark: SparkSession, n_rows: int) -> int:
     """Tasks for a search step, in whole waves. It takes far more time per byte than Spark assumes when it coalesces."""
     cores = spark.sparkContext.defaultParallelism
-    return cores * min(max(1, math.ceil(n_rows / _ROWS_PER_TASK / cores)), _MOST_TASKS_PER_CORE)
+    most = max(cores * _MOST_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(cores * max(1, math.ceil(n_rows / _ROWS_PER_TASK / cores)), most)
 
 
 class PackedCells:
@@ -64,16 +65,17 @@ class PackedCells:
             packed = Lookup(rows.select(CELL).distinct(), [CELL]).join(packed, "left_semi")
 
         tasks = n_tasks(self._spark, n_rows + _ROWS_PER_PACKED_TABLE * min(n_rows, self.n_cells))
+        tasks_per_cell = math.ceil(tasks / max(self.n_cells, 1))
         if must_count:
-            (rows, packed), n_salts = salt_hot_keys(rows, packed, [CELL], HASHES, limits.tile_queries), 1
+            rows, packed = salt_hot_keys(rows, packed, [CELL], HASHES, limits.tile_queries)
         else:
-            n_salts = max(n_salts, min(math.ceil(tasks / max(self.n_cells, 1)), n_rows // _ROWS_PER_PACKED_TABLE))
-            rows, packed = salt_evenly(rows, packed, HASHES, str(n_salts))
+            tasks_per_cell = max(n_salts, min(tasks_per_cell, n_rows // _ROWS_PER_PACKED_TABLE))
+            rows, packed = salt_evenly(rows, packed, HASHES, str(tasks_per_cell))
 
         # Sibling cells are numbered in a row, so dealing them out by number fills the tasks more evenly than a hash.
         sibling_no = f"substring_index({CELL}, '/', -1)"
         family = f"hash(left({CELL}, length({CELL}) - length({sibling_no})))"
-        task = f"{family} + bigint({sibling_no}) % {tasks} * {n_salts} + {SALT}"
+        task = f"{family} + bigint({sibling_no}) % {tasks} * {tasks_per_cell} + {SALT}"
         return (
             rows.unionByName(packed, allowMissingColumns=True)
             .repartitionById(tasks, F.expr(f"int(pmod({task}, {tasks}))"))

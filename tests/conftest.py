@@ -61,6 +61,12 @@ def tight(spark: SparkSession) -> SparkSession:
     return with_limits(spark, **TIGHT_LIMITS)
 
 
+@pytest.fixture(scope="session")
+def nested(spark: SparkSession) -> SparkSession:
+    """A session with tiny, nested cells that is otherwise free to broadcast, and so quicker than ``tight``."""
+    return with_limits(spark, cell_rows=32, cell_fanout=4)
+
+
 @pytest.fixture(params=["spark", "tight"])
 def either(request: pytest.FixtureRequest) -> SparkSession:
     """Both sessions in turn."""

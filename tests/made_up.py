@@ -173,7 +173,7 @@ def odd_rows(seed: int = 7) -> dict[str, list[dict]]:
                 "p_brand": draw.choice("AB"),
                 "p_type": mostly(["small", "large"], None),
                 "p_size": mostly(range(1, 20), None, 2**31 - 1, -(2**31)),
-                "p_retailprice": mostly([900.1, 950.25, 1000.0], None, nan, inf),
+                "p_retailprice": mostly([900.1, 950.25, 1000.0], None, nan, inf, 0.0, 1e18),
             }
             for i in range(250)
         ],

@@ -44,20 +44,21 @@ ROWS, QUERIES = shapes(900, seed=1), shapes(90, seed=2)
 
 
 @pytest.mark.parametrize(
-    ("metric", "margin"),
+    ("limits", "metric", "margin"),
     [
-        (METRIC, 0),
-        (replace(METRIC, norm="manhattan"), 0),
-        (replace(METRIC, norm="cosine"), 1e-9),
-        (replace(METRIC, weights={"x": 0.2, "y": 0, "color": 7, "shape": 0}), 1e-9),
-        (METRIC.only(["x"]), 0),
-        (METRIC.only(["color", "shape"]), 0),
+        pytest.param("tight", METRIC, 0, id="shuffled"),
+        pytest.param("nested", METRIC, 0, id="euclidean"),
+        pytest.param("nested", replace(METRIC, norm="manhattan"), 0, id="manhattan"),
+        pytest.param("nested", replace(METRIC, norm="cosine"), 1e-9, id="cosine"),
+        pytest.param("nested", replace(METRIC, weights={"x": 0.2, "y": 0, "color": 7, "shape": 0}), 1e-9, id="weights"),
+        pytest.param("nested", METRIC.only(["x"]), 0, id="numeric"),
+        pytest.param("nested", METRIC.only(["color", "shape"]), 0, id="categorical"),
     ],
-    ids=["euclidean", "manhattan", "cosine", "weighted", "numeric", "categorical"],
 )
-def test_nested_cells_give_the_true_neighbors(tight, metric, margin):
-    index = NeighborIndex(tight.createDataFrame(ROWS), metric, tags=["id"])
-    hits = index.nearest(tight.createDataFrame(QUERIES), 7, ["id"], margin).toPandas()
+def test_nested_cells_give_the_true_neighbors(request, limits, metric, margin):
+    session = request.getfixturevalue(limits)
+    index = NeighborIndex(session.createDataFrame(ROWS), metric, tags=["id"])
+    hits = index.nearest(session.createDataFrame(QUERIES), 7, ["id"], margin).toPandas()
     dist = brute_force.distances(QUERIES, ROWS, metric)
     expected = np.argwhere(dist <= brute_force.kth(dist, 7)[:, None] + margin)
     assert sorted(zip(hits.id, hits.neighbor_id)) == list(map(tuple, expected))
