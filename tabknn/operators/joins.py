@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabknn.functions.sqltext import quote
+from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import floor_div
 from tabknn.runtime import Limits, Measured, materialize, measure
 
@@ -17,6 +18,7 @@ SALT = "_salt"
 # Bounds the broadcast list of salted keys. A key left off the list is joined unsalted, and cannot hold more than
 # one part in this many of the rows.
 _MOST_SALTED_KEYS = 100_000
+_MOST_LISTED_VALUES = 2000
 
 
 def salt_evenly(rows: DataFrame, table: DataFrame, spread_by: str, n_salts: str) -> tuple[DataFrame, DataFrame]:
@@ -71,6 +73,19 @@ class Lookup:
         left, right = salt_hot_keys(numbered, self.table, self.keys, "_row_no", self._limits.key_rows)
         return _join_on(left, right.hint("merge"), [*self.keys, SALT], how, condition).drop("_row_no", SALT)
 
+    def prune(self, stored: DataFrame) -> DataFrame:
+        """Filter rows by the values of the first key, a number or text, so that a scan can skip what cannot match."""
+        return stored.where(self._first_key_filter)
+
+    @cached_property
+    def _first_key_filter(self) -> str:
+        key = quote(self.keys[0])
+        values = [row[0] for row in self.table.select(key).dropna().distinct().take(_MOST_LISTED_VALUES + 1)]
+        if len(values) <= _MOST_LISTED_VALUES:
+            return f"{key} IN ({', '.join(map(literal, values)) or 'NULL'})"
+        lowest, highest = self.table.selectExpr(f"min({key})", f"max({key})").first()
+        return f"{key} BETWEEN {literal(lowest)} AND {literal(highest)}"
+
 
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: str) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}

@@ -29,8 +29,7 @@ def _usable_vectors(spark: SparkSession, data_dir: str, norm: str) -> tuple[Data
 
 def _vector_neighbors(spark: SparkSession, data_dir: str, norm: str, k: int) -> DataFrame:
     vectors, metric = _usable_vectors(spark, data_dir, norm)
-    nearest = top_k_others(vectors, metric, k, "vec_id", scope=metric.dimension)
-    return nearest.withColumnRenamed("neighbor_vec_id", "neighbor_id")
+    return top_k_others(vectors, metric, k, "vec_id").withColumnRenamed("neighbor_vec_id", "neighbor_id")
 
 
 def vector_neighbors_cosine(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -52,4 +51,4 @@ def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 5, reca
 def vector_knn_classify(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Every vector's class by the vote of its nearest other labeled vectors under Euclidean distance."""
     vectors, metric = _usable_vectors(spark, data_dir, "euclidean")
-    return KnnClassifier(vectors, metric, scope=metric.dimension).leave_one_out(k, "vec_id")
+    return KnnClassifier(vectors, metric).leave_one_out(k, "vec_id")

@@ -113,9 +113,9 @@ def load_weather(spark: SparkSession, data_dir: str, trip_clock: Clock = RIDE_CL
     return WeatherLookup.of(read_table(spark, data_dir, "weather_readings"), trip_clock)
 
 
-def load_records(spark: SparkSession, data_dir: str) -> Measured:
+def load_records(spark: SparkSession, data_dir: str, ride_clock: Clock = RIDE_CLOCK) -> Measured:
     """The records of a folder of tables, materialized for jobs that read them more than once."""
-    return measure(build_records(read_table(spark, data_dir, "cab_rides"), load_weather(spark, data_dir)))
+    return measure(build_records(read_table(spark, data_dir, "cab_rides"), load_weather(spark, data_dir, ride_clock)))
 
 
 def load_split(spark: SparkSession, data_dir: str) -> sampling.Split:

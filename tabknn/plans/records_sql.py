@@ -86,6 +86,7 @@ def records(
 
 
 RECORDS = records()
+LEGACY_RECORDS = records(seconds="time_stamp", slot_seconds=3600)
 
 FILLED_READINGS = f"SELECT * REPLACE (coalesce(location, '') AS location, {FILLED_MEASURES}) FROM weather_readings"
 
@@ -111,4 +112,4 @@ FROM (SELECT *, {bucket(RIDE_SECONDS)} FROM priced) JOIN kept USING (source, day
 
 LABELED_RECORDS = f"WITH {RECORDS} SELECT {RECORD_LIST} FROM records"
 
-LEGACY_CLOCK_RECORDS = f"WITH {records(seconds='time_stamp', slot_seconds=3600)} SELECT {RECORD_LIST} FROM records"
+LEGACY_CLOCK_RECORDS = f"WITH {LEGACY_RECORDS} SELECT {RECORD_LIST} FROM records"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabknn.models.knn import KnnRegressor
 from tabknn.operators.cleaning import fill_defaults, first_per_key
+from tabknn.operators.joins import Lookup
 from tabknn.operators.scaling import TIE_MARGIN, Scaler
 from tabknn.plans.neighbors import DEFAULT_K
 from tabknn.plans.records import (
@@ -33,9 +34,8 @@ SCORING_K = 10
 ANSWER_SCHEMA = (
     "request_id bigint, status string, n_neighbors bigint, prediction double, low_price double, high_price double"
 )
-_SETTINGS_SCHEMA = (
-    "k int, n_records bigint, n_readings bigint, origins map<string, double>, units map<string, double>"
-)
+_MODEL_PARTS = ("records", "weather", "settings")
+_SETTINGS_SCHEMA = "k int, n_records bigint, n_readings bigint, origins map<string, double>, units map<string, double>"
 
 
 class IncompleteModelError(RuntimeError):
@@ -57,16 +57,17 @@ class FareModel:
         """Build a model from raw rides and readings. ``scaling`` is a method of ``Scaler``."""
         weather = WeatherLookup.of(readings)
         records, n_records, _ = measure(build_records(rides, weather).select(*RECORD_COLUMNS))
-        return cls(records, n_records, weather, k, scaling and Scaler.fit(records, NUMERIC_FEATURES, scaling))
+        scaler = Scaler.fit(records, NUMERIC_FEATURES, scaling) if scaling else None
+        return cls(records, n_records, weather, k, scaler)
 
     def save(self, path: str) -> None:
         """Write the model as a new version under a path. Until that is complete, ``load`` gives the version before."""
         spark = self.records.sparkSession
         limits = (self.scaler.origins, self.scaler.units) if self.scaler else (None, None)
         settings = local_frame(spark, [(self.k, self.n_records, self.weather.n_readings, *limits)], _SETTINGS_SCHEMA)
-        parts = {"records": self.records, "weather": self.weather.kept_readings, "settings": settings}
+        parts = zip(_MODEL_PARTS, (self.records, self.weather.kept_readings, settings))
         with Commits(spark, path).writing(WHOLE, "model") as folder:
-            concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts.items()])
+            concurrently(spark, [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in parts])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FareModel:
@@ -74,26 +75,16 @@ class FareModel:
         versions = Commits(spark, path).current
         if not versions:
             raise IncompleteModelError(f"no completely written model at {path}")
-
-        def read(name: str) -> tuple[DataFrame, int]:
-            rows = spark.read.parquet(f"{versions[-1].folder}/{name}")
-            return rows, rows.count()
-
         try:
-            settings, (records, n_records), (readings, n_readings) = concurrently(
-                spark,
-                [
-                    lambda: spark.read.schema(_SETTINGS_SCHEMA).parquet(f"{versions[-1].folder}/settings").first(),
-                    partial(read, "records"),
-                    partial(read, "weather"),
-                ],
-            )
+            readers = [partial(spark.read.parquet, f"{versions[-1].folder}/{part}") for part in _MODEL_PARTS]
+            records, readings, settings = concurrently(spark, readers)
         except AnalysisException as error:
             raise IncompleteModelError(f"a part of the model at {path} is missing") from error
-        if settings is None or (n_records, n_readings) != (settings.n_records, settings.n_readings):
+        n_records, n_readings, saved = concurrently(spark, [records.count, readings.count, settings.first])
+        if saved is None or (n_records, n_readings) != (saved.n_records, saved.n_readings):
             raise IncompleteModelError(f"the model at {path} does not hold the rows that were saved")
-        scaler = settings.units and Scaler(settings.origins, settings.units)
-        return cls(records, n_records, WeatherLookup(readings), settings.k, scaler)
+        scaler = Scaler(saved.origins, saved.units) if saved.units else None
+        return cls(records, n_records, WeatherLookup(readings), saved.k, scaler)
 
     @cached_property
     def _regressor(self) -> KnnRegressor:
@@ -132,9 +123,14 @@ def _once_each(requests: DataFrame) -> DataFrame:
 
 def answer_requests(model: FareModel, requests: DataFrame, answers: StoredTable, load: str) -> None:
     """Append an answer for every request that the table has not answered yet."""
-    if not answers.has(load):
-        unanswered = _once_each(requests).join(answers.read(), "request_id", "left_anti")
-        answers.add(load, model.score(unanswered))
+    if answers.has(load):
+        return
+    unanswered = _once_each(requests)
+    if not answers.is_new:
+        asked = Lookup(unanswered, ["request_id"])
+        answered = asked.join(asked.prune(answers.read().select("request_id")), "left_semi")
+        unanswered = asked.table.join(answered, "request_id", "left_anti")
+    answers.add(load, model.score(unanswered))
 
 
 def score_requests(

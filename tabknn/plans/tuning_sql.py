@@ -3,7 +3,8 @@
 from tabknn.plans.errors_sql import ALL_KS, MAE, sweep
 from tabknn.plans.neighbors_sql import mixed, pairs
 from tabknn.plans.predictions_sql import predicted, scaled_pairs
-from tabknn.plans.splits_sql import THREE_WAY, TWO_WAY
+from tabknn.plans.records_sql import LEGACY_RECORDS, RECORDS
+from tabknn.plans.splits_sql import THREE_WAY, TWO_WAY, two_way
 
 SELECT_K_ON_VALIDATION = f"""
 WITH {THREE_WAY}
@@ -29,3 +30,8 @@ WITH {TWO_WAY}
 SELECT 'all' AS feature_set, k, n_test, mae FROM {sweep(pairs())}
 UNION ALL SELECT 'ride_only', k, n_test, mae
 FROM {sweep(pairs(dist=mixed(("distance", "hour", "surge_multiplier"))))}"""
+
+CLOCK_SWEEP = " UNION ALL ".join(
+    f"(WITH {records}, {two_way()} SELECT '{clock}' AS clock, k, n_test, mae FROM {sweep(pairs())})"
+    for clock, records in {"current": RECORDS, "legacy": LEGACY_RECORDS}.items()
+)

@@ -31,9 +31,11 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
     Distances are true and every list has its full length. Where the partitions needed would cost as much as the
     exact search, as in a small table, the exact lists are returned.
     """
+    if not 0 < recall < 1:
+        raise ValueError(f"recall must lie between 0 and 1, not {recall}")
     spark, key = vectors.sparkSession, quote(id_column)
     candidates = measure(first_copies(vectors, metric, id_column, k + 1))
-    index = partial(NeighborIndex, candidates.frame, metric, [id_column], scope=metric.dimension, tags_are_unique=True)
+    index = partial(NeighborIndex, candidates.frame, metric, [id_column], tags_are_unique=True)
     exact_index = index()
 
     def exact(queries: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ class NeighborIndex:
         seed: int | None = None,
     ) -> None:
         self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
-        self._root = f"string(bigint({scope})) AS {CELL}"
+        root_parts = ", ".join(f"string(bigint({part}))" for part in (scope, *metric.must_match))
+        self._root = f"concat_ws(':', {root_parts}) AS {CELL}"
         self._tags = [f"neighbor_{column}" for column in tags]
         self._totals = {"n_rows": "sum", **{f"{column}_{how}": how for column, how in totals}}
 
@@ -129,6 +130,8 @@ class NeighborIndex:
         return f"array({', '.join(f'hash({value})' for value in [*hashed, ', '.join(identity)])}) AS {HASHES}"
 
     def _encode(self, queries: DataFrame, keep: Sequence[str], radius: str | None = None) -> Measured:
+        if not set(self._formula.narrow) <= set(self._metric.formula(queries.schema).narrow):
+            raise TypeError("a feature that is a float in the indexed rows must be a float in the queries too")
         limit = f"coalesce(double({radius or 'NULL'}), double('inf')) AS {RADIUS}"
         encoded = self._metric.encode(queries, *map(quote, keep), self._root, limit)
         return measure(encoded.selectExpr("*", self._hashes([quote(keep[0])])))

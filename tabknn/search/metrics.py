@@ -29,6 +29,11 @@ class Metric(ABC):
     def features(self) -> list[str]:
         """The input columns that the distance reads."""
 
+    @property
+    def must_match(self) -> list[str]:
+        """Expressions for whole numbers in which two rows must be equal to have a distance at all."""
+        return []
+
     @abstractmethod
     def formula(self, schema: T.StructType) -> Formula:
         """The distance between the encoded rows of a table."""
@@ -155,7 +160,7 @@ class MixedMetric(Metric):
 
 @dataclass(frozen=True)
 class VectorMetric(Metric):
-    """A distance between the equally long arrays of one column, in 64 bits. See ``usable`` for what it accepts."""
+    """A 64-bit distance between the ``usable`` arrays of one column. Only equally long ones can be neighbors."""
 
     column: str
     norm: str = "euclidean"
@@ -172,9 +177,8 @@ class VectorMetric(Metric):
         return f"{finite} AND exists({vector}, x -> x != 0)" if self.norm == "cosine" else finite
 
     @property
-    def dimension(self) -> str:
-        """A vector's number of elements; use it as the scope of a search."""
-        return f"array_size({quote(self.column)})"
+    def must_match(self) -> list[str]:
+        return [f"array_size({quote(self.column)})"]
 
     @property
     def features(self) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -72,13 +72,17 @@ class PackedCells:
             tasks_per_cell = max(n_salts, min(tasks_per_cell, n_rows // _ROWS_PER_PACKED_TABLE))
             rows, packed = salt_evenly(rows, packed, HASHES, str(tasks_per_cell))
 
-        # Sibling cells are numbered in a row, so dealing them out by number fills the tasks more evenly than a hash.
-        sibling_no = f"substring_index({CELL}, '/', -1)"
-        family = f"hash(left({CELL}, length({CELL}) - length({sibling_no})))"
-        task = f"{family} + bigint({sibling_no}) % {tasks} * {tasks_per_cell} + {SALT}"
         return (
             rows.unionByName(packed, allowMissingColumns=True)
-            .repartitionById(tasks, F.expr(f"int(pmod({task}, {tasks}))"))
+            .repartitionById(tasks, _task_no(tasks, tasks_per_cell))
             .drop(SALT)
             .sortWithinPartitions(CELL, F.expr(f"{PACKED} IS NULL"))
         )
+
+
+def _task_no(tasks: int, tasks_per_cell: int) -> Column:
+    """Sibling cells are numbered in a row, so dealing them out by number fills the tasks more evenly than a hash."""
+    last_step = f"substring_index({CELL}, '/', -1)"
+    sibling_no = f"coalesce(try_cast({last_step} AS int), hash({CELL}))"
+    family = f"hash(left({CELL}, length({CELL}) - length({last_step})))"
+    return F.expr(f"int(pmod({sibling_no} * {tasks_per_cell}L + {SALT} + {family}, {tasks}))")

@@ -75,6 +75,11 @@ class StoredTable:
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._commits = Commits(spark, path)
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been committed yet."""
+        return not self._commits.history
+
     def has(self, load: str) -> bool:
         """Whether a load of this name was ever committed."""
         return any(commit.load == load for commit in self._commits.history)
@@ -112,7 +117,7 @@ class MergedTable(StoredTable):
     ``combine`` reduces the rows of each key to those that the table keeps, and must give the same result in one step
     as in several. A small table is rewritten by every load. In a large one a load writes only its changes, which
     readers merge in, until these have reached the table's own size. The bytes written thus stay in proportion to
-    the bytes loaded, however small the loads are.
+    the bytes loaded, however small the loads are. Files are sorted by the first key, so that scans can skip by it.
     """
 
     def __init__(
@@ -146,9 +151,10 @@ class MergedTable(StoredTable):
             return
         whole_bytes, *change_bytes = [files.size(self._spark, commit.folder) for commit in self._commits.current] or [0]
         if whole_bytes <= max(sum(change_bytes), Limits.of(self._spark).rewrite_bytes):
-            self._write(WHOLE, load, self._combine(self.read_unmerged().union(self._conformed(rows))))
+            kind, rows = WHOLE, self.read_unmerged().union(self._conformed(rows))
         else:
-            self._write(CHANGES, load, self._combine(self._conformed(rows)))
+            kind, rows = CHANGES, self._conformed(rows)
+        self._write(kind, load, self._combine(rows).sortWithinPartitions(self._keys[0]))
 
 
 def write_stored(rows: DataFrame, path: str, load: str | None = None) -> DataFrame:

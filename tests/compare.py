@@ -7,7 +7,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tabknn.catalog import Report
+
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -49,3 +53,11 @@ def assert_same(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
     for row, expected_row in zip(sorted_rows(found), sorted_rows(wanted)):
         assert all(map(same_value, row, expected_row)), f"row {row}, expected {expected_row}"
+
+
+def check_report(report: Report, sql: str, spark: SparkSession, data_dir: str) -> None:
+    """Fail unless a report gives the result of its SQL, by a plan without cross joins or row-wise Python."""
+    result = report(spark, data_dir)
+    plan = plan_of(result)
+    assert not any(operator in plan for operator in UNWANTED_OPERATORS), plan
+    assert_same(result, run_sql(sql, data_dir))

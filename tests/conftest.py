@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from tabknn.runtime import SETTING_PREFIX
 from tabknn.session import session_builder
 from tests import made_up
+from tests.compare import check_report
 
 # Limits under which a few hundred rows take the plans meant for billions: no broadcasts, salted keys, nested cells.
 TIGHT_LIMITS = {
@@ -27,7 +29,7 @@ TIGHT_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A session with the default limits."""
+    """A session with the default limits, in which a failed task is tried once more."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "3",
@@ -41,7 +43,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("tabknn-tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tabknn-tests").master("local[*, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -101,3 +103,18 @@ def lone_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A folder of tables without rows."""
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request: pytest.FixtureRequest) -> Iterator[dict[str, Future]]:
+    """The outcomes of the selected comparisons of reports with their SQL, by test id.
+
+    There are hundreds, and each mostly waits for short Spark jobs, so they run in threads beside the other tests.
+    """
+    pool, started = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if marker := item.get_closest_marker("compares"):
+            report, sql, *fixtures = marker.args
+            started[item.nodeid] = pool.submit(check_report, report, sql, *map(request.getfixturevalue, fixtures))
+    yield started
+    pool.shutdown(cancel_futures=True)

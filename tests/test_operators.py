@@ -59,6 +59,15 @@ def test_lookup_broadcasts_only_within_the_limit(spark, tight):
     assert "BroadcastHashJoin" not in large
 
 
+@pytest.mark.parametrize("n_keys", [0, 20, 3000])
+def test_pruning_reaches_the_scan_and_keeps_every_match(spark, tmp_path, n_keys):
+    spark.range(10_000).write.parquet(f"{tmp_path}/stored")
+    lookup = Lookup(spark.range(500, 500 + n_keys), ["id"])
+    pruned = lookup.prune(spark.read.parquet(f"{tmp_path}/stored"))
+    assert "PushedFilters: []" not in plan_of(pruned)
+    assert rows_of(pruned) == rows_of(lookup.table)
+
+
 def test_salting_splits_only_the_hot_key(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     salted, table = salt_hot_keys(rows, rows.select("key").distinct(), ["key"], "id", rows_per_task=100)

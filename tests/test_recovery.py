@@ -21,13 +21,13 @@ from tests.compare import assert_same, run_sql
 
 
 @pytest.fixture
-def stop_at(monkeypatch):
-    """Makes the first commit fail whose path holds all the given texts."""
+def stop_at(monkeypatch, tmp_path):
+    """Makes the first commit in the test's folder fail whose path holds all the given texts."""
     touch, matches = files.touch, itertools.count()
 
     def arm(*texts):
         def fail_once(spark, path):
-            if all(text in path for text in texts) and next(matches) == 0:
+            if all(text in path for text in (str(tmp_path), *texts)) and next(matches) == 0:
                 raise InterruptedError("stopped for the test")
             touch(spark, path)
 

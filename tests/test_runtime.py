@@ -5,8 +5,10 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 
 from tabknn import kernels
+from tabknn.operators.sampling import train_test
 from tabknn.runtime import Limits, concurrently, materialize, measure, shared_folder
 from tests.conftest import TIGHT_LIMITS
 
@@ -43,6 +45,16 @@ def test_measuring_counts_long_texts_and_arrays_in_full(spark):
     assert measure(rows.where("false"))[1:] == (0, 0)
 
 
+def test_tasks_that_fail_halfway_are_counted_once(spark):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost for the test")
+
+    split = train_test(spark.range(1000).mapInArrow(fail_at_first, "id long"))
+    assert split.sizes == dict(split.rows.groupBy("split").count().collect()) == {"train": 800, "test": 200}
+
+
 def test_limits_follow_the_session(spark, tight):
     assert (Limits.of(spark), Limits.of(tight)) == (Limits(), Limits(**TIGHT_LIMITS))
 

@@ -157,6 +157,12 @@ def test_a_missing_number_is_an_error_not_a_neighbor(spark, value):
         NeighborIndex(spark.range(3).selectExpr(f"if(id = 1, double({value}), id) AS x"), MixedMetric(["x"]))
 
 
+def test_queries_must_have_floats_where_the_index_has(spark):
+    index = NeighborIndex(spark.range(3).selectExpr("float(id) AS x"), MixedMetric(["x"]))
+    with pytest.raises(TypeError, match="float"):
+        index.nearest(spark.range(3).selectExpr("id", "id / 3 AS x"), 1, ["id"])
+
+
 @pytest.mark.parametrize("settings", [{}, {"numeric": ["x"], "norm": "max"}, {"numeric": ["x"], "weights": {"x": -1}}])
 def test_metric_refuses_bad_settings(settings):
     with pytest.raises(ValueError):
