@@ -44,7 +44,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines of ride and weather CSV files that cannot be parsed, with their line numbers."""
     inbox = deliveries.Inbox(spark, args.input)
-    numbered = (archive_lines(spark, inbox.patterns[layout]) for layout in (RIDES, WEATHER))
+    numbered = (archive_lines(spark, inbox.paths[layout]) for layout in (RIDES, WEATHER))
     return deliveries.list_bad_lines(*numbered, args.output).orderBy("origin", "file_name", "line_no")
 
 

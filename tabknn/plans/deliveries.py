@@ -26,6 +26,8 @@ from tabknn.sources.delimited import (
 from tabknn.sources.store import StoredTable, write_stored
 from tabknn.sources.tables import read_table
 
+_INBOX_WORDS = {RIDES: "rides", WEATHER: "weather"}
+
 
 def restored(spark: SparkSession, data_dir: str, layout: CsvLayout, folder: str | None = None) -> str:
     """Write the archived lines of one origin out as the files they came from, and return their folder."""
@@ -37,7 +39,7 @@ def restored(spark: SparkSession, data_dir: str, layout: CsvLayout, folder: str
 def restored_inbox(spark: SparkSession, data_dir: str) -> str:
     """Restore the archived files of both origins into a new input folder."""
     inbox = work_folder(spark, "inbox")
-    folders = {RIDES: f"{inbox}/rides", WEATHER: f"{inbox}/weather"}
+    folders = {layout: f"{inbox}/{word}" for layout, word in _INBOX_WORDS.items()}
     concurrently(spark, [partial(restored, spark, data_dir, layout, folder) for layout, folder in folders.items()])
     return inbox
 
@@ -48,19 +50,19 @@ class Inbox:
     It is listed once, so all steps of a job see the same files.
 
     Attributes:
-        patterns: the path pattern of each layout's files.
+        paths: the files and subfolders of each layout.
         judged: every line of each layout, typed and validated.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.patterns = {RIDES: f"{folder}/*rides*", WEATHER: f"{folder}/*weather*"}
-        self.judged = {layout: layout.judge(read_lines(spark, pattern)) for layout, pattern in self.patterns.items()}
+        self.paths = {layout: files.named_with(spark, folder, word) for layout, word in _INBOX_WORDS.items()}
+        self.judged = {layout: layout.judge(read_lines(spark, paths)) for layout, paths in self.paths.items()}
 
     def run_name(self, settings: object) -> str:
         """A name that stays the same as long as the files and the settings do."""
         listed = [sorted(lines.inputFiles()) for lines in self.judged.values()]
-        return files.fingerprint(self._spark, list(self.patterns.values()), (listed, settings))
+        return files.fingerprint(self._spark, self.paths[RIDES] + self.paths[WEATHER], (listed, settings))
 
     def records(self, ride_clock: Clock = RIDE_CLOCK) -> DataFrame:
         """The labeled records that the good lines give."""

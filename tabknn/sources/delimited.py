@@ -86,8 +86,8 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` for every line of a file, or of all files under a folder or pattern."""
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_name`` and ``raw_line`` for every line of the files at or under some paths."""
     return _named(spark.read.text(path, recursiveFileLookup=True))
 
 
@@ -96,7 +96,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFr
     return _named(arriving_files(spark, files_per_batch).text(path))
 
 
-def archive_lines(spark: SparkSession, path: str) -> DataFrame:
+def archive_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Like ``read_lines``, with each line's ``line_no`` in its file. A large file is still read by many tasks."""
     place = "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset"
     lines = _named(spark.read.text(path, recursiveFileLookup=True), *place, "monotonically_increasing_id() AS _row_no")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -25,6 +26,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location)) if system.exists(location) else []
 
 
+def named_with(spark: SparkSession, folder: str, word: str) -> list[str]:
+    """The visible files and subfolders whose names hold a word, as paths that Spark will not take for paths."""
+    names = [name for name in children(spark, folder) if word in name and not name.startswith(("_", "."))]
+    if not names:
+        raise FileNotFoundError(f"nothing in {folder} has {word!r} in its name")
+    return [f"{folder}/" + re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name) for name in names]
+
+
 def size(spark: SparkSession, folder: str) -> int:
     """The bytes stored under a folder."""
     system, location = _resolve(spark, folder)
@@ -37,8 +46,8 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def fingerprint(spark: SparkSession, patterns: list[str], settings: object = None) -> str:
-    """A short name for a run, which changes whenever a file under the patterns or the ``settings`` do."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(patterns)
+def fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:
+    """A short name for a run, which changes whenever a file under the paths or the ``settings`` do."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     state = listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
     return hashlib.sha256(repr((tuple(state), settings)).encode()).hexdigest()[:16]

@@ -76,6 +76,11 @@ def test_a_saved_model_serves_tables_and_streams(run):
     assert "|1|scored|1|12.5|" in run("stream-answers {out}/model {requests} {out}/streamed")
 
 
+def test_an_input_folder_without_rides_is_refused(run):
+    with pytest.raises(FileNotFoundError, match="'rides'"):
+        run("evaluate {readings} {out}")
+
+
 def test_an_unknown_feature_is_refused(run):
     with pytest.raises(SystemExit):
         run("classify {rides} {readings} speed=3")

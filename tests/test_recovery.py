@@ -141,10 +141,10 @@ def test_strict_load_adds_only_new_and_repaired_files(spark, tmp_path):
     ride = made_up.csv_line(made_up.RIDE)
     (tmp_path / "weather.csv").write_text(made_up.csv_line(made_up.READING))
     (tmp_path / "rides-1.csv").write_text(f"{ride}\n{ride}")
-    (tmp_path / "rides-2.csv").write_text(f"{ride}\ncut short")
-    assert load() == {"weather.csv": 1, "rides-1.csv": 2, "rides-2.csv": 0}
-    (tmp_path / "rides-2.csv").write_text(ride)
-    assert load() == {"weather.csv": 1, "rides-1.csv": 2, "rides-2.csv": 1}
+    (tmp_path / "rides[2].csv").write_text(f"{ride}\ncut short")
+    assert load() == {"weather.csv": 1, "rides-1.csv": 2, "rides[2].csv": 0}
+    (tmp_path / "rides[2].csv").write_text(ride)
+    assert load() == {"weather.csv": 1, "rides-1.csv": 2, "rides[2].csv": 1}
 
 
 def test_scoring_again_adds_no_second_answer(spark, odd_tables, tmp_path):
