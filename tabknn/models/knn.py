@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tabknn.functions.sqltext import quote
 from tabknn.functions.values import finite_or_null, rounded_mean
 from tabknn.search.agreement import AgreementIndex
-from tabknn.search.index import NeighborIndex
+from tabknn.search.index import NEIGHBOR, NeighborIndex
 from tabknn.search.metrics import Metric
 
 _BITS_PER_MAGNITUDE = 16
+_VOTE = f"{NEIGHBOR}_class"
 
 
 def for_each_k(hits: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -92,9 +93,9 @@ class KnnRegressor:
 class KnnClassifier:
     """Predicts a query's class by the plurality vote of its neighbors. A tied vote goes to the lowest class."""
 
-    def __init__(self, train: DataFrame, metric: Metric, label: str = "label", scope: str = "0") -> None:
+    def __init__(self, train: DataFrame, metric: Metric, label: str = "label") -> None:
         voters = train.selectExpr("*", f"{quote(label)} AS _class").where("_class IS NOT NULL")
-        self._index = NeighborIndex(voters, metric, tags=["_class"], scope=scope)
+        self._index = NeighborIndex(voters, metric, tags=["_class"])
         self._train, self._label = train, label
 
     def predict(self, queries: DataFrame, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:
@@ -105,7 +106,7 @@ class KnnClassifier:
         """Predict every training row, labeled or not, from all the others."""
         keep, label = [id_column, self._label], quote(self._label)
         hits = self._index.nearest(self._train, k + 1, keep)
-        own_class = f"neighbor__class <=> {label}"
+        own_class = f"{_VOTE} <=> {label}"
         return _vote(_without_self(hits, id_column, k, is_indexed=f"{label} IS NOT NULL", may_hold=own_class), keep)
 
 
@@ -121,7 +122,7 @@ def regress_leave_one_out(rows: DataFrame, metric: Metric, k: int, id_column: st
     labeled = rows.selectExpr("*", f"double({finite_or_null(quote(label))}) AS _label").selectExpr("*", magnitude)
     index = NeighborIndex(labeled.where("_label IS NOT NULL"), metric, tags=["_magnitude"], totals=[("_label", "sum")])
     hits = index.nearest(labeled, k + 1, [id_column, "_label", "_magnitude"])
-    hits = _without_self(hits, id_column, k, "_label IS NOT NULL", may_hold="neighbor__magnitude <=> _magnitude")
+    hits = _without_self(hits, id_column, k, "_label IS NOT NULL", may_hold=f"{NEIGHBOR}_magnitude <=> _magnitude")
     predicted = hits.groupBy(quote(id_column)).agg(
         F.expr("max(dist) AS kth_dist"),
         F.expr("sum(n_rows) AS n_neighbors"),
@@ -153,9 +154,9 @@ def _without_self(hits: DataFrame, id_column: str, k: int, is_indexed: str, may_
 
 def _vote(hits: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = [quote(key) for key in keys]
-    votes = hits.groupBy(*keys, "neighbor__class").agg(F.expr("sum(n_rows) AS _votes"))
+    votes = hits.groupBy(*keys, _VOTE).agg(F.expr("sum(n_rows) AS _votes"))
     return votes.groupBy(*keys).agg(
-        F.expr("min_by(neighbor__class, struct(-_votes, neighbor__class)) AS prediction"),
+        F.expr(f"min_by({_VOTE}, struct(-_votes, {_VOTE})) AS prediction"),
         F.expr("max(_votes) AS n_votes"),
         F.expr("sum(_votes) AS n_neighbors"),
     )

@@ -5,7 +5,6 @@ Rows have a unique ``id`` and a ``label``. Label and prediction are both rounded
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +89,11 @@ def backtest(rows: DataFrame, metric: Metric, k: int, period: str) -> DataFrame:
     sizes = rows.groupBy(period).agg(F.expr("count(*) AS n_test"))
     periods = Lookup(with_position(sizes, period, "_no"), [period])
     widths = f"array({', '.join(f'{1 << bit}L' for bit in range(periods.n_rows.bit_length() or 1))})"
+    # Period 5, binary 101, lies in the blocks 6 and 8, and its past consists of the blocks 4 and 5.
+    block_ends = f"transform(filter({widths}, width -> _no & width = 0), width -> _no - _no % width + width)"
+    holding = f"explode(filter({block_ends}, block -> block < {periods.n_rows})) AS _block"
+    before = f"explode(transform(filter({widths}, width -> _no & width > 0), width -> _no - _no % width)) AS _block"
 
-    def blocks(is_second_half: bool) -> str:
-        fitting = f"filter({widths}, width -> _no div width % 2 = {int(is_second_half)})"
-        ends = f"transform({fitting}, width -> (_no div width + {int(not is_second_half)}) * width)"
-        return f"explode(filter({ends}, block -> block < {periods.n_rows})) AS _block"
-
-    holding, before = blocks(is_second_half=False), blocks(is_second_half=True)
     numbered = periods.join(rows)
     model = KnnRegressor(numbered.selectExpr("*", holding), metric, scope="_block")
     errors = model.predict(numbered.selectExpr("*", before), [k], [*LABELED, period]).groupBy(period).agg(mae())
@@ -128,17 +125,22 @@ def estimate_mae(split: sampling.Split, metric: Metric, ks: Sequence[int], toler
     n_wanted = _FIRST_SAMPLE
     while True:
         chance = "1D" if n_wanted >= n_test else f"least(1D, {size} * {literal(n_wanted / n_test / mean_size)})"
-        drawn = test.where(f"{hash_fraction('id')} < {chance}")
-        weighted = model.predict(drawn, ks, LABELED).selectExpr(
-            "k", f"{ERROR_CENTS} / 100 / {chance} AS error", f"{size} / {chance} AS size", f"1 - {chance} AS doubt"
-        )
-        terms = ("error", "size", "doubt * error * error", "doubt * error * size", "doubt * size * size")
-        estimates, precise = {}, True
-        for k, errors, sizes, ee, es, ss in weighted.groupBy("k").agg(*(F.expr(f"sum({t})") for t in terms)).collect():
-            ratio = errors / sizes
-            estimates[k] = round(ratio * mean_size, 6)
-            standard_error = math.sqrt(max(0.0, ee - 2 * ratio * es + ratio * ratio * ss)) / n_test
-            precise &= _STANDARD_ERRORS * standard_error <= max(tolerance * estimates[k], 0.01)
-        if precise or n_wanted >= n_test:
-            return estimates
+        predicted = model.predict(test.where(f"{hash_fraction('id')} < {chance}"), ks, LABELED)
+        drawn = predicted.selectExpr("k", f"{ERROR_CENTS} / 100 AS error", f"{size} AS size", f"{chance} AS chance")
+        found = [(k, ratio * mean_size, doubt / n_test) for k, ratio, doubt in _error_per_size(drawn).collect()]
+        if all(_STANDARD_ERRORS * doubt <= max(tolerance * estimate, 0.01) for _, estimate, doubt in found):
+            return {k: round(estimate, 6) for k, estimate, _ in found}
         n_wanted *= 4
+
+
+def _error_per_size(drawn: DataFrame) -> DataFrame:
+    """For each k, the ratio estimate of total error to total size, and the standard error of the total it implies."""
+    ratio = "(sum(error / chance) / sum(size / chance))"
+
+    def weighted(term: str) -> str:
+        return f"sum((1 - chance) / (chance * chance) * {term})"
+
+    # The weighted sum of (error - ratio * size) squared, multiplied out so that it needs no second pass.
+    cross_term, size_term = f"2 * {ratio} * {weighted('error * size')}", f"pow({ratio}, 2) * {weighted('size * size')}"
+    variance = f"nanvl({weighted('error * error')} - {cross_term} + {size_term}, 0D)"
+    return drawn.groupBy("k").agg(F.expr(ratio), F.expr(f"sqrt(greatest({variance}, 0D))"))

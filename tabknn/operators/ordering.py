@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from bisect import bisect_right
 from collections.abc import Sequence
 from functools import cache
 from itertools import accumulate
@@ -45,13 +46,13 @@ def keys_at(rows: DataFrame, n_rows: int, key: str, positions: Sequence[int]) ->
     def key_at(position: int) -> str:
         prefix, size = "", n_rows
         while size > sort_rows:
-            for longer, size in groups_under(prefix, size):
-                if position < size:
-                    break
-                position -= size
-            if longer == prefix:
+            prefixes, sizes = zip(*groups_under(prefix, size))
+            starts = list(accumulate(sizes, initial=0))
+            group = bisect_right(starts, position) - 1
+            # Keys that end with the prefix form a group of their own, and are all equal to it.
+            if prefixes[group] == prefix:
                 return prefix
-            prefix = longer
+            prefix, size, position = prefixes[group], sizes[group], position - starts[group]
         return under(prefix).orderBy("key").offset(position).first().key
 
     return [key_at(position) for position in positions]

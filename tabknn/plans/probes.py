@@ -13,7 +13,8 @@ from tabknn.operators.cleaning import fill_defaults
 from tabknn.operators.sampling import first_rows
 from tabknn.plans.records import DEFAULTS, FARE_METRIC, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES, labeled_records
 from tabknn.runtime import materialize
-from tabknn.search.lists import NEIGHBOR, all_distances, side_by_side, top_k
+from tabknn.search.index import NEIGHBOR
+from tabknn.search.lists import all_distances, side_by_side, top_k
 from tabknn.sources.tables import read_table
 
 # A fare's class is the number of these bounds, in dollars, that it reaches.

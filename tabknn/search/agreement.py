@@ -4,11 +4,14 @@ With categories alone there are only a few distinct distances, and a fixed share
 search that touches pairs is then quadratic. Here both tables are keyed by every way of ignoring m of their columns
 and joined on those keys, and inclusion-exclusion turns the totals of the rows that agree outside m columns into the
 totals of the rows that differ in exactly m. Queries drop out as soon as they have reached k rows.
+
+A *pattern* is a distinct combination of categories, and a *level* a number of ignored columns. A row that differs from
+a query in j of c columns shares comb(c - j, m - j) keys of level m with it; ``_exactly`` inverts that relation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from math import comb
 
@@ -56,17 +59,14 @@ class AgreementIndex:
         none_yet = (f"cast(array() AS array<bigint>) AS {name}" for name in self._totals)
         pending = measure(hashed.drop(*keep).distinct().selectExpr("*", *none_yet))
 
-        hits, last = [], -1
-        while not hits or pending.n_rows:
-            levels = self._next_levels(last + 1)
-            last = levels[-1]
-            counted = self._count(pending, levels)
-            if last == len(self._columns):
-                hits.append(self._hits(counted, last))
+        hits = []
+        for levels in self._passes():
+            counted, last = materialize(self._count(pending, levels)), levels[-1]
+            is_done = "true" if last == len(self._columns) else f"{self._n_within(last)} >= {k}"
+            hits.append(self._hits(counted.where(is_done), last))
+            pending = measure(counted.where(f"NOT {is_done}"))
+            if not pending.n_rows:
                 break
-            counted, enough = materialize(counted), f"{self._n_within(last)} >= {k}"
-            hits.append(self._hits(counted.where(enough), last))
-            pending = measure(counted.where(f"NOT {enough}"))
 
         nearest = reduce(DataFrame.union, hits).where(f"n_rows > 0 AND neighbor_rank <= {k}")
         return Lookup(nearest, _PATTERN).join(hashed.selectExpr(*map(quote, keep), *_PATTERN)).drop(*_PATTERN)
@@ -85,12 +85,17 @@ class AgreementIndex:
     def _n_keys(self, levels: range) -> int:
         return sum(comb(len(self._columns), level) for level in levels)
 
-    def _next_levels(self, first: int) -> range:
-        """The numbers of ignored columns for one pass: the next, and as many more as add only a few keys."""
-        options = [range(first, stop) for stop in range(len(self._columns) + 1, first, -1)]
-        return next((levels for levels in options if self._n_keys(levels) <= _KEYS_PER_PASS), options[-1])
+    def _passes(self) -> Iterator[range]:
+        """All levels in order. Consecutive ones share a pass as long as they have few keys together."""
+        first, end = 0, len(self._columns) + 1
+        for level in range(1, end):
+            if self._n_keys(range(first, level + 1)) > _KEYS_PER_PASS:
+                yield range(first, level)
+                first = level
+        yield range(first, end)
 
     def _keyed(self, patterns: DataFrame, levels: range, *others: str) -> DataFrame:
+        """Each pattern once per key of these levels, with the expressions ``others``."""
         masks = ", ".join(str(mask) for mask in range(1 << len(self._columns)) if mask.bit_count() in levels)
         key = (f"{self._fingerprint(half, '_ignored')} AS {name}" for half, name in zip(_HALVES, _KEY))
         return patterns.selectExpr("*", f"explode(array({masks})) AS _ignored").selectExpr(*key, *others)
@@ -136,6 +141,8 @@ class AgreementIndex:
         return f"({' + '.join(['0L', *signed])})"
 
     def _hits(self, counted: DataFrame, last_level: int) -> DataFrame:
+        """One hit per query pattern and number of unequal columns up to the last level counted."""
+
         def hit(n_unequal: int) -> str:
             totals = ", ".join(f"{self._exactly(name, n_unequal)} AS {name}" for name in self._totals)
             rank = f"{self._n_within(n_unequal - 1)} + 1 AS neighbor_rank"

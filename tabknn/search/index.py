@@ -25,6 +25,8 @@ from tabknn.search.cells import Cells
 from tabknn.search.metrics import Metric
 from tabknn.search.packed import n_tasks
 
+NEIGHBOR = "neighbor_"
+
 _CALIBRATION_QUERIES = 2000
 
 
@@ -57,7 +59,7 @@ class NeighborIndex:
         self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
         root_parts = ", ".join(f"string(bigint({part}))" for part in (scope, *metric.must_match))
         self._root = f"concat_ws(':', {root_parts}) AS {CELL}"
-        self._tags = [f"neighbor_{column}" for column in tags]
+        self._tags = [NEIGHBOR + column for column in tags]
         self._totals = {"n_rows": "sum", **{f"{column}_{how}": how for column, how in totals}}
 
         sources = ["1L", *(f"double({quote(column)})" for column, _ in totals), *map(quote, tags)]
