@@ -48,7 +48,7 @@ def sweep_k(split: sampling.Split, metric: Metric, ks: Sequence[int], margin: fl
     """``sizes_by_k`` with ``n_tied``, the test rows that have more than k neighbors, and the test ``mae``."""
     predictions = KnnRegressor(split["train"], metric, margin=margin).predict(split["test"], ks, LABELED)
     errors = predictions.groupBy("k").agg(F.expr("count_if(n_neighbors > k) AS n_tied"), mae())
-    return sizes_by_k(split, ks).join(errors, "k", "left").fillna({"n_tied": 0})
+    return sizes_by_k(split, ks).join(F.broadcast(errors), "k", "left").fillna({"n_tied": 0})
 
 
 def select_k(split: sampling.Split, metric: Metric, ks: Sequence[int]) -> DataFrame:
@@ -76,7 +76,7 @@ def cross_validate(
     sizes = [len(range(fold, rows.n_rows, n_folds)) for fold in range(n_folds)]
     report = [(fold, k, rows.n_rows - size, size) for fold, size in enumerate(sizes) if size for k in sorted(set(ks))]
     folds = local_frame(dealt.sparkSession, report, "fold int, k int, n_train bigint, n_test bigint")
-    return folds.join(errors, ["fold", "k"], "left")
+    return folds.join(F.broadcast(errors), ["fold", "k"], "left")
 
 
 def backtest(rows: DataFrame, metric: Metric, k: int, period: str) -> DataFrame:

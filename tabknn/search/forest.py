@@ -20,7 +20,8 @@ from tabknn.search.lists import closest_others, first_copies
 from tabknn.search.metrics import VectorMetric
 
 _TRIAL_VECTORS = 1000
-_FIRST_PARTITIONS = 4
+# Fewer partitions than this rarely reach a useful recall.
+_FEWEST_PARTITIONS = 4
 # Building and searching one partition costs about as much as comparing each vector with this many cells.
 _CELLS_PER_PARTITION = 6
 
@@ -45,14 +46,14 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
         return index(seed=seed).nearest_at_home(vectors, k + 1, [id_column]).drop("n_rows")
 
     affordable = candidates.n_rows / Limits.of(spark).cell_rows / _CELLS_PER_PARTITION
-    if affordable < _FIRST_PARTITIONS:
+    if affordable < _FEWEST_PARTITIONS:
         return exact(vectors)
 
     trial = exact(vectors.orderBy(F.xxhash64(key), key).limit(_TRIAL_VECTORS))
     truth = materialize(trial.groupBy(key).agg(F.expr("max(dist) AS _radius"), F.expr("count(*) AS _n_true")))
     (n_true,) = truth.selectExpr("coalesce(sum(_n_true), 0)").first()
 
-    found, n_made, n_needed = [], 0, _FIRST_PARTITIONS
+    found, n_made, n_needed = [], 0, 1
     while n_needed <= affordable:
         found += concurrently(spark, [partial(cellmates, seed) for seed in range(n_made, n_needed)])
         all_found = reduce(DataFrame.unionByName, found).repartition(key).distinct()
