@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
+from threading import Thread
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -23,7 +24,10 @@ Result = TypeVar("Result")
 
 SETTING_PREFIX = "spark.tabknn."
 
-_WORTH_SPREADING, _FULL_PARTITION = 1 << 18, 4 << 20
+_OBSERVATION_WAIT_SECONDS = 30
+# In bytes: the least that is worth a shuffle to spread, and a size at which Spark keeps a partition as it is.
+_WORTH_SPREADING = 256 << 10
+_FULL_PARTITION = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -108,10 +112,19 @@ def measure(frame: DataFrame | Measured) -> Measured:
     if isinstance(frame, Measured):
         return frame
     row_bytes = " + ".join(_bytes_of(quote(field.name), field.dataType) for field in frame.schema)
-    size = Observation()
-    stored = materialize(frame.observe(size, F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")))
-    found = size.get
-    return Measured(stored, found["n_rows"], found["n_bytes"] or 0)
+    totals, observation = (F.expr("count(*) AS n_rows"), F.expr(f"sum({row_bytes}) AS n_bytes")), Observation()
+    stored = materialize(frame.observe(observation, *totals))
+    size = _observed(observation) or stored.agg(*totals).first()
+    return Measured(stored, size["n_rows"], size["n_bytes"] or 0)
+
+
+def _observed(observation: Observation) -> dict:
+    """The observed values, or none if they do not arrive. They come as a listener event, which Spark may drop."""
+    values = {}
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_WAIT_SECONDS)
+    return values
 
 
 def _bytes_of(value: str, kind: T.DataType) -> str:

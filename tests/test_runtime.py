@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import Observation
 
 from tabknn import kernels
 from tabknn.operators.sampling import train_test
@@ -45,6 +46,11 @@ def test_measuring_counts_long_texts_and_arrays_in_full(spark):
     assert measure(rows.where("false"))[1:] == (0, 0)
 
 
+def test_rows_are_counted_again_if_the_observed_size_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {})
+    assert measure(spark.range(10))[1:] == (10, 80)
+
+
 def test_tasks_that_fail_halfway_are_counted_once(spark):
     def fail_at_first(batches):
         yield from batches
