@@ -59,7 +59,7 @@ class NeighborIndex:
         self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
         root_parts = ", ".join(f"string(bigint({part}))" for part in (scope, *metric.must_match))
         self._root = f"concat_ws(':', {root_parts}) AS {CELL}"
-        self._tags = [NEIGHBOR + column for column in tags]
+        self._tags, self._hits_are_rows = [NEIGHBOR + column for column in tags], tags_are_unique
         self._totals = {"n_rows": "sum", **{f"{column}_{how}": how for column, how in totals}}
 
         sources = ["1L", *(f"double({quote(column)})" for column, _ in totals), *map(quote, tags)]
@@ -184,14 +184,15 @@ class NeighborIndex:
     def _rank(self, found: DataFrame, n_queries: int, keep: Sequence[str], k: int, margin: float = 0.0) -> DataFrame:
         """Merge the lists of hits that each query found in different cells."""
         by_distance = f"PARTITION BY {quote(keep[0])} ORDER BY dist"
-        tied = f"{literal(margin)} PRECEDING" if margin else "CURRENT ROW"
-        n_up_to = f"sum(n_rows) OVER ({by_distance} RANGE UNBOUNDED PRECEDING)"
+        if self._hits_are_rows and not margin:
+            # Such hits can tie in any number, and unlike a sliding frame rank() does not hold the ties in memory.
+            rank = f"bigint(rank() OVER ({by_distance}))"
+        else:
+            tied = f"{literal(margin)} PRECEDING" if margin else "CURRENT ROW"
+            n_up_to = f"sum(n_rows) OVER ({by_distance} RANGE UNBOUNDED PRECEDING)"
+            rank = f"{n_up_to} - sum(n_rows) OVER ({by_distance} RANGE {tied}) + 1"
         lists = found.where(f"size({HITS}) > 0").repartition(n_tasks(self._spark, n_queries), quote(keep[0]))
-        return (
-            _one_row_per_hit(lists, keep)
-            .selectExpr("*", f"{n_up_to} - sum(n_rows) OVER ({by_distance} RANGE {tied}) + 1 AS neighbor_rank")
-            .where(f"neighbor_rank <= {k}")
-        )
+        return _one_row_per_hit(lists, keep).selectExpr("*", f"{rank} AS neighbor_rank").where(f"neighbor_rank <= {k}")
 
 
 def _one_row_per_hit(found: DataFrame, keep: Sequence[str]) -> DataFrame:
