@@ -5,14 +5,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabknn.llm.embedding_dedup import near_duplicate_vectors
+from tabknn.llm.expressions import is_held_out
+from tabknn.llm.frames import join_side
+from tabknn.llm.html_text import TextExtractor
+from tabknn.llm.jaccard import JaccardJoin
+from tabknn.llm.language_model import LanguageModel
 from tabknn.llm.line_dedup import dedup_lines
 from tabknn.llm.mixing import Mix, cyclic_weights, document_sizes
 from tabknn.llm.packing import pack, tokenize_pieces
+from tabknn.llm.quality import QualityClassifier
 from tabknn.llm.secret_scan import BASE_RULES, SecretLedger
 from tabknn.runtime import materialize, work_folder
 from tabknn.sources.tables import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
+# One in so many documents is held out from each model.
+LANGUAGE_MODEL_FOLDS = 5
+QUALITY_FOLDS = 3
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under a context-mixing and a unigram model of those not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS)
+    model = LanguageModel.fit(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("bigint")})
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95, its group, and whether it is the one of the group to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """A classifier that trusts the documents labelled good, unless they are held out, and sees all as unlabelled."""
+    good = labels.where((F.col("quality") == 1) & ~is_held_out(F.col("doc_id"), QUALITY_FOLDS))
+    return QualityClassifier.fit(docs.join(join_side(good.select("doc_id").distinct()), "doc_id", "left_semi"), docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = fit_quality_classifier(docs, read_table(spark, data_dir, "labels")).score(docs)
+    held_out = is_held_out(F.col("doc_id"), QUALITY_FOLDS)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = TextExtractor.default().extract(read_table(spark, data_dir, "pages"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links at a Jaccard similarity of 0.75 between five-word shingles."""
+    return JaccardJoin().components(read_table(spark, data_dir, "documents"))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
