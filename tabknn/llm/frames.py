@@ -35,9 +35,9 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex}"
 
 
-def unused_name(frame: DataFrame) -> str:
-    """A name that no column of the frame has."""
-    name, taken = "_work", {name.lower() for name in frame.columns}
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A lower-case name, lengthened until no column of the frame has it."""
+    taken = {other.lower() for other in frame.columns}
     while name in taken:
         name += "_"
     return name
@@ -52,7 +52,7 @@ def with_facts(
         on: for each key column of ``facts``, the value of a row that it must equal. Null equals null.
         derive: makes the new columns from a struct of the matching facts, which is null where none match.
     """
-    name = unused_name(rows)
+    name = unused_name(rows, "facts")
     fact = F.col(name)
     packed = join_side(facts.select(F.struct("*").alias(name)))
     matched = rows.join(packed, [value.eqNullSafe(fact[key]) for key, value in on.items()], "left")

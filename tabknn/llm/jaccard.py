@@ -78,7 +78,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the lowest id, unchanged. Rows without an id all stay."""
-        name, doc_id = unused_name(docs), column(self.id_column)
+        name, doc_id = unused_name(docs, "n_kept"), column(self.id_column)
         fates = self.components(docs).dropna().groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("n"))
         marked = with_facts(docs, fates.where("n != 1"), {"doc_id": doc_id}, lambda fate: {name: fate["n"]})
         repeated = marked.where(F.col(name) > 1).dropDuplicates([self.id_column])

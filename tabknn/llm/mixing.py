@@ -94,7 +94,7 @@ class Mix:
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source"
     ) -> DataFrame:
         """Each row as many times as it is allotted, unchanged."""
-        name, ticket = unused_name(docs), _ticket(id_column, text_column)
+        name, ticket = unused_name(docs, "copies"), _ticket(id_column, text_column)
         counted = with_facts(
             docs,
             self.sources,
