@@ -7,7 +7,6 @@ hash of every key, how many documents hold it and which of them keeps it.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +77,10 @@ class LineRuns:
             yield Run(int(level), int(buckets), batch, commit.folder)
 
     def _read_all(self, runs: list[Run]) -> DataFrame:
-        return reduce(DataFrame.union, map(self._read, runs)) if runs else local_frame(self._spark, [], _RUN_SCHEMA)
+        """Several runs as plain files. Spark 4.1 wrongly takes a union of bucketed scans to be bucketed too."""
+        if not runs:
+            return local_frame(self._spark, [], _RUN_SCHEMA)
+        return self._spark.read.schema(_RUN_SCHEMA).parquet(*(run.folder for run in runs))
 
     # Spark learns of buckets only through its catalog, so a run is an external table while it is opened or written.
     def _read(self, run: Run) -> DataFrame:
