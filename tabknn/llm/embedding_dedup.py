@@ -56,8 +56,8 @@ def near_duplicate_vectors(
     shards = sharded.repartition(_PARTITIONS_PER_GROUP * n_shards, "size", "shard").groupBy("size", "shard")
     index = shards.applyInArrow(lambda shard: index_shard(shard, threshold), INDEX_SCHEMA)
 
-    meetings = f"transform(sequence(0L, {n_shards - 1}), other -> least(shard, other) * {n_shards} + greatest(shard, other))"
-    met = index.withColumn("meeting", F.explode(F.expr(meetings)))
+    met = index.withColumn("partner", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
+    met = met.withColumn("meeting", F.expr(f"least(shard, partner) * {n_shards}L + greatest(shard, partner)"))
     met = met.repartition(_PARTITIONS_PER_GROUP * math.comb(n_shards + 1, 2), "size", "meeting").groupBy("size", "meeting")
     links = materialize(met.applyInArrow(lambda pair: link_shards(pair, threshold, min_recall), LINK_SCHEMA))
 

@@ -58,9 +58,11 @@ def index_shard(rows: pa.Table, threshold: float) -> pa.Table:
 
 
 def link_shards(rows: pa.Table, threshold: float, min_recall: float) -> pa.Table:
-    """Rows of ``LINK_SCHEMA`` for the links within one shard, or between two if the index rows are of two."""
+    """Rows of ``LINK_SCHEMA`` for the links between the index rows of a ``shard`` and its ``partner``, maybe itself."""
     rows = rows.take(np.lexsort([key.to_numpy() for key in (rows["row"], rows["links"].is_null(), rows["node"], rows["shard"])]))
     start = int(np.searchsorted(rows["shard"].to_numpy(), rows["shard"][-1].as_py()))
+    if not start and rows["shard"][0] != rows["partner"][0]:
+        return pa.table({})
     right = Shard.of(rows[start:])
     left = Shard.of(rows[:start]) if start else right
 
@@ -135,7 +137,9 @@ class _Tally:
     def __init__(self, left: Shard, right: Shard, start: int, threshold: float) -> None:
         self._left, self._right, self._start, self._threshold = left, right, start, threshold
         self._ends = np.zeros(start + len(right.vectors), np.int64)
-        self.roots = np.arange(len(self._ends))
+        self.roots = np.zeros_like(self._ends)
+        for shard, first in ((left, 0), (right, start)):
+            self.roots[first : first + len(shard.vectors)] = first + np.repeat(shard.offsets[:-1], np.diff(shard.offsets))
 
     @property
     def n_links(self) -> np.ndarray:
