@@ -15,7 +15,7 @@ from tabknn.catalog import reports
 from tabknn.plans import deliveries, probes, records, scoring
 from tabknn.plans.evaluation import EvaluationSettings, evaluate_fares
 from tabknn.session import session_builder
-from tabknn.sources.delimited import RIDES, WEATHER, archive_lines, stream_lines
+from tabknn.sources.delimited import RIDES, WEATHER, archive_lines, stream_files
 from tabknn.sources.store import StoredTable
 from tabknn.sources.tables import REQUEST_SCHEMA, RIDE_SCHEMA, WEATHER_SCHEMA, stream_parquet
 from tabknn.streaming import ingest, serving, upkeep
@@ -44,7 +44,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the lines of ride and weather CSV files that cannot be parsed, with their line numbers."""
     inbox = deliveries.Inbox(spark, args.input)
-    numbered = (archive_lines(spark, inbox.paths[layout]) for layout in (RIDES, WEATHER))
+    numbered = (archive_lines(spark, args.input, inbox.paths[layout]) for layout in (RIDES, WEATHER))
     return deliveries.list_bad_lines(*numbered, args.output).orderBy("origin", "file_name", "line_no")
 
 
@@ -78,22 +78,22 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _append_rides(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append arriving ride CSV files to a table."""
-    lines = stream_lines(spark, args.inbox, args.files_per_batch)
-    return ingest.RideFileIngest(spark, args.output).run(lines, args.every)
+    arrivals = stream_files(spark, args.inbox, args.files_per_batch)
+    return ingest.RideFileIngest(spark, args.output).run(arrivals, args.every)
 
 
 def _merge_rides(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge arriving ride CSV files into a table that starts from the given rides."""
     job = ingest.RideUpsert(spark, args.output)
     job.start_from(spark.read.parquet(args.rides))
-    return job.run(stream_lines(spark, args.inbox, args.files_per_batch), args.every)
+    return job.run(stream_files(spark, args.inbox, args.files_per_batch), args.every)
 
 
 def _merge_weather(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge arriving weather CSV files into a lookup that starts from the given readings."""
     job = ingest.WeatherUpsert(spark, args.output)
     job.start_from(records.first_readings(spark.read.parquet(args.readings)))
-    return job.run(stream_lines(spark, args.inbox, args.files_per_batch), args.every)
+    return job.run(stream_files(spark, args.inbox, args.files_per_batch), args.every)
 
 
 def _stream_lookup(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -57,7 +57,8 @@ class Inbox:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self.paths = {layout: files.named_with(spark, folder, word) for layout, word in _INBOX_WORDS.items()}
-        self.judged = {layout: layout.judge(read_lines(spark, paths)) for layout, paths in self.paths.items()}
+        lines = concurrently(spark, [partial(read_lines, spark, folder, paths) for paths in self.paths.values()])
+        self.judged = {layout: layout.judge(own) for layout, own in zip(self.paths, lines)}
 
     def run_name(self, settings: object) -> str:
         """A name that stays the same as long as the files and the settings do."""
@@ -97,6 +98,7 @@ def list_bad_lines(ride_lines: DataFrame, weather_lines: DataFrame, table_path:
 def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Append to the tables ``ride`` and ``weather`` every file that has no bad line and is not in them yet.
 
+    A file is known by its path from the input folder, so equal names in different subfolders do not clash.
     Returns each file's counts of good and bad lines, whether it is ``accepted``, and its rows in the table.
     """
     inbox = Inbox(spark, input_folder)
@@ -120,14 +122,22 @@ def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str)
     return rides.union(weather)
 
 
+def scan_files(spark: SparkSession, layout: CsvLayout, folder: str, quarantine_path: str) -> DataFrame:
+    """The typed row of every good line under a folder, with its file's name. The bad lines are written to a table."""
+    judged = layout.judge(read_lines(spark, folder))
+    StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA).replace(uuid.uuid4().hex, bad_lines(judged))
+    return good_rows(judged)
+
+
 def scan_rides_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed row of every good line in the ride files, with its file's name."""
-    return good_rows(RIDES.judge(read_lines(spark, restored(spark, data_dir, RIDES)))).drop("product_id")
+    """Run ``scan_files`` on the archived ride files."""
+    rides = scan_files(spark, RIDES, restored(spark, data_dir, RIDES), work_folder(spark, "quarantine"))
+    return rides.drop("product_id")
 
 
 def scan_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed row of every good line in the weather files, with its file's name."""
-    return good_rows(WEATHER.judge(read_lines(spark, restored(spark, data_dir, WEATHER))))
+    """Run ``scan_files`` on the archived weather files."""
+    return scan_files(spark, WEATHER, restored(spark, data_dir, WEATHER), work_folder(spark, "quarantine"))
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

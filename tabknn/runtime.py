@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -46,6 +48,7 @@ class Limits:
         tile_queries: queries that one task compares with one cell before the cell is salted.
         scan_queries: up to this many queries are answered by one scan, without an index.
         rewrite_bytes: the largest stored table that is rewritten whole by every merge.
+        kept_versions: how many of its latest versions a stream job leaves readable in each of its tables.
         concurrent_jobs: independent Spark jobs submitted at the same time.
     """
 
@@ -57,7 +60,8 @@ class Limits:
     cell_fanout: int = 256
     tile_queries: int = 32_768
     scan_queries: int = 64
-    rewrite_bytes: int = 256 << 20
+    rewrite_bytes: int = 16 << 20
+    kept_versions: int = 8
     concurrent_jobs: int = 6
 
     @classmethod
@@ -83,7 +87,7 @@ class Measured(NamedTuple):
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for as long as it runs.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -92,6 +96,7 @@ def shared_folder(spark: SparkSession) -> str:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="tabknn-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -133,7 +138,8 @@ def _bytes_of(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return " + ".join(["8L", *(_bytes_of(f"{value}.{quote(f.name)}", f.dataType) for f in kind)])
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"16L + 8L * coalesce(array_size({value}), 0)"
+        element_bytes = 4 if isinstance(kind.elementType, (T.FloatType, T.IntegerType)) else 8
+        return f"16L + {element_bytes}L * coalesce(array_size({value}), 0)"
     if isinstance(kind, (T.ArrayType, T.MapType, T.VariantType)):
         return _bytes_of(f"cast({value} AS string)", T.StringType())
     return "8L"

@@ -7,6 +7,7 @@ only the columns that a query happens to use, and not say why it refused a line.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import types as T
 from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import is_finite
 from tabknn.operators.joins import Lookup
-from tabknn.runtime import materialize
+from tabknn.runtime import concurrently, materialize
+from tabknn.sources import files
 from tabknn.sources.tables import RIDE_SCHEMA, WEATHER_SCHEMA, arriving_files
 
 QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason string"
@@ -23,8 +25,13 @@ QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason st
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# A restored file is written in pieces, each in a folder "piece=<escaped file name>.<piece number>".
+_BYTE_ORDER_MARK = "\ufeff"
+
+# A restored file is written in pieces, each in a folder "piece=<label>.<piece number>". The label is the escaped file
+# name or, where that would be too long for a folder, a hash of it, which a hidden table beside the pieces explains.
 _PIECE_PATH = r"/piece=([^/]*)\.[0-9]+/part-[^/]*$"
+_LONGEST_LABEL = 200
+_LONG_NAMES = "_long_names/table"
 _LINES_PER_PIECE = 1_000_000
 
 
@@ -86,47 +93,87 @@ def bad_lines(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL")
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """``file_name`` and ``raw_line`` for every line of the files at or under some paths."""
-    return _named(spark.read.text(path, recursiveFileLookup=True))
+def read_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
+    """``file_name`` and ``raw_line`` for every line of the files under a folder, or under some ``paths`` in it.
+
+    A file is named by its path from the folder. A byte order mark stays part of its file's first line.
+    """
+    text = spark.read.text(paths or folder, recursiveFileLookup=True)
+    if not (marked := _marked_files(text)):
+        return _named(text, folder)
+    lines = archive_lines(spark, folder, marked).drop("line_no")
+    plain = sorted({files.escaped(unquote(uri)) for uri in text.inputFiles()}.difference(marked))
+    return lines.union(_named(spark.read.text(plain, recursiveFileLookup=True), folder)) if plain else lines
+
+
+def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream that names each file once as it arrives under a folder. See ``lines_of_batch``."""
+    listing = spark.read.format("binaryFile").load([]).schema
+    arrivals = arriving_files(spark, files_per_batch).format("binaryFile").schema(listing).load(folder)
+    return arrivals.select(F.lit(folder).alias("folder"), "path")
 
 
-def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_lines``, as a stream that takes each arriving file once."""
-    return _named(arriving_files(spark, files_per_batch).text(path))
+def lines_of_batch(batch: DataFrame) -> DataFrame:
+    """``read_lines`` for one batch of ``stream_files``."""
+    if arrived := batch.collect():
+        return read_lines(batch.sparkSession, arrived[0].folder, [files.escaped(row.path) for row in arrived])
+    return batch.toDF("file_name", "raw_line")
 
 
-def archive_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def archive_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
     """Like ``read_lines``, with each line's ``line_no`` in its file. A large file is still read by many tasks."""
+    text = spark.read.text(paths or folder, recursiveFileLookup=True)
     place = "_metadata.file_path AS _path", "_metadata.file_block_start AS _offset"
-    lines = _named(spark.read.text(path, recursiveFileLookup=True), *place, "monotonically_increasing_id() AS _row_no")
-    lines = materialize(lines)
+    lines = materialize(_named(text, folder, *place, "monotonically_increasing_id() AS _row_no"))
     n_up_to = "sum(_size) OVER (PARTITION BY file_name ORDER BY _path, _offset)"
+    marked = spark.read.load(_marked_files(text), "binaryFile", recursiveFileLookup=True)
     splits = (
         lines.groupBy("file_name", "_path", "_offset")
-        .agg(F.expr("count(*) AS _size"), F.expr("max(_row_no) AS _last_row_no"))
-        .selectExpr("_path", "_offset", f"{n_up_to} - _last_row_no AS _shift")
+        .agg(F.expr("count(*) AS _size"), F.expr("min(_row_no) AS _first"))
+        .join(marked.selectExpr(place[0], "0L AS _offset", f"'{_BYTE_ORDER_MARK}' AS _mark"), ["_path", "_offset"], "left")
+        .selectExpr("_path", "_offset", "_first", "_mark", f"{n_up_to} - _size AS _n_before")
+    )
+    return Lookup(splits, ["_path", "_offset"]).join(lines).selectExpr(
+        "file_name",
+        "_n_before + 1 + _row_no - _first AS line_no",
+        "concat_ws('', if(_row_no = _first, _mark, NULL), raw_line) AS raw_line",
     )
-    shifted = Lookup(splits, ["_path", "_offset"]).join(lines)
-    return shifted.selectExpr("file_name", "_row_no + _shift AS line_no", "raw_line")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write archived lines out unchanged, into a new folder that ``read_lines`` reads like the original files."""
     escaped_name = "translate(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
+    is_long = f"length({escaped_name}) > {_LONGEST_LABEL}"
+    label = f"if({is_long}, concat('~~', sha2(file_name, 256)), {escaped_name})"
     piece_no = f"lpad(abs(line_no div {_LINES_PER_PIECE}), 13, '0')"
-    (
-        archive.selectExpr(f"concat({escaped_name}, '.', {piece_no}) AS piece", "line_no", "raw_line")
+    pieces = (
+        archive.selectExpr(f"concat({label}, '.', {piece_no}) AS piece", "line_no", "raw_line")
         .repartition("piece")
         .sortWithinPartitions("piece", "line_no")
         .drop("line_no")
         .write.partitionBy("piece")
-        .text(folder)
     )
-
-
-def _named(text: DataFrame, *others: str) -> DataFrame:
-    of_piece = f"translate(regexp_extract(_metadata.file_path, {literal(_PIECE_PATH)}), '~', '%')"
-    of_file = "replace(_metadata.file_name, '+', '%2B')"
-    name = f"url_decode(if(contains(_metadata.file_path, '/piece='), {of_piece}, {of_file}))"
-    return text.selectExpr(f"{name} AS file_name", "value AS raw_line", *others)
+    long_names = archive.where(is_long).selectExpr(f"{label} AS _label", "file_name AS _long_name")
+    _, all_short = concurrently(archive.sparkSession, [lambda: pieces.text(folder), long_names.isEmpty])
+    if not all_short:
+        long_names.distinct().write.parquet(f"{folder}/{_LONG_NAMES}")
+
+
+def _marked_files(text: DataFrame) -> list[str]:
+    """The files that start with a byte order mark. Spark's line reader drops it without a trace."""
+    paths = [unquote(uri) for uri in text.inputFiles()]
+    return [files.escaped(path) for path in files.starting_with(text.sparkSession, paths, _BYTE_ORDER_MARK.encode())]
+
+
+def _named(text: DataFrame, folder: str, *others: str) -> DataFrame:
+    spark = text.sparkSession
+    above = rf"^[^/]*(//[^/]*)?+(/[^/]+){{0,{files.depth(spark, folder)}}}/"
+    of_file = f"replace(regexp_replace(_metadata.file_path, {literal(above)}, ''), '+', '%2B')"
+    label = f"regexp_extract(_metadata.file_path, {literal(_PIECE_PATH)})"
+    name = f"url_decode(if(contains(_metadata.file_path, '/piece='), translate({label}, '~', '%'), {of_file}))"
+    lines = text.selectExpr(f"{name} AS file_name", "value AS raw_line", *others, f"{label} AS _label")
+    restored = {unquote(uri).rpartition("/piece=~~")[0] for uri in text.inputFiles()} - {""}
+    if restored:
+        long_names = spark.read.parquet(*(f"{files.escaped(parent)}/{_LONG_NAMES}" for parent in restored)).distinct()
+        lines = Lookup(long_names, ["_label"]).join(lines, "left").withColumn("file_name", F.coalesce("_long_name", "file_name"))
+    return lines.drop("_label", "_long_name")

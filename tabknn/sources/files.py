@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from itertools import compress
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_FILES_PER_THREAD, _MOST_THREADS = 100, 64
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -27,11 +32,37 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 
 def named_with(spark: SparkSession, folder: str, word: str) -> list[str]:
-    """The visible files and subfolders whose names hold a word, as paths that Spark will not take for paths."""
+    """The visible files and subfolders whose names hold a word, as paths that Spark will not take for patterns."""
     names = [name for name in children(spark, folder) if word in name and not name.startswith(("_", "."))]
     if not names:
         raise FileNotFoundError(f"nothing in {folder} has {word!r} in its name")
-    return [f"{folder}/" + re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", name) for name in names]
+    return [f"{folder}/{escaped(name)}" for name in names]
+
+
+def escaped(path: str) -> str:
+    """A path in the spelling under which Spark's readers take it as it is, not as a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the full form of a path."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def starting_with(spark: SparkSession, paths: list[str], start: bytes) -> list[str]:
+    """Those files whose content, once decompressed, has this start. Nothing more of them is read."""
+    settings, path_class = spark._jsc.hadoopConfiguration(), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+
+    def matches(path: str) -> bool:
+        location = path_class(path)
+        stream, codec = location.getFileSystem(settings).open(location), codecs.getCodec(location)
+        with closing(codec.createInputStream(stream) if codec else stream) as content:
+            return content.readNBytes(len(start)) == start
+
+    with ThreadPoolExecutor(min(1 + len(paths) // _FILES_PER_THREAD, _MOST_THREADS)) as pool:
+        return list(compress(paths, pool.map(matches, paths)))
 
 
 def size(spark: SparkSession, folder: str) -> int:
@@ -46,6 +77,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all in it. Only for folders that the caller has made itself in this run."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def fingerprint(spark: SparkSession, paths: list[str], settings: object = None) -> str:
     """A short name for a run, which changes whenever a file under the paths or the ``settings`` do."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)

@@ -1,16 +1,19 @@
 """Parquet tables that a job can extend, stop in the middle of, and extend again without losing or doubling rows.
 
-Every write goes to a new subfolder, which counts only once a marker file stands in it. Nothing is overwritten or
-deleted, so a reader always sees a complete table, and an interrupted write leaves only a folder that is ignored.
-A table has one writer at a time.
+Every write goes to a new subfolder, which counts only once a marker file stands in it. Nothing is overwritten, so a
+reader always sees a complete table, and an interrupted write leaves only a folder that is ignored. Every eighth load
+takes in the seven before it, every 64th the 63 before it, and so on, which keeps the folders of a table few. A table
+has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,64 +28,106 @@ MARKER = "_COMMITTED"
 # A folder holds the whole content, more rows to append, or changes that still have to be merged in.
 WHOLE, MORE, CHANGES = "whole", "more", "changes"
 
-_FOLDER_NAME = re.compile(rf"(\d{{10}})\.({WHOLE}|{MORE}|{CHANGES})\.([\w-]+)\.[0-9a-f]+")
+_FOLDER_NAME = re.compile(rf"(\d{{10}})\.({WHOLE}|{MORE}|{CHANGES})(?:-since-(\d+))?\.([\w-]+)\.[0-9a-f]+")
+_FANOUT = 8
 
 
 class Commit(NamedTuple):
-    """A completely written folder."""
+    """A folder, which replaces those numbered from ``since`` up to its own ``number``."""
 
     number: int
+    since: int
     kind: str
     load: str
     folder: str
 
 
 class Commits:
-    """The completely written subfolders of a path, in the order of their writing."""
+    """The completely written subfolders of a path. Only those that a question concerns are checked for their marker."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
-        self.history = [
-            Commit(int(name[1]), name[2], name[3], f"{path}/{name[0]}")
-            for name in map(_FOLDER_NAME.fullmatch, files.children(spark, path))
-            if name and files.exists(spark, f"{path}/{name[0]}/{MARKER}")
-        ]
+        self._listed = [self._parsed(name) for name in files.children(spark, path) if _FOLDER_NAME.fullmatch(name)]
+        self._is_complete = cache(lambda commit: files.exists(spark, f"{commit.folder}/{MARKER}"))
+        self._own: list[Commit] = []
+
+    @property
+    def history(self) -> list[Commit]:
+        """All of them, in the order of their writing."""
+        return list(filter(self._is_complete, self._listed))
 
     @property
     def current(self) -> list[Commit]:
-        """The latest whole commit and all after it."""
-        wholes = [i for i, commit in enumerate(self.history) if commit.kind == WHOLE]
-        return self.history[max(wholes, default=0) :]
+        """Those that no later one replaces."""
+        return self._as_of(math.inf)
+
+    def has(self, load: str) -> bool:
+        """Whether one was written under this name."""
+        return any(commit.load == load and self._is_complete(commit) for commit in self._listed)
+
+    def due_for_compaction(self) -> list[Commit]:
+        """The latest of the current ones, which the next is to take in. A whole one is never among them."""
+        current, span = self.current, 1
+        number = current[-1].number + 1 if current else 0
+        while (number + 1) % (span * _FANOUT) == 0:
+            span *= _FANOUT
+        return [commit for commit in current if commit.number > number - span and commit.kind != WHOLE]
 
     @contextmanager
-    def writing(self, kind: str, load: str) -> Iterator[str]:
+    def writing(self, kind: str, load: str, replacing: Sequence[Commit] = ()) -> Iterator[str]:
         """Yield a new folder, which is committed if the block ends without an error."""
-        number = self.history[-1].number + 1 if self.history else 0
-        name = f"{number:010d}.{kind}.{load}.{uuid.uuid4().hex[:12]}"
+        number = max((commit.number + 1 for commit in self.current), default=0)
+        since = f"-since-{replacing[0].since}" if replacing else ""
+        name = f"{number:010d}.{kind}{since}.{load}.{uuid.uuid4().hex[:12]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"a load's name may hold only letters, digits, hyphens and underscores, not {load!r}")
-        folder = f"{self._path}/{name}"
-        yield folder
-        files.touch(self._spark, f"{folder}/{MARKER}")
-        self.history.append(Commit(number, kind, load, folder))
+        commit = self._parsed(name)
+        yield commit.folder
+        files.touch(self._spark, f"{commit.folder}/{MARKER}")
+        self._listed.append(commit)
+        self._own.append(commit)
+
+    def trim(self, n_versions: int) -> None:
+        """Remove the folders that this very object has written and that none of its latest versions reads."""
+        needed = {commit for version in self._own[-max(n_versions, 1) :] for commit in self._as_of(version.number)}
+        for commit in [commit for commit in self._own if commit not in needed]:
+            files.remove(self._spark, commit.folder)
+            self._own.remove(commit)
+            self._listed.remove(commit)
+
+    def _as_of(self, last: float) -> list[Commit]:
+        found = []
+        for commit in reversed(self._listed):
+            if commit.number <= last and self._is_complete(commit):
+                found.insert(0, commit)
+                last = commit.since - 1
+        return found
+
+    def _parsed(self, name: str) -> Commit:
+        number, kind, since, load = _FOLDER_NAME.fullmatch(name).groups()
+        return Commit(int(number), 0 if kind == WHOLE else int(since or number), kind, load, f"{self._path}/{name}")
 
 
 class StoredTable:
-    """A table to which named loads are appended. A load whose name is already committed is skipped."""
+    """A table to which named loads are appended. A load whose name is already committed is skipped.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType) -> None:
-        self._spark = spark
+    A table that ``trims`` removes those of its own folders that are older than the ``kept_versions`` limit, and
+    forgets the names of their loads. That suits a stream, which only ever repeats its latest batch.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | T.StructType, trims: bool = False) -> None:
+        self._spark, self._trims = spark, trims
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._commits = Commits(spark, path)
 
     @property
     def is_new(self) -> bool:
         """Whether nothing has been committed yet."""
-        return not self._commits.history
+        return not self._commits.current
 
     def has(self, load: str) -> bool:
-        """Whether a load of this name was ever committed."""
-        return any(commit.load == load for commit in self._commits.history)
+        """Whether a load of this name was committed."""
+        return self._commits.has(load)
 
     def read(self) -> DataFrame:
         """The table's rows."""
@@ -91,11 +136,11 @@ class StoredTable:
     def add(self, load: str, rows: DataFrame) -> None:
         """Take in one load."""
         if not self.has(load):
-            self._write(MORE, load, rows)
+            self._write(MORE, load, rows, self._commits.due_for_compaction())
 
     def replace(self, load: str, rows: DataFrame) -> None:
         """Make these rows the whole table, unless this load is the latest already."""
-        if [commit.load for commit in self._commits.current] != [load]:
+        if [(commit.kind, commit.load) for commit in self._commits.current] != [(WHOLE, load)]:
             self._write(WHOLE, load, rows)
 
     def _read(self, commits: Sequence[Commit]) -> DataFrame:
@@ -103,9 +148,16 @@ class StoredTable:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*(commit.folder for commit in commits))
 
-    def _write(self, kind: str, load: str, rows: DataFrame) -> None:
-        with self._commits.writing(kind, load) as folder:
-            self._conformed(rows).write.parquet(folder)
+    def _write(self, kind: str, load: str, rows: DataFrame, earlier: Sequence[Commit] = ()) -> None:
+        """Commit the rows together with those of the ``earlier`` folders, which are thereby replaced."""
+        rows = self._read(earlier).union(self._conformed(rows)) if earlier else self._conformed(rows)
+        with self._commits.writing(kind, load, earlier) as folder:
+            self._conformed(self._arranged(rows)).write.parquet(folder)
+        if self._trims:
+            self._commits.trim(Limits.of(self._spark).kept_versions)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*map(quote, self._schema.names))
@@ -127,8 +179,9 @@ class MergedTable(StoredTable):
         schema: str | T.StructType,
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
+        trims: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, trims)
         self._keys, self._combine = keys, combine
 
     def read(self) -> DataFrame:
@@ -151,10 +204,12 @@ class MergedTable(StoredTable):
             return
         whole_bytes, *change_bytes = [files.size(self._spark, commit.folder) for commit in self._commits.current] or [0]
         if whole_bytes <= max(sum(change_bytes), Limits.of(self._spark).rewrite_bytes):
-            kind, rows = WHOLE, self.read_unmerged().union(self._conformed(rows))
+            self._write(WHOLE, load, rows, self._commits.current)
         else:
-            kind, rows = CHANGES, self._conformed(rows)
-        self._write(kind, load, self._combine(rows).sortWithinPartitions(self._keys[0]))
+            self._write(CHANGES, load, rows, self._commits.due_for_compaction())
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).sortWithinPartitions(self._keys[0])
 
 
 def write_stored(rows: DataFrame, path: str, load: str | None = None) -> DataFrame:

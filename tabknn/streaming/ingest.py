@@ -26,10 +26,10 @@ from tabknn.sources.delimited import (
     CsvLayout,
     bad_lines,
     good_rows,
-    read_lines,
-    stream_lines,
+    lines_of_batch,
+    stream_files,
 )
-from tabknn.sources.store import MergedTable, StoredTable
+from tabknn.sources.store import StoredTable
 from tabknn.sources.tables import read_table
 from tabknn.streaming.job import REPLAY_BATCHES, StreamJob, files_per_batch
 
@@ -41,28 +41,28 @@ _START = "start"
 
 
 class DeliveryJob(StreamJob):
-    """Takes a stream of CSV lines: the good ones go to ``table``, the bad ones to ``quarantine``."""
+    """Takes ``stream_files`` of CSV files: the good lines go to ``table``, the bad ones to ``quarantine``."""
 
     layout: CsvLayout
     table: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.appended_table("quarantine", QUARANTINE_SCHEMA)
 
     def table_rows(self, delivered: DataFrame) -> DataFrame:
         """What the good lines add to the table."""
         return delivered
 
     def process(self, batch: DataFrame, load: str) -> None:
-        judged = self.layout.judge(batch)
+        judged = self.layout.judge(lines_of_batch(batch))
         writes = {self.table: self.table_rows(good_rows(judged)), self.quarantine: bad_lines(judged)}
         concurrently(self.spark, [partial(table.add, load, rows) for table, rows in writes.items()])
 
     def catch_up(self, inbox: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
         """Take in the files of a folder that are new to the job, in at most this many loads."""
-        per_batch = files_per_batch(read_lines(self.spark, inbox), n_batches)
-        return self.run(stream_lines(self.spark, inbox, per_batch))
+        per_batch = files_per_batch(self.spark.read.text(inbox, recursiveFileLookup=True), n_batches)
+        return self.run(stream_files(self.spark, inbox, per_batch))
 
 
 class RideFileIngest(DeliveryJob):
@@ -72,7 +72,7 @@ class RideFileIngest(DeliveryJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/rides", DELIVERED_RIDE_SCHEMA)
+        self.table = self.appended_table("rides", DELIVERED_RIDE_SCHEMA)
 
     def result(self) -> DataFrame:
         lines = self.table.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
@@ -96,7 +96,7 @@ class RideUpsert(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{DELIVERED_RIDE_SCHEMA}, was_stored boolean"
-        self.table = MergedTable(spark, f"{folder}/rides", schema, ["id"], self._latest)
+        self.table = self.merged_table("rides", schema, ["id"], self._latest)
 
     def start_from(self, rides: DataFrame) -> None:
         """Write the starting table, unless that has been done."""
@@ -124,7 +124,7 @@ class WeatherUpsert(DeliveryJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = f"{KEPT_READING_SCHEMA}, is_delivered boolean, was_stored boolean"
-        self.table = MergedTable(spark, f"{folder}/lookup", schema, WEATHER_KEY, self._first)
+        self.table = self.merged_table("lookup", schema, WEATHER_KEY, self._first)
 
     def start_from(self, kept_readings: DataFrame) -> None:
         """Write the starting table, unless that has been done."""

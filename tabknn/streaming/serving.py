@@ -13,7 +13,6 @@ from tabknn.plans.neighbors import DEFAULT_K
 from tabknn.plans.records import FARE_METRIC, RIDE_CLOCK, load_split
 from tabknn.plans.scoring import ANSWER_SCHEMA, FareModel, answer_requests, load_model
 from tabknn.runtime import concurrently, work_folder
-from tabknn.sources.store import MergedTable, StoredTable
 from tabknn.sources.tables import read_table
 from tabknn.streaming.job import StreamJob, replay
 
@@ -24,7 +23,7 @@ class RequestStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: FareModel) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self.table = StoredTable(spark, f"{folder}/answers", ANSWER_SCHEMA)
+        self.table = self.appended_table("answers", ANSWER_SCHEMA)
 
     def process(self, batch: DataFrame, load: str) -> None:
         answer_requests(self._model, batch, self.table, load)
@@ -41,7 +40,7 @@ class ErrorMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: KnnRegressor, k: int = DEFAULT_K) -> None:
         super().__init__(spark, folder)
         self._model, self._k = model, k
-        self.table = MergedTable(spark, f"{folder}/daily-errors", self._SCHEMA, ["day_start"], self._per_day)
+        self.table = self.merged_table("daily-errors", self._SCHEMA, ["day_start"], self._per_day)
 
     def process(self, batch: DataFrame, load: str) -> None:
         dated = batch.selectExpr("*", f"{RIDE_CLOCK.day_start('time_stamp')} AS day_start")

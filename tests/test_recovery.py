@@ -11,7 +11,7 @@ from tabknn.models.knn import KnnRegressor
 from tabknn.plans import deliveries, deliveries_sql, neighbors_sql, records, scoring, scoring_sql
 from tabknn.search.stored import NeighborTable
 from tabknn.sources import files
-from tabknn.sources.delimited import RIDES, WEATHER, stream_lines
+from tabknn.sources.delimited import RIDES, WEATHER, stream_files
 from tabknn.sources.store import MARKER, read_stored
 from tabknn.sources.tables import read_table
 from tabknn.streaming import ingest, ingest_sql, serving, serving_sql, upkeep, upkeep_sql
@@ -50,9 +50,9 @@ def resumed(stop_at, odd_tables):
 
 
 def test_ride_file_ingest_resumes(spark, odd_tables, tmp_path, resumed):
-    lines = stream_lines(spark, deliveries.restored(spark, odd_tables, RIDES), 2)
+    arrivals = stream_files(spark, deliveries.restored(spark, odd_tables, RIDES), 2)
     sql = ingest_sql.STREAM_RIDE_FILE_INGEST
-    resumed(lambda: ingest.RideFileIngest(spark, str(tmp_path)), lines, "quarantine", sql)
+    resumed(lambda: ingest.RideFileIngest(spark, str(tmp_path)), arrivals, "quarantine", sql)
 
 
 def test_ride_upsert_resumes(spark, odd_tables, tmp_path, resumed):
@@ -61,8 +61,8 @@ def test_ride_upsert_resumes(spark, odd_tables, tmp_path, resumed):
         upsert.start_from(read_table(spark, odd_tables, "cab_rides"))
         return upsert
 
-    lines = stream_lines(spark, deliveries.restored(spark, odd_tables, RIDES), 1)
-    resumed(job, lines, "rides", ingest_sql.RIDE_TABLE_UPSERT)
+    arrivals = stream_files(spark, deliveries.restored(spark, odd_tables, RIDES), 1)
+    resumed(job, arrivals, "rides", ingest_sql.RIDE_TABLE_UPSERT)
 
 
 def test_weather_upsert_resumes(spark, odd_tables, tmp_path, resumed):
@@ -71,8 +71,8 @@ def test_weather_upsert_resumes(spark, odd_tables, tmp_path, resumed):
         upsert.start_from(records.dedup_weather(spark, odd_tables))
         return upsert
 
-    lines = stream_lines(spark, deliveries.restored(spark, odd_tables, WEATHER), 1)
-    resumed(job, lines, "lookup", ingest_sql.WEATHER_LOOKUP_UPSERT)
+    arrivals = stream_files(spark, deliveries.restored(spark, odd_tables, WEATHER), 1)
+    resumed(job, arrivals, "lookup", ingest_sql.WEATHER_LOOKUP_UPSERT)
 
 
 @pytest.mark.parametrize(
@@ -147,6 +147,15 @@ def test_strict_load_adds_only_new_and_repaired_files(spark, tmp_path):
     assert load() == {"weather.csv": 1, "rides-1.csv": 2, "rides[2].csv": 1}
 
 
+def test_strict_load_tells_equal_names_in_subfolders_apart(spark, tmp_path):
+    (tmp_path / "weather.csv").touch()
+    for day in (1, 2):
+        (tmp_path / f"rides/day{day}").mkdir(parents=True)
+        (tmp_path / f"rides/day{day}/c00.csv").write_text(f"{made_up.csv_line(made_up.RIDE)}\n" * day)
+        report = deliveries.load_whole_files(spark, str(tmp_path), f"{tmp_path}/tables")
+    assert dict(report.select("file_name", "n_loaded").collect()) == {"rides/day1/c00.csv": 1, "rides/day2/c00.csv": 2}
+
+
 def test_scoring_again_adds_no_second_answer(spark, odd_tables, tmp_path):
     requests, *history = (read_table(spark, odd_tables, t) for t in ("fare_requests", "cab_rides", "weather_readings"))
     scoring.score_requests(requests.where("request_id < 40"), *history, str(tmp_path))

@@ -5,8 +5,9 @@ import gzip
 import pytest
 from pyspark.errors import PySparkException
 
+from tabknn.plans.deliveries import scan_files
 from tabknn.runtime import local_frame
-from tabknn.sources.delimited import WEATHER, archive_lines, read_lines, restore_files
+from tabknn.sources.delimited import WEATHER, archive_lines, bad_lines, read_lines, restore_files
 from tabknn.sources.store import WHOLE, Commits, MergedTable, StoredTable, read_stored
 from tests.conftest import with_limits
 
@@ -38,16 +39,30 @@ def test_plain_and_compressed_files_are_read_with_their_names(spark, tmp_path):
     (tmp_path / "older").mkdir()
     (tmp_path / "older" / "d.csv.gz").write_bytes(gzip.compress("thrée\n".encode()))
     lines = sorted(read_lines(spark, str(tmp_path)).collect())
-    assert lines == [("a b+c%20.csv", "one"), ("a b+c%20.csv", "two"), ("d.csv.gz", "thrée")]
+    assert lines == [("a b+c%20.csv", "one"), ("a b+c%20.csv", "two"), ("older/d.csv.gz", "thrée")]
 
 
 def test_archived_lines_survive_the_trip_through_files(spark, tmp_path):
-    names = ["rides.csv", "", "007", "_hidden", "a/b=c *é~%41+"]
-    lines = [(name, n, text) for name in names for n, text in ((1, ' x,"y" '), (2, ""), (5_000_000, "far"))]
+    names = ["rides.csv", "", "007", "_hidden", "a/b=c *é~%41+", "поездки" * 7, "поездки" * 70]
+    lines = [(name, n, text) for name in names for n, text in ((1, ' x,"y" '), (2, ""), (5_000_000, "\ufefffar"))]
     restore_files(local_frame(spark, lines, "file_name string, line_no long, raw_line string"), f"{tmp_path}/out")
     assert sorted(read_lines(spark, f"{tmp_path}/out").collect()) == sorted((name, text) for name, _, text in lines)
 
 
+def test_a_byte_order_mark_makes_its_line_bad_for_every_reader(spark, tmp_path):
+    good = "40,A,1,1000,,1545003901,0.5,"
+    (tmp_path / "plain.csv").write_text(f"{good}\n\n{good}")
+    (tmp_path / "marked [1].csv").write_text(f"\ufeff{good}\n{good}\n\ufeff{good}\n ")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"\ufeff{good}".encode()))
+    numbered = WEATHER.judge(archive_lines(spark, str(tmp_path)))
+    bad = sorted(bad_lines(numbered).select("file_name", "line_no").collect())
+    assert bad == [("marked [1].csv", 1), ("marked [1].csv", 3), ("packed.csv.gz", 1)]
+
+    rows = scan_files(spark, WEATHER, str(tmp_path), f"{tmp_path}/_aside")
+    n_ignored, n_lines = 2, 8
+    assert (rows.count(), read_stored(spark, f"{tmp_path}/_aside").count()) == (n_lines - n_ignored - len(bad), len(bad))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
@@ -103,6 +118,25 @@ def test_merges_rewrite_a_large_table_only_when_the_changes_reach_its_size(spark
             read_stored(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("is_merged", [False, True])
+def test_many_small_loads_leave_few_folders(spark, tmp_path, is_merged):
+    def opened():
+        session = with_limits(spark, kept_versions=2)
+        if is_merged:
+            return MergedTable(session, str(tmp_path), "id long", ["id"], lambda rows: rows, trims=True)
+        return StoredTable(session, str(tmp_path), "id long", trims=True)
+
+    opened().add("earlier-run", spark.range(1))
+    table = opened()
+    for n in range(1, 50):
+        previous = table.read()
+        table.add(f"batch-{n}", spark.range(n, n + 1, numPartitions=1))
+    assert (ids(previous), ids(opened().read())) == (list(range(49)), list(range(50)))
+    assert len(Commits(spark, str(tmp_path)).current) == (1 if is_merged else 8)
+    assert len(list(tmp_path.iterdir())) == (3 if is_merged else 9)
+    assert opened().has("batch-49") and opened().has("earlier-run")
+
+
 def test_bad_load_names_and_missing_tables_are_refused(spark, tmp_path):
     with pytest.raises(ValueError):
         StoredTable(spark, str(tmp_path), "id long").add("../up", spark.range(1))
