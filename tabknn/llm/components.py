@@ -15,7 +15,7 @@ def connected_components(links: DataFrame, seed: int = 0) -> DataFrame:
 
     ``links`` has two integer columns; loops and links with a null end are ignored. In each round every node merges into
     the neighbor that a hash puts first, which shrinks stars, cliques and chains alike by a constant factor or more. A
-    hub's links are reduced before they are shuffled. Once the links fit one task, by the ``key_rows`` limit, it finishes.
+    hub's links are reduced before they are shuffled. One task finishes once they are within the ``key_rows`` limit.
     """
     stored = measure(links.toDF("a", "b").where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
     if stored.n_rows <= Limits.of(links.sparkSession).key_rows:

@@ -45,7 +45,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1 or not 0 <= min_recall <= 1:
         raise ValueError("the threshold must lie between 0 and 1, and min_recall be from 0 to 1")
-    named = vectors.select(column(id_column).cast("bigint"), column(vector_column).cast("array<double>")).toDF("vec_id", "vector")
+    vector = column(vector_column).cast("array<double>").alias("vector")
+    named = vectors.select(column(id_column).cast("bigint").alias("vec_id"), vector)
     rows = measure(named.withColumn("row", F.monotonically_increasing_id()))
     n_shards = max(_FEWEST_SHARDS, math.ceil((rows.n_bytes + _LINK_BYTES * rows.n_rows) / shard_bytes))
 
@@ -58,7 +59,8 @@ def near_duplicate_vectors(
 
     met = index.withColumn("partner", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
     met = met.withColumn("meeting", F.expr(f"least(shard, partner) * {n_shards}L + greatest(shard, partner)"))
-    met = met.repartition(_PARTITIONS_PER_GROUP * math.comb(n_shards + 1, 2), "size", "meeting").groupBy("size", "meeting")
+    n_meetings = math.comb(n_shards + 1, 2)
+    met = met.repartition(_PARTITIONS_PER_GROUP * n_meetings, "size", "meeting").groupBy("size", "meeting")
     links = materialize(met.applyInArrow(lambda pair: link_shards(pair, threshold, min_recall), LINK_SCHEMA))
 
     counts = links.groupBy("row").agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("audited_recall"))

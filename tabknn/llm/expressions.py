@@ -51,7 +51,11 @@ def range_number(value: Column, cuts: Sequence[int]) -> Column:
         return F.lit(0)
     table = constants(cuts, "bigint")
     steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: n + F.when(F.get(table, n + step - 1) < value, step).otherwise(0))
+
+    def advanced(n_below: Column, step: Column) -> Column:
+        return F.when(F.get(table, n_below + step - 1) < value, n_below + step).otherwise(n_below)
+
+    return F.aggregate(steps, F.lit(0), advanced)
 
 
 def uniform(*seeds: Column) -> Column:

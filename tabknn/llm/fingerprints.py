@@ -59,7 +59,7 @@ class Sketcher:
         self, docs: DataFrame, corpus_sketch: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
         """Per id, the estimated share (``containment``) of its shingles that a corpus holds; 0 if it has none."""
-        hashes = docs.select(column(id_column).alias("id"), F.explode_outer(self.sketch(column(text_column))).alias("hash"))
+        hashes = docs.select(column(id_column), F.explode_outer(self.sketch(column(text_column)))).toDF("id", "hash")
         found = hashes.join(join_side(corpus_sketch.select("hash", F.lit(1.0).alias("hit"))), "hash", "left")
         return found.groupBy("id").agg(F.avg(F.coalesce("hit", F.lit(0.0)))).toDF(id_column, "containment")
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabknn.llm.expressions import constants
+from tabknn.llm.expressions import column, constants, text_of
 from tabknn.runtime import Limits, measure
 
 # What a row costs in a broadcast hash table besides its values, in bytes.
@@ -20,6 +20,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Just the ``doc_id`` and the ``text`` of each row, which is never null."""
+    return docs.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
+
+
 def join_side(frame: DataFrame) -> DataFrame:
     """Store the narrow side of a join, and have it broadcast if its measured size is within the limit.
 

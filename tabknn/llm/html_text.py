@@ -31,7 +31,7 @@ class TextExtractor:
 
     @classmethod
     def fit(cls, labelled: DataFrame, sample_rows: int = 1000) -> TextExtractor:
-        """Learn from pages (``html``) with their main ``text``: at most ``sample_rows`` of them, picked by their hashes."""
+        """Learn from pages (``html``) and their main ``text``: at most ``sample_rows``, picked by their hashes."""
         pages = labelled.select(text_of("html").alias("html"), text_of("text").alias("text"))
         return cls._learned(pages.orderBy(F.xxhash64("html", "text")).limit(sample_rows).collect())
 

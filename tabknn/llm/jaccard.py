@@ -15,14 +15,15 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm.components import connected_components
-from tabknn.llm.expressions import column, text_of
-from tabknn.llm.frames import join_side, unused_name, with_facts
+from tabknn.llm.expressions import column
+from tabknn.llm.frames import ids_and_texts, join_side, unused_name, with_facts
 from tabknn.llm.kernels import prefixes, shingles
 from tabknn.runtime import materialize
 
@@ -57,14 +58,15 @@ class JaccardJoin:
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its ``n_shingles`` and, as ``component_id``, the lowest id that its links reach."""
-        text, key = text_of(self.text_column), ["digest", "doc_id"]
-        texts = docs.select(column(self.id_column).cast("bigint"), F.unhex(F.md5(text)), text).toDF("doc_id", "digest", "text")
+        texts = ids_and_texts(docs, self.id_column, self.text_column).withColumn("digest", F.unhex(F.md5("text")))
+        key = ["digest", "doc_id"]
         rows = materialize(texts.select(*key, F.octet_length("text").alias("n_bytes")))
         copied = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
         copied = join_side(copied.drop("n"))
         originals = texts.join(copied, "digest", "left").where("first_id IS NULL OR first_id = doc_id")
 
-        screened = materialize(self._screened(originals.select(*key, "text"), _total_bytes(rows)).dropDuplicates(["digest"]))
+        screened = self._screened(originals.drop("first_id"), _total_bytes(rows))
+        screened = materialize(screened.dropDuplicates(["digest"]))
         hopeful = join_side(screened.where("may_link").select(*key))
         # Stored, because a repeated task must find its rows in the same order.
         candidates = materialize(texts.join(hopeful, key, "left_semi").select("doc_id", "text").distinct())
@@ -74,12 +76,13 @@ class JaccardJoin:
         sized = materialize(rows.join(sizes, "digest").select("doc_id", "first_id", "n_shingles"))
         copies = sized.where("n_shingles > 0").select("doc_id", "first_id")
         groups = join_side(connected_components(self._links(signed).union(copies)).toDF("doc_id", "root"))
-        return sized.join(groups, "doc_id", "left").selectExpr("doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id")
+        component = F.coalesce("root", "doc_id").alias("component_id")
+        return sized.join(groups, "doc_id", "left").select("doc_id", "n_shingles", component)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the lowest id, unchanged. Rows without an id all stay."""
         name, doc_id = unused_name(docs, "n_kept"), column(self.id_column)
-        fates = self.components(docs).dropna().groupBy("doc_id").agg(F.count_if(F.expr("doc_id = component_id")).alias("n"))
+        fates = self.components(docs).dropna().groupBy("doc_id").agg(F.expr("count_if(doc_id = component_id) AS n"))
         marked = with_facts(docs, fates.where("n != 1"), {"doc_id": doc_id}, lambda fate: {name: fate["n"]})
         repeated = marked.where(F.col(name) > 1).dropDuplicates([self.id_column])
         return marked.where(F.col(name).isNull()).union(repeated).drop(name)
@@ -118,7 +121,8 @@ class JaccardJoin:
     ) -> DataFrame:
         """What each block of texts concludes from its description and the counts of its shingles among all of them."""
         n_words, n_ranges = self.shingle_words, math.ceil((n_bytes + 1) / _RANGE_BYTES)
-        asked = texts.mapInArrow(lambda batches: shingles.ask(batches, n_words, n_ranges, describe), shingles.PACKET_SCHEMA)
+        ask = partial(shingles.ask, n_words=n_words, n_ranges=n_ranges, describe=describe)
+        asked = texts.mapInArrow(ask, shingles.PACKET_SCHEMA)
         answered = asked.groupBy("range").applyInArrow(lambda packets: shingles.answer(packets), shingles.PACKET_SCHEMA)
         return answered.groupBy("block").applyInArrow(lambda packets: conclude(shingles.gather(packets)), schema)
 
@@ -130,7 +134,9 @@ class JaccardJoin:
 
         # The holder with the fewest rarer shingles is the likeliest original of the others.
         leader = F.max_by("doc_id", F.struct(F.col("reach") / F.col("size"), "doc_id"))
-        buckets = postings.groupBy("signature").agg(leader.alias("leader"), F.min("size").alias("least"), F.count("*").alias("n"))
+        buckets = postings.groupBy("signature").agg(
+            leader.alias("leader"), F.min("size").alias("least"), F.count("*").alias("n")
+        )
         postings = postings.join(join_side(buckets.where("n > 1").drop("n")), "signature")
         postings = materialize(postings.where(self._suffices("reach", "size", "least")).drop("least"))
         votes = postings.where("doc_id != leader").groupBy("doc_id", "leader").count()
@@ -156,7 +162,8 @@ class JaccardJoin:
         mixed = materialize(postings.join(join_side(buckets.where("n_groups > 1").drop("n_groups")), "signature"))
         seekers = mixed.where("group != largest").withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
         holders = mixed.withColumn("lane", F.expr("pmod(xxhash64(doc_id), n_lanes)"))
-        pairs = seekers.alias("x").join(holders.alias("y"), ["signature", "lane"]).where("y.group = y.largest OR y.group < x.group")
+        pairs = seekers.alias("x").join(holders.alias("y"), ["signature", "lane"])
+        pairs = pairs.where("y.group = y.largest OR y.group < x.group")
         reach = F.least("x.reach", "y.reach")
         return pairs.where(self._suffices(reach, "x.size", "y.size")).select("x.doc_id", "y.doc_id")
 

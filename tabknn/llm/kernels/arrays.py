@@ -12,6 +12,11 @@ BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 14
 
 
+def steps(n_rows: int, size: int) -> list[slice]:
+    """Consecutive runs of ``size`` rows."""
+    return [slice(start, start + size) for start in range(0, n_rows, size)]
+
+
 def slices(sizes: np.ndarray, most: int, most_rows: int = BLOCK_ROWS) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to at most ``most``. A larger row is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tabknn.llm.kernels.arrays import bytes_of, offsets_of, run_sums, scramble, spans
+from tabknn.llm.kernels.arrays import bytes_of, offsets_of, run_sums, scramble, spans, steps
 from tabknn.llm.kernels.tokens import Tokens, running_hashes
 
 N_PREDICTORS = 4
@@ -36,6 +36,7 @@ _LARGEST_LOG_ODDS = 15
 _N_MAP_CELLS = 2 * 256 * (2 * _LARGEST_LOG_ODDS + 1)
 # How much evidence the starting weights and map count for, and how much of all evidence is kept after each update.
 _PRIOR, _MEMORY = 8.0, 0.995
+_LARGEST_WEIGHT_STEP, _LARGEST_SHIFT_STEP = 0.25, 0.1
 _FIRST_STEP_EVENTS, _STEP_EVENTS = 256, 8192
 
 
@@ -58,7 +59,7 @@ _CODE_OFFSETS, _CODE_NODES, _CODE_BITS = _prefix_code()
 
 
 class Transitions(NamedTuple):
-    """Pairs of a word, by its place in ``words``, and the first byte of the next token. The empty word starts a text."""
+    """Pairs of a word, by its place in ``words``, and the next token's first byte. The empty word starts a text."""
 
     words: pa.Array
     word: np.ndarray
@@ -80,7 +81,8 @@ class Events(NamedTuple):
 def transitions_of(tokens: Tokens) -> tuple[Transitions, np.ndarray]:
     """A block's distinct transitions, and that of each token. A text's end token stands for its start."""
     data, offsets = bytes_of(tokens.words)
-    first_bytes = np.where(np.diff(offsets) > 0, np.append(data, 0)[offsets[:-1]], _SPACE).astype(np.uint8)[tokens.codes]
+    initials = np.where(np.diff(offsets) > 0, np.append(data, 0)[offsets[:-1]], _SPACE).astype(np.uint8)
+    first_bytes = initials[tokens.codes]
     following = np.roll(first_bytes, -1)
     following[tokens.offsets[1:] - 1] = first_bytes[tokens.offsets[:-1]]
     numbers, distinct = pd.factorize(tokens.codes.astype(np.int64) << 8 | following)
@@ -142,8 +144,7 @@ def empty_counts(table_bits: int) -> np.ndarray:
 
 def count(counts: np.ndarray, events: Events, weights: np.ndarray) -> None:
     """Add weighted events to a table."""
-    for start in range(0, len(weights), _STEP_EVENTS):
-        rows = slice(start, start + _STEP_EVENTS)
+    for rows in steps(len(weights), _STEP_EVENTS):
         n_decisions, nodes, bits = _decisions(events.byte[rows])
         cells, added = 2 * nodes + bits.astype(np.int64), np.repeat(weights[rows].astype(np.float32), n_decisions)
         for slots in events.slots[:, rows]:
@@ -152,8 +153,8 @@ def count(counts: np.ndarray, events: Events, weights: np.ndarray) -> None:
 
 def _decisions(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_decisions = np.diff(_CODE_OFFSETS)[byte]
-    steps = spans(_CODE_OFFSETS[byte], n_decisions)
-    return n_decisions, _CODE_NODES[steps], _CODE_BITS[steps]
+    places = spans(_CODE_OFFSETS[byte], n_decisions)
+    return n_decisions, _CODE_NODES[places], _CODE_BITS[places]
 
 
 class _Prediction(NamedTuple):
@@ -188,17 +189,17 @@ class Mixer:
                     self.curvature[:, j, i] = self.curvature[:, i, j]
             gradient = np.stack([np.bincount(found.gate, error * row, _N_GATES) for row in found.inputs], axis=1)
             step = _solve(self.curvature, gradient)
-            self.weights += step / np.maximum(1, 4 * np.abs(step).max(axis=1, keepdims=True))
+            self.weights += step / np.maximum(1, np.abs(step).max(axis=1, keepdims=True) / _LARGEST_WEIGHT_STEP)
 
             error, bend = _slopes(found.refined, found.bits, weight)
             self.shift_curvature = _MEMORY * self.shift_curvature + np.bincount(found.cell, bend, _N_MAP_CELLS)
-            self.shifts += (np.bincount(found.cell, error, _N_MAP_CELLS) / (self.shift_curvature + _PRIOR)).clip(-0.1, 0.1)
+            step = np.bincount(found.cell, error, _N_MAP_CELLS) / (self.shift_curvature + _PRIOR)
+            self.shifts += step.clip(-_LARGEST_SHIFT_STEP, _LARGEST_SHIFT_STEP)
 
     def costs(self, counts: np.ndarray, events: Events) -> np.ndarray:
         """The bits that each event takes."""
         costs = np.empty(len(events.byte))
-        for start in range(0, len(costs), _STEP_EVENTS):
-            rows = slice(start, start + _STEP_EVENTS)
+        for rows in steps(len(costs), _STEP_EVENTS):
             found = self._predict(counts, events.take(rows))
             surprise = np.log(1 + np.exp(found.refined * (1 - 2 * found.bits)))
             costs[rows] = run_sums(surprise, offsets_of(found.n_decisions)) / np.log(2)
@@ -207,7 +208,8 @@ class Mixer:
     def evidence(self) -> np.ndarray:
         """What has been learned, as a vector that may be added to those of other mixers."""
         pull = np.einsum("gij,gj->gi", self.curvature, self.weights - 1 / N_PREDICTORS)
-        return np.concatenate([pull, self.curvature, self.shifts * self.shift_curvature, self.shift_curvature], axis=None)
+        shift_pull = self.shifts * self.shift_curvature
+        return np.concatenate([pull, self.curvature, shift_pull, self.shift_curvature], axis=None)
 
     @classmethod
     def from_evidence(cls, evidence: np.ndarray) -> Mixer:
@@ -235,7 +237,8 @@ class Mixer:
         mixed = sum(weights.take(gate) * row for weights, row in zip(self.weights.T.astype(np.float32), inputs))
         mixed = mixed.clip(-_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
         cell = (mixed + (_LARGEST_LOG_ODDS + 0.5)).astype(np.int64) << 9 | opens << 8 | nodes
-        return _Prediction(n_decisions, bits, inputs, gate, mixed, cell, mixed + self.shifts.astype(np.float32).take(cell))
+        refined = mixed + self.shifts.astype(np.float32).take(cell)
+        return _Prediction(n_decisions, bits, inputs, gate, mixed, cell, refined)
 
 
 def _growing_steps(n_events: int) -> Iterator[np.ndarray]:

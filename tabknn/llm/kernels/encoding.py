@@ -16,7 +16,7 @@ from tabknn.llm.kernels.arrays import BLOCK_BYTES, binaries, bytes_of, offsets_o
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A separator and a short word in the Latin, Greek or Cyrillic blocks, on whose letters all Unicode versions in use agree.
+# A separator and a word from the Latin, Greek and Cyrillic blocks, on which all Unicode versions in use agree.
 _ORDINARY_WORD = r"^[ \n][!-~\x{a1}-\x{52f}]+$"
 _ORDINARY_BYTES = 100
 _WORDS_PER_CALL = 4096
@@ -50,7 +50,8 @@ class Encoder:
             return ids, offsets_of(lengths)
         chunks, first_chunks = _chunks(texts)
         distinct, codes = chunks.dictionary.cast(pa.string()), chunks.indices.to_numpy()
-        ordinary = pc.and_(pc.match_substring_regex(distinct, _ORDINARY_WORD), pc.less(pc.binary_length(distinct), _ORDINARY_BYTES))
+        is_short = pc.less(pc.binary_length(distinct), _ORDINARY_BYTES)
+        ordinary = pc.and_(is_short, pc.match_substring_regex(distinct, _ORDINARY_WORD))
         for token in self._added:
             ordinary = pc.and_not(ordinary, pc.match_substring(distinct, token))
         parts = self._encode_joined(distinct.filter(ordinary)), self._encode_each(distinct.filter(pc.invert(ordinary)))
@@ -75,8 +76,10 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     if settings["normalizer"] or model["type"] != "BPE" or splitter.get("type") != "ByteLevel":
         return False
-    extras = [splitter["add_prefix_space"], model["dropout"], model["continuing_subword_prefix"], model["end_of_word_suffix"]]
-    extras += [token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in settings["added_tokens"]]
+    extras = [model[name] for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras.append(splitter["add_prefix_space"])
+    for token in settings["added_tokens"]:
+        extras += [token["lstrip"], token["rstrip"], any(map(str.isspace, token["content"]))]
     merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
     return splitter["use_regex"] and not any(extras) and all(a < b for a, b in pairwise(merged))
 
@@ -85,7 +88,8 @@ def _byte_ranks(vocabulary: dict[str, int], added: list[str]) -> dict[bytes, int
     """The vocabulary by bytes. It spells a visible Latin-1 byte as itself, and the others in order from U+0100."""
     hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     spelling = dict(enumerate(hidden, 0x100))
-    return {token.translate(spelling).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added}
+    merged = vocabulary.keys() - added
+    return {token.translate(spelling).encode("latin-1"): vocabulary[token] for token in merged}
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -100,7 +104,9 @@ def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return binaries(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def cut_pieces(batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def cut_pieces(
+    batches: Iterable[pa.RecordBatch], definition: str, capacity: int, end_id: int
+) -> Iterator[pa.RecordBatch]:
     """The pieces of the ids of each (``doc_id``, ``text``), all but the first of which are full."""
     encoder = None
     for block in text_blocks(batches, 2 * BLOCK_BYTES):

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabknn.llm.kernels.arrays import run_starts, spans
+from tabknn.llm.kernels.arrays import run_starts, spans, steps
 
 DEGREE = 32
 
@@ -23,7 +23,7 @@ _ABSENT = np.float32(-2)
 
 
 class Graph(NamedTuple):
-    """Nodes with their vectors. ``links[layer, node]`` holds a node's neighbors, padded with -1. Node 0 is the entry."""
+    """Nodes with their vectors. ``links[layer, node]`` lists neighbors, padded with -1. Node 0 is the entry."""
 
     vectors: np.ndarray
     links: np.ndarray
@@ -38,7 +38,7 @@ class Graph(NamedTuple):
     def walk(self, layer: int, queries: np.ndarray, starts: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
         """A beam search on one layer from some nodes per query."""
         step = int(np.clip(_VISITED_BYTES // len(self.vectors), 1, _WALKERS))
-        parts = [self._walk(layer, queries[at : at + step], starts[at : at + step], beam) for at in range(0, len(queries), step)]
+        parts = [self._walk(layer, queries[rows], starts[rows], beam) for rows in steps(len(queries), step)]
         return np.concatenate([nodes for nodes, _ in parts]), np.concatenate([cosines for _, cosines in parts])
 
     def _walk(self, layer: int, queries: np.ndarray, starts: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +56,15 @@ class Graph(NamedTuple):
                 visited[places] = True
             fresh, neighbors = np.hstack(fresh), np.hstack(offered)
             found = np.where(fresh, (self.vectors.take(neighbors, axis=0) @ queries[active])[:, :, 0], _ABSENT)
-            both = [np.hstack([old[active], new]) for old, new in ((cosines, found), (nodes, neighbors), (is_open, fresh))]
+            lists = (cosines, found), (nodes, neighbors), (is_open, fresh)
+            both = [np.hstack([old[active], new]) for old, new in lists]
             best = np.argpartition(both[0], -beam, axis=1)[:, -beam:] + both[0].shape[1] * np.arange(len(rows))[:, None]
             cosines[active], nodes[active], is_open[active] = (values.take(best) for values in both)
 
             rows = rows[is_open[active].any(axis=1)]
             chosen = np.argsort(np.where(is_open[rows[:, 0]], -cosines[rows[:, 0]], 2), axis=1)[:, : 1 + beam // 12]
-            offered = [np.where(is_open[rows, at], self.links[layer, nodes[rows, at][:, 0]], -1) for at in chosen.T[:, :, None]]
+            expanded = self.links[layer, nodes[rows, chosen]]
+            offered = list(np.where(is_open[rows, chosen, None], expanded, -1).transpose(1, 0, 2))
             is_open[rows, chosen] = False
         return np.where(cosines > _ABSENT, nodes, -1), cosines
 
@@ -94,9 +96,10 @@ def build(vectors: np.ndarray, bundle_cosine: float) -> tuple[Graph, np.ndarray,
         for layer, known in enumerate(found):
             if len(new := np.flatnonzero(is_new & (levels[rows] >= layer))):
                 # Nodes of one batch cannot find each other in the graph, so they are offered to each other directly.
-                peers = np.argpartition(-among[np.ix_(new, new)], min(_NEW_LINKS, len(new) - 1), axis=1)[:, : _NEW_LINKS + 1]
+                peers = np.argpartition(-among[np.ix_(new, new)], min(_NEW_LINKS, len(new) - 1), axis=1)
                 nodes = node_of[rows[new]]
-                _connect(graph, layer, nodes, np.hstack([known[new], np.where(nodes[peers] == nodes[:, None], -1, nodes[peers])]))
+                peers = nodes[peers[:, : _NEW_LINKS + 1]]
+                _connect(graph, layer, nodes, np.hstack([known[new], np.where(peers == nodes[:, None], -1, peers)]))
     return Graph(graph.vectors[: len(leaders)], graph.links[:, : len(leaders)]), np.array(leaders), node_of
 
 
@@ -113,7 +116,8 @@ def _candidates(graph: Graph, batch: np.ndarray, levels: np.ndarray) -> list[np.
 
 
 def _cosines(graph: Graph, vectors: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    return np.where(nodes >= 0, (graph.vectors.take(nodes, axis=0) @ vectors.astype(np.float32)[:, :, None])[:, :, 0], _ABSENT)
+    products = graph.vectors.take(nodes, axis=0) @ vectors.astype(np.float32)[:, :, None]
+    return np.where(nodes >= 0, products[:, :, 0], _ABSENT)
 
 
 def _connect(graph: Graph, layer: int, nodes: np.ndarray, candidates: np.ndarray) -> None:
@@ -136,10 +140,10 @@ def _connect(graph: Graph, layer: int, nodes: np.ndarray, candidates: np.ndarray
 
 
 def _choose(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, n_links: int) -> np.ndarray:
-    """Each node's best candidates. Those nearer to it than to a better one come first, which keeps clusters connected."""
+    """Each node's best candidates. Those nearer to it than to a better one come first, which connects clusters."""
     if len(nodes) > _WALKERS:
-        parts = range(0, len(nodes), _WALKERS)
-        return np.vstack([_choose(graph, nodes[at : at + _WALKERS], candidates[at : at + _WALKERS], n_links) for at in parts])
+        parts = steps(len(nodes), _WALKERS)
+        return np.vstack([_choose(graph, nodes[rows], candidates[rows], n_links) for rows in parts])
     cosines = _cosines(graph, graph.vectors[nodes], candidates)
     order = np.argsort(-cosines, axis=1)
     candidates, cosines = np.take_along_axis(candidates, order, 1), np.take_along_axis(cosines, order, 1)

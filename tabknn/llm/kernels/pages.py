@@ -32,13 +32,16 @@ _INLINE = frozenset(
     "strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements, and words in a class, id or role, by which pages mark what surrounds an article, and the article itself.
 _MARGIN_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _MARGIN_NAMES = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 _ARTICLE_NAMES = frozenset("article content entry main post story".split())
 _ARTICLE_RANKS = {"main": 2, "article": 3}
@@ -122,7 +125,7 @@ def flatten(html: str) -> list[Block]:
     """The blocks of a page that have visible text, in order and with character references decoded."""
     flattener = _Flattener()
     # Older parsers raise on an unknown marked section, and all do on a number with thousands of digits.
-    flattener.feed(re.sub(r"&#\d{100,};?", "�", html.removeprefix("﻿")).replace("<![", "<! ["))
+    flattener.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.removeprefix("\ufeff")).replace("<![", "<! ["))
     flattener.close()
     flattener.end_block()
     return flattener.blocks

@@ -1,6 +1,7 @@
 """A linear classifier learned from positive and unlabelled examples.
 
-The risk is the non-negative one of Kiryo et al. (2017), and the class prior is the best-bin estimate of Garg et al. (2021).
+The risk is the non-negative one of Kiryo et al. (2017), and the class prior is the best-bin estimate of Garg et al.
+(2021).
 """
 
 from __future__ import annotations

@@ -45,43 +45,57 @@ class Shard(NamedTuple):
         graph = Graph(leaders.astype(np.float32), links.reshape(len(leaders), -1, DEGREE).transpose(1, 0, 2))
         return cls(vectors, offsets, np.maximum.reduceat(angles, offsets[:-1]), graph)
 
+    def per_row(self, per_node: np.ndarray) -> np.ndarray:
+        """Each node's value once for every row of its bundle."""
+        return np.repeat(per_node, np.diff(self.offsets))
+
 
 def index_shard(rows: pa.Table, threshold: float) -> pa.Table:
     """The rows with their ``node``. The row that is the node itself has ``links``: its neighbors, layer by layer."""
-    rows = rows.sort_by([("vec_id", "ascending"), ("row", "ascending")]).take(np.random.default_rng(0).permutation(len(rows)))
+    rows = rows.sort_by("vec_id").take(np.random.default_rng(0).permutation(len(rows)))
     graph, leaders, node_of = build(_unit_vectors(rows), np.cos(np.arccos(threshold) / 2 - _FINE))
     layers = np.arange(len(graph.links))
     top = ((graph.links >= 0).any(axis=2).T * layers).max(axis=1)
-    lists = pa.ListArray.from_arrays(offsets_of((top + 1) * DEGREE), graph.links.transpose(1, 0, 2)[layers <= top[:, None]].ravel())
+    neighbors = graph.links.transpose(1, 0, 2)[layers <= top[:, None]].ravel()
+    lists = pa.ListArray.from_arrays(offsets_of((top + 1) * DEGREE), neighbors)
     is_member = leaders[node_of] != np.arange(len(rows))
-    return rows.append_column("node", pa.array(node_of)).append_column("links", lists.take(pa.array(node_of, mask=is_member)))
+    links = lists.take(pa.array(node_of, mask=is_member))
+    return rows.append_column("node", pa.array(node_of)).append_column("links", links)
 
 
 def link_shards(rows: pa.Table, threshold: float, min_recall: float) -> pa.Table:
     """Rows of ``LINK_SCHEMA`` for the links between the index rows of a ``shard`` and its ``partner``, maybe itself."""
-    rows = rows.take(np.lexsort([key.to_numpy() for key in (rows["row"], rows["links"].is_null(), rows["node"], rows["shard"])]))
+    keys = rows["row"], rows["links"].is_null(), rows["node"], rows["shard"]
+    rows = rows.take(np.lexsort([key.to_numpy() for key in keys]))
     start = int(np.searchsorted(rows["shard"].to_numpy(), rows["shard"][-1].as_py()))
     if not start and rows["shard"][0] != rows["partner"][0]:
         return pa.table({})
     right = Shard.of(rows[start:])
     left = Shard.of(rows[:start]) if start else right
 
-    pairs, left_crowded, recall = _near_nodes(left, right, threshold, min_recall)
-    reverse, right_crowded, back_recall = _near_nodes(right, left, threshold, min_recall) if start else (pairs, left_crowded, recall)
+    forth = _near_nodes(left, right, threshold, min_recall)
+    back = _near_nodes(right, left, threshold, min_recall) if start else forth
+    (pairs, left_crowded, recall), (reverse, right_crowded, back_recall) = forth, back
     tally = _Tally(left, right, start, threshold)
     a, b = np.unique(np.hstack([pairs, reverse[::-1]]), axis=1)
     is_calm = ~left_crowded[a] & ~right_crowded[b]
     tally.add_bundles(a[is_calm], b[is_calm])
-    left_rows, right_rows = np.repeat(left_crowded, np.diff(left.offsets)), np.repeat(right_crowded, np.diff(right.offsets))
+    left_rows, right_rows = left.per_row(left_crowded), right.per_row(right_crowded)
     tally.compare(np.flatnonzero(left_rows), np.arange(len(right_rows)))
     tally.compare(np.flatnonzero(~left_rows), np.flatnonzero(right_rows))
 
-    found = {"n_links": tally.n_links, "linked_id": rows["vec_id"].take(tally.roots), "recall": np.full(len(rows), min(recall, back_recall))}
+    found = {
+        "n_links": tally.n_links,
+        "linked_id": rows["vec_id"].take(tally.roots),
+        "recall": np.full(len(rows), min(recall, back_recall)),
+    }
     return pa.table({"row": rows["row"], "vec_id": rows["vec_id"]} | found).filter((tally.n_links > 0) | (start == 0))
 
 
-def _near_nodes(asking: Shard, shard: Shard, threshold: float, min_recall: float) -> tuple[np.ndarray, np.ndarray, float]:
-    """The pairs of nodes whose bundles may link, the asking nodes with too many for the beam, and the audited recall."""
+def _near_nodes(
+    asking: Shard, shard: Shard, threshold: float, min_recall: float
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The pairs of nodes whose bundles may link, the asking nodes that have too many for a beam, and the recall."""
     beam, recall = _audited_beam(asking.graph.vectors, shard.graph, threshold, min_recall)
     step, pairs, crowded = max(_BLOCK_CELLS // beam, 1), [], []
     for at in range(0, len(asking.radii), step):
@@ -132,14 +146,14 @@ def _search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, n
 
 
 class _Tally:
-    """Each row's number of links and its component. The right shard's rows come from ``start`` on; 0 if it is the left."""
+    """Each row's number of links and its component. The right shard's rows begin at ``start``; 0 if it is the left."""
 
     def __init__(self, left: Shard, right: Shard, start: int, threshold: float) -> None:
         self._left, self._right, self._start, self._threshold = left, right, start, threshold
         self._ends = np.zeros(start + len(right.vectors), np.int64)
         self.roots = np.zeros_like(self._ends)
         for shard, first in ((left, 0), (right, start)):
-            self.roots[first : first + len(shard.vectors)] = first + np.repeat(shard.offsets[:-1], np.diff(shard.offsets))
+            self.roots[first : first + len(shard.vectors)] = first + shard.per_row(shard.offsets[:-1])
 
     @property
     def n_links(self) -> np.ndarray:
@@ -154,7 +168,7 @@ class _Tally:
         is_sure = spare >= spread
         for own, nodes, other, partners, start in ((left, a, right, b, 0), (right, b, left, a, self._start)):
             per_node = np.bincount(nodes[is_sure], np.diff(other.offsets)[partners[is_sure]], len(own.radii))
-            self._ends[start : start + len(own.vectors)] += np.repeat(per_node.astype(np.int64), np.diff(own.offsets))
+            self._ends[start : start + len(own.vectors)] += own.per_row(per_node.astype(np.int64))
         unite(self.roots, left.offsets[a[is_sure]], self._start + right.offsets[b[is_sure]])
         is_open = ~is_sure & (spare >= -spread)
         for i, j in zip(a[is_open], b[is_open]):
@@ -162,7 +176,8 @@ class _Tally:
 
     def compare(self, rows: np.ndarray, others: np.ndarray) -> None:
         """Add the links between rows of the left and of the right shard, by their cosines, in blocks."""
-        step, vectors, others = _BLOCK_CELLS // (len(others) + 1) + 1, self._right.vectors[others].T, others + self._start
+        step = _BLOCK_CELLS // (len(others) + 1) + 1
+        vectors, others = self._right.vectors[others].T, others + self._start
         for at in range(0, len(rows), step):
             block = rows[at : at + step]
             is_linked = self._left.vectors[block] @ vectors >= self._threshold

@@ -16,7 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 
-from tabknn.llm.kernels.arrays import BLOCK_ROWS, binaries, bytes_of, offsets_of, run_starts, scramble, spans, text_blocks
+from tabknn.llm.kernels.arrays import (
+    BLOCK_ROWS,
+    binaries,
+    bytes_of,
+    offsets_of,
+    run_starts,
+    scramble,
+    spans,
+    text_blocks,
+)
 from tabknn.llm.kernels.tokens import tokenize, word_hashes
 
 PACKET_SCHEMA = "block bigint, range int, n_ranges int, header binary, shingles binary, counts binary, holders binary"
@@ -107,7 +116,7 @@ def ask(
 
 
 def answer(packets: pa.Table) -> pa.Table:
-    """Add up one range. ``counts`` become totals, and ``holders`` keeps those whose shingle was alone only in its block."""
+    """Add up a range. ``counts`` become totals; ``holders`` keeps those whose shingle was alone only in its block."""
     shingles, _ = _unpacked(packets["shingles"], np.uint32)
     counts, offsets = _unpacked(packets["counts"], np.uint16)
     holders, _ = _unpacked(packets["holders"], np.uint16)

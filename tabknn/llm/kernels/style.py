@@ -41,7 +41,7 @@ def style_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, bounds = bytes_of(texts)
     kinds = np.array([[byte in kind for kind in _BYTE_KINDS] for byte in range(256)], float)
-    byte_counts = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)], float) @ kinds
+    byte_counts = np.array([np.bincount(data[start:end], minlength=256) for start, end in pairwise(bounds)]) @ kinds
 
     words, codes, offsets = tokenize(texts)
     n_words, length = np.diff(offsets) - 1, pc.utf8_length(words).to_numpy()
@@ -57,7 +57,8 @@ def style_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     repeats = np.maximum.reduceat(np.diff(runs, append=len(codes)), np.searchsorted(runs, offsets[:-1])) - 1
 
     triples = scramble(codes.astype(np.int64) << 42 ^ np.roll(codes, 1).astype(np.int64) << 21 ^ np.roll(codes, 2))
-    triples = np.where(np.arange(len(codes)) - offsets[text] < 2, np.arange(len(codes)), triples.view(np.int64) & (1 << 47) - 1)
+    places = np.arange(len(codes))
+    triples = np.where(places - offsets[text] < 2, places, (triples >> np.uint64(16)).astype(np.int64))
     marks.append(np.diff(np.sort(text << 48 | triples), prepend=-1) == 0)
 
     word_counts = np.column_stack([*(run_sums(mark, offsets) for mark in marks), repeats])

@@ -35,7 +35,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 
 
 def running_hashes(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """Totals of a hash of each byte and its position in its word. The difference of two is the hash of a word's start."""
+    """Running totals of a hash of each byte and its position in its word. Their differences hash starts of words."""
     totals = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(scramble(positions << 8 | data), out=totals[1:])
     return totals

@@ -27,7 +27,8 @@ def grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
         return bool(2 * labels.sum() >= len(labels))
     _, feature, threshold = min(candidates)
     is_below = features[:, feature] <= threshold
-    return Split(feature, float(threshold), *(grow(features[side], labels[side], depth - 1) for side in (is_below, ~is_below)))
+    below, above = (grow(features[side], labels[side], depth - 1) for side in (is_below, ~is_below))
+    return Split(feature, float(threshold), below, above)
 
 
 def decide(tree: Split | bool, row: list[float]) -> bool:

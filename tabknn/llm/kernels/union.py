@@ -9,7 +9,7 @@ import pyarrow as pa
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the components of linked nodes. Before and after, ``roots`` holds the lowest node of each one's component."""
+    """Merge the components of linked nodes. Before and after, ``roots`` holds the lowest node of each one's."""
     while len(left):
         left, right = roots[left], roots[right]
         left, right = np.maximum(left, right)[left != right], np.minimum(left, right)[left != right]

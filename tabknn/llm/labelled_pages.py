@@ -31,7 +31,7 @@ _LAYOUTS = (
     f"<div class=banner>~17</div>{_PLAIN_STORY}<div class=sidebar>~44</div>",
     # Pages that mark nothing, where only word counts and links can tell.
     f"<div>~2</div>{_MENU}{_PLAIN_STORY}{_MENU}<div>~8</div>",
-    f"<table><tr><td>~3<td>~1<tr><td>{_MENU}<td>{_PLAIN_STORY}<td>{_TEASERS}</table><p>~6 <a href=/>~1</a></p><p>~4</p>",
+    f"<table><tr><td>~3<td>~1<tr><td>{_MENU}<td>{_PLAIN_STORY}<td>{_TEASERS}</table><p>~6 <a href=/>~1</a><p>~4",
     f"{_MENU}<p>~5</p>{_MENU}<p>+150</p>{_MENU}<p>~11</p>{_TEASERS}",
     f"{_MENU}<h1>+4</h1><p>+26</p><p><a href=/>~2</a> ~1 <a href=/>~2</a></p><p>~3</p>",
     "<h1>+3</h1><p>+40</p><p>+12</p>",

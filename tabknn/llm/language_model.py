@@ -20,7 +20,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabknn.llm.expressions import column, text_of
+from tabknn.llm.expressions import text_of
+from tabknn.llm.frames import ids_and_texts
 from tabknn.llm.kernels import context_mixing
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
 from tabknn.llm.kernels.context_mixing import Events, Mixer, Spelling, Transitions, transitions_of
@@ -29,6 +30,7 @@ from tabknn.runtime import materialize, measure
 
 Batches = Iterable[pa.RecordBatch]
 
+_SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
 # The transitions that one task learns from, and the bytes of words that it spells at a time.
 _TASK_TRANSITIONS = 2_000_000
@@ -106,11 +108,11 @@ class LanguageModel:
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
         table_bits, counts, mixer, frequent = self.table_bits, self.counts, self.mixer, self.frequent_words
-        texts = docs.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
-        scored = texts.mapInArrow(
-            lambda batches: (_score(block, table_bits, counts.value, mixer, frequent.value) for block in text_blocks(batches)),
-            "doc_id bigint, n_tokens bigint, n_bytes bigint, bits double, n_known bigint, gain double, rare array<string>",
-        )
+
+        def score_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return (_score(block, table_bits, counts.value, mixer, frequent.value) for block in text_blocks(batches))
+
+        scored = ids_and_texts(docs, id_column, text_column).mapInArrow(score_blocks, _SCORED_SCHEMA)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary.hint("merge"), "word")
         known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
@@ -128,7 +130,8 @@ class LanguageModel:
 def _count_transitions(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         (words, word, following), numbers = transitions_of(tokenize(block["text"]))
-        yield pa.record_batch({"word": words.take(word), "following": following.astype(np.int16), "n": np.bincount(numbers)})
+        counted = {"word": words.take(word), "following": following.astype(np.int16), "n": np.bincount(numbers)}
+        yield pa.record_batch(counted)
 
 
 def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events, np.ndarray]]:
@@ -136,7 +139,8 @@ def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events
 
     def spelled(rows: pa.RecordBatch) -> Iterator[tuple[Events, np.ndarray]]:
         for part in slices(pc.binary_length(rows["word"]).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
-            coded, following = rows["word"][part].dictionary_encode(), rows["following"][part].to_numpy().astype(np.uint8)
+            coded = rows["word"][part].dictionary_encode()
+            following = rows["following"][part].to_numpy().astype(np.uint8)
             spelling = Spelling(Transitions(coded.dictionary, coded.indices.to_numpy(), following), table_bits)
             yield spelling.events, spelling.spread(rows["n"][part].to_numpy())
 
@@ -166,12 +170,17 @@ def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray])
                 sums[part] = sums.get(part, 0) + np.frombuffer(numbers.as_buffer(), kind).astype(np.float64)
         return as_rows(sums.items())
 
-    vectors = rows.mapInArrow(lambda batches: as_rows(enumerate(np.array_split(vector_of(batches), _N_VECTOR_PARTS))), schema)
+    def split(batches: Batches) -> Iterator[pa.RecordBatch]:
+        return as_rows(enumerate(np.array_split(vector_of(batches), _N_VECTOR_PARTS)))
+
+    vectors = rows.mapInArrow(split, schema)
     sums = sorted(vectors.repartition("part").mapInArrow(add, schema).collect())
     return np.concatenate([np.frombuffer(numbers, kind) for _, numbers in sums]) if sums else nothing
 
 
-def _score(block: pa.RecordBatch, table_bits: int, counts: np.ndarray, mixer: Mixer, frequent: pa.Table) -> pa.RecordBatch:
+def _score(
+    block: pa.RecordBatch, table_bits: int, counts: np.ndarray, mixer: Mixer, frequent: pa.Table
+) -> pa.RecordBatch:
     """A block's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
     words, codes, offsets = tokens = tokenize(block["text"])
     transitions, numbers = transitions_of(tokens)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import literal
 from tabknn.llm.expressions import WHITE_SPACE, column, let, lower_ascii, range_number, text_of
-from tabknn.llm.frames import join_side, range_cuts, shuffle_partitions, unique_name, with_facts
+from tabknn.llm.frames import ids_and_texts, join_side, range_cuts, shuffle_partitions, unique_name, with_facts
 from tabknn.runtime import local_frame, materialize, work_folder
 from tabknn.sources.store import MORE, Commits
 
@@ -103,13 +103,14 @@ class LineRuns:
 
 def _merged(entries: DataFrame) -> DataFrame:
     """One entry per hash. At most one of a hash's entries names a keeper: that of the batch which saw it first."""
-    return entries.groupBy("line_hash").agg(F.any_value("keeper", True).alias("keeper"), F.sum("n_docs").alias("n_docs"))
+    return entries.groupBy("line_hash").agg(F.expr("first(keeper, true) AS keeper"), F.expr("sum(n_docs) AS n_docs"))
 
 
-def hashed_lines(docs: DataFrame, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def hashed_lines(
+    docs: DataFrame, min_chars: int = 40, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
     """``doc_id``, ``text_hash``, ``position`` and the 128-bit ``line_hash`` of each line with a long enough key."""
-    text = text_of(text_column)
-    named = docs.select(column(id_column).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    named = ids_and_texts(docs, id_column, text_column).withColumn("text_hash", F.xxhash64("text"))
     lines = named.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))
     line_hash = F.unhex(F.md5(lower_ascii(trimmed)))

@@ -1,4 +1,4 @@
-"""Mixes sources to target weights by repeating or thinning their documents. A document's size is its number of words."""
+"""Mixes sources to target weights by repeating or thinning their documents. Sizes are numbers of words."""
 
 from __future__ import annotations
 
@@ -28,7 +28,8 @@ def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighti
 def cyclic_weights(cycle: Sequence[float]) -> Weighting:
     """Weights that repeat along the sources in code point order, with the null source last."""
     weight = F.lit([float(value) for value in cycle])[F.col("position") % len(cycle)]
-    return lambda sources: with_position(sources, "(source IS NULL, source)").withColumn("weight", weight).drop("position")
+    order = "(source IS NULL, source)"
+    return lambda sources: with_position(sources, order).withColumn("weight", weight).drop("position")
 
 
 def document_sizes(
@@ -77,8 +78,9 @@ class Mix:
 
         rows = with_facts(sizes, rated, {"source": F.col("source")}, lambda source: {"planned": source})
         rate = F.col("planned.rate")
-        misses = [F.abs(F.sum(F.col("size") * _copies(rate, F.lit(seed), F.col("ticket"))) - F.col("planned.target")) for seed in seeds]
-        nearest = F.array_min(F.array(*(F.struct(miss, F.lit(seed).alias("seed")) for miss, seed in zip(misses, seeds))))
+        taken = {seed: F.sum(F.col("size") * _copies(rate, F.lit(seed), F.col("ticket"))) for seed in seeds}
+        misses = (F.struct(F.abs(taken[seed] - F.col("planned.target")), F.lit(seed).alias("seed")) for seed in seeds)
+        nearest = F.array_min(F.array(*misses))
         return cls(materialize(rows.groupBy("planned").agg(nearest["seed"].alias("seed")).select("planned.*", "seed")))
 
     def allot(self, sizes: DataFrame) -> DataFrame:
@@ -120,7 +122,8 @@ def _water_level(sources: DataFrame, share: float, max_rate: float) -> float:
     size, weight = F.col("source_size"), F.col("weight")
     level, n_capped = 0.0, -1
     while True:
-        is_capped, is_open = (weight > 0) & (weight * level >= size * max_rate), (weight > 0) & (weight * level < size * max_rate)
+        is_overdrawn = weight * level >= size * max_rate
+        is_capped, is_open = (weight > 0) & is_overdrawn, (weight > 0) & ~is_overdrawn
         total, capped_size, open_weight, now_capped = sources.agg(
             F.sum(size), F.sum(F.when(is_capped, size)), F.sum(F.when(is_open, weight)), F.count_if(is_capped)
         ).first()

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabknn.llm.bin_plan import Bins, plan_bins
-from tabknn.llm.expressions import column, text_of
-from tabknn.llm.frames import join_side
+from tabknn.llm.frames import ids_and_texts, join_side
 from tabknn.llm.kernels.encoding import cut_pieces
 from tabknn.runtime import local_frame, materialize
 
@@ -40,8 +39,7 @@ def tokenize_pieces(
     """
     path = Path(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
-    texts = docs.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
-    return texts.mapInArrow(
+    return ids_and_texts(docs, id_column, text_column).mapInArrow(
         lambda batches: cut_pieces(batches, definition.value, capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
@@ -54,14 +52,15 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     pieces of each length, at most ``capacity`` counts, by ``plan_bins``. Each piece then finds its slot by its rank
     among those of its length. Ranks are counted within partitions and added up, so a common length is no hot key.
     """
-    packed = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("bigint"), F.spark_partition_id().alias("part"))
+    place = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")
+    packed = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("bigint"), *place)
     stored = materialize(packed)
     counts = materialize(stored.groupBy("length", "part").count())
     plan = plan_bins(dict(counts.groupBy("length").sum("count").collect()), capacity)
     slots = local_frame(pieces.sparkSession, _slots(plan), _SLOT_SCHEMA)
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy("length", "part").orderBy(F.xxhash64(F.to_json("piece")))) - 1
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
     starts = join_side(counts.select("length", "part", before.alias("before")))
     ranked = stored.withColumn("within", within).join(starts, ["length", "part"])
     placed = ranked.join(F.broadcast(slots), "length").where("before + within BETWEEN first AND last")
@@ -73,10 +72,11 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The training sequences of packed pieces: ``sequence_id``, ``length``, ``ids`` and the ``offsets`` of the pieces."""
+    """The training sequences of packed pieces: ``sequence_id``, ``length``, ``ids`` and the pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate(parts["ids"], F.lit(b""), lambda joined, part: F.concat(joined, part))
-    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), ids.alias("ids"), parts["offset"].alias("offsets"))
+    length = F.sum("length").alias("length")
+    return packed.groupBy("sequence_id").agg(length, ids.alias("ids"), parts["offset"].alias("offsets"))
 
 
 def _slots(plan: list[Bins]) -> Iterator[tuple[int, ...]]:

@@ -15,6 +15,9 @@ from tabknn.llm.kernels import pu_learning
 from tabknn.llm.kernels.arrays import text_blocks
 from tabknn.llm.kernels.pu_learning import Examples, PuModel
 from tabknn.llm.kernels.style import N_FEATURES, style_features
+from tabknn.runtime import measure
+
+_MEASURED_SCHEMA = "key bigint, shares array<double>, n_words bigint"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class QualityClassifier:
             sample_rows: the most texts of each table that are learned from. They are picked by their hashes, so the
                 model does not depend on the partitioning, and a text counts once however many copies it has.
         """
-        samples = (_sample(rows.select(text_of(text_column).alias("text")), sample_rows) for rows in (trusted, unlabelled))
+        text = text_of(text_column).alias("text")
+        samples = (_sample(rows.select(text), sample_rows) for rows in (trusted, unlabelled))
         return cls(pu_learning.fit(*samples, prior))
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -56,7 +60,8 @@ class QualityClassifier:
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
             blocks = text_blocks([pa.record_batch({"text": texts})])
-            return pa.array(np.concatenate([[], *(model.score(Examples(*style_features(block["text"]))) for block in blocks)]))
+            scores = (model.score(Examples(*style_features(block["text"]))) for block in blocks)
+            return pa.array(np.concatenate([[], *scores]))
 
         return quality(text)
 
@@ -64,10 +69,14 @@ class QualityClassifier:
 def _sample(texts: DataFrame, n_rows: int) -> Examples:
     """The measures of the distinct texts with the lowest hashes. Only those texts are measured, where they lie."""
     keyed = texts.withColumn("key", F.xxhash64("text"))
-    chosen = keyed.select("key").distinct().orderBy("key").limit(n_rows)
-    measured = keyed.join(F.broadcast(chosen), "key").mapInArrow(_measure, "key bigint, shares array<double>, n_words bigint")
+    keys = measure(keyed.select("key").distinct())
+    # Hashes are even, so this share of their range holds more than enough of them, and no task has to rank all.
+    share = (2 * n_rows + 100) / max(keys.n_rows, 1)
+    chosen = keys.frame.where(F.col("key") <= (share - 0.5) * 2.0**64).orderBy("key").limit(n_rows)
+    measured = keyed.join(F.broadcast(chosen), "key").mapInArrow(_measure, _MEASURED_SCHEMA)
     found = measured.where("n_words > 0").distinct().toArrow().sort_by("key")
-    return Examples(found["shares"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES), found["n_words"].to_numpy())
+    shares = found["shares"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
+    return Examples(shares, found["n_words"].to_numpy())
 
 
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

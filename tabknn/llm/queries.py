@@ -30,7 +30,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"), LANGUAGE_MODEL_FOLDS)
     model = LanguageModel.fit(docs.where(~held_out))
     scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("bigint")})
-    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scores.select("doc_id", "held_out", *counts, "base_score", "score", "bits_per_byte")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

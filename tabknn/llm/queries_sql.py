@@ -10,7 +10,8 @@ def _lowered(text: str) -> str:
 DEDUPLICATED_LINES = rf"""
 WITH parted AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
 lines AS (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place FROM parted),
-keyed AS (SELECT *, {_lowered(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")} AS key FROM lines),
+trimmed AS (SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare FROM lines),
+keyed AS (SELECT *, {_lowered("bare")} AS key FROM trimmed),
 shared AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5)
