@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -15,32 +16,34 @@ from tabknn.runtime import Limits, Measured, materialize, measure
 
 SALT = "_salt"
 
-# Bounds the broadcast list of salted keys. A key left off the list is joined unsalted, and cannot hold more than
-# one part in this many of the rows.
+# Bounds the broadcast list of salted keys: in a table so large that more keys are hot, a task takes more rows.
 _MOST_SALTED_KEYS = 100_000
 _MOST_LISTED_VALUES = 2000
 
 
 def salt_evenly(rows: DataFrame, table: DataFrame, spread_by: str, n_salts: str) -> tuple[DataFrame, DataFrame]:
-    """Give each row a ``SALT`` by the hash of ``spread_by``, and copy each ``table`` row to all ``n_salts`` of them."""
+    """Give each row a ``SALT`` by the hash of the expressions ``spread_by``, and copy each ``table`` row to all."""
     return (
-        rows.selectExpr("*", f"pmod(hash({quote(spread_by)}), {n_salts}) AS {SALT}"),
+        rows.selectExpr("*", f"pmod(hash({spread_by}), {n_salts}) AS {SALT}"),
         table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS {SALT}"),
     )
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_task: int) -> Measured:
+    """The ``_key_hash`` of each key with more rows than one task takes, and the ``_n_salts`` that it needs."""
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    hot = measure(counts.where(f"count > {rows_per_task}"))
+    if hot.n_rows > _MOST_SALTED_KEYS:
+        rows_per_task = math.ceil(hot.frame.selectExpr("sum(count)").first()[0] / _MOST_SALTED_KEYS)
+        hot = measure(hot.frame.where(f"count > {rows_per_task}"))
+    return hot._replace(frame=hot.frame.selectExpr("_key_hash", f"int(ceil(count / {rows_per_task})) AS _n_salts"))
+
+
 def salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, rows_per_task: int
 ) -> tuple[DataFrame, DataFrame]:
     """Like ``salt_evenly``, with just enough salts for each key that none gets much over ``rows_per_task`` rows."""
-    key_hash = F.xxhash64(*keys)
-    hot = measure(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_task})) AS _n_salts"))
-        .where("_n_salts > 1")
-        .orderBy(F.desc("_n_salts"), "_key_hash")
-        .limit(_MOST_SALTED_KEYS)
-    )
+    key_hash, hot = F.xxhash64(*keys), hot_keys(rows, keys, rows_per_task)
     if hot.n_rows == 0:
         return salt_evenly(rows, table, spread_by, "1")
     sides = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
@@ -52,7 +55,8 @@ def salt_hot_keys(
 class Lookup:
     """A table with a few rows per key, prepared once for any number of joins.
 
-    It is broadcast if its measured size allows. Otherwise both sides are shuffled, with hot keys salted.
+    It is broadcast if its measured size allows. Otherwise both sides are shuffled, with hot keys salted; these are
+    counted beforehand from the key columns alone, and the large side is never stored.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
@@ -68,10 +72,11 @@ class Lookup:
         """
         if self.fits_broadcast:
             return _join_on(rows, F.broadcast(self.table), self.keys, how, condition)
-        # A stored row number spreads even exact copies, and a retried task sees the same one.
-        numbered = materialize(rows.withColumn("_row_no", F.monotonically_increasing_id()))
-        left, right = salt_hot_keys(numbered, self.table, self.keys, "_row_no", self._limits.key_rows)
-        return _join_on(left, right.hint("merge"), [*self.keys, SALT], how, condition).drop("_row_no", SALT)
+        # A row's partition spreads even exact copies, and unlike its position is the same in a retried task.
+        plain = (quote(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+        spread_by = ", ".join(["spark_partition_id()", *plain])
+        left, right = salt_hot_keys(rows, self.table, self.keys, spread_by, self._limits.key_rows)
+        return _join_on(left, right.hint("merge"), [*self.keys, SALT], how, condition).drop(SALT)
 
     def prune(self, stored: DataFrame) -> DataFrame:
         """Filter rows by the values of the first key, a number or text, so that a scan can skip what cannot match."""
@@ -102,7 +107,7 @@ def subtract(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """
     whole_row = F.struct(*map(quote, rows.columns)).alias("_row")
     lookup = Lookup(unwanted.select(whole_row).distinct(), ["_row"])
-    return lookup.join(rows.select("*", whole_row), "left_anti").drop("_row")
+    return lookup.join(rows.select(whole_row), "left_anti").select("_row.*")
 
 
 def join_latest(

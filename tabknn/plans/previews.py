@@ -31,7 +31,8 @@ PRICE_PLACES, DISTANCE_PLACES = 2, 4
 def preview_stages(split: Split, ks: Sequence[int], n: int = PREVIEW_ROWS) -> DataFrame:
     """For each ``k``, the first ``n`` entries by test and train id of the distances, radii, neighbors and predictions.
 
-    Only the first ``n`` test records can appear, so only they are compared with the training records.
+    Only the first ``n`` test records can appear, so only they are compared with the training records. One scan finds
+    their radii and later ones their neighbors, which is cheaper than storing the pairs.
     """
     train = split["train"].select(*RECORD_COLUMNS)
     shown = measure(split["test"].select(*RECORD_COLUMNS).orderBy("id").limit(n))
@@ -39,13 +40,13 @@ def preview_stages(split: Split, ks: Sequence[int], n: int = PREVIEW_ROWS) -> Da
     def distances(records: DataFrame) -> DataFrame:
         return all_distances(records, shown, FARE_METRIC).select("id", "label", "neighbor_id", "neighbor_label", "dist")
 
-    pairs = materialize(distances(train))
+    pairs, first_pairs = distances(train), distances(train.orderBy("id").limit(n))
     nearest = top_per_key(pairs.select("id", "dist"), ["id"], ["dist"], max(ks), "neighbor_rank")
     radii = materialize(for_each_k(nearest, ks).groupBy("k", "id").agg(F.expr("max(dist) AS radius")))
     neighbors = pairs.join(F.broadcast(radii), "id").where("dist <= radius").drop("dist", "radius")
     prediction = F.expr(f"{rounded_mean('sum(neighbor_label)', 'count(*)')} AS neighbor_label")
     stages = {
-        "distances": for_each_k(pairs.orderBy("id", "neighbor_id").limit(n).selectExpr("*", "1 AS neighbor_rank"), ks),
+        "distances": for_each_k(first_pairs.selectExpr("*", "1 AS neighbor_rank"), ks),
         "radii": radii.withColumnRenamed("radius", "dist"),
         "neighbors": neighbors,
         "predictions": neighbors.groupBy("k", "id", "label").agg(prediction),

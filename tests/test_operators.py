@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tabknn.operators import sampling, statistics
 from tabknn.operators.cleaning import fill_defaults, first_per_key
-from tabknn.operators.joins import SALT, Lookup, join_latest, pair_with_probes, salt_hot_keys, subtract
+from tabknn.operators.joins import SALT, Lookup, hot_keys, join_latest, pair_with_probes, salt_hot_keys, subtract
 from tabknn.operators.ordering import keys_at, with_position
 from tabknn.operators.scaling import Scaler
 from tabknn.runtime import local_frame
@@ -75,6 +75,16 @@ def test_salting_splits_only_the_hot_key(spark):
     assert table.count() == 2000 + 10
 
 
+def test_tasks_grow_rather_than_leave_a_hot_key_off_the_list(spark, monkeypatch):
+    monkeypatch.setattr("tabknn.operators.joins._MOST_SALTED_KEYS", 10)
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id % 40) AS key")
+    assert [row._n_salts for row in hot_keys(rows, ["key"], rows_per_task=20).frame.collect()] == [4]
+
+
+def test_a_shuffled_lookup_reads_the_large_side_where_it_lies(tight):
+    assert "Range (0, 50" in plan_of(subtract(tight.range(50), tight.range(5)))
+
+
 def test_latest_event_is_found_across_spans(either):
     draw = random.Random(1)
     events = {(draw.choice("ab"), draw.randrange(-60, 60)): n for n in range(12)}
