@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabknn.functions import distance
-from tabknn.operators.cleaning import first_per_key
 from tabknn.operators.joins import Lookup
 from tabknn.operators.statistics import typical_rows
 from tabknn.plans.features import PRODUCT
@@ -76,13 +76,14 @@ def cosine_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatch_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the other fields in which each withdrawn quote differs from the earliest ride with its id.
+    """The share of the other fields in which each withdrawn quote differs from the most similar ride with its id.
 
-    A withdrawal removes only rows that it equals, so a small share points to a misspelled one.
+    A withdrawal removes only rows that it equals, so a small share above 0 points to a misspelled one.
     """
-    withdrawn = read_table(spark, data_dir, "withdrawn_rides")
     rides = read_table(spark, data_dir, "cab_rides").where("id != ''")
+    withdrawn = read_table(spark, data_dir, "withdrawn_rides").selectExpr("struct(*) AS withdrawal")
     fields = [name for name in rides.columns if name != "id"]
-    pairs = _beside(withdrawn, first_per_key(rides, ["id"], ["time_stamp", *fields]), ["id"])
-    ratio = distance.mismatch_ratio(fields, [_OTHER + name for name in fields])
-    return pairs.selectExpr("id", "time_stamp", f"{ratio} AS mismatch_ratio")
+    pairs = Lookup(withdrawn.distinct().selectExpr("withdrawal", "withdrawal.id"), ["id"]).join(rides)
+    ratio = distance.mismatch_ratio(fields, [f"withdrawal.{name}" for name in fields])
+    lowest = Lookup(pairs.groupBy("withdrawal").agg(F.expr(f"min({ratio}) AS mismatch_ratio")), ["withdrawal"])
+    return lowest.join(withdrawn).select("withdrawal.id", "withdrawal.time_stamp", "mismatch_ratio")

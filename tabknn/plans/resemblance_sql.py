@@ -38,10 +38,8 @@ MANHATTAN_DISTANCE = _from_kept_reading("manhattan")
 COSINE_DISTANCE = _from_kept_reading("cosine")
 
 _FIELDS = [name for name in RAW_RIDE_LIST.split(", ") if name != "id"]
-_EARLIEST = ", ".join(f"{name} NULLS FIRST" for name in ("time_stamp", *_FIELDS))
 
 MISMATCH_RATIO = f"""
-SELECT id, q.time_stamp, {unequal(_FIELDS)} / {len(_FIELDS)} AS mismatch_ratio
-FROM withdrawn_rides q
-JOIN (FROM cab_rides QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_EARLIEST}) = 1) t USING (id)
-WHERE id <> ''"""
+SELECT id, q.time_stamp, min({unequal(_FIELDS)}) / {len(_FIELDS)} AS mismatch_ratio
+FROM (SELECT *, row_number() OVER () AS row_no FROM withdrawn_rides) q JOIN cab_rides t USING (id)
+WHERE id <> '' GROUP BY row_no, id, q.time_stamp"""
