@@ -12,31 +12,35 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabknn.kernels.rows import CELL, HASHES, NUMBERS, Formula, as_matrix
+from tabknn.kernels.rows import CELL, HASHES, Formula, as_matrix
 
-# For routing: how far a row reaches, a cell that it skips, and the least distance to the cell it is sent to.
-REACH, HOME, BOUND = "_reach", "_home", "_bound"
+# For routing: how far a row reaches, and a cell that it skips.
+REACH, HOME = "_reach", "_home"
+BOX = "low array<double>, high array<double>, values binary"
 
 # A mismatch adds to a distance in full, where a short numeric gap nearly vanishes under the square root. When a
 # cell is cut, the whole range of a category's 32-bit hashes therefore counts as this many mismatches.
 _CATEGORY_WIDTH = 2
-_RANDOM_AXES = 32
+_VALUE_BITS = 4096
 _ROWS_PER_STEP = 512
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Lays cells out along the features, or with a ``seed`` along random directions, which cannot be routed by."""
+    """Lays cells out along the features of a formula."""
 
     formula: Formula
-    seed: int | None = None
 
     def positions(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
         """A matrix with the position of each row."""
-        numbers = as_matrix(rows[NUMBERS])
-        if self.seed is not None:
-            numbers = numbers @ np.random.default_rng(self.seed).normal(size=(numbers.shape[1], _RANDOM_AXES))
-        return np.hstack([numbers, as_matrix(rows[HASHES])])
+        return np.hstack([self.formula.numbers(rows), as_matrix(rows[HASHES])])
+
+    def box(self, points: pa.RecordBatch | pa.Table) -> dict:
+        """The columns of ``BOX`` for some points: their extremes, and a bit set of the values of each category."""
+        positions, hashes = self.positions(points), as_matrix(points[HASHES])[:, :-1]
+        values = np.zeros((hashes.shape[1], _VALUE_BITS), bool)
+        values[np.arange(len(values)), hashes % _VALUE_BITS] = True
+        return {"low": positions.min(axis=0), "high": positions.max(axis=0), "values": np.packbits(values).tobytes()}
 
     def cuts(self, sample: pa.Table, capacity: int) -> pa.Table:
         """A binary tree whose leaves hold at most ``capacity`` sampled points. A leaf leads to itself."""
@@ -61,19 +65,21 @@ class Layout:
             yield _replaced(rows, CELL, pc.binary_join_element_wise(rows[CELL], pc.cast(child, pa.string()), "/"))
 
     def route(self, boxes: pa.RecordBatch | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Copy rows to every child whose box, from ``low`` to ``high``, lies within their reach."""
+        """Copy rows to every child whose box lies within their reach."""
         if boxes is None:
             return
         low, high = (np.ascontiguousarray(as_matrix(boxes[corner]).T) for corner in ("low", "high"))
+        absent = np.unpackbits(~_value_sets(boxes), axis=1).T.astype(bool, order="C")
+        lacking = absent.reshape(-1, _VALUE_BITS, len(boxes))
         steps = (batch[at : at + _ROWS_PER_STEP] for batch in batches for at in range(0, len(batch), _ROWS_PER_STEP))
         for rows in steps:
-            bounds = self._bounds(self.positions(rows), low, high)
+            bounds = self._bounds(self.positions(rows), low, high, lacking)
             home = pc.index_in(rows[HOME], boxes[CELL]).fill_null(-1).to_numpy()
             in_reach = bounds <= rows[REACH].to_numpy()[:, None]
             row, box = np.nonzero(in_reach & (home[:, None] != np.arange(len(boxes))))
-            yield _replaced(_replaced(rows.take(row), CELL, boxes[CELL].take(box)), BOUND, pa.array(bounds[row, box]))
+            yield _replaced(rows.take(row), CELL, boxes[CELL].take(box))
 
-    def _bounds(self, positions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    def _bounds(self, positions: np.ndarray, low: np.ndarray, high: np.ndarray, lacking: np.ndarray) -> np.ndarray:
         """The least distance of each row to each box, taken a little too low so that rounding hides no neighbor."""
         formula = self.formula
         axes = list(zip(positions.T[:, :, None], low, high))
@@ -81,11 +87,21 @@ class Layout:
         total, unequal = np.zeros((2, len(positions), low.shape[1]))
         for x, lowest, highest in axes[:n_numbers]:
             total += formula.term(x - np.clip(x, lowest, highest))
-        for weight, (x, lowest, highest) in zip(formula.mismatch_weights, axes[n_numbers:]):
-            unequal += ((x < lowest) | (x > highest)) * weight
+        for weight, (x, lowest, highest), lacks in zip(formula.mismatch_weights, axes[n_numbers:], lacking):
+            unequal += ((x < lowest) | (x > highest) | lacks[x[:, 0].astype(np.int64) % _VALUE_BITS]) * weight
         return (formula.from_sum(total) + unequal / formula.n_features) * (1 - 1e-6) - 1e-12
 
 
+def enclosing_box(boxes: pa.Table) -> dict:
+    """The columns of ``BOX`` for the points of several boxes together."""
+    low, high = as_matrix(boxes["low"]).min(axis=0), as_matrix(boxes["high"]).max(axis=0)
+    return {"low": low, "high": high, "values": np.bitwise_or.reduce(_value_sets(boxes)).tobytes()}
+
+
+def _value_sets(boxes: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(boxes["values"].to_pylist()), np.uint8).reshape(len(boxes), -1)
+
+
 def _replaced(rows: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
     return rows.set_column(rows.schema.get_field_index(name), name, column)
 

@@ -1,4 +1,4 @@
-"""Distances from a batch of encoded rows to a few prototypes, and starting prototypes from a small sample."""
+"""Distances from a batch of encoded rows to a few prototypes, and starting prototypes from weighted candidates."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ import pyarrow as pa
 from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula, as_matrix
 from tabknn.kernels.tiles import Points
 
-_SEED_CANDIDATES = 8
-_SAMPLE_PASSES = 30
+_TRIES_PER_SEED = 8
+_SETTLING_PASSES = 30
 
 
 def distances(rows: pa.RecordBatch, prototypes: pa.RecordBatch, formula: Formula) -> np.ndarray:
@@ -22,27 +22,31 @@ def _distances(points: Points, prototypes: pa.RecordBatch) -> np.ndarray:
     return points.distances(points.block_of(prototypes), *every_pair)
 
 
-def starting_prototypes(sample: pa.RecordBatch, formula: Formula, n_groups: int, seed: int) -> pa.RecordBatch:
-    """Spread prototypes over a sample by greedy k-means++, and let them settle there.
+def starting_prototypes(
+    candidates: pa.RecordBatch, weights: np.ndarray, formula: Formula, n_groups: int, seed: int
+) -> pa.RecordBatch:
+    """Spread prototypes by greedy k-means++ over candidates that stand for ``weights`` rows, and let them settle there.
 
-    Most of their travel then costs no pass over the table. There are fewer if the sample has few distinct rows.
+    Most of their travel then costs no pass over the table. There are fewer if there are few distinct candidates.
     """
-    points, random = Points(sample, formula), np.random.default_rng(seed)
-    chosen, nearest = [0], _distances(points, sample[:1])[0]
-    while len(chosen) < n_groups and 0 < nearest.sum() < np.inf:
-        candidates = random.choice(len(sample), _SEED_CANDIDATES, p=nearest / nearest.sum())
-        improved = np.minimum(nearest, _distances(points, sample.take(candidates)))
+    points, random = Points(candidates, formula), np.random.default_rng(seed)
+    chosen = [weights.argmax()]
+    costs = weights * _distances(points, candidates.take(chosen))[0]
+    while len(chosen) < n_groups and 0 < costs.sum() < np.inf:
+        tried = random.choice(len(candidates), _TRIES_PER_SEED, p=costs / costs.sum())
+        improved = np.minimum(costs, weights * _distances(points, candidates.take(tried)))
         best = improved.sum(axis=1).argmin()
-        chosen, nearest = [*chosen, candidates[best]], improved[best]
+        chosen, costs = [*chosen, tried[best]], improved[best]
 
-    numbers, categories = as_matrix(sample[NUMBERS]), sample[CATEGORIES].flatten().dictionary_encode("encode")
-    codes = categories.indices.to_numpy().reshape(len(sample), -1)
-    prototypes, groups = sample.take(chosen), None
-    for _ in range(_SAMPLE_PASSES):
+    numbers, categories = as_matrix(candidates[NUMBERS]), candidates[CATEGORIES].flatten().dictionary_encode("encode")
+    codes, values = categories.indices.to_numpy().reshape(len(candidates), -1), categories.dictionary.to_pylist()
+    prototypes, groups = candidates.take(chosen), None
+    for _ in range(_SETTLING_PASSES):
         previous, groups = groups, _distances(points, prototypes).argmin(axis=0)
         if np.array_equal(groups, previous):
             break
         members = [groups == group for group in np.unique(groups)]
-        modes = [[categories.dictionary[np.bincount(c).argmax()].as_py() for c in codes[m].T] for m in members]
-        prototypes = pa.record_batch([[numbers[m].mean(axis=0) for m in members], modes], schema=sample.schema)
+        means = [np.average(numbers[m], axis=0, weights=weights[m]) for m in members]
+        modes = [[values[np.bincount(column, weights[m]).argmax()] for column in codes[m].T] for m in members]
+        prototypes = pa.record_batch([means, modes], schema=candidates.schema)
     return prototypes

@@ -23,8 +23,8 @@ CellWork = Callable[[pa.RecordBatch | None, Iterator[pa.RecordBatch]], Iterator[
 class Formula:
     """``numeric_share * norm(numbers) + (weights of the unequal categories) / n_features``.
 
-    The numbers at the positions ``narrow`` are subtracted in 32 bits. The cosine norm expects unit vectors, between
-    which it is half the squared Euclidean distance.
+    The numbers at the positions ``narrow`` are subtracted in 32 bits. The cosine norm scales rows to unit length,
+    where it is half the squared Euclidean distance.
     """
 
     norm: str
@@ -33,6 +33,15 @@ class Formula:
     numeric_share: float = 1.0
     n_features: int = 1
 
+    def numbers(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The 64-bit numbers that are compared, with one matrix row per encoded row."""
+        numbers = as_matrix(rows[NUMBERS]).astype(np.float64, copy=False)
+        if self.norm != "cosine":
+            return numbers
+        # A running total adds in the order of the elements, which a plain sum does not promise.
+        length = np.sqrt(np.cumsum(numbers * numbers, axis=1)[:, -1:])
+        return np.divide(numbers, length, out=np.zeros_like(numbers), where=length > 0)
+
     def term(self, difference: np.ndarray) -> np.ndarray:
         """What a difference in one number adds to the norm's sum."""
         return np.abs(difference) if self.norm == "manhattan" else difference * difference

@@ -14,11 +14,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula, as_matrix
+from tabknn.kernels.rows import CATEGORIES, Formula
 
 RADIUS, HITS = "_radius", "_hits"
 
 _PAIRS_PER_STEP = 1 << 19
+_TILE_POINTS = 1 << 14
 # A matrix product with fewer rows than this spends its time reading the points.
 _QUERIES_PER_PRODUCT = 128
 _SHORTEST_SEGMENT = 32
@@ -43,7 +44,7 @@ class Points:
     def __init__(self, rows: pa.RecordBatch, formula: Formula) -> None:
         self.rows, self._formula = rows, formula
         self._values = pc.unique(rows[CATEGORIES].flatten())
-        some = as_matrix(rows[NUMBERS])[:: 1 + len(rows) // 64]
+        some = formula.numbers(rows.take(np.arange(0, len(rows), 1 + len(rows) // 64)))
         self._center = np.sort(some, axis=0)[len(some) // 2, :, None]
         self._own = self.block_of(rows)
 
@@ -54,7 +55,7 @@ class Points:
 
     def block_of(self, rows: pa.RecordBatch) -> Block:
         """Convert rows. A category value that no point of the cell has gets the code -1."""
-        numbers = np.ascontiguousarray(as_matrix(rows[NUMBERS]).T)
+        numbers = np.ascontiguousarray(self._formula.numbers(rows).T)
         codes = pc.index_in(rows[CATEGORIES].flatten(), self._values).fill_null(-1).to_numpy()
         return Block(
             numbers=[x.astype(np.float32) if i in self._formula.narrow else x for i, x in enumerate(numbers)],
@@ -120,14 +121,20 @@ class TileSearch:
         if cell is None:
             return
         cell, kinds = self._by_kind(cell)
-        points = Points(cell, self.formula)
-        step = max(_PAIRS_PER_STEP // len(cell), 1 if self.formula.norm == "manhattan" else _QUERIES_PER_PRODUCT)
+        tiles = {at: Points(cell[at : at + _TILE_POINTS], self.formula) for at in range(0, len(cell), _TILE_POINTS)}
+        least_step = 1 if self.formula.norm == "manhattan" else _QUERIES_PER_PRODUCT
+        step = max(_PAIRS_PER_STEP // len(tiles[0].rows), least_step)
         for queries in batches:
-            block, carried, radii = points.block_of(queries), queries.select(self.carried), np.array(queries[RADIUS])
+            blocks = [points.block_of(queries) for points in tiles.values()]
+            carried, radii = queries.select(self.carried), np.array(queries[RADIUS])
             for start in range(0, len(queries), step):
-                part = slice(start, min(start + step, len(queries)))
-                candidates = self._candidates(points, block, part, radii)
-                query, hits = self._hits(cell, kinds, *self._nearest(points, block, *candidates, radii))
+                part, pairs = slice(start, min(start + step, len(queries))), []
+                # The nearest pairs so far, and the radius that they prove, are carried from tile to tile.
+                for (first, points), block in zip(tiles.items(), blocks):
+                    query, point = self._candidates(points, block, part, radii)
+                    pairs.append((query, first + point, points.distances(block, query, point)))
+                    pairs = [self._nearest(cell, *map(np.concatenate, zip(*pairs)), radii)]
+                query, hits = self._hits(cell, kinds, *pairs[0])
                 offsets = np.searchsorted(query, np.arange(part.start, part.stop + 1)).astype(np.int32)
                 found = carried[part].append_column(RADIUS, pa.array(radii[part]))
                 yield found.append_column(HITS, pa.ListArray.from_arrays(offsets, hits))
@@ -160,14 +167,13 @@ class TileSearch:
         return query + part.start, point
 
     def _nearest(
-        self, points: Points, block: Block, query: np.ndarray, point: np.ndarray, radii: np.ndarray
+        self, cell: pa.RecordBatch, query: np.ndarray, point: np.ndarray, dist: np.ndarray, radii: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """The candidates within their query's radius, after narrowing ``radii`` to the k-th nearest row."""
-        dist = points.distances(block, query, point)
+        """The pairs within their query's radius, by query, after narrowing ``radii`` to the k-th nearest row."""
         kept = np.flatnonzero(dist <= radii[query] + self.margin)
+        kept = kept[np.lexsort((dist[kept], query[kept]) if self.k else (query[kept],))]
         if self.k:
-            kept = kept[np.lexsort((dist[kept], query[kept]))]
-            n_before = np.r_[0, points.rows["n_rows"].to_numpy()[point[kept]].cumsum()]
+            n_before = np.r_[0, cell["n_rows"].to_numpy()[point[kept]].cumsum()]
             owners, first, n_kept = np.unique(query[kept], return_index=True, return_counts=True)
             kth = np.searchsorted(n_before, n_before[first] + self.k) - 1
             has_k = kth < first + n_kept

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import quote
-from tabknn.functions.values import finite_or_null, rounded_mean
+from tabknn.functions.values import rounded_mean
+from tabknn.runtime import Measured
 from tabknn.search.agreement import AgreementIndex
 from tabknn.search.index import NEIGHBOR, NeighborIndex
-from tabknn.search.metrics import Metric
+from tabknn.search.metrics import Metric, MixedMetric
+from tabknn.search.rare import nearest_other_labels
 
-_BITS_PER_MAGNITUDE = 16
 _VOTE = f"{NEIGHBOR}_class"
 
 
@@ -55,7 +56,7 @@ class KnnRegressor:
             totals = [("_label", how) for how in ("sum", *self._extremes)]
             self._nearest = partial(NeighborIndex(rows, metric, totals=totals, scope=scope).nearest, margin=margin)
 
-    def predict(self, queries: DataFrame, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:
+    def predict(self, queries: DataFrame | Measured, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:
         """One row per query and k, from a single search; none for a query without neighbors.
 
         Beside ``keep``, whose first column identifies a query, the columns are ``k``, ``n_neighbors``, ``kth_dist``,
@@ -98,7 +99,7 @@ class KnnClassifier:
         self._index = NeighborIndex(voters, metric, tags=["_class"])
         self._train, self._label = train, label
 
-    def predict(self, queries: DataFrame, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:
+    def predict(self, queries: DataFrame | Measured, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:
         """One row per query and ``k`` with ``prediction``, its ``n_votes``, and ``n_neighbors``."""
         return _vote(for_each_k(self._index.nearest(queries, max(ks), keep), ks), [*keep, "k"])
 
@@ -110,23 +111,16 @@ class KnnClassifier:
         return _vote(_without_self(hits, id_column, k, is_indexed=f"{label} IS NOT NULL", may_hold=own_class), keep)
 
 
-def regress_leave_one_out(rows: DataFrame, metric: Metric, k: int, id_column: str, label: str) -> DataFrame:
+def regress_leave_one_out(rows: DataFrame, metric: MixedMetric, k: int, id_column: str, label: str) -> DataFrame:
     """Predict every row from all other rows that have a finite label.
 
     One row per id with ``kth_dist``, ``n_neighbors`` and the unrounded ``prediction``; a row without any neighbor
     has a count of 0 and two nulls.
     """
-    # A row's label is subtracted from the sum that it shares with its copies. Only labels of similar size share a
-    # sum, or an absurd one would leave nothing of the others.
-    magnitude = f"floor(log2(abs(_label)) / {_BITS_PER_MAGNITUDE}) AS _magnitude"
-    labeled = rows.selectExpr("*", f"double({finite_or_null(quote(label))}) AS _label").selectExpr("*", magnitude)
-    index = NeighborIndex(labeled.where("_label IS NOT NULL"), metric, tags=["_magnitude"], totals=[("_label", "sum")])
-    hits = index.nearest(labeled, k + 1, [id_column, "_label", "_magnitude"])
-    hits = _without_self(hits, id_column, k, "_label IS NOT NULL", may_hold=f"{NEIGHBOR}_magnitude <=> _magnitude")
-    predicted = hits.groupBy(quote(id_column)).agg(
+    predicted = nearest_other_labels(rows, metric, k, id_column, label).groupBy(quote(id_column)).agg(
         F.expr("max(dist) AS kth_dist"),
         F.expr("sum(n_rows) AS n_neighbors"),
-        F.expr("sum(if(_held_self, _label_sum - _label, _label_sum)) / sum(n_rows) AS prediction"),
+        F.expr("sum(label_sum) / sum(n_rows) AS prediction"),
     )
     return rows.select(quote(id_column)).join(predicted, id_column, "left").fillna({"n_neighbors": 0})
 
@@ -138,10 +132,10 @@ def distance_to_others(rows: DataFrame, metric: Metric, k: int, id_column: str =
     return reach.where("_n_with_self > 1").drop("_n_with_self")
 
 
-def _without_self(hits: DataFrame, id_column: str, k: int, is_indexed: str, may_hold: str = "true") -> DataFrame:
+def _without_self(hits: DataFrame, id_column: str, k: int, is_indexed: str, may_hold: str) -> DataFrame:
     """Turn the hits for k + 1 of queries that may be in the index themselves into their hits for k among the others.
 
-    An indexed query is part of its own nearest hit that ``may_hold`` it; that hit is marked in ``_held_self``.
+    An indexed query is part of its own nearest hit that ``may_hold`` it.
     """
     nearest_first = f"PARTITION BY {quote(id_column)} ORDER BY dist ROWS UNBOUNDED PRECEDING"
     held_self = f"{is_indexed} AND {may_hold} AND count_if({may_hold}) OVER ({nearest_first}) = 1"

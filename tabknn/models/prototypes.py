@@ -11,16 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import quote
+from tabknn.functions.values import hash_fraction
 from tabknn.kernels.prototypes import distances, starting_prototypes
 from tabknn.kernels.rows import CATEGORIES, NUMBERS, Formula
 from tabknn.operators.scaling import TIE_MARGIN
 from tabknn.operators.statistics import typical_rows
-from tabknn.runtime import materialize
+from tabknn.runtime import measure
 from tabknn.search.metrics import MixedMetric
 
 log = logging.getLogger(__name__)
 
-_SEED_ROWS = 4096
+_N_DRAWS, _DRAWN_PER_GROUP = 3, 12
 _ENCODED = pa.schema({NUMBERS: pa.list_(pa.float64()), CATEGORIES: pa.list_(pa.string())})
 
 
@@ -37,25 +38,40 @@ def group_around_prototypes(
 
     A prototype has its members' mean for each number and their most common value for each category. Every pass
     moves all rows to their nearest prototype and recomputes the prototypes in one aggregation, until no more than
-    ``unsettled_share`` of the rows would move again.
+    ``unsettled_share`` of the rows would move again. If ``max_passes`` do not get there, a ``RuntimeError`` is raised.
     """
     formula = replace(metric.formula(rows.schema), narrow=())
-    encoded = materialize(metric.encode(rows, quote(id_column)))
-    drawn = encoded.orderBy(F.xxhash64(F.lit(seed), id_column), id_column).limit(_SEED_ROWS)
-    sample = drawn.select(NUMBERS, CATEGORIES).toArrow().cast(_ENCODED).combine_chunks()
-    if not len(sample):
+    encoded, n_rows, _ = measure(metric.encode(rows, quote(id_column)))
+    if not n_rows:
         return encoded.selectExpr(quote(id_column), "0 AS group_no", "0D AS dist")
 
-    former = current = starting_prototypes(sample.to_batches()[0], formula, n_groups, seed)
+    candidates, weights = _candidates(encoded, id_column, formula, _DRAWN_PER_GROUP * n_groups, seed)
+    former = current = starting_prototypes(candidates, weights, formula, n_groups, seed)
     for pass_no in range(max_passes):
         following, moving = _next_prototypes(_compared(encoded, former, current, formula), current)
         log.info("pass %d: %.2f%% of the rows move", pass_no, 100 * moving)
         if pass_no and moving <= unsettled_share:
-            break
+            return _compared(encoded, former, current, formula).select(id_column, "group_no", "dist")
         former, current = current.take(list(following)), pa.RecordBatch.from_pylist(list(following.values()), _ENCODED)
-    else:
-        log.warning("the groups had not settled after %d passes", max_passes)
-    return _compared(encoded, former, current, formula).select(id_column, "group_no", "dist")
+    raise RuntimeError(f"the groups have not settled in {max_passes} passes; allow more, or try another seed")
+
+
+def _candidates(
+    encoded: DataFrame, id_column: str, formula: Formula, n: int, seed: int
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Rows from all over the table, and how many rows are nearest to each (k-means||).
+
+    In each draw all rows compete for ``n`` places, with chances in proportion to their distance from earlier winners.
+    """
+    drawn, judged = [], encoded.withColumn("dist", F.lit(1.0))
+    for draw in range(_N_DRAWS):
+        wait = F.expr(f"-ln(1 - {hash_fraction(str(seed), str(draw), quote(id_column))}) / dist")
+        winners = judged.where("dist > 0").orderBy(wait, quote(id_column)).limit(n).select(NUMBERS, CATEGORIES)
+        drawn += [row.asDict() for row in winners.collect()]
+        candidates = pa.RecordBatch.from_pylist(drawn, _ENCODED)
+        judged = _compared(encoded, candidates, candidates, formula)
+    places, weights = zip(*sorted(judged.groupBy("group_no").count().collect()))
+    return candidates.take(list(places)), np.array(weights)
 
 
 def _compared(encoded: DataFrame, former: pa.RecordBatch, current: pa.RecordBatch, formula: Formula) -> DataFrame:
@@ -64,12 +80,14 @@ def _compared(encoded: DataFrame, former: pa.RecordBatch, current: pa.RecordBatc
     @F.arrow_udf("group_no int, dist double, next_group int, moves boolean")
     def compare(numbers: pa.Array, categories: pa.Array) -> pa.Array:
         rows = pa.record_batch({NUMBERS: numbers, CATEGORIES: categories})
-        group, now = distances(rows, former, formula).argmin(axis=0), distances(rows, current, formula)
+        now = distances(rows, current, formula)
+        group = (now if former is current else distances(rows, former, formula)).argmin(axis=0)
         dist = now[group, np.arange(len(rows))]
         columns = [np.int32(group), dist, np.int32(now.argmin(axis=0)), now.min(axis=0) < dist - TIE_MARGIN]
         return pa.StructArray.from_arrays(columns, ["group_no", "dist", "next_group", "moves"])
 
-    return encoded.select("*", compare(NUMBERS, CATEGORIES).alias("_compared")).select(*encoded.columns, "_compared.*")
+    # A generator keeps a later filter from calling the function a second time.
+    return encoded.select("*", F.inline(F.array(compare(NUMBERS, CATEGORIES))))
 
 
 def _next_prototypes(compared: DataFrame, current: pa.RecordBatch) -> tuple[dict[int, dict], float]:

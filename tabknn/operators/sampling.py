@@ -44,16 +44,21 @@ def _draw_order(id_column: str, seed: int) -> str:
 
 @dataclass(frozen=True)
 class Split:
-    """Rows with the name of their set in the column ``split``, and the exact size of each set."""
+    """Rows with the name of their set in the column ``split``, the exact size of each set, and the bytes of all."""
 
     rows: DataFrame
     sizes: Mapping[str, int]
+    n_bytes: int
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.sizes:
             raise KeyError(name)
         return self.rows.where(f"split = {literal(name)}").drop("split")
 
+    def measured(self, name: str) -> Measured:
+        """A set with its known rows and at most the bytes of all sets, which spares a search storing it again."""
+        return Measured(self[name], self.sizes[name], self.n_bytes)
+
 
 def _cut(rows: Measured, order: str, sizes: Mapping[str, int]) -> Split:
     """Hand out rows to the sets in turn. Only the keys at the cuts are looked up; the rows are not sorted."""
@@ -62,7 +67,7 @@ def _cut(rows: Measured, order: str, sizes: Mapping[str, int]) -> Split:
     choice = literal(last)
     for name, cut in zip(reversed(earlier), reversed(cuts)):
         choice = f"if({order} < '{cut}', {literal(name)}, {choice})"
-    return Split(rows.frame.selectExpr("*", f"{choice} AS split"), sizes)
+    return Split(rows.frame.selectExpr("*", f"{choice} AS split"), sizes, rows.n_bytes)
 
 
 def train_test(

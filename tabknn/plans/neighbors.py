@@ -13,7 +13,7 @@ from tabknn.operators.sampling import first_rows
 from tabknn.plans.records import FARE_METRIC, load_records, load_split
 from tabknn.runtime import work_folder
 from tabknn.search.index import NeighborIndex
-from tabknn.search.lists import closest, list_index
+from tabknn.search.lists import closest, list_index, with_ties
 from tabknn.search.stored import NeighborTable
 
 DEFAULT_K = 5
@@ -23,23 +23,22 @@ K_VALUES = (5, 10, 50, 100)
 def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     """Every test record's ``k`` nearest training records, and all that tie with the last."""
     split = load_split(spark, data_dir)
-    index = NeighborIndex(split["train"], FARE_METRIC, tags=["id", "label"], tags_are_unique=True)
-    hits = index.nearest(split["test"], k, ["id", "label"])
+    hits = with_ties(split["train"], split.measured("test"), FARE_METRIC, k, ["id", "label"], ["id", "label"])
     rank = "int(neighbor_rank) AS neighbor_rank"
     return hits.selectExpr("id", "neighbor_id", "dist", rank, "label", "neighbor_label")
 
 
-def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.96) -> DataFrame:
-    """Exactly ``k`` near training records for every test record, of which about ``recall`` are truly the nearest."""
+def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, recall: float = 0.9) -> DataFrame:
+    """Exactly ``k`` near training records for every test record, at least the share ``recall`` of them the nearest."""
     split = load_split(spark, data_dir)
     index = list_index(split["train"], FARE_METRIC, ["id"], k)
-    return closest(index.nearly_nearest(split["test"], k, ["id"], recall), "id", ["id"], k)
+    return closest(index.nearly_nearest(split.measured("test"), k, ["id"], recall), "id", ["id"], k)
 
 
 def kth_distance(spark: SparkSession, data_dir: str, ks: Sequence[int] = K_VALUES) -> DataFrame:
     """Every test record's distance to its k-th nearest training record, for each k."""
     split = load_split(spark, data_dir)
-    hits = NeighborIndex(split["train"], FARE_METRIC).nearest(split["test"], max(ks), ["id"])
+    hits = NeighborIndex(split["train"], FARE_METRIC).nearest(split.measured("test"), max(ks), ["id"])
     radii = for_each_k(hits, ks).groupBy("id", "k").agg(F.expr("max(dist) AS kth_dist"))
     return radii.selectExpr("id", "k", f"int(least(k, {split.sizes['train']})) AS effective_k", "kth_dist")
 

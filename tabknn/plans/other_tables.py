@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabknn.models.knn import KnnClassifier, regress_leave_one_out
 from tabknn.operators.cleaning import fill_defaults
-from tabknn.search.forest import nearly_top_k_others
+from tabknn.search.hashed import nearly_top_k_others
 from tabknn.search.lists import top_k_others
 from tabknn.search.metrics import MixedMetric, VectorMetric
 from tabknn.sources.tables import read_table
@@ -42,8 +42,8 @@ def vector_neighbors_manhattan(spark: SparkSession, data_dir: str, k: int = 5) -
     return _vector_neighbors(spark, data_dir, "manhattan", k)
 
 
-def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.86) -> DataFrame:
-    """Like ``vector_neighbors_cosine``, with only the share ``recall`` of the true neighbors, for very large tables."""
+def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.8) -> DataFrame:
+    """Like ``vector_neighbors_cosine`` for large tables: a true neighbor is found with the chance ``recall``."""
     vectors, metric = _usable_vectors(spark, data_dir, "cosine")
     return nearly_top_k_others(vectors, metric, k, "vec_id", recall).withColumnRenamed("neighbor_vec_id", "neighbor_id")
 

@@ -30,7 +30,8 @@ def predict_test_fares(
     details: Sequence[str] = (),
 ) -> DataFrame:
     """``KnnRegressor.predict`` for each test record, with its rounded ``actual`` fare and the columns ``details``."""
-    predicted = KnnRegressor(split["train"], metric, margin=margin).predict(split["test"], [k], [*LABELED, *details])
+    model = KnnRegressor(split["train"], metric, margin=margin)
+    predicted = model.predict(split.measured("test"), [k], [*LABELED, *details])
     return predicted.selectExpr("*", f"{round_half_even('label', 2)} AS actual")
 
 

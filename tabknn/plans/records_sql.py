@@ -63,15 +63,18 @@ def first_readings(table: str, slot_seconds: int = 1800) -> str:
     QUALIFY row_number() OVER (PARTITION BY location, day, hour, slot ORDER BY time_stamp, {MEASURE_LIST}) = 1"""
 
 
-def with_weather(rides: str, seconds: str = RIDE_SECONDS, slot_seconds: int = 1800) -> str:
-    """The first row of each id among filled rides, beside its reading from ``kept``."""
+def first_quotes(rides: str, seconds: str = RIDE_SECONDS, slot_seconds: int = 1800) -> str:
+    """The first row of each id among filled rides, with its bucket."""
     return f"""
-    SELECT * FROM (
-        SELECT *, {bucket(seconds, slot_seconds)} FROM ({rides}) WHERE id <> '' AND time_stamp IS NOT NULL
-        QUALIFY row_number() OVER (
-            PARTITION BY id ORDER BY time_stamp, distance, cab_type, destination, source, price, surge_multiplier, name
-        ) = 1
-    ) JOIN kept USING (source, day, hour, slot)"""
+    SELECT *, {bucket(seconds, slot_seconds)} FROM ({rides}) WHERE id <> '' AND time_stamp IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY time_stamp, distance, cab_type, destination, source, price, surge_multiplier, name
+    ) = 1"""
+
+
+def with_weather(rides: str, seconds: str = RIDE_SECONDS, slot_seconds: int = 1800) -> str:
+    """The ``first_quotes`` beside their readings from ``kept``."""
+    return f"FROM ({first_quotes(rides, seconds, slot_seconds)}) JOIN kept USING (source, day, hour, slot)"
 
 
 def records(

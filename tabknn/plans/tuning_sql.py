@@ -1,10 +1,19 @@
 """DuckDB SQL for the results of ``tuning`` that SQL can state."""
 
 from tabknn.plans.errors_sql import ALL_KS, MAE, sweep
-from tabknn.plans.neighbors_sql import mixed, pairs
+from tabknn.plans.neighbors_sql import K_VALUES, mixed, pairs
 from tabknn.plans.predictions_sql import predicted, scaled_pairs
-from tabknn.plans.records_sql import LEGACY_RECORDS, RECORDS
+from tabknn.plans.records_sql import (
+    FILLED_MEASURES,
+    LEGACY_RECORDS,
+    MEASURE_LIST,
+    MEASURES,
+    RECORDS,
+    RIDE_SECONDS,
+    first_quotes,
+)
 from tabknn.plans.splits_sql import THREE_WAY, TWO_WAY, two_way
+from tabknn.plans.weather_joins_sql import HOURLY
 
 SELECT_K_ON_VALIDATION = f"""
 WITH {THREE_WAY}
@@ -35,3 +44,30 @@ CLOCK_SWEEP = " UNION ALL ".join(
     f"(WITH {records}, {two_way()} SELECT '{clock}' AS clock, k, n_test, mae FROM {sweep(pairs())})"
     for clock, records in {"current": RECORDS, "legacy": LEGACY_RECORDS}.items()
 )
+
+_WEATHER_JOINS = {
+    "weekly_bucket": "FROM quotes JOIN kept USING (source, day, hour, slot)",
+    "dated_hour": f"""
+        SELECT q.*, {", ".join(f"{name}::FLOAT AS {name}" for name in MEASURES)}
+        FROM quotes q JOIN hourly h ON q.source = h.source AND asked_at - hour_start BETWEEN 0 AND 3599""",
+    "latest_reading": f"""
+        FROM quotes JOIN (
+            SELECT coalesce(location, '') AS place, time_stamp AS reading_time, {FILLED_MEASURES} FROM weather_readings
+        ) ON source = place AND reading_time <= asked_at
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY reading_time DESC, {MEASURE_LIST}) = 1""",
+}
+_TESTED = " UNION ALL ".join(
+    f"""(WITH records AS MATERIALIZED ({joined}), {two_way()}
+    SELECT '{name}' AS weather_join, k, id, (SELECT count(*) FROM train) AS n_train, actual, prediction
+    FROM test CROSS JOIN {K_VALUES} LEFT JOIN {predicted(pairs(), ALL_KS)} USING (id, k))"""
+    for name, joined in _WEATHER_JOINS.items()
+)
+
+KNN_REGRESS_DATED_WEATHER = f"""
+WITH {RECORDS}, {HOURLY},
+quotes AS (SELECT *, price AS label, {RIDE_SECONDS} AS asked_at FROM ({first_quotes("FROM priced")})),
+tested AS (SELECT *, count(*) OVER (PARTITION BY id, k) = 3 AS is_common FROM ({_TESTED}))
+SELECT weather_join, k, coalesce(max(n_train), 0) AS n_train, count(id) AS n_test, {MAE} AS mae,
+    count(*) FILTER (is_common) AS n_common, {MAE} FILTER (is_common) AS common_mae
+FROM unnest({list(_WEATHER_JOINS)}) joins(weather_join) CROSS JOIN {K_VALUES} LEFT JOIN tested USING (weather_join, k)
+GROUP BY weather_join, k"""

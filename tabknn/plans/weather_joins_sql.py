@@ -29,12 +29,13 @@ def _matches(width: int) -> str:
 
 JOIN_GRANULARITY = " UNION ALL ".join(map(_matches, (1, 60, 3600)))
 
-JOIN_DATED_HOUR = f"""
-WITH {RECORDS},
-hourly AS (
+HOURLY = f"""hourly AS (
     SELECT coalesce(location, '') AS source, {floor_div("time_stamp", 3600)} * 3600 AS hour_start,
         count(*) AS n_readings, {", ".join(f"avg({filled(name)}) AS {name}" for name in MEASURES)}
-    FROM (SELECT DISTINCT * FROM weather_readings) GROUP BY 1, 2)
+    FROM (SELECT DISTINCT * FROM weather_readings) GROUP BY 1, 2)"""
+
+JOIN_DATED_HOUR = f"""
+WITH {RECORDS}, {HOURLY}
 SELECT id, source, time_stamp, price, hour_start::BIGINT AS hour_start, n_readings, {MEASURE_LIST}
 FROM (SELECT *, {floor_div("time_stamp", 3600000)} * 3600 AS hour_start FROM priced)
 JOIN hourly USING (source, hour_start)"""

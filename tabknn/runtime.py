@@ -45,7 +45,8 @@ class Limits:
         cell_rows: distinct points that a search cell is planned to hold. Keep it above eight times the largest k.
         cell_bytes: the planned size of a search cell, where its points are so large that this is reached first.
         cell_fanout: how many times larger a cell of the search tree is than its children.
-        tile_queries: queries that one task compares with one cell before the cell is salted.
+        tile_queries: queries that one task compares with one cell before the cell is salted, unless the cell has
+            more points than that.
         scan_queries: up to this many queries are answered by one scan, without an index.
         rewrite_bytes: the largest stored table that is rewritten whole by every merge.
         kept_versions: how many of its latest versions a stream job leaves readable in each of its tables.
@@ -56,7 +57,7 @@ class Limits:
     key_rows: int = 1_000_000
     sort_rows: int = 10_000
     cell_rows: int = 4096
-    cell_bytes: int = 16 << 20
+    cell_bytes: int = 32 << 20
     cell_fanout: int = 256
     tile_queries: int = 32_768
     scan_queries: int = 64

@@ -26,6 +26,8 @@ from tabknn.search.metrics import Metric, MixedMetric
 # The number of keys doubles with each column.
 _MOST_COLUMNS = 12
 _KEYS_PER_PASS = 64
+# A number in a broadcast hash table, with its share of the row around it.
+_BROADCAST_VALUE_BYTES = 40
 # A key is a 128-bit fingerprint of the columns that it does not ignore, held in two halves.
 _HALVES = ("a", "b")
 _KEY = [f"_key_{half}" for half in _HALVES]
@@ -40,7 +42,7 @@ class AgreementIndex:
             raise ValueError(f"counting needs an unweighted metric of 1 to {_MOST_COLUMNS} categories")
         self._columns = list(metric.categorical)
         self._totals = [quote(name) for name in ("n_rows", *(f"{column}_sum" for column in sums))]
-        self._most_broadcast_values = Limits.of(rows.sparkSession).broadcast_bytes // 8
+        self._most_broadcast_values = Limits.of(rows.sparkSession).broadcast_bytes // _BROADCAST_VALUE_BYTES
         sources = ["1L", *(f"double({quote(column)})" for column in sums)]
         totals = (F.expr(f"sum({source}) AS {name}") for source, name in zip(sources, self._totals))
         patterns = rows.groupBy(*map(quote, self._columns)).agg(*totals)
@@ -52,10 +54,11 @@ class AgreementIndex:
         plain = isinstance(metric, MixedMetric) and not (metric.numeric or metric.weights or metric.norm == "cosine")
         return plain and len(metric.categorical) <= _MOST_COLUMNS
 
-    def nearest(self, queries: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
+    def nearest(self, queries: DataFrame | Measured, k: int, keep: Sequence[str]) -> DataFrame:
         """The hits no farther from each query than its ``k``-th nearest row: one per distance, however many tie."""
         pattern = [f"{self._fingerprint(half, '0')} AS {name}" for half, name in zip(_HALVES, _PATTERN)]
-        hashed = queries.selectExpr(*map(quote, keep), *self._hashes()).selectExpr("*", *pattern)
+        rows = queries.frame if isinstance(queries, Measured) else queries
+        hashed = rows.selectExpr(*map(quote, keep), *self._hashes()).selectExpr("*", *pattern)
         none_yet = (f"cast(array() AS array<bigint>) AS {name}" for name in self._totals)
         pending = measure(hashed.drop(*keep).distinct().selectExpr("*", *none_yet))
 

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import literal
 from tabknn.functions.values import hash_fraction
-from tabknn.kernels.layout import BOUND, HOME, REACH, Layout
-from tabknn.kernels.rows import CELL, HASHES, NUMBERS, PACKED, as_matrix, pack
+from tabknn.kernels.layout import BOX, HOME, REACH, Layout, enclosing_box
+from tabknn.kernels.rows import CELL, HASHES, NUMBERS, PACKED, pack
 from tabknn.runtime import Limits, Measured
 from tabknn.search.packed import PackedCells
 
 # With this many sampled points per cell, a cell of twice the planned size is a one in a billion event.
 _SAMPLE_PER_CELL = 64
-_BOX = "low array<double>, high array<double>"
 
 
 class Cells:
@@ -40,17 +39,17 @@ class Cells:
     def __init__(self, points: Measured, layout: Layout, size_factor: int = 1) -> None:
         self._layout = layout
         self._cuts: list[PackedCells] = []
-        for size in _planned_sizes(points, size_factor):
+        sizes = _planned_sizes(points, size_factor)
+        for size in sizes:
             rate = min(1.0, _SAMPLE_PER_CELL / size)
             sample = points.frame.where(f"{hash_fraction(CELL, NUMBERS, HASHES)} < {literal(rate)}")
             self._cuts.append(_cut(self.home(sample, math.ceil(rate * points.n_rows)), layout, round(rate * size)))
 
         def fill(members: pa.Table) -> dict:
-            positions = layout.positions(members)
-            box = {"low": positions.min(axis=0), "high": positions.max(axis=0)}
-            return {PACKED: pack(members.drop_columns([CELL, HASHES])), **box}
+            return {PACKED: pack(members.drop_columns([CELL, HASHES])), **layout.box(members)}
 
-        self.points = PackedCells(_per_cell(self.home(points.frame, points.n_rows), fill, _BOX), may_broadcast=False)
+        filled = _per_cell(self.home(points.frame, points.n_rows), fill, BOX)
+        self.points = PackedCells(filled, may_broadcast=False, rows_per_copy=round(min(sizes, default=points.n_rows)))
 
     @property
     def n_levels(self) -> int:
@@ -64,11 +63,8 @@ class Cells:
         return rows
 
     def near(self, rows: DataFrame, n_rows: int, reach: str) -> DataFrame:
-        """Copy each row to every other smallest cell of its scope that may hold a point within the distance ``reach``.
-
-        ``BOUND`` is the least distance from the row to the box around that cell's points.
-        """
-        routing = {HOME: CELL, CELL: _ancestor(0), REACH: reach, BOUND: "0D"}
+        """Copy each row to every other smallest cell of its scope that may hold a point within ``reach`` of it."""
+        routing = {HOME: CELL, CELL: _ancestor(0), REACH: reach}
         visits = rows.withColumns({name: F.expr(value) for name, value in routing.items()})
         for boxes in self.boxes:
             visits = boxes.apply(self._layout.route, visits, n_rows)
@@ -79,13 +75,13 @@ class Cells:
         """For each level from the top, every parent with the tightest box around the points of each of its children."""
 
         def enclose(children: pa.Table) -> dict:
-            box = {"low": as_matrix(children["low"]).min(axis=0), "high": as_matrix(children["high"]).max(axis=0)}
-            return {PACKED: pack(children.drop_columns(CELL).rename_columns({"child": CELL})), **box}
+            listed = children.drop_columns(CELL).rename_columns({"child": CELL})
+            return {PACKED: pack(listed), **enclosing_box(children)}
 
         levels = [self.points]
         for level in reversed(range(self.n_levels)):
-            children = levels[0].table.selectExpr(f"{_ancestor(level)} AS {CELL}", f"{CELL} AS child", "low", "high")
-            levels.insert(0, PackedCells(_per_cell(children, enclose, _BOX), may_broadcast=True))
+            children = levels[0].table.drop(PACKED).withColumns({"child": F.col(CELL), CELL: F.expr(_ancestor(level))})
+            levels.insert(0, PackedCells(_per_cell(children, enclose, BOX), may_broadcast=True))
         return levels[:-1]
 
 

@@ -10,16 +10,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabknn.functions.sqltext import literal, quote
-from tabknn.functions.values import hash_fraction
-from tabknn.kernels.layout import BOUND, Layout
+from tabknn.kernels.layout import Layout
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS
 from tabknn.kernels.tiles import HITS, RADIUS, TileSearch
+from tabknn.operators.sampling import share_of
 from tabknn.runtime import Measured, concurrently, materialize, measure
 from tabknn.search.cells import Cells
 from tabknn.search.metrics import Metric
@@ -27,8 +28,6 @@ from tabknn.search.packed import n_tasks
 
 NEIGHBOR = "neighbor_"
 
-_CALIBRATION_QUERIES = 2000
-
 
 class NeighborIndex:
     """Rows prepared for any number of neighbor searches.
@@ -43,7 +42,6 @@ class NeighborIndex:
             rows as ``<column>_<function>``.
         scope: an expression over both tables that gives a whole number. A query sees only the rows of its scope.
         tags_are_unique: promises that no two rows share their tags, which saves a shuffle.
-        seed: lays the cells out along random directions. Such an index serves only ``nearest_at_home``.
     """
 
     def __init__(
@@ -54,7 +52,6 @@ class NeighborIndex:
         totals: Sequence[tuple[str, str]] = (),
         scope: str = "0",
         tags_are_unique: bool = False,
-        seed: int | None = None,
     ) -> None:
         self._spark, self._metric, self._formula = rows.sparkSession, metric, metric.formula(rows.schema)
         root_parts = ", ".join(f"string(bigint({part}))" for part in (scope, *metric.must_match))
@@ -69,10 +66,10 @@ class NeighborIndex:
         distinct = encoded if tags_are_unique else encoded.groupBy(*identity).agg(*self._added_up())
         points = measure(distinct.selectExpr("*", self._hashes(identity)))
         self._hit = T.StructType([T.StructField("dist", T.DoubleType()), *(points.frame.schema[n] for n in reported)])
-        self._cells = Cells(points, Layout(self._formula, seed), metric.cell_size_factor if seed is None else 1)
+        self._cells = Cells(points, Layout(self._formula), metric.cell_size_factor)
 
     def nearest(
-        self, queries: DataFrame, k: int, keep: Sequence[str], margin: float = 0.0, radius: str | None = None
+        self, queries: DataFrame | Measured, k: int, keep: Sequence[str], margin: float = 0.0, radius: str | None = None
     ) -> DataFrame:
         """The hits no farther from each query than its ``k``-th nearest row, plus ``margin``. Ties stay.
 
@@ -83,35 +80,19 @@ class NeighborIndex:
         ``neighbor_rank`` is 1 plus the number of rows that are nearer by more than ``margin``, so the hits for any
         smaller k are those with ``neighbor_rank <= k``.
         """
-        _check_k(k)
-        encoded = self._encode(queries, keep, radius)
-        if self._cells.n_levels == 0:
-            found = self._compare(encoded.frame, encoded.n_rows, keep, k, margin)
-        else:
-            found = self._search_around(self._search_home(encoded, k, margin), encoded.n_rows, keep, k, margin)
-        return self._rank(found, encoded.n_rows, keep, k, margin)
+        return self._search(self._encode(queries, keep, radius), k, keep, margin, RADIUS)
 
-    def nearly_nearest(self, queries: DataFrame, k: int, keep: Sequence[str], recall: float) -> DataFrame:
-        """Like ``nearest``, but skips the cells at the edge of each query's radius, which seldom hold a neighbor.
+    def nearly_nearest(self, queries: DataFrame | Measured, k: int, keep: Sequence[str], recall: float) -> DataFrame:
+        """Like ``nearest``, but only the share ``recall`` of each query's ``k`` rows is sure to be the nearest.
 
-        How far to look is measured by an exact search for a fixed number of the queries, such that the share
-        ``recall`` of their true neighbors is found. Every query still gets ``k`` rows if the index has as many.
+        A query looks beyond its own cell only as far as that share of its hits there reaches, and the rest of its list
+        is filled from its own cell. So the recall is a floor for every single query, whatever the data.
         """
-        _check_k(k)
-        if self._cells.n_levels == 0:
-            return self.nearest(queries, k, keep)
-        encoded = self._encode(queries, keep)
-        at_home = self._search_home(encoded, k)
-        n_trial = min(encoded.n_rows, _CALIBRATION_QUERIES)
-        trial = at_home.where(f"{hash_fraction(quote(keep[0]))} * {encoded.n_rows} < {n_trial}")
-        depth = self._depth_for(trial, n_trial, keep[0], k, recall)
-        return self._rank(self._search_around(at_home, encoded.n_rows, keep, k, depth=depth), encoded.n_rows, keep, k)
-
-    def nearest_at_home(self, queries: DataFrame, k: int, keep: Sequence[str]) -> DataFrame:
-        """The unranked nearest hits of each query among the rows of its own cell alone."""
-        _check_k(k)
-        encoded, n_queries, _ = self._encode(queries, keep)
-        return _one_row_per_hit(self._compare(self._cells.home(encoded, n_queries), n_queries, keep, k), keep)
+        if not 0 < recall <= 1:
+            raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
+        n_unsure = share_of(k, 1 - Fraction(str(recall)))
+        reach = f"if({RADIUS} < double('inf'), coalesce(get({HITS}, {k - n_unsure - 1}).dist, {RADIUS}), {RADIUS})"
+        return self._search(self._encode(queries, keep), k, keep, 0.0, reach)
 
     def within(self, queries: DataFrame, radius: float, keep: Sequence[str]) -> DataFrame:
         """One row per query with ``n_rows`` and the totals of all rows no farther than ``radius``, however many."""
@@ -131,12 +112,29 @@ class NeighborIndex:
         hashed = [f"get({CATEGORIES}, {i})" for i, _ in enumerate(self._formula.mismatch_weights)]
         return f"array({', '.join(f'hash({value})' for value in [*hashed, ', '.join(identity)])}) AS {HASHES}"
 
-    def _encode(self, queries: DataFrame, keep: Sequence[str], radius: str | None = None) -> Measured:
-        if not set(self._formula.narrow) <= set(self._metric.formula(queries.schema).narrow):
+    def _encode(self, queries: DataFrame | Measured, keep: Sequence[str], radius: str | None = None) -> Measured:
+        """The queries as the kernels take them. Those that are measured already are not stored again."""
+        rows = queries.frame if isinstance(queries, Measured) else queries
+        if not set(self._formula.narrow) <= set(self._metric.formula(rows.schema).narrow):
             raise TypeError("a feature that is a float in the indexed rows must be a float in the queries too")
         limit = f"coalesce(double({radius or 'NULL'}), double('inf')) AS {RADIUS}"
-        encoded = self._metric.encode(queries, *map(quote, keep), self._root, limit)
-        return measure(encoded.selectExpr("*", self._hashes([quote(keep[0])])))
+        encoded = self._metric.encode(rows, *map(quote, keep), self._root, limit)
+        encoded = encoded.selectExpr("*", self._hashes([quote(keep[0])]))
+        return queries._replace(frame=encoded) if isinstance(queries, Measured) else measure(encoded)
+
+    def _search(self, queries: Measured, k: int, keep: Sequence[str], margin: float, reach: str) -> DataFrame:
+        """The ranked hits at home and within ``reach``, an expression over each query's radius and hits at home."""
+        if k < 1:
+            raise ValueError(f"k must be at least 1, not {k}")
+        if self._cells.n_levels == 0:
+            found = self._compare(queries.frame, queries.n_rows, keep, k, margin)
+        else:
+            at_home = self._search_home(queries, k, margin)
+            leaving = at_home.withColumn(RADIUS, F.expr(reach)).drop(HITS)
+            visits = self._cells.near(leaving, queries.n_rows, f"{RADIUS} + {literal(margin)}")
+            away = self._compare(visits, queries.n_rows, keep, k, margin)
+            found = at_home.selectExpr(*map(quote, away.columns)).union(away)
+        return self._rank(found, queries.n_rows, keep, k, margin)
 
     def _search_home(self, queries: Measured, k: int, margin: float = 0.0) -> DataFrame:
         """The queries with their home cell, the hits found there and the radius that these prove sufficient."""
@@ -148,30 +146,6 @@ class NeighborIndex:
 
         return concurrently(self._spark, [search, lambda: self._cells.boxes])[0]
 
-    def _search_around(
-        self, at_home: DataFrame, n_queries: int, keep: Sequence[str], k: int, margin: float = 0.0, depth: float = 1.0
-    ) -> DataFrame:
-        """The hits at home, and those of the other cells that begin within the share ``depth`` of the radius."""
-        visits = self._cells.near(at_home.drop(HITS), n_queries, f"{RADIUS} * {literal(depth)} + {literal(margin)}")
-        away = self._compare(visits, n_queries, keep, k, margin)
-        return at_home.selectExpr(*map(quote, away.columns)).union(away)
-
-    def _depth_for(self, at_home: DataFrame, n_queries: int, key: str, k: int, recall: float) -> float:
-        """The share of the radius within which the cells begin that hold ``recall`` of the queries' neighbors."""
-        depth = f"coalesce(nanvl(try_divide(greatest({BOUND}, 0D), {RADIUS}), 0D), 1D) AS _depth"
-        visits = self._cells.near(at_home.drop(HITS), n_queries, RADIUS).selectExpr("*", depth)
-        away = self._compare(visits, n_queries, [key, "_depth"], k)
-        found = at_home.selectExpr(quote(key), "0D AS _depth", RADIUS, HITS).union(away)
-        n_up_to = f"sum(n_rows) OVER (PARTITION BY {quote(key)} ORDER BY dist, _depth ROWS UNBOUNDED PRECEDING)"
-        (percent,) = (
-            _one_row_per_hit(found, [key, "_depth"])
-            .selectExpr("ceil(_depth * 100) AS _percent", f"least(n_rows, {k} + n_rows - {n_up_to}) AS _n_needed")
-            .where("_n_needed > 0")
-            .selectExpr(f"coalesce(percentile(_percent, {literal(recall)}, _n_needed), 100D)")
-            .first()
-        )
-        return max(percent, 1) / 100
-
     def _compare(
         self, visits: DataFrame, n_queries: int, carried: Sequence[str], k: int | None, margin: float = 0.0
     ) -> DataFrame:
@@ -197,8 +171,3 @@ class NeighborIndex:
 
 def _one_row_per_hit(found: DataFrame, keep: Sequence[str]) -> DataFrame:
     return found.selectExpr(*map(quote, keep), f"inline({HITS})")
-
-
-def _check_k(k: int) -> None:
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")

@@ -45,13 +45,13 @@ class Metric(ABC):
     def encode(self, rows: DataFrame, *others: str) -> DataFrame:
         """Each row's features as the two arrays ``NUMBERS`` and ``CATEGORIES``, beside the expressions ``others``."""
         numbers, categories = self._arrays()
-        numbers = f"cast({numbers} AS array<double>)"
-        if self.norm == "cosine":
-            to_unit_length = f"total -> transform({numbers}, x -> if(total > 0, x / sqrt(total), 0D))"
-            numbers = f"aggregate({numbers}, 0D, (total, x) -> total + x * x, {to_unit_length})"
+        numbers = f"cast({numbers} AS {self._numbers_type(rows.schema)})"
         categories = f"cast({categories} AS array<string>)"
         return rows.selectExpr(*others, f"{numbers} AS {NUMBERS}", f"{categories} AS {CATEGORIES}")
 
+    def _numbers_type(self, schema: T.StructType) -> str:
+        return "array<double>"
+
     def _check_norm(self) -> None:
         if self.norm not in NORMS:
             raise ValueError(f"norm must be one of {NORMS}, not {self.norm!r}")
@@ -164,7 +164,7 @@ class VectorMetric(Metric):
 
     column: str
     norm: str = "euclidean"
-    cell_size_factor = 4
+    cell_size_factor = 32
 
     def __post_init__(self) -> None:
         self._check_norm()
@@ -189,3 +189,7 @@ class VectorMetric(Metric):
 
     def _arrays(self) -> tuple[str, str]:
         return quote(self.column), "array()"
+
+    def _numbers_type(self, schema: T.StructType) -> str:
+        """Floats are shuffled as they are, at half the bytes, and widened only inside the tasks."""
+        return "array<float>" if isinstance(schema[self.column].dataType.elementType, T.FloatType) else "array<double>"

@@ -32,12 +32,14 @@ class PackedCells:
     """A table with one row per ``CELL``, whose ``PACKED`` column holds a table of bounded size.
 
     With ``may_broadcast`` it is broadcast if its measured size allows. Otherwise it is shuffled together with the
-    rows, and a cell that draws too many of them is copied to several tasks.
+    rows, and a cell that draws too many of them is copied to several tasks, each of which takes at least
+    ``rows_per_copy`` rows, so that the copies of a large cell do not outweigh the rows.
     """
 
-    def __init__(self, table: DataFrame, may_broadcast: bool) -> None:
+    def __init__(self, table: DataFrame, may_broadcast: bool, rows_per_copy: int = 0) -> None:
         self._spark, self._limits = table.sparkSession, Limits.of(table.sparkSession)
         self.table, self.n_cells, self._n_bytes = measure(table)
+        self._rows_per_copy = max(rows_per_copy, self._limits.tile_queries)
         self._shared = None
         if may_broadcast and self._n_bytes <= self._limits.broadcast_bytes:
             self._shared = self._spark.sparkContext.broadcast(dict(self.table.select(CELL, PACKED).collect()))
@@ -56,7 +58,7 @@ class PackedCells:
         """Shuffle rows and packed tables so that each task reads a cell's table first and then rows of that cell."""
         packed, n_rows, limits = self.table.select(CELL, PACKED), most_per_cell, self._limits
         # This many salts are enough even if all rows go to one cell. For a small table that beats counting them.
-        n_salts = max(1, math.ceil(most_per_cell / limits.tile_queries))
+        n_salts = max(1, math.ceil(most_per_cell / self._rows_per_copy))
         must_count = (n_salts - 1) * self._n_bytes > _CHEAP_COPIES * limits.broadcast_bytes
         is_sparse = most_per_cell < self.n_cells
         if must_count or is_sparse:
@@ -67,7 +69,7 @@ class PackedCells:
         tasks = n_tasks(self._spark, n_rows + _ROWS_PER_PACKED_TABLE * min(n_rows, self.n_cells))
         tasks_per_cell = math.ceil(tasks / max(self.n_cells, 1))
         if must_count:
-            rows, packed = salt_hot_keys(rows, packed, [CELL], HASHES, limits.tile_queries)
+            rows, packed = salt_hot_keys(rows, packed, [CELL], HASHES, self._rows_per_copy)
         else:
             tasks_per_cell = max(n_salts, min(tasks_per_cell, n_rows // _ROWS_PER_PACKED_TABLE))
             rows, packed = salt_evenly(rows, packed, HASHES, str(tasks_per_cell))

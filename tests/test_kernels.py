@@ -1,11 +1,13 @@
 """The lower bounds never hide a neighbor, whatever the magnitudes. These tests need no Spark session."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabknn.kernels.layout import BOUND, HOME, REACH, Layout
+from tabknn.kernels.layout import HOME, REACH, Layout, enclosing_box
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, Formula, by_cell, pack
 from tabknn.kernels.tiles import HITS, RADIUS, Points, TileSearch
 
@@ -51,8 +53,8 @@ def all_distances(formula: Formula, cell: pa.RecordBatch, queries: pa.RecordBatc
 
 
 @repeatable
-@given(searches(), st.sampled_from([1, 5, 50]), st.sampled_from([0.0, 1e-9]), st.booleans())
-def test_tile_finds_exactly_the_nearest_points(case, k, margin, radius_is_known):
+@given(searches(), st.sampled_from([1, 5, 50]), st.sampled_from([0.0, 1e-9]), st.booleans(), st.sampled_from([30, 999]))
+def test_tile_finds_exactly_the_nearest_points(case, k, margin, radius_is_known, tile_points):
     formula, cell, queries = case
     dist = all_distances(formula, cell, queries)
     radii = np.sort(dist, axis=1)[:, k - 1] if k <= len(cell) else np.full(len(queries), np.inf)
@@ -60,7 +62,8 @@ def test_tile_finds_exactly_the_nearest_points(case, k, margin, radius_is_known)
         queries = queries.drop_columns(RADIUS).append_column(RADIUS, pa.array(radii))
 
     search = TileSearch(formula, {"n_rows": "sum"}, ["id"], ["id"], k, margin)
-    found = pa.Table.from_batches(by_cell([queries], search, {"0": pack(pa.table(cell))}))
+    with patch("tabknn.kernels.tiles._TILE_POINTS", tile_points):
+        found = pa.Table.from_batches(by_cell([queries], search, {"0": pack(pa.table(cell))}))
     assert found[RADIUS].to_pylist() == radii.tolist()
     for hits, row, radius in zip(found[HITS].to_pylist(), dist, radii):
         assert {hit["id"]: hit["dist"] for hit in hits} == {i: d for i, d in enumerate(row) if d <= radius + margin}
@@ -71,9 +74,9 @@ def test_tile_finds_exactly_the_nearest_points(case, k, margin, radius_is_known)
 def test_routing_reaches_a_box_at_the_distance_of_its_nearest_point(case):
     formula, cell, queries = case
     layout, n = Layout(formula), len(queries)
-    routing = {REACH: all_distances(formula, cell, queries).min(axis=1), HOME: ["elsewhere"] * n, BOUND: [0.0] * n}
-    positions = layout.positions(cell)
-    box = pa.record_batch({CELL: ["0/1"], "low": [positions.min(axis=0)], "high": [positions.max(axis=0)]})
+    routing = {REACH: all_distances(formula, cell, queries).min(axis=1), HOME: ["elsewhere"] * n}
+    halves = pa.Table.from_pylist([layout.box(half) for half in (cell[:1], cell[len(cell) > 1 :])])
+    box = pa.RecordBatch.from_pylist([{CELL: "0/1", **enclosing_box(halves)}])
     routed = layout.route(box, [pa.record_batch(dict(zip(queries.schema.names, queries.columns)) | routing)])
     assert pa.Table.from_batches(routed)[CELL].to_pylist() == ["0/1"] * n
 

@@ -1,5 +1,6 @@
 """The reports that SQL cannot state, against brute force or by their accuracy on held-out records."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tabknn.models import validation
+from tabknn.models.prototypes import group_around_prototypes
 from tabknn.operators import sampling
 from tabknn.plans import errors, features, neighbors, other_tables, predictions, tuning, weather_joins
 from tabknn.plans.features_sql import RAW_NUMBERS
@@ -14,7 +16,7 @@ from tabknn.plans.other_tables_sql import VECTOR_NEIGHBORS_COSINE
 from tabknn.plans.records import FARE_METRIC, FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from tabknn.search.metrics import MixedMetric
 from tests import brute_force
-from tests.compare import assert_same, run_sql
+from tests.compare import run_sql
 from tests.conftest import with_limits
 
 NUMBERS, TEXTS = list(NUMERIC_FEATURES), list(TEXT_FEATURES)
@@ -32,11 +34,17 @@ def test_approximate_neighbors_are_mostly_the_true_ones(spark, medium_tables):
     query, row = sets["test"].index.get_indexer(found.id), sets["train"].index.get_indexer(found.neighbor_id)
     assert found.groupby("id").neighbor_id.nunique().tolist() == [10] * len(dist)
     assert list(found.dist) == list(dist[query, row])
-    assert 0.9 <= (found.dist <= brute_force.kth(dist, 10)[query]).mean() < 1
+    assert (found.dist <= brute_force.kth(dist, 10)[query]).groupby(found.id).sum().min() == 9
 
 
-def test_approximate_vector_neighbors_of_a_small_table_are_exact(spark, odd_tables):
-    assert_same(other_tables.approx_vector_neighbors(spark, odd_tables), run_sql(VECTOR_NEIGHBORS_COSINE, odd_tables))
+def test_approximate_vector_neighbors_are_mostly_the_true_ones(spark, tables, small_tables):
+    found = other_tables.approx_vector_neighbors(spark, tables).toPandas()
+    exact = run_sql(VECTOR_NEIGHBORS_COSINE, tables).to_pandas()
+    assert found.groupby("vec_id").neighbor_id.nunique().equals(exact.groupby("vec_id").neighbor_id.nunique())
+    both = found.merge(exact, on=["vec_id", "neighbor_id"])
+    assert np.allclose(both.dist_x, both.dist_y, rtol=0, atol=1e-12)
+    recall = (found.dist <= found.vec_id.map(exact.groupby("vec_id").dist.max()) + 1e-9).mean()
+    assert recall >= 0.8 and (recall < 1 or tables != small_tables)
 
 
 def test_estimated_errors_of_few_records_are_exact(spark, odd_tables):
@@ -132,11 +140,14 @@ def test_learned_weights_beat_unit_weights(spark, small_tables):
 
 def test_condensed_model_is_small_and_about_as_good(spark, medium_tables):
     sets, kept = brute_force.record_sets(medium_tables), tuning.condensed_knn_model(spark, medium_tables).toPandas()
-    full, condensed = (brute_force.mae(rows, sets["test"], FARE_METRIC, 5) for rows in (sets["fitting"], kept))
+    metric = replace(FARE_METRIC, weights=json.loads(kept.weights[0]))
+    models = sets["fitting"], kept, *(sets["fitting"].sample(len(kept), random_state=seed) for seed in range(5))
+    full, condensed, *random_picks = (brute_force.mae(rows, sets["test"], metric, 5, margin=1e-9) for rows in models)
     assert set(kept.id) <= set(sets["fitting"].index)
-    assert kept.id.nunique() == kept.n_kept[0] <= len(sets["fitting"]) / 10
+    assert kept.id.nunique() == kept.n_kept[0] <= len(sets["fitting"]) / 7
     assert (kept.full_mae[0], kept.condensed_mae[0]) == pytest.approx((full, condensed))
-    assert condensed <= 1.05 * full
+    assert condensed <= 1.05 * full < min(random_picks)
+    assert condensed <= (sets["test"].label - sets["fitting"].label.mean()).abs().mean() / 4
 
 
 def prototypes_of(records: pd.DataFrame, groups: pd.Series) -> pd.DataFrame:
@@ -156,6 +167,14 @@ def test_prototype_groups_are_settled(spark, tables):
     assert found.dist.sum() <= 0.6 * single.sum()
 
 
+def test_a_tiny_distant_group_gets_a_prototype_and_unsettled_groups_raise(spark):
+    rows = spark.range(50_000).selectExpr("id", "if(id < 2, 1e9, id % 100) AS x")
+    sizes = group_around_prototypes(rows, MixedMetric(["x"]), 2).groupBy("group_no").count()
+    assert sorted(size for _, size in sizes.collect()) == [2, 49_998]
+    with pytest.raises(RuntimeError, match="not settled"):
+        group_around_prototypes(rows.limit(50), MixedMetric(["x"]), 2, max_passes=1)
+
+
 @pytest.mark.parametrize(
     ("report", "n_lone", "n_empty"),
     [

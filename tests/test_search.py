@@ -1,5 +1,6 @@
 """The distributed searches against comparing every pair."""
 
+import logging
 from collections import Counter
 from dataclasses import replace
 
@@ -10,14 +11,15 @@ from pyspark.errors import SparkRuntimeException
 
 from tabknn.kernels.layout import Layout
 from tabknn.kernels.rows import CELL, HASHES
-from tabknn.models.knn import KnnClassifier, KnnRegressor
+from tabknn.models.knn import KnnClassifier, KnnRegressor, regress_leave_one_out
 from tabknn.runtime import local_frame, measure
+from tabknn.search import cells
 from tabknn.search.agreement import AgreementIndex
-from tabknn.search.cells import Cells
-from tabknn.search.forest import nearly_top_k_others
+from tabknn.search.hashed import nearly_top_k_others
 from tabknn.search.index import NeighborIndex
-from tabknn.search.lists import all_distances, top_k
+from tabknn.search.lists import all_distances, top_k, top_k_others
 from tabknn.search.metrics import MixedMetric, VectorMetric
+from tabknn.search.packed import PackedCells
 from tests import brute_force
 from tests.conftest import with_limits
 
@@ -95,10 +97,10 @@ def test_a_query_visits_few_of_many_cells(spark):
     session, metric = with_limits(spark, cell_rows=128, cell_fanout=16), MixedMetric(["x", "y"])
     rows = session.range(20_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y")
     points = measure(metric.encode(rows, "id", f"'0' AS {CELL}", f"array(hash(id)) AS {HASHES}"))
-    cells = Cells(points, Layout(metric.formula(rows.schema)))
-    assert cells.n_levels == 2 and cells.points.n_cells > 150
-    assert cells.home(points.frame, 20_000).groupBy(CELL).count().where("count > 256").isEmpty()
-    assert cells.near(points.frame.where("id < 1000"), 1000, reach="0.01D").count() < 2000
+    grid = cells.Cells(points, Layout(metric.formula(rows.schema)))
+    assert grid.n_levels == 2 and grid.points.n_cells > 150
+    assert grid.home(points.frame, 20_000).groupBy(CELL).count().where("count > 256").isEmpty()
+    assert grid.near(points.frame.where("id < 1000"), 1000, reach="0.01D").count() < 2000
 
 
 def test_counting_agrees_with_comparing(either):
@@ -130,6 +132,67 @@ def test_random_partitions_reach_their_recall(spark):
     assert 0.8 <= (found.dist <= brute_force.kth(dist, 5)[found.id] + 1e-9).mean() < 1
 
 
+def test_hashing_compares_far_fewer_than_all_pairs(spark, caplog):
+    def n_pairs(n):
+        vectors = np.random.default_rng(n).normal(size=(n, 32))
+        vectors[: n // 3] = vectors[0]
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "tabknn.search.hashed"):
+            table = local_frame(spark, enumerate(vectors.tolist()), "id long, v array<float>")
+            nearly_top_k_others(table, VectorMetric("v", "cosine"), 5, "id", recall=0.8)
+        return sum(record.args["pairs"] for record in caplog.records if record.name == "tabknn.search.hashed")
+
+    few, many = n_pairs(1000), n_pairs(16_000)
+    assert many < few * 16**1.75 and many < 16_000**2 / 4
+
+
+@pytest.fixture
+def shuffled_rows(monkeypatch):
+    """The numbers of rows that the test's own searches send to the points of their cells."""
+    counts, together, watched = [], PackedCells._together, {}
+
+    def counting(self, rows, most_per_cell):
+        if rows.sparkSession is watched.get("session"):
+            counts.append(rows.count())
+        return together(self, rows, most_per_cell)
+
+    def of(session):
+        watched["session"] = session
+        return counts
+
+    monkeypatch.setattr(PackedCells, "_together", counting)
+    return of
+
+
+def test_a_vector_is_shuffled_once_per_memory_sized_cell(spark, shuffled_rows):
+    session = with_limits(spark, cell_rows=64, cell_bytes=500_000)
+    counts, vectors = shuffled_rows(session), np.random.default_rng(5).standard_normal((4000, 64), "f4").astype(float)
+    table = local_frame(session, enumerate(vectors.tolist()), "id long, v array<float>")
+    found = top_k_others(table, VectorMetric("v"), 1, "id").toPandas().sort_values("id")
+    squares = (vectors**2).sum(axis=1) - 2 * vectors @ vectors.T
+    assert list(found.neighbor_id) == list(np.argpartition(squares, 1, axis=1)[:, 1])
+    assert len(vectors) < sum(counts) <= 5 * len(vectors)
+
+
+def test_unique_texts_fall_together_and_shared_rare_ones_still_count(spark, monkeypatch):
+    n_points, planned = [], cells._planned_sizes
+
+    def counting(points, size_factor):
+        n_points.extend([points.n_rows] * (points.frame.sparkSession is session))
+        return planned(points, size_factor)
+
+    session = spark.newSession()
+    monkeypatch.setattr(cells, "_planned_sizes", counting)
+    rows = ROWS.assign(name=(ROWS.id // (1 + ROWS.id % 3)).astype(str), code=(ROWS.id // 2).astype(str))
+    metric = MixedMetric(["n"], ["color", "name", "code"])
+    found = regress_leave_one_out(session.createDataFrame(rows), metric, 3, "id", "label").toPandas().sort_values("id")
+    dist = brute_force.distances(rows, rows, metric) + np.diag([np.inf] * len(rows))
+    near = dist <= brute_force.kth(dist, 3)[:, None]
+    assert list(found.n_neighbors) == list(near.sum(axis=1)) and list(found.kth_dist) == list(brute_force.kth(dist, 3))
+    assert np.allclose(found.prediction, near @ rows.label / near.sum(axis=1))
+    assert n_points[0] <= 5 * 4 * 2
+
+
 def test_ties_stay_neighbors_but_not_in_lists(spark):
     train = local_frame(spark, [(1, 1, 10), (2, 2, 20), (3, -2, 45), (4, 3, 100)], "id int, x int, label int")
     query, metric = local_frame(spark, [(0, 0)], "id int, x int"), MixedMetric(["x"])
