@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabknn.catalog import reports
-from tabknn.plans import deliveries, probes, records, scoring
+from tabknn.plans import deliveries, monitoring, probes, records, scoring
 from tabknn.plans.evaluation import EvaluationSettings, evaluate_fares
 from tabknn.session import session_builder
 from tabknn.sources.delimited import RIDES, WEATHER, archive_lines, stream_files
@@ -76,6 +76,11 @@ def _serve(spark: SparkSession, args: Namespace) -> DataFrame:
     return answers.read()
 
 
+def _repair_weather(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the readings with their missing measures estimated from similar ones."""
+    return monitoring.repair_readings(spark.read.parquet(args.readings), args.output)
+
+
 def _append_rides(spark: SparkSession, args: Namespace) -> DataFrame:
     """Append arriving ride CSV files to a table."""
     arrivals = stream_files(spark, args.inbox, args.files_per_batch)
@@ -197,6 +202,7 @@ def _parser() -> ArgumentParser:
     for searching in (classify, fit, command(_score, "requests", "rides", "readings", "output")):
         searching.add_argument("--k", type=int, default=scoring.SCORING_K, help="number of neighbors")
     command(_serve, "model", "requests", "output")
+    command(_repair_weather, "readings", "output")
 
     for streaming in (
         command(_append_rides, "inbox", "output"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabknn.functions.sqltext import literal, quote
 from tabknn.functions.values import finite_or_null
+from tabknn.runtime import materialize
 
 # Aggregates are templates in which {x} stands for the column.
 MOMENTS = {
@@ -110,3 +111,53 @@ def mean_pair_terms(left: DataFrame, right: DataFrame, numeric: Sequence[str], t
     unequal = F.expr("1 - try_divide(sum(n_left * n_right), sum(n_left) * sum(n_right)) AS mean_term")
     texts = counts.groupBy("feature").agg(unequal).selectExpr("feature", "'text' AS kind", "mean_term")
     return numbers.selectExpr("feature", "'numeric' AS kind", "mean_term").union(texts).where("mean_term IS NOT NULL")
+
+
+def running_totals(counts: DataFrame, by: Sequence[str], value: str, totals: Sequence[str]) -> DataFrame:
+    """Add ``<total>_up_to`` and ``<total>_total``: a column's sum up to each ``value`` of a group, and over all.
+
+    ``counts`` has one row per non-null group and number. Sums are taken within narrow bands of the value and then
+    across the bands, so that no task sees all values of a group.
+    """
+    keys = ", ".join(map(quote, by))
+    banded = materialize(counts.selectExpr("*", f"rint({quote(value)} * 16) AS _band"))
+    bands = banded.groupBy(*map(quote, by), "_band").agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
+    starts = bands.selectExpr(
+        *map(quote, by),
+        "_band",
+        *(f"sum({name}) OVER (PARTITION BY {keys} ORDER BY _band) - {name} AS {name}_up_to" for name in totals),
+        *(f"sum({name}) OVER (PARTITION BY {keys}) AS {name}_total" for name in totals),
+    )
+    in_band = f"OVER (PARTITION BY {keys}, _band ORDER BY {quote(value)})"
+    completed = {f"{name}_up_to": F.expr(f"{name}_up_to + sum({name}) {in_band}") for name in totals}
+    return banded.join(starts, [*by, "_band"]).withColumns(completed)
+
+
+def drift(known: DataFrame, new: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> DataFrame:
+    """For each feature, how differently it is distributed in two tables, from 0 to 1. No rows if a table is empty.
+
+    The ``drift`` of a number is the largest gap between the two shares at or below any value, and that of a text half
+    the sum of the gaps between the shares of each value. ``n_outside`` counts the new rows beyond the known range, or
+    with an unknown text. Numbers must be finite.
+    """
+    values = [f"{literal(name)}, double({quote(name)}), string(NULL)" for name in numeric]
+    values += [f"{literal(name)}, double(NULL), string({quote(name)})" for name in text]
+    stacked = f"stack({len(values)}, {', '.join(values)}) AS (feature, number, text)"
+    both = known.selectExpr(stacked, "true AS is_known").union(new.selectExpr(stacked, "false"))
+    sides = F.expr("count_if(is_known) AS known"), F.expr("count_if(NOT is_known) AS new")
+    counts = materialize(both.groupBy("feature", "number", "text").agg(*sides))
+
+    def report(rows: DataFrame, kind: str, measure: str, is_outside: str) -> DataFrame:
+        features = rows.where("known_total > 0 AND new_total > 0").groupBy("feature", "known_total", "new_total")
+        found = features.agg(F.expr(f"{measure} AS drift"), F.expr(f"sum(if({is_outside}, new, 0)) AS n_outside"))
+        sizes = "known_total AS n_known", "new_total AS n_new"
+        return found.selectExpr("feature", f"'{kind}' AS kind", *sizes, "least(drift, 1) AS drift", "n_outside")
+
+    numbers = running_totals(counts.where("number IS NOT NULL"), ["feature"], "number", ["known", "new"])
+    largest_gap = "max(abs(known_up_to / known_total - new_up_to / new_total))"
+    texts = counts.where("number IS NULL")
+    sizes = texts.groupBy("feature").agg(F.expr("sum(known) AS known_total"), F.expr("sum(new) AS new_total"))
+    half_of_gaps = "sum(abs(known / known_total - new / new_total)) / 2"
+    return report(numbers, "numeric", largest_gap, "known = 0 AND known_up_to IN (0, known_total)").union(
+        report(texts.join(F.broadcast(sizes), "feature"), "text", half_of_gaps, "known = 0")
+    )

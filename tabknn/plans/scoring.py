@@ -98,10 +98,10 @@ class FareModel:
         """``KnnRegressor.predict`` for trips that have all fourteen features, unscaled."""
         return self._regressor.predict(self._scaled(trips), [self.k], keep)
 
-    def score(self, requests: DataFrame) -> DataFrame:
-        """One answer per ``request_id``, with the columns of ``ANSWER_SCHEMA`` and the request's scaled features.
+    def trips(self, requests: DataFrame) -> DataFrame:
+        """Each ``request_id`` once, with its features and its ``status``.
 
-        ``status`` is ``scored``, or says what was missing: ``no_time``, ``no_weather`` or ``no_model``.
+        That is ``scored``, or says what is missing: ``no_time``, ``no_weather`` or ``no_model``.
         """
         status = f"""CASE
             WHEN time_stamp IS NULL THEN 'no_time'
@@ -109,8 +109,12 @@ class FareModel:
             ELSE '{"scored" if self.n_records else "no_model"}'
         END"""
         trips = self.weather.attach(fill_defaults(_once_each(requests), DEFAULTS), "left")
-        trips = trips.selectExpr("request_id", f"{status} AS status", *FEATURES)
-        trips, _ = concurrently(requests.sparkSession, [partial(materialize, trips), lambda: self._regressor])
+        return trips.selectExpr("request_id", f"{status} AS status", *FEATURES)
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """One answer per ``request_id``, with the columns of ``ANSWER_SCHEMA`` and the request's scaled features."""
+        preparations = [lambda: materialize(self.trips(requests)), lambda: self._regressor]
+        trips, _ = concurrently(requests.sparkSession, preparations)
         fares = self.predict(trips.where("status = 'scored'"), ["request_id"]).selectExpr(
             "request_id", "n_neighbors", "prediction", "low_label AS low_price", "high_label AS high_price"
         )

@@ -7,7 +7,7 @@ from tabknn.plans.records_sql import NUMBERS, RECORDS, RIDE_SECONDS, bucket, fil
 
 _AS_RIDES = "(SELECT DISTINCT *, request_id::VARCHAR AS id, 0::DOUBLE AS price FROM fare_requests)"
 
-_REQUESTS = f"""{RECORDS},
+REQUESTS = f"""{RECORDS},
 requests AS (
     SELECT *, id::BIGINT AS request_id, price AS label
     FROM (SELECT *, {bucket(RIDE_SECONDS)} FROM ({filled_rides(_AS_RIDES)}))
@@ -15,7 +15,7 @@ requests AS (
 complete AS (SELECT * FROM requests WHERE reading_time IS NOT NULL)"""
 
 SCORE_REQUESTS_JOB = f"""
-WITH {_REQUESTS}
+WITH {REQUESTS}
 SELECT request_id,
     CASE WHEN time_stamp IS NULL THEN 'no_time' WHEN reading_time IS NULL THEN 'no_weather'
         WHEN prediction IS NULL THEN 'no_model' ELSE 'scored' END AS status,
@@ -23,7 +23,7 @@ SELECT request_id,
 FROM requests LEFT JOIN {predicted(pairs("complete", "records"), [10])} USING (id)"""
 
 KNN_MODEL_SAVE_AND_SERVE = f"""
-WITH {_REQUESTS}, scaled AS {scaled("complete", "records", "range")}
+WITH {REQUESTS}, scaled AS {scaled("complete", "records", "range")}
 SELECT request_id, n_neighbors, prediction,
     least({", ".join(NUMBERS)}) < 0 OR greatest({", ".join(NUMBERS)}) > 1 AS out_of_range
 FROM scaled JOIN {predicted(pairs("scaled", scaled("records", "records", "range")), [10], 1e-9)} USING (id)"""

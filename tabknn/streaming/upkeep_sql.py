@@ -1,6 +1,17 @@
 """DuckDB SQL for the final results of ``upkeep``, computed in one batch."""
 
-from tabknn.plans.records_sql import LABELED_RECORDS, MEASURES, bucketed_readings, filled, first_readings, floor_div
+from tabknn.plans.neighbors_sql import neighbors, pairs
+from tabknn.plans.records_sql import (
+    LABELED_RECORDS,
+    MEASURES,
+    SUBTRACT_ROWS,
+    bucketed_readings,
+    filled,
+    first_readings,
+    floor_div,
+    records,
+)
+from tabknn.plans.splits_sql import TWO_WAY
 
 STREAM_WEATHER_LOOKUP = f"""
 SELECT * FROM ({first_readings("weather_readings")})
@@ -25,3 +36,8 @@ STREAM_SCALER_STATS = " UNION ALL ".join(
     FROM (SELECT {name}, ({filled(name)})::DOUBLE AS x FROM weather_readings) HAVING count(*) > 0"""
     for name in MEASURES
 )
+
+STREAM_NEIGHBOR_REFRESH = f"""
+WITH {TWO_WAY}, surviving AS (WITH {records(f"({SUBTRACT_ROWS})")} FROM records ANTI JOIN test USING (id))
+SELECT id, neighbor_id, dist, (rank() OVER (PARTITION BY id ORDER BY dist))::INT AS neighbor_rank, neighbor_label
+FROM {neighbors(pairs("test", "surviving"))}"""

@@ -51,8 +51,8 @@ def test_evaluation_follows_its_settings(spark, run, tmp_path, caplog):
     [
         ("list", "k_sweep:Themeanabsolutefareerror"),
         ("prepare {csv} {out}", "|r3-x|3.0|Kite|MONDAY|0|"),
-        ("load {csv} {out}", "|ride|day-1.csv|10|1|false|0|"),
-        ("check {csv} {out}", "|ride|day-1.csv|11|cutshort|field_count|"),
+        ("load {csv} {out}", "|ride|cab_rides/day-1.csv|10|1|false|0|"),
+        ("check {csv} {out}", "|ride|cab_rides/day-1.csv|11|cutshort|field_count|"),
         ("classify {rides} {readings} distance=2.5 day=MONDAY --k 3", "|1|a-1|"),
         ("score {requests} {rides} {readings} {out}", "|1|scored|1|12.5|12.5|12.5|"),
         ("append-rides {csv}/cab_rides {out}", "|day-1.csv|10|10|1|"),

@@ -98,6 +98,13 @@ def test_stream_join_resumes(spark, odd_tables, tmp_path, resumed):
     resumed(lambda: upkeep.RideWeatherStream(spark, str(tmp_path)), both, "joined", upkeep_sql.STREAM_RIDE_WEATHER_JOIN)
 
 
+def test_neighbor_stream_resumes(spark, odd_tables, tmp_path, resumed):
+    streams = (replay(read_table(spark, odd_tables, name)) for name in ("cab_rides", "withdrawn_rides"))
+    fixed = records.load_split(spark, odd_tables)["test"], records.load_weather(spark, odd_tables)
+    both, sql = upkeep.NeighborStream.both(*streams), upkeep_sql.STREAM_NEIGHBOR_REFRESH
+    resumed(lambda: upkeep.NeighborStream(spark, str(tmp_path), *fixed, k=5), both, "neighbors", sql)
+
+
 def test_request_stream_resumes(spark, odd_tables, tmp_path, resumed):
     model, requests = scoring.load_model(spark, odd_tables), replay(read_table(spark, odd_tables, "fare_requests"))
     sql = scoring_sql.SCORE_REQUESTS_JOB

@@ -60,7 +60,7 @@ def test_a_byte_order_mark_makes_its_line_bad_for_every_reader(spark, tmp_path):
 
     rows = scan_files(spark, WEATHER, str(tmp_path), f"{tmp_path}/_aside")
     n_ignored, n_lines = 2, 8
-    assert (rows.count(), read_stored(spark, f"{tmp_path}/_aside").count()) == (n_lines - n_ignored - len(bad), len(bad))
+    assert read_stored(spark, f"{tmp_path}/_aside").count() == len(bad) == n_lines - n_ignored - rows.count()
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
