@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabknn.llm.components import connected_components
 from tabknn.llm.expressions import column
-from tabknn.llm.frames import join_side
+from tabknn.llm.frames import join_side, shuffle_partitions
 from tabknn.llm.kernels.shards import INDEX_SCHEMA, LINK_SCHEMA, index_shard, link_shards
 from tabknn.runtime import materialize, measure
 
@@ -54,14 +54,13 @@ def near_duplicate_vectors(
     sharded = rows.frame.where(is_usable & F.col("vec_id").isNotNull()).selectExpr(
         "size(vector) AS size", f"int(pmod(xxhash64(vec_id), {n_shards})) AS shard", "row", "vec_id", "vector"
     )
-    shards = sharded.repartition(_PARTITIONS_PER_GROUP * n_shards, "size", "shard").groupBy("size", "shard")
+    shards = _spread_groups(sharded, "shard", n_shards)
     index = shards.applyInArrow(lambda shard: index_shard(shard, threshold), INDEX_SCHEMA)
 
     met = index.withColumn("partner", F.expr(f"explode(sequence(0, {n_shards - 1}))"))
     met = met.withColumn("meeting", F.expr(f"least(shard, partner) * {n_shards}L + greatest(shard, partner)"))
-    n_meetings = math.comb(n_shards + 1, 2)
-    met = met.repartition(_PARTITIONS_PER_GROUP * n_meetings, "size", "meeting").groupBy("size", "meeting")
-    links = materialize(met.applyInArrow(lambda pair: link_shards(pair, threshold, min_recall), LINK_SCHEMA))
+    meetings = _spread_groups(met, "meeting", math.comb(n_shards + 1, 2))
+    links = materialize(meetings.applyInArrow(lambda pair: link_shards(pair, threshold, min_recall), LINK_SCHEMA))
 
     counts = links.groupBy("row").agg(F.sum("n_links").alias("n_links"), F.min("recall").alias("audited_recall"))
     groups = join_side(connected_components(links.select("vec_id", "linked_id")).toDF("vec_id", "root"))
@@ -76,3 +75,10 @@ def near_duplicate_vectors(
             "audited_recall",
         )
     )
+
+
+def _spread_groups(rows: DataFrame, key: str, n_groups: int) -> GroupedData:
+    """Groups that take far more time per byte than Spark assumes, and so must not be coalesced into few tasks."""
+    spark = rows.sparkSession
+    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(_PARTITIONS_PER_GROUP * min(n_groups, most), "size", key).groupBy("size", key)
