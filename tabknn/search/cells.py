@@ -24,6 +24,8 @@ from tabknn.search.packed import PackedCells
 
 # With this many sampled points per cell, a cell of twice the planned size is a one in a billion event.
 _SAMPLE_PER_CELL = 64
+# More than twice what one sampled point or one child adds to the packed tables, even if it has a table to itself.
+_PACKING_BYTES = 2048
 
 
 class Cells:
@@ -43,13 +45,15 @@ class Cells:
         for size in sizes:
             rate = min(1.0, _SAMPLE_PER_CELL / size)
             sample = points.frame.where(f"{hash_fraction(CELL, NUMBERS, HASHES)} < {literal(rate)}")
-            self._cuts.append(_cut(self.home(sample, math.ceil(rate * points.n_rows)), layout, round(rate * size)))
+            n_sampled = math.ceil(rate * points.n_rows)
+            cuts = _cut(self.home(sample, n_sampled), layout, round(rate * size))
+            self._cuts.append(PackedCells.shared_if_small(cuts, _PACKING_BYTES * (n_sampled + 1)))
 
         def fill(members: pa.Table) -> dict:
             return {PACKED: pack(members.drop_columns([CELL, HASHES])), **layout.box(members)}
 
         filled = _per_cell(self.home(points.frame, points.n_rows), fill, BOX)
-        self.points = PackedCells(filled, may_broadcast=False, rows_per_copy=round(min(sizes, default=points.n_rows)))
+        self.points = PackedCells(filled, rows_per_copy=round(min(sizes, default=points.n_rows)))
 
     @property
     def n_levels(self) -> int:
@@ -81,7 +85,8 @@ class Cells:
         levels = [self.points]
         for level in reversed(range(self.n_levels)):
             children = levels[0].table.drop(PACKED).withColumns({"child": F.col(CELL), CELL: F.expr(_ancestor(level))})
-            levels.insert(0, PackedCells(_per_cell(children, enclose, BOX), may_broadcast=True))
+            most_bytes = levels[0].n_bytes + _PACKING_BYTES * levels[0].n_cells
+            levels.insert(0, PackedCells.shared_if_small(_per_cell(children, enclose, BOX), most_bytes))
         return levels[:-1]
 
 
@@ -95,10 +100,9 @@ def _planned_sizes(points: Measured, size_factor: int) -> list[float]:
     return [points.n_rows / n_cells ** (level / n_levels) for level in range(1, n_levels + 1)]
 
 
-def _cut(sample: DataFrame, layout: Layout, capacity: int) -> PackedCells:
+def _cut(sample: DataFrame, layout: Layout, capacity: int) -> DataFrame:
     """Each cell with the cuts that part it into children, judging by its sampled points."""
-    cuts = _per_cell(sample, lambda points: {PACKED: pack(layout.cuts(points, capacity))})
-    return PackedCells(cuts, may_broadcast=True)
+    return _per_cell(sample, lambda points: {PACKED: pack(layout.cuts(points, capacity))})
 
 
 def _per_cell(rows: DataFrame, summarize: Callable[[pa.Table], dict], *other_columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tabknn.kernels.rows import CELL, HASHES, PACKED, CellWork, by_cell
 from tabknn.operators.joins import SALT, Lookup, salt_evenly, salt_hot_keys
-from tabknn.runtime import Limits, measure
+from tabknn.runtime import Limits, Measured, measure
 
 _ROWS_PER_TASK = 50_000
 _MOST_TASKS_PER_CORE = 64
@@ -31,18 +31,28 @@ def n_tasks(spark: SparkSession, n_rows: int) -> int:
 class PackedCells:
     """A table with one row per ``CELL``, whose ``PACKED`` column holds a table of bounded size.
 
-    With ``may_broadcast`` it is broadcast if its measured size allows. Otherwise it is shuffled together with the
-    rows, and a cell that draws too many of them is copied to several tasks, each of which takes at least
-    ``rows_per_copy`` rows, so that the copies of a large cell do not outweigh the rows.
+    It is shuffled together with the rows. A cell that draws too many of them is copied to several tasks, each of which
+    takes at least ``rows_per_copy`` rows, so that the copies of a large cell do not outweigh the rows.
     """
 
-    def __init__(self, table: DataFrame, may_broadcast: bool, rows_per_copy: int = 0) -> None:
-        self._spark, self._limits = table.sparkSession, Limits.of(table.sparkSession)
-        self.table, self.n_cells, self._n_bytes = measure(table)
+    def __init__(self, table: DataFrame | Measured, rows_per_copy: int = 0) -> None:
+        self.table, self.n_cells, self.n_bytes = measure(table)
+        self._spark, self._limits = self.table.sparkSession, Limits.of(self.table.sparkSession)
         self._rows_per_copy = max(rows_per_copy, self._limits.tile_queries)
         self._shared = None
-        if may_broadcast and self._n_bytes <= self._limits.broadcast_bytes:
-            self._shared = self._spark.sparkContext.broadcast(dict(self.table.select(CELL, PACKED).collect()))
+
+    @classmethod
+    def shared_if_small(cls, table: DataFrame, most_bytes: int) -> PackedCells:
+        """Cells that are broadcast if their size allows. If the bound ``most_bytes`` shows it, they are not stored."""
+        limit = Limits.of(table.sparkSession).broadcast_bytes
+        if most_bytes > limit:
+            table, _, most_bytes = stored = measure(table)
+            if most_bytes > limit:
+                return cls(stored)
+        tables = dict(table.select(CELL, PACKED).collect())
+        cells = cls(Measured(table, len(tables), most_bytes))
+        cells._shared = table.sparkSession.sparkContext.broadcast(tables)
+        return cells
 
     def apply(
         self, work: CellWork, rows: DataFrame, most_per_cell: int, schema: T.StructType | None = None
@@ -59,7 +69,7 @@ class PackedCells:
         packed, n_rows, limits = self.table.select(CELL, PACKED), most_per_cell, self._limits
         # This many salts are enough even if all rows go to one cell. For a small table that beats counting them.
         n_salts = max(1, math.ceil(most_per_cell / self._rows_per_copy))
-        must_count = (n_salts - 1) * self._n_bytes > _CHEAP_COPIES * limits.broadcast_bytes
+        must_count = (n_salts - 1) * self.n_bytes > _CHEAP_COPIES * limits.broadcast_bytes
         is_sparse = most_per_cell < self.n_cells
         if must_count or is_sparse:
             rows, n_rows, _ = measure(rows)

@@ -127,10 +127,11 @@ def archive_lines(spark: SparkSession, folder: str, paths: list[str] | None = No
     lines = materialize(_named(text, folder, *place, "monotonically_increasing_id() AS _row_no"))
     n_up_to = "sum(_size) OVER (PARTITION BY file_name ORDER BY _path, _offset)"
     marked = spark.read.load(_marked_files(text), "binaryFile", recursiveFileLookup=True)
+    marks = marked.selectExpr("_metadata.file_path AS _path", "0L AS _offset", f"'{_BYTE_ORDER_MARK}' AS _mark")
     splits = (
         lines.groupBy("file_name", "_path", "_offset")
         .agg(F.expr("count(*) AS _size"), F.expr("min(_row_no) AS _first"))
-        .join(marked.selectExpr(place[0], "0L AS _offset", f"'{_BYTE_ORDER_MARK}' AS _mark"), ["_path", "_offset"], "left")
+        .join(marks, ["_path", "_offset"], "left")
         .selectExpr("_path", "_offset", "_first", "_mark", f"{n_up_to} - _size AS _n_before")
     )
     return Lookup(splits, ["_path", "_offset"]).join(lines).selectExpr(
@@ -175,5 +176,6 @@ def _named(text: DataFrame, folder: str, *others: str) -> DataFrame:
     restored = {unquote(uri).rpartition("/piece=~~")[0] for uri in text.inputFiles()} - {""}
     if restored:
         long_names = spark.read.parquet(*(f"{files.escaped(parent)}/{_LONG_NAMES}" for parent in restored)).distinct()
-        lines = Lookup(long_names, ["_label"]).join(lines, "left").withColumn("file_name", F.coalesce("_long_name", "file_name"))
+        lines = Lookup(long_names, ["_label"]).join(lines, "left")
+        lines = lines.withColumn("file_name", F.coalesce("_long_name", "file_name"))
     return lines.drop("_label", "_long_name")

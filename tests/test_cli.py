@@ -55,6 +55,7 @@ def test_evaluation_follows_its_settings(spark, run, tmp_path, caplog):
         ("check {csv} {out}", "|ride|cab_rides/day-1.csv|11|cutshort|field_count|"),
         ("classify {rides} {readings} distance=2.5 day=MONDAY --k 3", "|1|a-1|"),
         ("score {requests} {rides} {readings} {out}", "|1|scored|1|12.5|12.5|12.5|"),
+        ("repair-weather {readings} {out}", "|48.5|0.75|1011.5|0.0|0.5|7.25|0|0|"),
         ("append-rides {csv}/cab_rides {out}", "|day-1.csv|10|10|1|"),
         ("merge-rides {rides} {csv}/cab_rides {out}", "|r3-x|Basic|day-1.csv|inserted|"),
         ("merge-weather {readings} {csv}/weather {out}", "|7.25|kept|"),

@@ -81,6 +81,13 @@ def test_routing_reaches_a_box_at_the_distance_of_its_nearest_point(case):
     assert pa.Table.from_batches(routed)[CELL].to_pylist() == ["0/1"] * n
 
 
+def test_a_box_is_skipped_if_it_lacks_a_value_inside_its_range():
+    layout = Layout(Formula("euclidean", mismatch_weights=[1.0]))
+    box = pa.RecordBatch.from_pylist([{CELL: "0/1", **layout.box(encoded(np.zeros((2, 1)), np.array([[1], [9]])))}])
+    queries = encoded(np.zeros((2, 1)), np.array([[5], [9]]), **{REACH: 0.5, HOME: "elsewhere"})
+    assert pa.Table.from_batches(layout.route(box, [queries]))["id"].to_pylist() == [1]
+
+
 def test_cuts_bound_every_cell_even_if_a_third_of_the_points_coincide():
     random = np.random.default_rng(0)
     numbers = random.normal(size=(3000, 3)) * (np.arange(3000) % 3 > 0)[:, None]

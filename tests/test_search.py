@@ -12,6 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from tabknn.kernels.layout import Layout
 from tabknn.kernels.rows import CELL, HASHES
 from tabknn.models.knn import KnnClassifier, KnnRegressor, regress_leave_one_out
+from tabknn.plans.predictions import knn_classify, knn_regress, knn_regress_scaled
 from tabknn.runtime import local_frame, measure
 from tabknn.search import cells
 from tabknn.search.agreement import AgreementIndex
@@ -164,6 +165,15 @@ def shuffled_rows(monkeypatch):
     return of
 
 
+@pytest.mark.parametrize(("report", "most_visits"), [(knn_regress, 3), (knn_classify, 3), (knn_regress_scaled, 14)])
+def test_a_supplied_record_visits_few_of_over_sixty_cells(spark, medium_tables, shuffled_rows, report, most_visits):
+    session = with_limits(spark, cell_rows=128)
+    counts = shuffled_rows(session)
+    report(session, medium_tables)
+    at_home, elsewhere = counts
+    assert at_home + elsewhere <= most_visits * at_home
+
+
 def test_a_vector_is_shuffled_once_per_memory_sized_cell(spark, shuffled_rows):
     session = with_limits(spark, cell_rows=64, cell_bytes=500_000)
     counts, vectors = shuffled_rows(session), np.random.default_rng(5).standard_normal((4000, 64), "f4").astype(float)
