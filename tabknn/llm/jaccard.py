@@ -4,7 +4,8 @@
 2. Every shingle of the corpus is counted. A text whose prefix holds only shingles of its own has no partner.
 3. The other texts are signed by single rare shingles and by combinations of frequent ones; see ``kernels.prefixes``.
 4. Each text is verified against its likeliest partner, which unites a group of near copies in linear work.
-5. Texts that share a signature but are still in different groups are verified too, so that no link is lost.
+5. Where a signature is still shared by several groups, texts visit the blocks of its other holders and are verified
+   there. So no link is lost, and no pairs are listed.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -24,12 +25,13 @@ from pyspark.sql import functions as F
 from tabknn.llm.components import connected_components
 from tabknn.llm.expressions import column
 from tabknn.llm.frames import ids_and_texts, join_side, unused_name, with_facts
-from tabknn.llm.kernels import prefixes, shingles
+from tabknn.llm.kernels import prefixes, probing, shingles
 from tabknn.runtime import materialize
 
-# The bytes of text whose shingles one task counts, and the holders of a signature that one task pairs with a text.
+# The bytes of text whose shingles one task counts.
 _RANGE_BYTES = 16 << 20
-_LANE_TEXTS = 256
+# The shingles of a block of hosts, in which a short text counts as many as the second number.
+_BLOCK_SHINGLES, _LEAST_SHINGLES = 1 << 19, 256
 
 
 @dataclass(frozen=True)
@@ -145,27 +147,40 @@ class JaccardJoin:
 
         groups = join_side(connected_components(first).toDF("doc_id", "group"))
         grouped = postings.join(groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-        return first.union(self._verified(self._pairs_across(grouped), sets))
+        return first.union(self._links_across(grouped, signed))
 
-    def _pairs_across(self, postings: DataFrame) -> DataFrame:
-        """The pairs in different groups that share a signature whose reach is enough for both.
+    def _links_across(self, postings: DataFrame, signed: DataFrame) -> DataFrame:
+        """The links between groups that share a signature.
 
-        Only holders outside a signature's largest group look for partners, and a signature with many holders is split
-        into lanes. A large group of near copies thus costs no pairs of its own and lands in no single task.
+        The holders of such signatures are dealt into blocks of bounded size, those of one signature into as few as
+        they fill. Only holders outside a signature's largest group go visiting, and once per block, not per partner.
         """
         shares = postings.groupBy("signature", "group").count().groupBy("signature")
-        buckets = shares.agg(
-            F.max_by("group", F.struct("count", "group")).alias("largest"),
-            F.ceil(F.sum("count") / _LANE_TEXTS).alias("n_lanes"),
-            F.count("*").alias("n_groups"),
+        largest = F.max_by("group", F.struct("count", "group")).alias("largest")
+        buckets = shares.agg(largest, F.sum("count").alias("n"), F.count("*").alias("n_groups")).where("n_groups > 1")
+        mixed = materialize(postings.join(join_side(buckets.drop("n_groups")), "signature"))
+
+        weight = F.expr(f"greatest(max(size), {_LEAST_SHINGLES}) / {_BLOCK_SHINGLES} AS weight")
+        holders = materialize(mixed.groupBy("doc_id", "group").agg(weight, F.expr("max(struct(n, signature)) AS top")))
+        (n_blocks,) = holders.selectExpr("coalesce(ceil(sum(weight)), 1)").first()
+        lane = "pmod(xxhash64(doc_id), ceil(4 * top.n * weight))"
+        hosts = holders.selectExpr("doc_id", "group", f"pmod(xxhash64(top.signature, {lane}), {n_blocks}) AS block")
+
+        offers = mixed.join(join_side(hosts.drop("group")), "doc_id").groupBy("signature", "block")
+        offers = offers.agg(
+            F.expr("max(reach) AS best_reach"),
+            F.expr("min(size) AS least_size"),
+            F.expr("min(group) AS lowest_group"),
+            F.expr("bool_or(group = largest) AS has_largest"),
         )
-        mixed = materialize(postings.join(join_side(buckets.where("n_groups > 1").drop("n_groups")), "signature"))
-        seekers = mixed.where("group != largest").withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))"))
-        holders = mixed.withColumn("lane", F.expr("pmod(xxhash64(doc_id), n_lanes)"))
-        pairs = seekers.alias("x").join(holders.alias("y"), ["signature", "lane"])
-        pairs = pairs.where("y.group = y.largest OR y.group < x.group")
-        reach = F.least("x.reach", "y.reach")
-        return pairs.where(self._suffices(reach, "x.size", "y.size")).select("x.doc_id", "y.doc_id")
+        guests = mixed.where("group != largest").join(join_side(offers), "signature")
+        is_promising = self._suffices(F.least("reach", "best_reach"), "size", "least_size")
+        guests = guests.where("has_largest OR lowest_group < group").where(is_promising)
+
+        seats = hosts.selectExpr("doc_id", "group", "2 * block AS seat")
+        seats = seats.union(guests.selectExpr("doc_id", "group", "2 * block + 1").distinct())
+        seated = signed.join(join_side(seats), "doc_id").repartition(F.expr("seat div 2")).sortWithinPartitions("seat")
+        return seated.mapInArrow(partial(probing.link_blocks, threshold=self._fraction), "a bigint, b bigint")
 
     def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The similar ones among pairs of ids. Only the sets that some pair names are shuffled."""

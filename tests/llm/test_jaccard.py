@@ -41,7 +41,7 @@ def awkward_rows():
 @pytest.mark.parametrize(("limits", "class_limits"), [("spark", (16, 4096)), ("tight", (1, 3))])
 def test_groups_are_those_of_all_pairs(request, monkeypatch, limits, class_limits):
     monkeypatch.setattr("tabknn.llm.jaccard._RANGE_BYTES", 100_000)
-    monkeypatch.setattr("tabknn.llm.jaccard._LANE_TEXTS", 4)
+    monkeypatch.setattr("tabknn.llm.jaccard._BLOCK_SHINGLES", 2000)
     session, rows = request.getfixturevalue(limits).newSession(), awkward_rows()
     session.conf.set("spark.tabknn.broadcast_bytes", 0 if limits == "tight" else 1 << 20)
     found = JaccardJoin(class_limits=class_limits).components(documents(session, rows, "digest", "first_id", "n"))
@@ -63,6 +63,12 @@ def test_one_row_of_a_large_group_stays_and_its_pairs_are_not_listed(spark, monk
     assert sum(n_pairs) < len(rows)
 
 
+def test_a_crowd_of_half_similar_texts_loses_no_link(spark):
+    draw, lines = random.Random(4), [prose(n, 20 + 10 * n) for n in range(6)]
+    rows = [(n, edited(" ".join(sorted(draw.sample(lines, draw.randint(1, 5)))), 2, n)) for n in range(500)]
+    assert Counter(map(tuple, JaccardJoin().components(documents(spark, rows)).collect())) == expected(rows)
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.integers(1, 300), st.floats(0, 1), st.integers(0, 2**32), st.sampled_from(["1/2", "3/4", "9/10"]))
 def test_barely_similar_sets_share_a_signature_that_reaches_their_overlap(overlap, share, seed, threshold):
