@@ -32,6 +32,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], most_bytes: int = BLOCK_BYTES
     for batch in batches:
         for rows in slices(pc.binary_length(batch["text"]).to_numpy(), most_bytes):
             yield batch[rows]
+            # Arrow's allocator would otherwise keep the peak of every block for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tabknn.llm.kernels.arrays import BLOCK_BYTES, binaries, bytes_of, offsets_of, spans, text_blocks
+from tabknn.llm.kernels.arrays import binaries, bytes_of, offsets_of, spans, text_blocks
 
 # How byte-level BPE splits a text before it merges bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,7 +109,7 @@ def cut_pieces(
 ) -> Iterator[pa.RecordBatch]:
     """The pieces of the ids of each (``doc_id``, ``text``), all but the first of which are full."""
     encoder = None
-    for block in text_blocks(batches, 2 * BLOCK_BYTES):
+    for block in text_blocks(batches):
         encoder = encoder or Encoder(definition)
         ids, offsets = encoder.encode(block["text"])
         ids, lengths = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False), np.diff(offsets) + 1
