@@ -42,7 +42,7 @@ def vector_neighbors_manhattan(spark: SparkSession, data_dir: str, k: int = 5) -
     return _vector_neighbors(spark, data_dir, "manhattan", k)
 
 
-def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.8) -> DataFrame:
+def approx_vector_neighbors(spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.83) -> DataFrame:
     """Like ``vector_neighbors_cosine`` for large tables: a true neighbor is found with the chance ``recall``."""
     vectors, metric = _usable_vectors(spark, data_dir, "cosine")
     return nearly_top_k_others(vectors, metric, k, "vec_id", recall).withColumnRenamed("neighbor_vec_id", "neighbor_id")
