@@ -70,8 +70,7 @@ class JaccardJoin:
         screened = self._screened(originals.drop("first_id"), _total_bytes(rows))
         screened = materialize(screened.dropDuplicates(["digest"]))
         hopeful = join_side(screened.where("may_link").select(*key))
-        # Stored, because a repeated task must find its rows in the same order.
-        candidates = materialize(texts.join(hopeful, key, "left_semi").select("doc_id", "text").distinct())
+        candidates = texts.join(hopeful, key, "left_semi").distinct()
         signed = materialize(self._signed(candidates, _total_bytes(rows.join(hopeful, key, "left_semi"))))
 
         sizes = join_side(screened.selectExpr("digest", "doc_id AS first_id", "n_shingles"))
@@ -124,7 +123,8 @@ class JaccardJoin:
         """What each block of texts concludes from its description and the counts of its shingles among all of them."""
         n_words, n_ranges = self.shingle_words, math.ceil((n_bytes + 1) / _RANGE_BYTES)
         ask = partial(shingles.ask, n_words=n_words, n_ranges=n_ranges, describe=describe)
-        asked = texts.mapInArrow(ask, shingles.PACKET_SCHEMA)
+        # Sorted, so that a task which is repeated after a loss forms the same blocks again.
+        asked = texts.sortWithinPartitions("doc_id", "digest").mapInArrow(ask, shingles.PACKET_SCHEMA)
         answered = asked.groupBy("range").applyInArrow(lambda packets: shingles.answer(packets), shingles.PACKET_SCHEMA)
         return answered.groupBy("block").applyInArrow(lambda packets: conclude(shingles.gather(packets)), schema)
 

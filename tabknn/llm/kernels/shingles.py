@@ -140,7 +140,7 @@ def gather(packets: pa.Table) -> Answers:
     is_header = pc.is_valid(packets["header"])
     headers, answers = packets.filter(is_header), packets.filter(pc.invert(is_header)).sort_by("range")
     if len(headers) != 1 or len(answers) != headers["n_ranges"][0].as_py():
-        raise RuntimeError("a repeated task read its texts in another order; store them before joining them")
+        raise RuntimeError("a repeated task has read other texts; store them before joining them")
     header = pa.ipc.open_stream(headers["header"][0].as_buffer()).read_all()
     n_surprises = np.bincount(_unpacked(answers["holders"], np.uint16)[0], minlength=len(header))
     return Answers(header, _unpacked(answers["counts"], np.uint16)[0], header["n_alone"].to_numpy() - n_surprises)
