@@ -73,7 +73,7 @@ class JaccardJoin:
         candidates = texts.join(hopeful, key, "left_semi").distinct()
         signed = materialize(self._signed(candidates, _total_bytes(rows.join(hopeful, key, "left_semi"))))
 
-        sizes = join_side(screened.selectExpr("digest", "doc_id AS first_id", "n_shingles"))
+        sizes = screened.selectExpr("digest", "doc_id AS first_id", "n_shingles")
         sized = materialize(rows.join(sizes, "digest").select("doc_id", "first_id", "n_shingles"))
         copies = sized.where("n_shingles > 0").select("doc_id", "first_id")
         groups = join_side(connected_components(self._links(signed).union(copies)).toDF("doc_id", "root"))
