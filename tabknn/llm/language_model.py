@@ -32,9 +32,9 @@ Batches = Iterable[pa.RecordBatch]
 
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
-# The transitions that one task learns from, and the bytes of words that it spells at a time.
 _TASK_TRANSITIONS = 2_000_000
-_SPELLED_BYTES = 1 << 20
+# The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
+_TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 3 << 20
 _N_VECTOR_PARTS = 64
 
 
@@ -110,7 +110,8 @@ class LanguageModel:
         table_bits, counts, mixer, frequent = self.table_bits, self.counts, self.mixer, self.frequent_words
 
         def score_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-            return (_score(block, table_bits, counts.value, mixer, frequent.value) for block in text_blocks(batches))
+            for block in text_blocks(batches, _TEXT_BYTES):
+                yield _score(block, table_bits, counts.value, mixer, frequent.value)
 
         scored = ids_and_texts(docs, id_column, text_column).mapInArrow(score_blocks, _SCORED_SCHEMA)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -128,7 +129,7 @@ class LanguageModel:
 
 
 def _count_transitions(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, _TEXT_BYTES):
         (words, word, following), numbers = transitions_of(tokenize(block["text"]))
         counted = {"word": words.take(word), "following": following.astype(np.int16), "n": np.bincount(numbers)}
         yield pa.record_batch(counted)
