@@ -45,7 +45,7 @@ def salt_hot_keys(
     """Like ``salt_evenly``, with just enough salts for each key that none gets much over ``rows_per_task`` rows."""
     key_hash, hot = F.xxhash64(*keys), hot_keys(rows, keys, rows_per_task)
     if hot.n_rows == 0:
-        return salt_evenly(rows, table, spread_by, "1")
+        return salt_evenly(rows, table, "0", "1")
     sides = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
     counted = (side.join(F.broadcast(hot.frame), "_key_hash", "left") for side in sides)
     rows, table = salt_evenly(*counted, spread_by, "coalesce(_n_salts, 1)")
