@@ -13,6 +13,7 @@ from tabknn.runtime import Limits, measure
 
 # What a row costs in a broadcast hash table besides its values, in bytes.
 _ROW_OVERHEAD = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -20,6 +21,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session send texts to Python in batches of a few megabytes, unless its owner has chosen a size.
+
+    Spark's default is nine times that, and both the JVM and the worker hold several copies of a batch off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def ids_and_texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Just the ``doc_id`` and the ``text`` of each row, which is never null."""
     return docs.select(column(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))

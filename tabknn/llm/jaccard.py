@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabknn.llm.components import connected_components
 from tabknn.llm.expressions import column
-from tabknn.llm.frames import ids_and_texts, join_side, unused_name, with_facts
+from tabknn.llm.frames import ids_and_texts, join_side, prefer_small_batches, unused_name, with_facts
 from tabknn.llm.kernels import prefixes, probing, shingles
 from tabknn.runtime import materialize
 
@@ -60,6 +60,7 @@ class JaccardJoin:
 
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its ``n_shingles`` and, as ``component_id``, the lowest id that its links reach."""
+        prefer_small_batches(docs.sparkSession)
         texts = ids_and_texts(docs, self.id_column, self.text_column).withColumn("digest", F.unhex(F.md5("text")))
         key = ["digest", "doc_id"]
         rows = materialize(texts.select(*key, F.octet_length("text").alias("n_bytes")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabknn.llm.bin_plan import Bins, plan_bins
-from tabknn.llm.frames import ids_and_texts, join_side
+from tabknn.llm.frames import ids_and_texts, join_side, prefer_small_batches
 from tabknn.llm.kernels.encoding import cut_pieces
 from tabknn.runtime import local_frame, materialize
 
@@ -37,6 +37,7 @@ def tokenize_pieces(
     Args:
         tokenizer_path: a ``tokenizers`` file on the submitting machine; by default the one in ``$TOKENIZER_DIR``.
     """
+    prefer_small_batches(docs.sparkSession)
     path = Path(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     return ids_and_texts(docs, id_column, text_column).mapInArrow(

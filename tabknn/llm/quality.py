@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm.expressions import text_of
+from tabknn.llm.frames import prefer_small_batches
 from tabknn.llm.kernels import pu_learning
 from tabknn.llm.kernels.arrays import text_blocks
 from tabknn.llm.kernels.pu_learning import Examples, PuModel
@@ -42,6 +43,7 @@ class QualityClassifier:
             sample_rows: the most texts of each table that are learned from. They are picked by their hashes, so the
                 model does not depend on the partitioning, and a text counts once however many copies it has.
         """
+        prefer_small_batches(unlabelled.sparkSession)
         text = text_of(text_column).alias("text")
         samples = (_sample(rows.select(text), sample_rows) for rows in (trusted, unlabelled))
         return cls(pu_learning.fit(*samples, prior))
