@@ -71,7 +71,7 @@ class Block(NamedTuple):
 
 
 class _Flattener(HTMLParser):
-    """Collects the blocks. An element that is never closed ends with the one around it."""
+    """Collects the blocks. An unclosed element ends with the one around it, and a paragraph with the next block."""
 
     def __init__(self) -> None:
         super().__init__()
@@ -80,10 +80,12 @@ class _Flattener(HTMLParser):
         self._runs: list[tuple[str, Place]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "a" or tag in ("p", "li") and self._open[-1].tag == tag:
+        if tag == "a" or tag == self._open[-1].tag == "li":
             self.handle_endtag(tag)
         if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].is_unseen:
             self.end_block()
+            if tag not in _VOID:
+                self.handle_endtag("p")
         if tag not in _VOID:
             self._open.append(_entered(self._open[-1], tag, dict(attrs)))
             self._n_open[tag] += 1

@@ -50,14 +50,14 @@ def style_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     # Sorted by text, then word, then place, equal words of a text stand together and each text keeps its stretch.
     text = np.repeat(np.arange(len(texts)), n_words + 1)
-    ordered = np.sort((text * len(words) + codes) << 32 | np.arange(len(codes)))
-    distance = np.diff(ordered, prepend=-1 << 32)
+    places, place_bits = np.arange(len(codes)), (len(codes) + max(_ECHO_DISTANCES)).bit_length()
+    ordered = np.sort((text * len(words) + codes) << place_bits | places)
+    distance = np.diff(ordered, prepend=-1 << place_bits)
     marks += [distance <= most for most in _ECHO_DISTANCES]
-    runs = run_starts(ordered >> 32)
+    runs = run_starts(ordered >> place_bits)
     repeats = np.maximum.reduceat(np.diff(runs, append=len(codes)), np.searchsorted(runs, offsets[:-1])) - 1
 
     triples = scramble(codes.astype(np.int64) << 42 ^ np.roll(codes, 1).astype(np.int64) << 21 ^ np.roll(codes, 2))
-    places = np.arange(len(codes))
     triples = np.where(places - offsets[text] < 2, places, (triples >> np.uint64(16)).astype(np.int64))
     marks.append(np.diff(np.sort(text << 48 | triples), prepend=-1) == 0)
 

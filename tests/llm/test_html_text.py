@@ -32,6 +32,7 @@ PAGES = {
     "<p hidden>no</p><p style='display: none'>no</p><p><i>open": "Fish & chips! <b> café \U0001f600 unbroken next open",
     "<article><p>See <a href='/'>the whole report</a> for more.</p></article>": "See the whole report for more.",
     f"<article>{'<div>' * 20_000}{FIRST}{f'<p>{SECOND}' * 3000}": " ".join([FIRST, *[SECOND] * 3000]),
+    f"<article><p class='ad'><b>Buy now<p><b>{FIRST}<div class='ad'><p>Buy</p> now</div></article>": FIRST,
     f"<nav>{LINKS}</nav>": "",
     "": "",
 }

@@ -51,6 +51,11 @@ def test_measures_of_a_text_do_not_depend_on_its_neighbors():
     assert n_words[0] == 6 and list(shares[0, -8:] * 6) == [6, 0, 1, 0, 3, 3, 1, 2]
 
 
+def test_a_block_of_many_short_texts_with_distinct_words():
+    shares, _ = style_features(pa.array([" ".join(f"w{n:05}{end}" for end in "abcdefghijka") for n in range(16_000)]))
+    assert (shares == shares[0]).all()
+
+
 @pytest.mark.parametrize("prior", [0.2, 0.9])
 def test_the_prior_is_estimated_from_overlapping_scores(prior):
     random = np.random.default_rng(1)
