@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabknn.llm.expressions import column
 from tabknn.llm.jaccard import JaccardJoin
 from tabknn.llm.line_dedup import dedup_lines
 from tabknn.llm.mixing import Mix, cyclic_weights, document_sizes
@@ -25,8 +24,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five documents share to one of them. Every document stays, even if it is emptied."""
-    cleaned = dedup_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-    return cleaned.select(*map(column, docs.columns))
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return cleaned.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
