@@ -13,7 +13,7 @@ from tabknn.runtime import materialize
 from tabknn.sources.tables import read_table
 from tests.compare import check_report, run_sql
 from tests.llm import test_jaccard, test_line_dedup, test_packing, test_secret_scan
-from tests.llm.corpora import words
+from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
 
 def table(name, folder, key):
@@ -77,3 +77,23 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, small_tables):
     assert set(mixed) < set(unique) and 1 < max(Counter(mixed).values()) <= 3
     tokens = Counter(doc_id for doc_id, text in mixed for _ in [*test_packing.true_ids(text), 2])
     assert dict(frames[-1].groupBy("doc_id").sum("length").collect()) == tokens
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_odd_rows_and_none(spark, small_tables, name, stage):
+    rows = [*enumerate([*ODD_TEXTS, prose(1, 20_000)]), (50, prose(2, 60)), (50, prose(2, 60)), (None, prose(3, 60))]
+    clashing = "score", "quality", "n_lines", "digest", "component_id", "size", "copies", "length", "given"
+    docs = documents(spark, rows, *clashing).selectExpr("*", "string(NULL) AS source", "bigint(NULL) AS n_chars")
+    result = stage(spark, docs, small_tables)
+    if name == "best_fit_packing":
+        assert result.where("piece = 0").count() == len(rows)
+    else:
+        kept = result.select("doc_id", "text", *clashing).collect()
+        assert result.dtypes == docs.dtypes and {row[2:] for row in kept} == {("extra",) * len(clashing)}
+        dropped = Counter(rows) - Counter(row[:2] for row in kept)
+        assert len(kept) == len(rows) - dropped.total()
+        if name == "quality_classifier":
+            assert {text for _, text in rows if not words(text)} <= {text for _, text in dropped} <= set(ODD_TEXTS)
+        else:
+            assert dropped == ({(50, prose(2, 60)): 1} if name == "jaccard_near_dedup" else {})
+    assert stage(spark, docs.limit(0), small_tables).collect() == []
