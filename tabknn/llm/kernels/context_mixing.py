@@ -1,12 +1,12 @@
-"""A context-mixing model of text, computed for a block of texts or of counted word transitions at a time.
+"""A context-mixing model of text, computed for a block of texts or of counted words at a time.
 
 A text is its tokens, each followed by a space, and each byte is a few binary decisions under a fixed prefix code.
 Four predictors look up how a decision went before in a hashed context. A set of weights, gated by how much the two
 widest contexts have seen, mixes their log odds, and an adaptive map refines the result.
 
-The first byte of a word is predicted from the word before it, and the other bytes from the word's own start. A text's
-cost is therefore a sum over its transitions, a word with the first byte of the next, and equal transitions, like equal
-starts of words, are worked out once and weighted.
+The first byte of a token is predicted from the end of the word before it, and the other bytes from the word's own
+start. A text's cost is therefore a sum over its words and its *openings*, the last four bytes of a word together with
+the first of the next. Equal openings, like equal starts of words, are worked out once and weighted.
 """
 
 from __future__ import annotations
@@ -58,14 +58,6 @@ def _prefix_code() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _CODE_OFFSETS, _CODE_NODES, _CODE_BITS = _prefix_code()
 
 
-class Transitions(NamedTuple):
-    """Pairs of a word, by its place in ``words``, and the next token's first byte. The empty word starts a text."""
-
-    words: pa.Array
-    word: np.ndarray
-    following: np.ndarray
-
-
 class Events(NamedTuple):
     """Bytes to predict, with a row of table slots for each predictor and a mark on those that open a word."""
 
@@ -78,63 +70,60 @@ class Events(NamedTuple):
         return Events(self.slots[:, rows], self.byte[rows], self.opens[rows])
 
 
-def transitions_of(tokens: Tokens) -> tuple[Transitions, np.ndarray]:
-    """A block's distinct transitions, and that of each token. A text's end token stands for its start."""
+def openings_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct openings as integers, and each token's place among them. A text opens after an empty word."""
     data, offsets = bytes_of(tokens.words)
-    initials = np.where(np.diff(offsets) > 0, np.append(data, 0)[offsets[:-1]], _SPACE).astype(np.uint8)
-    first_bytes = initials[tokens.codes]
-    following = np.roll(first_bytes, -1)
-    following[tokens.offsets[1:] - 1] = first_bytes[tokens.offsets[:-1]]
-    numbers, distinct = pd.factorize(tokens.codes.astype(np.int64) << 8 | following)
-    return Transitions(tokens.words, distinct >> 8, distinct.astype(np.uint8)), numbers
+    lengths = np.diff(offsets)
+    initials = np.where(lengths > 0, np.append(data, 0)[offsets[:-1]], _SPACE)
+    endings = _last_bytes(data, offsets[1:], lengths)
+    numbers, distinct = pd.factorize(np.roll(endings[tokens.codes], 1) << 8 | initials[tokens.codes], size_hint=1024)
+    return distinct, numbers
 
 
 class Spelling:
-    """The distinct events of some transitions: one that opens the next word for each, then those inside the words."""
+    """The distinct events of some openings and words: one for each opening, then those inside the words."""
 
-    def __init__(self, transitions: Transitions, table_bits: int) -> None:
-        data, self._offsets = bytes_of(transitions.words)
-        lengths, ends = np.diff(self._offsets), self._offsets[1:]
+    def __init__(self, openings: np.ndarray, words: pa.Array, table_bits: int) -> None:
+        data, self._offsets = bytes_of(words)
+        lengths, self._n_openings = np.diff(self._offsets), len(openings)
         position = spans(np.zeros_like(lengths), lengths)
         totals = running_hashes(data, position)
         start_hashes = totals[1:] - np.repeat(totals[self._offsets[:-1]], lengths)
         next_bytes = np.roll(data, -1)
-        next_bytes[ends[lengths > 0] - 1] = _SPACE
+        next_bytes[self._offsets[1:][lengths > 0] - 1] = _SPACE
         self._inner, distinct = pd.factorize(start_hashes ^ next_bytes)
         place = np.empty(len(distinct), np.int64)
         place[self._inner] = np.arange(len(data))
 
-        padded = np.concatenate([np.zeros(8, np.uint8), data])
-        windows = np.ndarray(len(data) + 1, ">i8", padded, strides=1)
-
-        def recent(end: np.ndarray, available: np.ndarray) -> np.ndarray:
-            """Up to four bytes of a word before a position, the latest lowest."""
-            return windows[end].astype(np.int64) & ((1 << 8 * np.minimum(available, 4)) - 1)
-
-        def slots(kind: int, *contexts: np.ndarray) -> np.ndarray:
-            salted = (context.astype(np.uint64) ^ np.uint64((kind + 2 * n) << 60) for n, context in enumerate(contexts))
-            return np.stack([(scramble(context) >> np.uint64(64 - table_bits)).astype(np.int32) for context in salted])
-
-        last, ending = recent(place + 1, position[place] + 1), recent(ends, lengths)
-        depth = np.minimum(position[place], 15) << 48
-        inner = slots(0, last & 0xFF | depth, last & 0xFFFFFF, last | depth, start_hashes[place])
-        opening = slots(1, ending & 0, ending & 0xFFFF, ending, np.diff(totals[self._offsets]))
-        self._word = transitions.word
+        last, depth = _last_bytes(data, place + 1, position[place] + 1), np.minimum(position[place], 15) << 48
+        ending = openings >> 8
+        contexts = (
+            (ending & 0, last & 0xFF | depth),
+            (ending & 0xFFFF, last & 0xFFFFFF),
+            (ending & 0xFFFFFF, last | depth),
+            (ending, start_hashes[place].view(np.int64)),
+        )
+        salted = (np.concatenate([~before, inside]) ^ n << 56 for n, (before, inside) in enumerate(contexts))
         self.events = Events(
-            np.concatenate([opening[:, self._word], inner], axis=1),
-            np.concatenate([transitions.following, next_bytes[place]]),
-            np.arange(len(self._word) + len(place)) < len(self._word),
+            np.stack([(scramble(context) >> np.uint64(64 - table_bits)).astype(np.int32) for context in salted]),
+            np.concatenate([openings.astype(np.uint8), next_bytes[place]]),
+            np.arange(len(openings) + len(place)) < len(openings),
         )
 
-    def spread(self, counts: np.ndarray) -> np.ndarray:
-        """How often each event occurs, if the transitions occur so often."""
-        per_word = np.bincount(self._word, counts, len(self._offsets) - 1)
-        return np.concatenate([counts, np.bincount(self._inner, np.repeat(per_word, np.diff(self._offsets)))])
+    def spread(self, per_opening: np.ndarray, per_word: np.ndarray) -> np.ndarray:
+        """How often each event occurs, if the openings and the words occur so often."""
+        return np.concatenate([per_opening, np.bincount(self._inner, np.repeat(per_word, np.diff(self._offsets)))])
+
+    def collect(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The costs of the openings and of the words, from those of the events."""
+        per_opening, inner = np.split(costs, [self._n_openings])
+        return per_opening, run_sums(inner[self._inner], self._offsets)
+
 
-    def collect(self, costs: np.ndarray) -> np.ndarray:
-        """The cost of each transition, from that of each event."""
-        opening, inner = np.split(costs, [len(self._word)])
-        return opening + run_sums(inner[self._inner], self._offsets)[self._word]
+def _last_bytes(data: np.ndarray, ends: np.ndarray, available: np.ndarray) -> np.ndarray:
+    """Up to four bytes before each end as one integer, the latest lowest."""
+    windows = np.ndarray(len(data) + 1, ">u4", np.concatenate([np.zeros(4, np.uint8), data]), strides=1)
+    return windows[ends].astype(np.int64) & ((1 << 8 * np.minimum(available, 4)) - 1)
 
 
 def empty_counts(table_bits: int) -> np.ndarray:

@@ -1,9 +1,9 @@
 """Scores texts under a context-mixing language model, and under a unigram model as a baseline.
 
-Training takes all training texts. Their word transitions are counted by a shuffle. From those counts the tasks fill
-the hashed bit predictors, whose tables are added up, and then each runs an online mixer over its share; the mixers are
-averaged. The model has a fixed size and is broadcast. The vocabulary has none: only its most frequent words are
-broadcast, and the others are joined. See ``kernels.context_mixing`` for the model itself.
+Training takes all training texts. Their words and the joints between them are counted by a shuffle. From those
+counts the tasks fill the hashed bit predictors, whose tables are added up, and then each runs an online mixer over its
+share; the mixers are averaged. The model has a fixed size and is broadcast. The vocabulary has none: only its most
+frequent words are broadcast, and the others are joined. See ``kernels.context_mixing`` for the model itself.
 """
 
 from __future__ import annotations
@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm.expressions import text_of
-from tabknn.llm.frames import ids_and_texts
+from tabknn.llm.frames import ids_and_texts, prefer_small_batches
 from tabknn.llm.kernels import context_mixing
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
-from tabknn.llm.kernels.context_mixing import Events, Mixer, Spelling, Transitions, transitions_of
+from tabknn.llm.kernels.context_mixing import Events, Mixer, Spelling, openings_of
 from tabknn.llm.kernels.tokens import tokenize
 from tabknn.runtime import materialize, measure
 
@@ -32,9 +32,9 @@ Batches = Iterable[pa.RecordBatch]
 
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
-_TASK_TRANSITIONS = 2_000_000
+_COUNTS_PER_TASK = 1_000_000
 # The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
-_TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 3 << 20
+_TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
 _N_VECTOR_PARTS = 64
 
 
@@ -69,11 +69,12 @@ class LanguageModel:
             table_bits: the predictors share ``2 ** table_bits`` slots of 8 bytes. More slots mean fewer collisions.
             broadcast_words: the most words of the vocabulary that are broadcast. It does not change any result.
         """
+        prefer_small_batches(docs.sparkSession)
         context = docs.sparkSession.sparkContext
         texts = docs.select(text_of(text_column).alias("text"))
-        counted = texts.mapInArrow(_count_transitions, "word string, following smallint, n bigint")
-        stored = measure(counted.groupBy("word", "following").agg(F.sum("n").alias("n")))
-        shares = stored.frame.coalesce(max(context.defaultParallelism, stored.n_rows // _TASK_TRANSITIONS))
+        counted = texts.mapInArrow(_count_block_by_block, "word string, opening bigint, n bigint")
+        stored = measure(counted.groupBy("word", "opening").agg(F.sum("n").alias("n")))
+        shares = stored.frame.coalesce(max(context.defaultParallelism, stored.n_rows // _COUNTS_PER_TASK))
 
         def fill(batches: Batches) -> np.ndarray:
             table = context_mixing.empty_counts(table_bits)
@@ -91,7 +92,7 @@ class LanguageModel:
 
         mixer = Mixer.from_evidence(_sum_over_tasks(shares, adapt))
 
-        vocabulary = materialize(stored.frame.groupBy("word").agg(F.sum("n").alias("n")))
+        vocabulary = stored.frame.where("word IS NOT NULL").drop("opening")
         octave = F.length(F.bin("n"))
         octaves = sorted(vocabulary.groupBy(octave).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
         n_above = accumulate(n_words for _, n_words, _ in octaves)
@@ -128,22 +129,24 @@ class LanguageModel:
         )
 
 
-def _count_transitions(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Rows that count either a ``word`` or an ``opening``."""
     for block in text_blocks(batches, _TEXT_BYTES):
-        (words, word, following), numbers = transitions_of(tokenize(block["text"]))
-        counted = {"word": words.take(word), "following": following.astype(np.int16), "n": np.bincount(numbers)}
-        yield pa.record_batch(counted)
+        words, codes, _ = tokens = tokenize(block["text"])
+        openings, numbers = openings_of(tokens)
+        no_openings, no_words = pa.nulls(len(words), pa.int64()), pa.nulls(len(openings), words.type)
+        yield pa.record_batch({"word": words, "opening": no_openings, "n": np.bincount(codes)})
+        yield pa.record_batch({"word": no_words, "opening": openings, "n": np.bincount(numbers)})
 
 
 def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events, np.ndarray]]:
-    """The events of counted transitions. Small batches are joined, since more words have more starts in common."""
+    """The events of counted words and openings. Batches are joined, since more words have more starts in common."""
 
     def spelled(rows: pa.RecordBatch) -> Iterator[tuple[Events, np.ndarray]]:
-        for part in slices(pc.binary_length(rows["word"]).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
-            coded = rows["word"][part].dictionary_encode()
-            following = rows["following"][part].to_numpy().astype(np.uint8)
-            spelling = Spelling(Transitions(coded.dictionary, coded.indices.to_numpy(), following), table_bits)
-            yield spelling.events, spelling.spread(rows["n"][part].to_numpy())
+        for part in slices(pc.binary_length(rows["word"]).fill_null(0).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
+            openings, words = (rows[part].select([name, "n"]).drop_null() for name in ("opening", "word"))
+            spelling = Spelling(openings["opening"].to_numpy(), words["word"], table_bits)
+            yield spelling.events, spelling.spread(openings["n"].to_numpy(), words["n"].to_numpy())
 
     waiting = []
     for batch in batches:
@@ -184,9 +187,9 @@ def _score(
 ) -> pa.RecordBatch:
     """A block's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
     words, codes, offsets = tokens = tokenize(block["text"])
-    transitions, numbers = transitions_of(tokens)
-    spelling = Spelling(transitions, table_bits)
-    bits = spelling.collect(mixer.costs(counts, spelling.events))
+    openings, numbers = openings_of(tokens)
+    spelling = Spelling(openings, words, table_bits)
+    opening_bits, word_bits = spelling.collect(mixer.costs(counts, spelling.events))
 
     places = pc.index_in(frequent["word"], words)
     seen = np.zeros(len(words))
@@ -199,7 +202,7 @@ def _score(
             "doc_id": block["doc_id"],
             "n_tokens": np.diff(offsets),
             "n_bytes": run_sums(pc.binary_length(words).to_numpy()[codes] + 1, offsets),
-            "bits": run_sums(bits[numbers], offsets),
+            "bits": run_sums(opening_bits[numbers] + word_bits[codes], offsets),
             "n_known": np.diff(offsets - rare_offsets),
             "gain": run_sums(gains, offsets),
             "rare": pa.ListArray.from_arrays(rare_offsets, words.take(codes[rare])),

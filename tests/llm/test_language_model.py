@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabknn.llm.kernels.context_mixing import Mixer, Spelling, Transitions
+from tabknn.llm.kernels.context_mixing import Mixer, Spelling
 from tabknn.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
@@ -58,11 +58,11 @@ def test_learned_weights_beat_the_starting_ones(spark, model):
     assert scores(spark, model, held_out) > scores(spark, replace(model, mixer=Mixer()), held_out)
 
 
-@pytest.mark.parametrize("word", ["", "the", "unheard-of"])
-def test_the_chances_of_all_next_bytes_add_up_to_one(model, word):
-    every_byte = Transitions(pa.array([word]), np.zeros(256, int), np.arange(256, dtype=np.uint8))
-    spelling = Spelling(every_byte, model.table_bits)
-    assert np.exp2(-model.mixer.costs(model.counts.value, spelling.events)[:256]).sum() == pytest.approx(1, abs=1e-4)
+@pytest.mark.parametrize("ending", [b"", b"the", b"#?!@"])
+def test_the_chances_of_all_next_bytes_add_up_to_one(model, ending):
+    openings = int.from_bytes(ending) << 8 | np.arange(256)
+    events = Spelling(openings, pa.array([], pa.string()), model.table_bits).events
+    assert np.exp2(-model.mixer.costs(model.counts.value, events)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_no_training_text(spark):
