@@ -25,8 +25,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that five documents share to one of them. Every document stays, even if it is emptied."""
     cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("given")))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cleaned.select(*(changed.get(name, F.col("given")[name]).alias(name) for name in docs.columns))
+    columns = {name: F.col("given")[name] for name in docs.columns}
+    for name, shortened in {"text": F.col("text"), "n_chars": F.length("text")}.items():
+        if name in columns:
+            columns[name] = F.when(F.col("n_dropped") > 0, shortened).otherwise(columns[name])
+    return cleaned.select(*columns.values()).toDF(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
