@@ -28,9 +28,9 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A restored file is written in pieces, each in a folder "piece=<label>.<piece number>". The label is the escaped file
-# name or, where that would be too long for a folder, a hash of it, which a hidden table beside the pieces explains.
+# name or, where that could be too long for a folder, a hash of it, which a hidden table beside the pieces explains.
 _PIECE_PATH = r"/piece=([^/]*)\.[0-9]+/part-[^/]*$"
-_LONGEST_LABEL = 200
+_LONGEST_PLAIN_NAME = 70
 _LONG_NAMES = "_long_names/table"
 _LINES_PER_PIECE = 1_000_000
 
@@ -144,7 +144,7 @@ def archive_lines(spark: SparkSession, folder: str, paths: list[str] | None = No
 def restore_files(archive: DataFrame, folder: str) -> None:
     """Write archived lines out unchanged, into a new folder that ``read_lines`` reads like the original files."""
     escaped_name = "translate(replace(url_encode(file_name), '*', '%2A'), '%', '~')"
-    is_long = f"length({escaped_name}) > {_LONGEST_LABEL}"
+    is_long = f"octet_length(file_name) > {_LONGEST_PLAIN_NAME}"
     label = f"if({is_long}, concat('~~', sha2(file_name, 256)), {escaped_name})"
     piece_no = f"lpad(abs(line_no div {_LINES_PER_PIECE}), 13, '0')"
     pieces = (
