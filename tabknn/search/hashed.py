@@ -2,7 +2,7 @@
 
 The vectors are hashed into about as many buckets as the root of their number, over and over, and each is compared only
 with its bucketmates. Every vector stops asking on its own: once a neighbor as near as its k-th so far would have turned
-up with the wanted chance. Among vectors without any structure the pairs compared grow with the power 1.6 of the rows.
+up with the wanted chance. Among vectors without any structure the pairs compared grow with the power 1.7 of the rows.
 """
 
 from __future__ import annotations
