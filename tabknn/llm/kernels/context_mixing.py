@@ -2,7 +2,7 @@
 
 A text is its tokens, each followed by a space, and each byte is a few binary decisions under a fixed prefix code.
 Four predictors look up how a decision went before in a hashed context. A set of weights, gated by how much the two
-widest contexts have seen, mixes their log odds, and an adaptive map refines the result.
+widest contexts have seen and whether it always went one way, mixes their log odds, and an adaptive map refines that.
 
 The first byte of a token is predicted from the end of the word before it, and the other bytes from the word's own
 start. A text's cost is therefore a sum over its words and its *openings*, the last four bytes of a word together with
@@ -31,7 +31,7 @@ _COMMON_BYTES = b" etnaiorshdlcu\xc3mgfpwby,.vkzqjx"
 _PSEUDO_COUNT = np.float32(0.25)
 # A context's confidence level is the logarithm to base 4 of its count.
 _N_LEVELS = 8
-_N_GATES = 2 * _N_LEVELS**2
+_N_GATES = 2 * (2 * _N_LEVELS) ** 2
 _LARGEST_LOG_ODDS = 15
 _N_MAP_CELLS = 2 * 256 * (2 * _LARGEST_LOG_ODDS + 1)
 # How much evidence the starting weights and map count for, and how much of all evidence is kept after each update.
@@ -223,6 +223,7 @@ class Mixer:
             if n >= N_PREDICTORS - 2:
                 exponent = ((zeros + ones + 3).view(np.int32) >> 23) - 127
                 gate = gate * _N_LEVELS + np.minimum(exponent >> 1, _N_LEVELS - 1)
+                gate = 2 * gate + (np.minimum(zeros, ones) < 1)
         mixed = sum(weights.take(gate) * row for weights, row in zip(self.weights.T.astype(np.float32), inputs))
         mixed = mixed.clip(-_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS)
         cell = (mixed + (_LARGEST_LOG_ODDS + 0.5)).astype(np.int64) << 9 | opens << 8 | nodes

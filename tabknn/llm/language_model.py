@@ -2,8 +2,9 @@
 
 Training takes all training texts. Their words and the joints between them are counted by a shuffle. From those
 counts the tasks fill the hashed bit predictors, whose tables are added up, and then each runs an online mixer over its
-share; the mixers are averaged. The model has a fixed size and is broadcast. The vocabulary has none: only its most
-frequent words are broadcast, and the others are joined. See ``kernels.context_mixing`` for the model itself.
+share; the mixers are averaged. A second pass counts all pairs of words for the match model. The model has a fixed size
+and is broadcast. The vocabulary has none: only its most frequent words are broadcast, and the others are joined. See
+``kernels.context_mixing`` and ``kernels.matching`` for the model itself.
 """
 
 from __future__ import annotations
@@ -17,22 +18,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabknn.llm.expressions import text_of
 from tabknn.llm.frames import ids_and_texts, prefer_small_batches
-from tabknn.llm.kernels import context_mixing
+from tabknn.llm.kernels import context_mixing, matching
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
 from tabknn.llm.kernels.context_mixing import Events, Mixer, Spelling, openings_of
-from tabknn.llm.kernels.tokens import tokenize
+from tabknn.llm.kernels.matching import Followers
+from tabknn.llm.kernels.tokens import Tokens, tokenize
 from tabknn.runtime import materialize, measure
 
 Batches = Iterable[pa.RecordBatch]
 
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
-_COUNTS_PER_TASK = 1_000_000
+_COUNTS_PER_TASK, _PAIRS_PER_TASK = 1_000_000, 2_000_000
+# Several parts of the pairs meet in each task, which evens out what hashing deals to it.
+_PARTS_PER_TASK = 8
 # The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
 _TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
 _N_VECTOR_PARTS = 64
@@ -54,6 +58,7 @@ class LanguageModel:
     table_bits: int
     counts: Broadcast[np.ndarray]
     mixer: Mixer
+    followers: Broadcast[Followers]
     vocabulary: DataFrame
     frequent_words: Broadcast[pa.Table]
     n_tokens: int
@@ -66,7 +71,8 @@ class LanguageModel:
         """Learn from every row, repeated ones as often as they occur.
 
         Args:
-            table_bits: the predictors share ``2 ** table_bits`` slots of 8 bytes. More slots mean fewer collisions.
+            table_bits: the predictors share ``2 ** table_bits`` slots of 8 bytes, and the match model takes about half
+                as much again. More slots mean fewer collisions.
             broadcast_words: the most words of the vocabulary that are broadcast. It does not change any result.
         """
         prefer_small_batches(docs.sparkSession)
@@ -99,7 +105,12 @@ class LanguageModel:
         fitting = [row[0] for row, n_words in zip(octaves, n_above) if n_words <= broadcast_words]
         frequent = vocabulary.where(octave.isin(fitting) & (F.octet_length("word") <= _LONGEST_FREQUENT_WORD))
         n_words, n_tokens = (sum(row[place] for row in octaves) for place in (1, 2))
-        return cls(table_bits, counts, mixer, vocabulary, context.broadcast(frequent.toArrow()), n_tokens, n_words)
+        frequent_words = context.broadcast(frequent.toArrow())
+
+        n_slots = max(2**table_bits // 8, 1)
+        totals = _sum_over_tasks(shares.where("word IS NOT NULL"), lambda rows: matching.slot_totals(rows, n_slots))
+        followers = context.broadcast(Followers.of(_commonest_pairs(texts, n_slots, n_tokens).toArrow(), totals))
+        return cls(table_bits, counts, mixer, followers, vocabulary, frequent_words, n_tokens, n_words)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row for each input row, whether its id is null, repeated or neither. Equal texts score alike.
@@ -108,11 +119,14 @@ class LanguageModel:
         probability under word counts that are all raised by a half), ``score`` (that under the mixing model) and
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
-        table_bits, counts, mixer, frequent = self.table_bits, self.counts, self.mixer, self.frequent_words
+        table_bits, counts, mixer = self.table_bits, self.counts, self.mixer
+        followers, frequent = self.followers, self.frequent_words
 
         def score_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, _TEXT_BYTES):
-                yield _score(block, table_bits, counts.value, mixer, frequent.value)
+                tokens = tokenize(block["text"])
+                bits = followers.value.costs(tokens, _spelled_bits(tokens, table_bits, counts.value, mixer))
+                yield _text_totals(block["doc_id"], tokens, bits, frequent.value)
 
         scored = ids_and_texts(docs, id_column, text_column).mapInArrow(score_blocks, _SCORED_SCHEMA)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -158,6 +172,20 @@ def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events
         yield from spelled(pa.concat_batches(waiting))
 
 
+def _commonest_pairs(texts: DataFrame, n_slots: int, n_tokens: int) -> DataFrame:
+    """The few words that most often follow each hashed word, with their count and ``rank``."""
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // _PAIRS_PER_TASK)
+
+    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _TEXT_BYTES):
+            yield matching.packed_pairs(tokenize(block["text"]), n_slots, _PARTS_PER_TASK * n_tasks)
+
+    parts = texts.mapInArrow(pack, matching.PACKED_SCHEMA).repartition(n_tasks, "part")
+    pairs = parts.mapInArrow(lambda batches: matching.repeated_pairs(batches, n_slots), matching.PAIR_SCHEMA)
+    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("n"), "follower")))
+    return ranked.where(F.col("rank") <= matching.N_FOLLOWERS).withColumn("rank", F.col("rank") - 1)
+
+
 def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray]) -> np.ndarray:
     """The sum of a vector of fixed size from each partition. Parts of the vectors are added up by a shuffle."""
     nothing = vector_of([])
@@ -182,15 +210,17 @@ def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray])
     return np.concatenate([np.frombuffer(numbers, kind) for _, numbers in sums]) if sums else nothing
 
 
-def _score(
-    block: pa.RecordBatch, table_bits: int, counts: np.ndarray, mixer: Mixer, frequent: pa.Table
-) -> pa.RecordBatch:
-    """A block's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
-    words, codes, offsets = tokens = tokenize(block["text"])
+def _spelled_bits(tokens: Tokens, table_bits: int, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
+    """The bits that each token takes under the mixed bit predictors."""
     openings, numbers = openings_of(tokens)
-    spelling = Spelling(openings, words, table_bits)
+    spelling = Spelling(openings, tokens.words, table_bits)
     opening_bits, word_bits = spelling.collect(mixer.costs(counts, spelling.events))
+    return opening_bits[numbers] + word_bits[tokens.codes]
+
 
+def _text_totals(doc_ids: pa.Array, tokens: Tokens, bits: np.ndarray, frequent: pa.Table) -> pa.RecordBatch:
+    """Each text's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
+    words, codes, offsets = tokens
     places = pc.index_in(frequent["word"], words)
     seen = np.zeros(len(words))
     seen[places.drop_null().to_numpy()] = frequent["n"].filter(places.is_valid()).to_numpy()
@@ -199,10 +229,10 @@ def _score(
     rare_offsets = np.searchsorted(rare, offsets)
     return pa.record_batch(
         {
-            "doc_id": block["doc_id"],
+            "doc_id": doc_ids,
             "n_tokens": np.diff(offsets),
             "n_bytes": run_sums(pc.binary_length(words).to_numpy()[codes] + 1, offsets),
-            "bits": run_sums(opening_bits[numbers] + word_bits[codes], offsets),
+            "bits": run_sums(bits, offsets),
             "n_known": np.diff(offsets - rare_offsets),
             "gain": run_sums(gains, offsets),
             "rare": pa.ListArray.from_arrays(rare_offsets, words.take(codes[rare])),

@@ -4,12 +4,14 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tabknn.llm.kernels.context_mixing import Mixer, Spelling
+from tabknn.llm.kernels.tokens import tokenize
 from tabknn.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
@@ -65,6 +67,33 @@ def test_the_chances_of_all_next_bytes_add_up_to_one(model, ending):
     assert np.exp2(-model.mixer.costs(model.counts.value, events)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def chances_after(model, start, vocabulary):
+    """The match model's chance of each word after a start, if all are equally cheap to spell."""
+    tokens = tokenize(pa.array([f"{start} {word}" for word in vocabulary]))
+    bits = model.followers.value.costs(tokens, np.full(len(tokens.codes), math.log2(len(vocabulary))))
+    return np.exp2(-bits[tokens.offsets[:-1] + len(start.split())])
+
+
+@pytest.mark.parametrize("start", ["", "the quick", "ba de ba ba"])
+def test_the_chances_of_all_next_words_add_up_to_one(model, start):
+    vocabulary = sorted({token for text in TRAINING for token in [*words(text), ""]})
+    assert chances_after(model, start, vocabulary).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_match_model_agrees_with_plain_counting(spark):
+    followers = {"one": 9, "two": 7, "three": 5, "four": 3, "five": 2, "six": 1}
+    texts = [f"go {word} stop" for word, n in followers.items() for _ in range(n)]
+    fitted = LanguageModel.fit(documents(spark, enumerate(texts)), table_bits=18)
+    pairs = Counter(pair for text in texts for pair in pairwise(text.split()))
+    vocabulary = [*followers, "go", "stop", ""]
+    for start in ("go", "six", "five five two go"):
+        seen = Counter({word: pairs[start.split()[-1], word] for word in vocabulary})
+        recalled = Counter({word: (n - 1) / (seen.total() + 1) for word, n in seen.most_common(4) if n})
+        share = (1 - recalled.total()) / (len(start.split()) + 1000)
+        expected = [recalled[word] + share * (words(start).count(word) + 1000 / len(vocabulary)) for word in vocabulary]
+        assert list(chances_after(fitted, start, vocabulary)) == pytest.approx(expected)
+
+
 def test_no_training_text(spark):
     blank = LanguageModel.fit(documents(spark, []), table_bits=8)
     assert blank.score(documents(spark, [])).collect() == []

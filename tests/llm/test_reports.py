@@ -1,6 +1,7 @@
 """The corpus reports and the pipeline on the supplied tables."""
 
 import html
+import os
 import re
 import zlib
 from collections import Counter
@@ -37,6 +38,13 @@ def test_language_model_learns_only_from_its_folds(spark, small_tables):
     assert found.bits_per_byte[found.held_out].median() < 3
 
 
+def test_language_model_beats_word_counts_on_held_out_texts(spark):
+    found = report(queries.language_model_scores, spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    held_out = found[found.held_out]
+    assert held_out.score.sum() > 0.97 * held_out.base_score.sum()
+    assert (held_out.score > held_out.base_score).mean() > 2 / 3
+
+
 def test_quality_verdicts_match_the_held_out_labels(spark, medium_tables):
     labels = table("labels", medium_tables, "doc_id")
     found = report(queries.quality_scores, spark, medium_tables).join(labels, how="inner")
