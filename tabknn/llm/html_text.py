@@ -15,7 +15,7 @@ from tabknn.llm.kernels.pages import describe, flatten
 from tabknn.llm.kernels.tree import Split, decide, grow
 from tabknn.llm.labelled_pages import labelled_pages
 
-_DEPTH = 8
+_DEPTH = 12
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,14 @@
 
 Word counts and link densities are the features of Kohlschütter et al., "Boilerplate detection using shallow text
 features" (2010). They cannot tell a one-word paragraph from a menu or a long comment from an article, so a few marks of
-where a block stands are added.
+where a block stands and of its stock phrases are added.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ FEATURES = (
     "in_margin",
     "in_article",
     "page_has_article",
+    "reads_like_notice",
+    "precedes_headline",
 )
 
 # HTML elements that do not end a block, that have no content, and whose content is not shown as text.
@@ -49,6 +52,19 @@ _ARTICLE_RANKS = {"main": 2, "article": 3}
 _STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
+# Headings of comments and teasers, and stock phrases of notices and adverts, in English, German, French and Spanish.
+_MARGIN_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments|leave a (?:comment|reply)|related (?:articles|posts|stories)|kommentare"
+    r"|ähnliche artikel|commentaires|à lire aussi|comentarios|artículos relacionados)[\d\W]*",
+    re.IGNORECASE,
+)
+_NOTICE_PHRASES = (
+    "©,advertisement,sponsored,newsletter,use cookies,uses cookies,privacy policy,all rights reserved,"
+    "verwendet cookies,datenschutzerklärung,alle rechte vorbehalten,utilise des cookies,politique de confidentialité,"
+    "tous droits réservés,utiliza cookies,política de privacidad,todos los derechos reservados"
+).split(",")
+_LONGEST_NOTICE = 60
 
 
 class Place(NamedTuple):
@@ -59,6 +75,7 @@ class Place(NamedTuple):
     in_link: bool = False
     in_margin: bool = False
     rank: int = 0
+    heading: int = 0
 
 
 class Block(NamedTuple):
@@ -120,7 +137,8 @@ def _entered(outer: Place, tag: str, attrs: dict[str, str | None]) -> Place:
         in_margin = False
     rank = max(outer.rank, _ARTICLE_RANKS.get(tag, 0), int(not names.isdisjoint(_ARTICLE_NAMES)))
     in_link = outer.in_link or tag == "a" and "href" in attrs
-    return Place(tag, outer.is_unseen or is_hidden or tag in _UNSEEN, in_link, in_margin, rank)
+    heading = _HEADING_LEVELS.get(tag, outer.heading if tag in _INLINE else 0)
+    return Place(tag, outer.is_unseen or is_hidden or tag in _UNSEEN, in_link, in_margin, rank, heading)
 
 
 def flatten(html: str) -> list[Block]:
@@ -135,10 +153,28 @@ def flatten(html: str) -> list[Block]:
 
 def describe(blocks: list[Block]) -> np.ndarray:
     """A row of ``FEATURES`` for each block. The article is what the page marks as such most surely, if anything."""
-    top = max((block.place.rank for block in blocks if not block.place.in_margin), default=0)
+    inner = {n: block.place for n, block in enumerate(blocks) if not block.place.in_margin}
+    top = max((place.rank for place in inner.values()), default=0)
+    headline = next((n for n, place in inner.items() if place.heading == 1), 0)
     sizes = [(0, 0.0), *((block.n_words, block.link_density) for block in blocks), (0, 0.0)]
-    rows = [
-        (*sizes[n + 1], *sizes[n], *sizes[n + 2], place.in_margin, place.rank >= top > 0, top > 0)
-        for n, (*_, place) in enumerate(blocks)
-    ]
+    rows = []
+    for n, (block, in_margin) in enumerate(zip(blocks, _margins(blocks))):
+        marks = in_margin, block.place.rank >= top > 0, top > 0, _reads_like_notice(block), n < headline
+        rows.append((*sizes[n + 1], *sizes[n], *sizes[n + 2], *marks))
     return np.array(rows, float).reshape(-1, len(FEATURES))
+
+
+def _margins(blocks: list[Block]) -> Iterator[bool]:
+    """Whether each block is in a margin: by its elements, or by a heading such as "Comments" up to the next as high."""
+    opening = None
+    for text, _, _, place in blocks:
+        if opening and (0 < place.heading <= opening.heading or place.rank > opening.rank):
+            opening = None
+        if not opening and place.heading > 1 and not place.in_margin and _MARGIN_HEADING.fullmatch(text):
+            opening = place
+        yield place.in_margin or opening is not None
+
+
+def _reads_like_notice(block: Block) -> bool:
+    text = block.text.lower() if block.n_words <= _LONGEST_NOTICE else ""
+    return any(phrase in text for phrase in _NOTICE_PHRASES)

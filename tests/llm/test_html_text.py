@@ -33,6 +33,12 @@ PAGES = {
     "<article><p>See <a href='/'>the whole report</a> for more.</p></article>": "See the whole report for more.",
     f"<article>{'<div>' * 20_000}{FIRST}{f'<p>{SECOND}' * 3000}": " ".join([FIRST, *[SECOND] * 3000]),
     f"<article><p class='ad'><b>Buy now<p><b>{FIRST}<div class='ad'><p>Buy</p> now</div></article>": FIRST,
+    f"<div>This site uses cookies. {prose(4, 30)}</div>{LINKS}<div>{STORY}</div><h3><span>2 comments</span></h3>"
+    f"<h4>A reader</h4><p>{CHATTER}</p><p>{prose(5, 40)}</p>": STORY_TEXT,
+    f"<p>{CHATTER}</p>{STORY}<div>Sponsored: {prose(6, 25)}</div><p>{prose(7, 30)} All rights reserved.": STORY_TEXT,
+    f"<article>{STORY}<h2>Related posts</h2><p>{CHATTER}</p><h2>Terms</h2><p>© Site. All rights reserved.</p>"
+    "</article>": f"{STORY_TEXT} Terms © Site. All rights reserved.",
+    f"<h2>Comments</h2>{LINKS}<article><p>{FIRST}</p></article>": FIRST,
     f"<nav>{LINKS}</nav>": "",
     "": "",
 }
