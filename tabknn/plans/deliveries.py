@@ -13,16 +13,7 @@ from tabknn.operators.joins import Lookup
 from tabknn.plans.records import RECORD_COLUMNS, RIDE_CLOCK, WeatherLookup, build_records
 from tabknn.runtime import concurrently, materialize, work_folder
 from tabknn.sources import files
-from tabknn.sources.delimited import (
-    QUARANTINE_SCHEMA,
-    RIDES,
-    WEATHER,
-    CsvLayout,
-    bad_lines,
-    good_rows,
-    read_lines,
-    restore_files,
-)
+from tabknn.sources.delimited import QUARANTINE_SCHEMA, RIDES, WEATHER, CsvLayout, good_rows, read_lines, restore_files
 from tabknn.sources.store import StoredTable, write_stored
 from tabknn.sources.tables import read_table
 
@@ -58,7 +49,8 @@ class Inbox:
         self._spark = spark
         self.paths = {layout: files.named_with(spark, folder, word) for layout, word in _INBOX_WORDS.items()}
         lines = concurrently(spark, [partial(read_lines, spark, folder, paths) for paths in self.paths.values()])
-        self.judged = {layout: layout.judge(own) for layout, own in zip(self.paths, lines)}
+        self._lines = dict(zip(self.paths, lines))
+        self.judged = {layout: layout.judge(own) for layout, own in self._lines.items()}
 
     def run_name(self, settings: object) -> str:
         """A name that stays the same as long as the files and the settings do."""
@@ -72,8 +64,8 @@ class Inbox:
 
     def quarantine(self, path: str, run_name: str) -> None:
         """Write the bad lines of both origins to a table."""
-        lines = self.judged[RIDES].unionByName(self.judged[WEATHER], allowMissingColumns=True)
-        StoredTable(self._spark, path, QUARANTINE_SCHEMA).replace(run_name, bad_lines(lines))
+        bad = RIDES.bad_lines(self._lines[RIDES]).union(WEATHER.bad_lines(self._lines[WEATHER]))
+        StoredTable(self._spark, path, QUARANTINE_SCHEMA).replace(run_name, bad)
 
 
 def prepare_records(
@@ -91,8 +83,8 @@ def prepare_records(
 
 def list_bad_lines(ride_lines: DataFrame, weather_lines: DataFrame, table_path: str) -> DataFrame:
     """Write the bad ones among numbered lines to a quarantine table, for repair, and return it."""
-    judged = RIDES.judge(ride_lines).unionByName(WEATHER.judge(weather_lines), allowMissingColumns=True)
-    return write_stored(bad_lines(judged).select("origin", "file_name", "line_no", "raw_line", "reason"), table_path)
+    bad = RIDES.bad_lines(ride_lines).unionByName(WEATHER.bad_lines(weather_lines), allowMissingColumns=True)
+    return write_stored(bad.select("origin", "file_name", "line_no", "raw_line", "reason"), table_path)
 
 
 def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
@@ -124,9 +116,9 @@ def load_whole_files(spark: SparkSession, input_folder: str, output_folder: str)
 
 def scan_files(spark: SparkSession, layout: CsvLayout, folder: str, quarantine_path: str) -> DataFrame:
     """The typed row of every good line under a folder, with its file's name. The bad lines are written to a table."""
-    judged = layout.judge(read_lines(spark, folder))
-    StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA).replace(uuid.uuid4().hex, bad_lines(judged))
-    return good_rows(judged)
+    lines = read_lines(spark, folder)
+    StoredTable(spark, quarantine_path, QUARANTINE_SCHEMA).replace(uuid.uuid4().hex, layout.bad_lines(lines))
+    return good_rows(layout.judge(lines))
 
 
 def scan_rides_csv(spark: SparkSession, data_dir: str) -> DataFrame:

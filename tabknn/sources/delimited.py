@@ -24,6 +24,9 @@ QUARANTINE_SCHEMA = "origin string, file_name string, raw_line string, reason st
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# The usual spelling of each type. A field that has it is valid, as it is too short to overflow.
+_PLAIN_DECIMAL = r"(?:-?[0-9]{1,18}+(?:\.[0-9]++)?+)?+"
+_PLAIN_FIELDS = {"string": "[^,]*+", "bigint": "[0-9]{0,18}+", "float": _PLAIN_DECIMAL, "double": _PLAIN_DECIMAL}
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -71,6 +74,14 @@ class CsvLayout:
         judged = f"inline(array(struct({', '.join(map(quote, texts))}, {reason} AS reason)))"
         return typed.selectExpr(f"{literal(self.origin)} AS origin", *map(quote, lines.columns), judged)
 
+    def bad_lines(self, lines: DataFrame) -> DataFrame:
+        """The lines that ``judge`` finds bad. One pattern clears the plainly good ones, which are thus never parsed."""
+        fields = T.StructType.fromDDL(self.schema)
+        plain = ",".join(_PLAIN_FIELDS.get(field.dataType.simpleString(), "") for field in fields)
+        line = F.col("raw_line")
+        suspects = lines.where(~line.rlike(rf"\A{plain}\z") | (line == ",".join(fields.names)))
+        return self.judge(suspects).where("reason IS NOT NULL").drop(*fields.names)
+
 
 RIDES = CsvLayout("ride", RIDE_SCHEMA)
 WEATHER = CsvLayout("weather", WEATHER_SCHEMA)
@@ -88,11 +99,6 @@ def good_rows(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL").drop("origin", "raw_line", "reason")
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
-    """The bad lines, with at least the columns of ``QUARANTINE_SCHEMA``."""
-    return judged.where("reason IS NOT NULL")
-
-
 def read_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
     """``file_name`` and ``raw_line`` for every line of the files under a folder, or under some ``paths`` in it.
 

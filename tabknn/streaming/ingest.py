@@ -24,7 +24,6 @@ from tabknn.sources.delimited import (
     RIDES,
     WEATHER,
     CsvLayout,
-    bad_lines,
     good_rows,
     lines_of_batch,
     stream_files,
@@ -55,8 +54,9 @@ class DeliveryJob(StreamJob):
         return delivered
 
     def process(self, batch: DataFrame, load: str) -> None:
-        judged = self.layout.judge(lines_of_batch(batch))
-        writes = {self.table: self.table_rows(good_rows(judged)), self.quarantine: bad_lines(judged)}
+        lines = lines_of_batch(batch)
+        good, bad = good_rows(self.layout.judge(lines)), self.layout.bad_lines(lines)
+        writes = {self.table: self.table_rows(good), self.quarantine: bad}
         concurrently(self.spark, [partial(table.add, load, rows) for table, rows in writes.items()])
 
     def catch_up(self, inbox: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:

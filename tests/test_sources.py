@@ -1,13 +1,14 @@
 """CSV validation and stored tables. The damaged lines are made up for the tests."""
 
 import gzip
+from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tabknn.plans.deliveries import scan_files
 from tabknn.runtime import local_frame
-from tabknn.sources.delimited import WEATHER, archive_lines, bad_lines, read_lines, restore_files
+from tabknn.sources.delimited import WEATHER, archive_lines, read_lines, restore_files
 from tabknn.sources.store import WHOLE, Commits, MergedTable, StoredTable, read_stored
 from tests.conftest import with_limits
 
@@ -29,6 +30,14 @@ def test_each_line_gets_its_reason(spark):
     assert dict(WEATHER.judge(lines).select("raw_line", "reason").collect()) == REASONS
 
 
+def test_no_bad_line_passes_as_plainly_good(spark):
+    numbers = ["".join(parts) for parts in product(["", "-", ".", "7", "9" * 18, "9" * 40, "e", ","], repeat=3)]
+    texts = [*REASONS, *(f"{x},A,1,1,1,1,1,1" for x in numbers), *(f"1,A,1,1,1,{x},1,1" for x in numbers)]
+    lines = local_frame(spark, zip(texts), "raw_line string")
+    judged = WEATHER.judge(lines).where("reason IS NOT NULL").select("origin", "raw_line", "reason")
+    assert sorted(WEATHER.bad_lines(lines).collect()) == sorted(judged.collect())
+
+
 def test_fields_are_typed_by_position(spark):
     judged = WEATHER.judge(local_frame(spark, [('40, "A" ,1,1e3,,+5,.5,',)], "raw_line string"))
     assert judged.drop("origin", "raw_line", "reason").collect() == [(40, ' "A" ', 1, 1000, None, 5, 0.5, None)]
@@ -54,8 +63,7 @@ def test_a_byte_order_mark_makes_its_line_bad_for_every_reader(spark, tmp_path):
     (tmp_path / "plain.csv").write_text(f"{good}\n\n{good}")
     (tmp_path / "marked [1].csv").write_text(f"\ufeff{good}\n{good}\n\ufeff{good}\n ")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(f"\ufeff{good}".encode()))
-    numbered = WEATHER.judge(archive_lines(spark, str(tmp_path)))
-    bad = sorted(bad_lines(numbered).select("file_name", "line_no").collect())
+    bad = sorted(WEATHER.bad_lines(archive_lines(spark, str(tmp_path))).select("file_name", "line_no").collect())
     assert bad == [("marked [1].csv", 1), ("marked [1].csv", 3), ("packed.csv.gz", 1)]
 
     rows = scan_files(spark, WEATHER, str(tmp_path), f"{tmp_path}/_aside")
