@@ -7,6 +7,10 @@ widest contexts have seen and whether it always went one way, mixes their log od
 The first byte of a token is predicted from the end of the word before it, and the other bytes from the word's own
 start. A text's cost is therefore a sum over its words and its *openings*, the last four bytes of a word together with
 the first of the next. Equal openings, like equal starts of words, are worked out once and weighted.
+
+Every context has counts of its own, under a 64-bit hash. Events are dealt into parts by the three bytes before them,
+so a part holds all counts of its contexts of three bytes or more. The shorter contexts, whose number the alphabet
+bounds, are shared by all parts.
 """
 
 from __future__ import annotations
@@ -21,11 +25,14 @@ import pandas as pd
 import pyarrow as pa
 
 from tabknn.llm.kernels.arrays import bytes_of, offsets_of, run_sums, scramble, spans, steps
+from tabknn.llm.kernels.records import summed
 from tabknn.llm.kernels.tokens import Tokens, running_hashes
 
 N_PREDICTORS = 4
 
 _SPACE = 0x20
+# An event's second field holds its byte, the four bytes before it, its depth in the word and this mark of an opening.
+_OPENS = 1 << 44
 # Bytes from common to rare in lower-cased European prose. Their order only shortens the code, and so the work.
 _COMMON_BYTES = b" etnaiorshdlcu\xc3mgfpwby,.vkzqjx"
 _PSEUDO_COUNT = np.float32(0.25)
@@ -59,33 +66,60 @@ _CODE_OFFSETS, _CODE_NODES, _CODE_BITS = _prefix_code()
 
 
 class Events(NamedTuple):
-    """Bytes to predict, with a row of table slots for each predictor and a mark on those that open a word."""
+    """Bytes to predict, with a row of context hashes for each predictor and a mark on those that open a word."""
 
-    slots: np.ndarray
+    contexts: np.ndarray
     byte: np.ndarray
     opens: np.ndarray
 
+    @classmethod
+    def of(cls, records: np.ndarray) -> Events:
+        """The events behind records of openings or of a ``Spelling``."""
+        widest, near = records[:2]
+        last, depth, opens = near >> 8 & 0xFFFFFFFF, (near >> 40 & 15) << 48, near >= _OPENS
+        contexts = (
+            (last & 0, last & 0xFF | depth),
+            (last & 0xFFFF, last & 0xFFFFFF),
+            (last & 0xFFFFFF, last | depth),
+            (widest, widest),
+        )
+        salted = (np.where(opens, ~before, inside) ^ n << 56 for n, (before, inside) in enumerate(contexts))
+        return cls(np.stack([scramble(context).view(np.int64) for context in salted]), near.astype(np.uint8), opens)
+
     def take(self, rows: slice | np.ndarray) -> Events:
         """Some of the events."""
-        return Events(self.slots[:, rows], self.byte[rows], self.opens[rows])
+        return Events(self.contexts[:, rows], self.byte[rows], self.opens[rows])
+
+    def is_short(self, predictor: int) -> np.ndarray:
+        """Where a predictor's context has fewer than three bytes."""
+        return self.opens >= predictor
+
+    def counted(self, predictor: int, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Records of a predictor's context, the byte and the total weight, over some of the events."""
+        return summed(np.stack([self.contexts[predictor][rows], self.byte[rows], weights[rows]]))
+
+
+def parts_of(records: np.ndarray, n_parts: int) -> np.ndarray:
+    """The part of each event's record."""
+    return (scramble(records[1] & (_OPENS | 0xFFFFFF00)) % np.uint64(n_parts)).astype(np.int64)
 
 
 def openings_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct openings as integers, and each token's place among them. A text opens after an empty word."""
+    """A block's distinct openings as records, and each token's place among them. A text opens after an empty word."""
     data, offsets = bytes_of(tokens.words)
     lengths = np.diff(offsets)
     initials = np.where(lengths > 0, np.append(data, 0)[offsets[:-1]], _SPACE)
     endings = _last_bytes(data, offsets[1:], lengths)
     numbers, distinct = pd.factorize(np.roll(endings[tokens.codes], 1) << 8 | initials[tokens.codes], size_hint=1024)
-    return distinct, numbers
+    return np.stack([distinct >> 8, _OPENS | distinct]), numbers
 
 
 class Spelling:
-    """The distinct events of some openings and words: one for each opening, then those inside the words."""
+    """The distinct events inside some words, as ``records``."""
 
-    def __init__(self, openings: np.ndarray, words: pa.Array, table_bits: int) -> None:
+    def __init__(self, words: pa.Array) -> None:
         data, self._offsets = bytes_of(words)
-        lengths, self._n_openings = np.diff(self._offsets), len(openings)
+        lengths = np.diff(self._offsets)
         position = spans(np.zeros_like(lengths), lengths)
         totals = running_hashes(data, position)
         start_hashes = totals[1:] - np.repeat(totals[self._offsets[:-1]], lengths)
@@ -95,29 +129,16 @@ class Spelling:
         place = np.empty(len(distinct), np.int64)
         place[self._inner] = np.arange(len(data))
 
-        last, depth = _last_bytes(data, place + 1, position[place] + 1), np.minimum(position[place], 15) << 48
-        ending = openings >> 8
-        contexts = (
-            (ending & 0, last & 0xFF | depth),
-            (ending & 0xFFFF, last & 0xFFFFFF),
-            (ending & 0xFFFFFF, last | depth),
-            (ending, start_hashes[place].view(np.int64)),
-        )
-        salted = (np.concatenate([~before, inside]) ^ n << 56 for n, (before, inside) in enumerate(contexts))
-        self.events = Events(
-            np.stack([(scramble(context) >> np.uint64(64 - table_bits)).astype(np.int32) for context in salted]),
-            np.concatenate([openings.astype(np.uint8), next_bytes[place]]),
-            np.arange(len(openings) + len(place)) < len(openings),
-        )
+        last, depth = _last_bytes(data, place + 1, position[place] + 1), np.minimum(position[place], 15)
+        self.records = np.stack([start_hashes[place].view(np.int64), depth << 40 | last << 8 | next_bytes[place]])
 
-    def spread(self, per_opening: np.ndarray, per_word: np.ndarray) -> np.ndarray:
-        """How often each event occurs, if the openings and the words occur so often."""
-        return np.concatenate([per_opening, np.bincount(self._inner, np.repeat(per_word, np.diff(self._offsets)))])
+    def spread(self, per_word: np.ndarray) -> np.ndarray:
+        """How often each event occurs, if the words occur so often."""
+        return np.bincount(self._inner, np.repeat(per_word, np.diff(self._offsets))).astype(np.int64)
 
-    def collect(self, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The costs of the openings and of the words, from those of the events."""
-        per_opening, inner = np.split(costs, [self._n_openings])
-        return per_opening, run_sums(inner[self._inner], self._offsets)
+    def collect(self, costs: np.ndarray) -> np.ndarray:
+        """The costs of the words, from those of the events."""
+        return run_sums(costs[self._inner], self._offsets)
 
 
 def _last_bytes(data: np.ndarray, ends: np.ndarray, available: np.ndarray) -> np.ndarray:
@@ -126,18 +147,42 @@ def _last_bytes(data: np.ndarray, ends: np.ndarray, available: np.ndarray) -> np
     return windows[ends].astype(np.int64) & ((1 << 8 * np.minimum(available, 4)) - 1)
 
 
-def empty_counts(table_bits: int) -> np.ndarray:
-    """A table of how often a decision was 0 and 1. A context's decisions lie together, from its slot on."""
-    return np.zeros(((1 << table_bits) + 256, 2), np.float32)
+class BitCounts:
+    """How often each decision was 0 and 1 in each context, from records of a context, a byte and a count."""
+
+    def __init__(self, counted: np.ndarray) -> None:
+        contexts, byte, weights = counted
+        n_decisions, nodes, bits = _decisions(byte)
+        numbers, keys = pd.factorize(np.repeat(contexts, n_decisions) + nodes)
+        counts = np.bincount(2 * numbers + (bits > 0), np.repeat(weights, n_decisions), 2 * len(keys) + 2)
+        # Read as complex numbers, both counts of a decision come in one memory access. The last is for unseen keys.
+        self._keys, self._pairs = pd.Index(keys), counts.astype(np.float32).view(np.complex64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and ones, as the real and imaginary part, for each sum of a context and a node."""
+        return self._pairs[self._keys.get_indexer(keys)]
+
+
+def short_contexts(records: np.ndarray) -> np.ndarray:
+    """What counted events add to the ``BitCounts`` that all parts share."""
+    events = Events.of(records)
+    return np.hstack([events.counted(n, events.is_short(n), records[2]) for n in range(N_PREDICTORS)])
+
+
+class Counts:
+    """All counts that the events of one part need: the shared ones, and those from the part's own counted events."""
 
+    def __init__(self, shared: BitCounts, records: np.ndarray) -> None:
+        events, self._shared = Events.of(records), shared
+        self._own = [BitCounts(events.counted(n, ~events.is_short(n), records[2])) for n in range(N_PREDICTORS)]
 
-def count(counts: np.ndarray, events: Events, weights: np.ndarray) -> None:
-    """Add weighted events to a table."""
-    for rows in steps(len(weights), _STEP_EVENTS):
-        n_decisions, nodes, bits = _decisions(events.byte[rows])
-        cells, added = 2 * nodes + bits.astype(np.int64), np.repeat(weights[rows].astype(np.float32), n_decisions)
-        for slots in events.slots[:, rows]:
-            np.add.at(counts.reshape(-1), np.repeat(2 * slots.astype(np.int64), n_decisions) + cells, added)
+    def seen(self, events: Events, n_decisions: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each predictor, the counts of the events' decisions."""
+        for n, own in enumerate(self._own):
+            keys, short = np.repeat(events.contexts[n], n_decisions) + nodes, np.repeat(events.is_short(n), n_decisions)
+            found = np.empty(len(keys), np.complex64)
+            found[short], found[~short] = self._shared.get(keys[short]), own.get(keys[~short])
+            yield found
 
 
 def _decisions(byte: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,9 +210,13 @@ class Mixer:
     shifts: np.ndarray = field(default_factory=lambda: np.zeros(_N_MAP_CELLS))
     shift_curvature: np.ndarray = field(default_factory=lambda: np.zeros(_N_MAP_CELLS))
 
-    def learn(self, counts: np.ndarray, events: Events, weights: np.ndarray) -> None:
+    def learn(self, counts: Counts, events: Events, weights: np.ndarray) -> None:
         """Predict counted events in shuffled steps, each as if it had not been counted, and adapt after every step."""
-        for rows in _growing_steps(len(weights)):
+        # A common event comes in pieces, as its whole weight in one step would throw the mixer off.
+        n_pieces = np.ceil(np.sqrt(weights) / 2).astype(np.int64)
+        owners, weights = np.repeat(np.arange(len(weights)), n_pieces), weights / n_pieces
+        for pieces in _growing_steps(len(owners)):
+            rows = owners[pieces]
             found = self._predict(counts, events.take(rows), leave_out=True)
             weight = np.repeat(weights[rows], found.n_decisions)
             error, bend = _slopes(found.mixed, found.bits, weight)
@@ -185,7 +234,7 @@ class Mixer:
             step = np.bincount(found.cell, error, _N_MAP_CELLS) / (self.shift_curvature + _PRIOR)
             self.shifts += step.clip(-_LARGEST_SHIFT_STEP, _LARGEST_SHIFT_STEP)
 
-    def costs(self, counts: np.ndarray, events: Events) -> np.ndarray:
+    def costs(self, counts: Counts, events: Events) -> np.ndarray:
         """The bits that each event takes."""
         costs = np.empty(len(events.byte))
         for rows in steps(len(costs), _STEP_EVENTS):
@@ -209,13 +258,11 @@ class Mixer:
         weights = 1 / N_PREDICTORS + _solve(curvature, pull.reshape(_N_GATES, N_PREDICTORS))
         return cls(weights, curvature, shift_pull / (shift_curvature + _PRIOR), shift_curvature)
 
-    def _predict(self, counts: np.ndarray, events: Events, leave_out: bool = False) -> _Prediction:
+    def _predict(self, counts: Counts, events: Events, leave_out: bool = False) -> _Prediction:
         n_decisions, nodes, bits = _decisions(events.byte)
-        # Read as complex numbers, both counts of a decision come in one memory access.
-        pairs, opens = counts.view(np.complex64).ravel(), np.repeat(events.opens.astype(np.int64), n_decisions)
+        opens = np.repeat(events.opens.astype(np.int64), n_decisions)
         inputs, gate = [], opens
-        for n, slots in enumerate(events.slots):
-            seen = pairs.take(np.repeat(slots.astype(np.int64), n_decisions) + nodes)
+        for n, seen in enumerate(counts.seen(events, n_decisions, nodes)):
             zeros, ones = seen.real + _PSEUDO_COUNT, seen.imag + _PSEUDO_COUNT
             if leave_out:
                 zeros, ones = zeros - (1 - bits), ones - bits

@@ -1,10 +1,10 @@
 """Scores texts under a context-mixing language model, and under a unigram model as a baseline.
 
-Training takes all training texts. Their words and the joints between them are counted by a shuffle. From those
-counts the tasks fill the hashed bit predictors, whose tables are added up, and then each runs an online mixer over its
-share; the mixers are averaged. A second pass counts all pairs of words for the match model. The model has a fixed size
-and is broadcast. The vocabulary has none: only its most frequent words are broadcast, and the others are joined. See
-``kernels.context_mixing`` and ``kernels.matching`` for the model itself.
+Training takes all training texts. Their words are counted by a shuffle, and the events in and between the words are
+added up in a table that stays in Spark and grows with the corpus. An online mixer runs over each part of it; the mixers
+are averaged. A further pass counts all pairs of words for the match model. Scoring joins the texts to the table. Of the
+vocabulary only the most frequent words are broadcast, and the others are joined. See ``kernels.context_mixing`` and
+``kernels.matching`` for the model itself.
 """
 
 from __future__ import annotations
@@ -21,17 +21,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabknn.llm import count_tables
+from tabknn.llm.count_tables import Answer, Batches, Placed, stored_records
 from tabknn.llm.expressions import text_of
 from tabknn.llm.frames import ids_and_texts, prefer_small_batches
 from tabknn.llm.kernels import context_mixing, matching
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
-from tabknn.llm.kernels.context_mixing import Events, Mixer, Spelling, openings_of
+from tabknn.llm.kernels.context_mixing import BitCounts, Counts, Events, Mixer, Spelling, openings_of
 from tabknn.llm.kernels.matching import Followers
+from tabknn.llm.kernels.records import by_part
 from tabknn.llm.kernels.tokens import Tokens, tokenize
 from tabknn.runtime import materialize, measure
 
-Batches = Iterable[pa.RecordBatch]
-
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
 _COUNTS_PER_TASK, _PAIRS_PER_TASK = 1_000_000, 2_000_000
@@ -39,7 +40,10 @@ _COUNTS_PER_TASK, _PAIRS_PER_TASK = 1_000_000, 2_000_000
 _PARTS_PER_TASK = 8
 # The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
 _TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
+# The table gets a part for so many tokens and bytes of distinct words, each of which makes at most one event.
+_PART_SIZE = 1_000_000
 _N_VECTOR_PARTS = 64
+_N_SLOTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,16 @@ class LanguageModel:
     Without any training text every decision is a coin toss and every word is unknown.
 
     Attributes:
+        table: the counted events, in ``n_parts`` parts; see ``count_tables``.
+        short_counts: the counts of the contexts that all parts share.
         vocabulary: each distinct training ``word`` (the end token is the empty one) with its count ``n``.
         n_tokens: the number of training tokens.
         n_words: the number of distinct ones.
     """
 
-    table_bits: int
-    counts: Broadcast[np.ndarray]
+    n_parts: int
+    table: DataFrame
+    short_counts: Broadcast[BitCounts]
     mixer: Mixer
     followers: Broadcast[Followers]
     vocabulary: DataFrame
@@ -65,40 +72,20 @@ class LanguageModel:
     n_words: int
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, table_bits: int = 22, broadcast_words: int = 500_000, text_column: str = "text"
-    ) -> LanguageModel:
+    def fit(cls, docs: DataFrame, *, broadcast_words: int = 500_000, text_column: str = "text") -> LanguageModel:
         """Learn from every row, repeated ones as often as they occur.
 
         Args:
-            table_bits: the predictors share ``2 ** table_bits`` slots of 8 bytes, and the match model takes about half
-                as much again. More slots mean fewer collisions.
             broadcast_words: the most words of the vocabulary that are broadcast. It does not change any result.
         """
         prefer_small_batches(docs.sparkSession)
         context = docs.sparkSession.sparkContext
         texts = docs.select(text_of(text_column).alias("text"))
-        counted = texts.mapInArrow(_count_block_by_block, "word string, opening bigint, n bigint")
-        stored = measure(counted.groupBy("word", "opening").agg(F.sum("n").alias("n")))
+        counted = texts.mapInArrow(_count_block_by_block, "word string, n bigint")
+        stored = measure(counted.groupBy("word").agg(F.sum("n").alias("n")))
         shares = stored.frame.coalesce(max(context.defaultParallelism, stored.n_rows // _COUNTS_PER_TASK))
 
-        def fill(batches: Batches) -> np.ndarray:
-            table = context_mixing.empty_counts(table_bits)
-            for events, weights in _weighted_events(batches, table_bits):
-                context_mixing.count(table, events, weights)
-            return table.ravel()
-
-        counts = context.broadcast(_sum_over_tasks(shares, fill).reshape(-1, 2))
-
-        def adapt(batches: Batches) -> np.ndarray:
-            mixer = Mixer()
-            for events, weights in _weighted_events(batches, table_bits):
-                mixer.learn(counts.value, events, weights)
-            return mixer.evidence()
-
-        mixer = Mixer.from_evidence(_sum_over_tasks(shares, adapt))
-
-        vocabulary = stored.frame.where("word IS NOT NULL").drop("opening")
+        vocabulary = stored.frame
         octave = F.length(F.bin("n"))
         octaves = sorted(vocabulary.groupBy(octave).agg(F.count("*"), F.sum("n")).collect(), reverse=True)
         n_above = accumulate(n_words for _, n_words, _ in octaves)
@@ -107,10 +94,23 @@ class LanguageModel:
         n_words, n_tokens = (sum(row[place] for row in octaves) for place in (1, 2))
         frequent_words = context.broadcast(frequent.toArrow())
 
-        n_slots = max(2**table_bits // 8, 1)
-        totals = _sum_over_tasks(shares.where("word IS NOT NULL"), lambda rows: matching.slot_totals(rows, n_slots))
-        followers = context.broadcast(Followers.of(_commonest_pairs(texts, n_slots, n_tokens).toArrow(), totals))
-        return cls(table_bits, counts, mixer, followers, vocabulary, frequent_words, n_tokens, n_words)
+        n_parts = max(context.defaultParallelism, (n_tokens + stored.n_bytes) // _PART_SIZE)
+
+        def placed(events: np.ndarray) -> Placed:
+            return events, context_mixing.parts_of(events, n_parts)
+
+        def between_words(batches: Batches) -> Iterator[Placed]:
+            for block in text_blocks(batches, _TEXT_BYTES):
+                openings, numbers = openings_of(tokenize(block["text"]))
+                yield placed(np.vstack([openings, np.bincount(numbers)]))
+
+        in_words = count_tables.deal(shares, lambda batches: map(placed, _events_in_words(batches)))
+        table = count_tables.add_up(in_words.union(count_tables.deal(texts, between_words)), lambda _, own: placed(own))
+        short_counts, mixer = _fit_predictors(table)
+
+        totals = _sum_over_tasks(shares, lambda rows: matching.slot_totals(rows, _N_SLOTS))
+        followers = context.broadcast(Followers.of(_commonest_pairs(texts, _N_SLOTS, n_tokens).toArrow(), totals))
+        return cls(n_parts, table, short_counts, mixer, followers, vocabulary, frequent_words, n_tokens, n_words)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row for each input row, whether its id is null, repeated or neither. Equal texts score alike.
@@ -119,16 +119,22 @@ class LanguageModel:
         probability under word counts that are all raised by a half), ``score`` (that under the mixing model) and
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
-        table_bits, counts, mixer = self.table_bits, self.counts, self.mixer
-        followers, frequent = self.followers, self.frequent_words
+        n_parts, short_counts, mixer, frequent = self.n_parts, self.short_counts, self.mixer, self.frequent_words
+        followers = self.followers
 
-        def score_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, _TEXT_BYTES):
-                tokens = tokenize(block["text"])
-                bits = followers.value.costs(tokens, _spelled_bits(tokens, table_bits, counts.value, mixer))
-                yield _text_totals(block["doc_id"], tokens, bits, frequent.value)
+        def ask(tokens: Tokens) -> Placed:
+            return _Questions(tokens, n_parts).placed
+
+        def answerer(part: int, records: np.ndarray) -> Answer:
+            counts = Counts(short_counts.value, records)
+            return lambda asked: mixer.costs(counts, Events.of(asked)).astype(np.float32).view(np.int32)
+
+        def finish(doc_ids: pa.Array, tokens: Tokens, answers: np.ndarray) -> pa.RecordBatch:
+            bits = followers.value.costs(tokens, _Questions(tokens, n_parts).bits(answers))
+            return _text_totals(doc_ids, tokens, bits, frequent.value)
 
-        scored = ids_and_texts(docs, id_column, text_column).mapInArrow(score_blocks, _SCORED_SCHEMA)
+        texts = ids_and_texts(docs, id_column, text_column)
+        scored = count_tables.join_texts(texts, self.table, _TEXT_BYTES, ask, answerer, finish, _SCORED_SCHEMA)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary.hint("merge"), "word")
         known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
@@ -143,24 +149,37 @@ class LanguageModel:
         )
 
 
+class _Questions:
+    """The keys that a block of texts looks up in the table."""
+
+    def __init__(self, tokens: Tokens, n_parts: int) -> None:
+        openings, self._opening_numbers = openings_of(tokens)
+        self._spelling, self._n_openings, self._codes = Spelling(tokens.words), openings.shape[1], tokens.codes
+        events = np.hstack([openings, self._spelling.records])
+        self.placed = events, context_mixing.parts_of(events, n_parts)
+
+    def bits(self, answers: np.ndarray) -> np.ndarray:
+        """The bits that each token takes."""
+        found = np.empty_like(answers)
+        found[by_part(self.placed[1])] = answers
+        opening_bits, inner_bits = np.split(found.astype(np.int32).view(np.float32), [self._n_openings])
+        return opening_bits[self._opening_numbers] + self._spelling.collect(inner_bits)[self._codes]
+
+
 def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Rows that count either a ``word`` or an ``opening``."""
+    """Rows that count a ``word``."""
     for block in text_blocks(batches, _TEXT_BYTES):
-        words, codes, _ = tokens = tokenize(block["text"])
-        openings, numbers = openings_of(tokens)
-        no_openings, no_words = pa.nulls(len(words), pa.int64()), pa.nulls(len(openings), words.type)
-        yield pa.record_batch({"word": words, "opening": no_openings, "n": np.bincount(codes)})
-        yield pa.record_batch({"word": no_words, "opening": openings, "n": np.bincount(numbers)})
+        words, codes, _ = tokenize(block["text"])
+        yield pa.record_batch({"word": words, "n": np.bincount(codes)})
 
 
-def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events, np.ndarray]]:
-    """The events of counted words and openings. Batches are joined, since more words have more starts in common."""
+def _events_in_words(batches: Batches) -> Iterator[np.ndarray]:
+    """The counted events of counted words. Batches are joined, since more words have more starts in common."""
 
-    def spelled(rows: pa.RecordBatch) -> Iterator[tuple[Events, np.ndarray]]:
-        for part in slices(pc.binary_length(rows["word"]).fill_null(0).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
-            openings, words = (rows[part].select([name, "n"]).drop_null() for name in ("opening", "word"))
-            spelling = Spelling(openings["opening"].to_numpy(), words["word"], table_bits)
-            yield spelling.events, spelling.spread(openings["n"].to_numpy(), words["n"].to_numpy())
+    def spelled(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(pc.binary_length(rows["word"]).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
+            spelling = Spelling(rows[part]["word"])
+            yield np.vstack([spelling.records, spelling.spread(rows[part]["n"].to_numpy())])
 
     waiting = []
     for batch in batches:
@@ -172,6 +191,29 @@ def _weighted_events(batches: Batches, table_bits: int) -> Iterator[tuple[Events
         yield from spelled(pa.concat_batches(waiting))
 
 
+def _fit_predictors(events: DataFrame) -> tuple[Broadcast[BitCounts], Mixer]:
+    """The counts that all parts share, and the mixer, from a table with one row for each part of the events."""
+    names = ["context", "byte", "n"]
+
+    def count_short(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for records in stored_records(batches):
+            yield pa.record_batch(list(context_mixing.short_contexts(records)), names)
+
+    counted = events.mapInArrow(count_short, "context bigint, byte bigint, n bigint")
+    totals = counted.groupBy("context", "byte").agg(F.sum("n").alias("n")).toArrow()
+    shared = events.sparkSession.sparkContext.broadcast(BitCounts(np.stack([totals[n].to_numpy() for n in names])))
+
+    def adapt(batches: Batches) -> np.ndarray:
+        evidence = Mixer().evidence()
+        for records in stored_records(batches):
+            mixer = Mixer()
+            mixer.learn(Counts(shared.value, records), Events.of(records), records[2])
+            evidence += mixer.evidence()
+        return evidence
+
+    return shared, Mixer.from_evidence(_sum_over_tasks(events, adapt))
+
+
 def _commonest_pairs(texts: DataFrame, n_slots: int, n_tokens: int) -> DataFrame:
     """The few words that most often follow each hashed word, with their count and ``rank``."""
     n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // _PAIRS_PER_TASK)
@@ -210,14 +252,6 @@ def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray])
     return np.concatenate([np.frombuffer(numbers, kind) for _, numbers in sums]) if sums else nothing
 
 
-def _spelled_bits(tokens: Tokens, table_bits: int, counts: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """The bits that each token takes under the mixed bit predictors."""
-    openings, numbers = openings_of(tokens)
-    spelling = Spelling(openings, tokens.words, table_bits)
-    opening_bits, word_bits = spelling.collect(mixer.costs(counts, spelling.events))
-    return opening_bits[numbers] + word_bits[tokens.codes]
-
-
 def _text_totals(doc_ids: pa.Array, tokens: Tokens, bits: np.ndarray, frequent: pa.Table) -> pa.RecordBatch:
     """Each text's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
     words, codes, offsets = tokens

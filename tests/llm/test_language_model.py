@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tabknn.llm.kernels.context_mixing import Mixer, Spelling
+from tabknn.llm.kernels.context_mixing import Counts, Events, Mixer, Spelling, openings_of, parts_of
+from tabknn.llm.kernels.records import summed, unpack
 from tabknn.llm.kernels.tokens import tokenize
 from tabknn.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
@@ -20,7 +21,7 @@ TRAINING = [*(f"{prose(n, 150)} the quick brown fox" for n in range(200)), prose
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageModel.fit(documents(spark, enumerate(TRAINING), "word", "n"), table_bits=18, broadcast_words=40)
+    return LanguageModel.fit(documents(spark, enumerate(TRAINING), "word", "n"), broadcast_words=40)
 
 
 def scores(spark, model, texts):
@@ -60,11 +61,32 @@ def test_learned_weights_beat_the_starting_ones(spark, model):
     assert scores(spark, model, held_out) > scores(spark, replace(model, mixer=Mixer()), held_out)
 
 
-@pytest.mark.parametrize("ending", [b"", b"the", b"#?!@"])
+def stored(model, parts):
+    return summed(np.hstack([unpack(row.data) for row in model.table.collect() if row.part in parts]))
+
+
+@pytest.mark.parametrize("ending", ["", "the", "#?!@"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, ending):
-    openings = int.from_bytes(ending) << 8 | np.arange(256)
-    events = Spelling(openings, pa.array([], pa.string()), model.table_bits).events
-    assert np.exp2(-model.mixer.costs(model.counts.value, events)).sum() == pytest.approx(1, abs=1e-4)
+    openings, numbers = openings_of(tokenize(pa.array([ending])))
+    asked = openings[:, [numbers[-1]] * 256]
+    asked[1] = asked[1] & ~0xFF | np.arange(256)
+    counts = Counts(model.short_counts.value, stored(model, parts_of(asked, model.n_parts)))
+    assert np.exp2(-model.mixer.costs(counts, Events.of(asked))).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(spark):
+    # Made-up words of random digits, which have few starts in common.
+    known, unknown = ([random.Random(n).randbytes(6).hex() for n in range(at, at + 8000)] for at in (0, 8000))
+    fitted = LanguageModel.fit(documents(spark, enumerate(known)))
+    spelling, expected = Spelling(pa.array(known)), Counter()
+    for contexts in Events.of(spelling.records).contexts:
+        expected.update(np.repeat(contexts, spelling.spread(np.ones(len(known)))).tolist())
+    asked = Spelling(pa.array(known + unknown)).records
+    for part in range(fitted.n_parts):
+        events = Events.of(asked[:, parts_of(asked, fitted.n_parts) == part])
+        counts, roots = Counts(fitted.short_counts.value, stored(fitted, [part])), np.zeros(len(events.byte), int)
+        for contexts, seen in zip(events.contexts, counts.seen(events, roots + 1, roots)):
+            assert np.array_equal(seen.real + seen.imag, [expected[context] for context in contexts.tolist()])
 
 
 def chances_after(model, start, vocabulary):
@@ -83,7 +105,7 @@ def test_the_chances_of_all_next_words_add_up_to_one(model, start):
 def test_the_match_model_agrees_with_plain_counting(spark):
     followers = {"one": 9, "two": 7, "three": 5, "four": 3, "five": 2, "six": 1}
     texts = [f"go {word} stop" for word, n in followers.items() for _ in range(n)]
-    fitted = LanguageModel.fit(documents(spark, enumerate(texts)), table_bits=18)
+    fitted = LanguageModel.fit(documents(spark, enumerate(texts)))
     pairs = Counter(pair for text in texts for pair in pairwise(text.split()))
     vocabulary = [*followers, "go", "stop", ""]
     for start in ("go", "six", "five five two go"):
@@ -95,7 +117,7 @@ def test_the_match_model_agrees_with_plain_counting(spark):
 
 
 def test_no_training_text(spark):
-    blank = LanguageModel.fit(documents(spark, []), table_bits=8)
+    blank = LanguageModel.fit(documents(spark, []))
     assert blank.score(documents(spark, [])).collect() == []
     (row,) = blank.score(documents(spark, [(1, "some words")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score < 0
