@@ -4,9 +4,9 @@ A text is its tokens, each followed by a space, and each byte is a few binary de
 Four predictors look up how a decision went before in a hashed context. A set of weights, gated by how much the two
 widest contexts have seen and whether it always went one way, mixes their log odds, and an adaptive map refines that.
 
-The first byte of a token is predicted from the end of the word before it, and the other bytes from the word's own
-start. A text's cost is therefore a sum over its words and its *openings*, the last four bytes of a word together with
-the first of the next. Equal openings, like equal starts of words, are worked out once and weighted.
+The first byte of a token is predicted from the word before it, and the other bytes from the word's own start. A text's
+cost is therefore a sum over its words and its *openings*, a whole word together with the first byte of the next. Equal
+openings, like equal starts of words, are worked out once and weighted.
 
 Every context has counts of its own, under a 64-bit hash. Events are dealt into parts by the three bytes before them,
 so a part holds all counts of its contexts of three bytes or more. The shorter contexts, whose number the alphabet
@@ -26,7 +26,7 @@ import pyarrow as pa
 
 from tabknn.llm.kernels.arrays import bytes_of, offsets_of, run_sums, scramble, spans, steps
 from tabknn.llm.kernels.records import summed
-from tabknn.llm.kernels.tokens import Tokens, running_hashes
+from tabknn.llm.kernels.tokens import Tokens, running_hashes, word_hashes
 
 N_PREDICTORS = 4
 
@@ -110,8 +110,10 @@ def openings_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(offsets)
     initials = np.where(lengths > 0, np.append(data, 0)[offsets[:-1]], _SPACE)
     endings = _last_bytes(data, offsets[1:], lengths)
-    numbers, distinct = pd.factorize(np.roll(endings[tokens.codes], 1) << 8 | initials[tokens.codes], size_hint=1024)
-    return np.stack([distinct >> 8, _OPENS | distinct]), numbers
+    numbers, distinct = pd.factorize(np.roll(tokens.codes, 1).astype(np.int64) << 8 | initials[tokens.codes], sort=True)
+    before = distinct >> 8
+    near = _OPENS | endings[before] << 8 | distinct & 0xFF
+    return np.stack([word_hashes(tokens.words).view(np.int64)[before], near]), numbers
 
 
 class Spelling:

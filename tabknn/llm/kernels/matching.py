@@ -1,97 +1,82 @@
 """The match model of the language model, which recalls whole words where the bit predictors see only a few bytes.
 
-Two decisions come before a token is spelled out: whether it is one of the words that most often followed the word
+Two decisions come before a token is spelled out: whether it is one of the words that repeatedly followed the word
 before it in training, and else whether it repeats a word of the text so far. The second adapts as the text is read. A
 token's probability is the sum over the three ways to it, so the probabilities of all tokens still add up to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 
-from tabknn.llm.kernels.arrays import binaries, bytes_of, run_starts, scramble, spans
+from tabknn.llm.kernels.arrays import run_starts, spans
+from tabknn.llm.kernels.records import keys_of, summed
 from tabknn.llm.kernels.tokens import Tokens, word_hashes
 
-N_FOLLOWERS = 4
-PACKED_SCHEMA = "part bigint, pairs binary, counts binary"
-PAIR_SCHEMA = "slot bigint, follower bigint, n bigint"
-
 # After so many tokens, a text's own words weigh as much as the bit predictors.
 _TEXT_PRIOR = 1000
+# In place of a follower's hash, these mark the count of the word itself and the part of it that its followers take.
+_TOTAL, _RECALLED = 1, 2
+
+
+class Pairs:
+    """A block's distinct pairs of words, as records of both hashes. A text opens after an empty word."""
 
+    def __init__(self, tokens: Tokens) -> None:
+        self._tokens, self._hashes = tokens, word_hashes(tokens.words).view(np.int64)
+        self._numbers, pairs = pd.factorize(np.roll(tokens.codes, 1).astype(np.int64) << 32 | tokens.codes, sort=True)
+        self._pairs = self._hashes[np.stack([pairs >> 32, pairs & 0xFFFFFFFF])]
 
-class Followers(NamedTuple):
-    """For each hashed word, the hashes of its commonest followers, their chances, and the chance that is left."""
+    def counted(self) -> np.ndarray:
+        """The pairs and the words, with how often the block holds each."""
+        counts = np.concatenate([np.bincount(self._numbers), np.bincount(self._tokens.codes)])
+        return np.vstack([np.hstack([self._pairs, _marked(self._hashes, _TOTAL)]), counts])
 
-    hashes: np.ndarray
-    chances: np.ndarray
-    rest: np.ndarray
+    def asked(self) -> np.ndarray:
+        """The keys whose counts in training the block needs."""
+        return np.hstack([self._pairs, _marked(self._hashes, _TOTAL), _marked(self._hashes, _RECALLED)])
 
-    @classmethod
-    def of(cls, ranked: pa.Table, totals: np.ndarray) -> Followers:
-        """The table of some pairs, each with its ``rank`` in its slot, given the ``slot_totals`` of all tokens.
+    def costs(self, counts: np.ndarray, spelled_bits: np.ndarray) -> np.ndarray:
+        """The bits that each token takes, from the counts that were ``asked`` and the bits it takes to spell it out.
 
         Each count is lowered by one, so a text that was trained on is not made likelier by pairs that only it holds.
         """
-        slots, ranks, followers, counts = (ranked[name].to_numpy() for name in ("slot", "rank", "follower", "n"))
-        hashes, chances = (np.zeros((len(totals), N_FOLLOWERS), kind) for kind in (np.uint32, np.float32))
-        hashes[slots, ranks], chances[slots, ranks] = followers, (counts - 1) / (totals[slots] + 1)
-        rest = 1 - np.bincount(slots, counts - 1, len(totals)) / (totals + 1)
-        return cls(hashes, chances, rest.astype(np.float32))
-
-    def costs(self, tokens: Tokens, spelled_bits: np.ndarray) -> np.ndarray:
-        """The bits that each token takes, from those that it takes to spell it out."""
-        slots, followers = _pairs(tokens, len(self.rest))
-        rows, ranks = np.nonzero(self.hashes.take(slots, axis=0) == followers[:, None])
-        recalled = np.bincount(rows, self.chances[slots[rows], ranks], len(slots))
-        share = self.rest[slots] / (_places_in_runs(np.diff(tokens.offsets)) + _TEXT_PRIOR)
+        tokens, n_pairs = self._tokens, self._pairs.shape[1]
+        totals, taken = counts[n_pairs:].reshape(2, -1)
+        before = np.roll(tokens.codes, 1)
+        recalled = (counts[self._numbers] - 1).clip(0) / (totals + 1)[before]
+        share = (1 - taken / (totals + 1))[before] / (_places_in_runs(np.diff(tokens.offsets)) + _TEXT_PRIOR)
         with np.errstate(divide="ignore"):
             matched = np.log2(recalled + share * _earlier_repeats(tokens))
         return -np.logaddexp2(matched, np.log2(share * _TEXT_PRIOR) - spelled_bits)
 
 
-def slot_totals(vocabulary: Iterable[pa.RecordBatch], n_slots: int) -> np.ndarray:
-    """How many tokens fall into each slot, from the count ``n`` of each ``word``."""
-    totals = np.zeros(n_slots)
-    for rows in vocabulary:
-        np.add.at(totals, _slots(word_hashes(rows["word"]), n_slots), rows["n"].to_numpy().astype(float))
-    return totals
+class Followers:
+    """The counts of one part of the pairs."""
 
+    def __init__(self, records: np.ndarray) -> None:
+        self._keys, self._counts = pd.Index(keys_of(records)), np.append(records[2], 0)
 
-def packed_pairs(tokens: Tokens, n_slots: int, n_parts: int) -> pa.RecordBatch:
-    """A block's counted pairs, dealt into parts by a hash of both words, so that a common word is in all of them."""
-    slots, followers = _pairs(tokens, n_slots)
-    pairs, counts = np.unique(followers.astype(np.int64) * n_slots + slots, return_counts=True)
-    parts = pairs // n_slots * n_parts >> 32
-    bounds = np.append(run_starts(parts), len(parts))
-    packed = {"pairs": binaries(pairs, bounds), "counts": binaries(counts.astype(np.int32), bounds)}
-    return pa.record_batch({"part": parts[bounds[:-1]], **packed})
+    def get(self, asked: np.ndarray) -> np.ndarray:
+        """The count of each key; 0 for one that is not held."""
+        return self._counts[self._keys.get_indexer(keys_of(asked))]
 
 
-def repeated_pairs(batches: Iterable[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
-    """The pairs that occur more than once in all the ``packed_pairs`` of some parts."""
-    packed = [(bytes_of(rows["pairs"])[0], bytes_of(rows["counts"])[0]) for rows in batches]
-    if packed:
-        pairs, counts = map(np.concatenate, zip(*packed))
-        distinct, numbers = np.unique(pairs.view(np.int64), return_inverse=True)
-        totals = np.bincount(numbers, counts.view(np.int32)).astype(np.int64)
-        followers, slots = np.divmod(distinct[totals > 1], n_slots)
-        yield pa.record_batch({"slot": slots, "follower": followers, "n": totals[totals > 1]})
+def parts_of(records: np.ndarray, n_parts: int) -> np.ndarray:
+    """The part of each pair, by a hash of both words, so that a common word is in all of them."""
+    return (keys_of(records) % np.uint64(n_parts)).astype(np.int64)
 
 
-def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
-    return (scramble(hashes) % np.uint64(n_slots)).astype(np.int64)
+def repeated(records: np.ndarray) -> np.ndarray:
+    """Of a part's final counts, all that add to a chance, and how much of each word's count those followers take."""
+    kept = records[:, records[2] > 1]
+    words, _, counts = kept[:, kept[1] != _TOTAL]
+    return np.hstack([kept, summed(np.vstack([_marked(words, _RECALLED), counts - 1]))])
 
 
-def _pairs(tokens: Tokens, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the slot of the word before it, and a 32-bit hash of both. A text opens after an empty word."""
-    hashes = word_hashes(tokens.words)
-    slots = np.roll(_slots(hashes, n_slots)[tokens.codes], 1)
-    return slots, scramble(hashes.view(np.int64)[tokens.codes] ^ slots).astype(np.uint32)
+def _marked(words: np.ndarray, mark: int) -> np.ndarray:
+    return np.stack([words, np.full_like(words, mark)])
 
 
 def _earlier_repeats(tokens: Tokens) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Scores texts under a context-mixing language model, and under a unigram model as a baseline.
 
-Training takes all training texts. Their words are counted by a shuffle, and the events in and between the words are
-added up in a table that stays in Spark and grows with the corpus. An online mixer runs over each part of it; the mixers
-are averaged. A further pass counts all pairs of words for the match model. Scoring joins the texts to the table. Of the
+Training takes all training texts. Their words are counted by a shuffle. The events in and between the words, and the
+pairs of words for the match model, are added up in a table that stays in Spark and grows with the corpus. An online
+mixer runs over each part of the events; the mixers are averaged. Scoring joins the texts to the table. Of the
 vocabulary only the most frequent words are broadcast, and the others are joined. See ``kernels.context_mixing`` and
 ``kernels.matching`` for the model itself.
 """
@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm import count_tables
@@ -28,22 +28,19 @@ from tabknn.llm.frames import ids_and_texts, prefer_small_batches
 from tabknn.llm.kernels import context_mixing, matching
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
 from tabknn.llm.kernels.context_mixing import BitCounts, Counts, Events, Mixer, Spelling, openings_of
-from tabknn.llm.kernels.matching import Followers
+from tabknn.llm.kernels.matching import Followers, Pairs
 from tabknn.llm.kernels.records import by_part
 from tabknn.llm.kernels.tokens import Tokens, tokenize
 from tabknn.runtime import materialize, measure
 
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
 _LONGEST_FREQUENT_WORD = 32
-_COUNTS_PER_TASK, _PAIRS_PER_TASK = 1_000_000, 2_000_000
-# Several parts of the pairs meet in each task, which evens out what hashing deals to it.
-_PARTS_PER_TASK = 8
+_COUNTS_PER_TASK = 1_000_000
 # The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
 _TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
 # The table gets a part for so many tokens and bytes of distinct words, each of which makes at most one event.
 _PART_SIZE = 1_000_000
 _N_VECTOR_PARTS = 64
-_N_SLOTS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -54,7 +51,7 @@ class LanguageModel:
     Without any training text every decision is a coin toss and every word is unknown.
 
     Attributes:
-        table: the counted events, in ``n_parts`` parts; see ``count_tables``.
+        table: the counted events, in ``n_parts`` parts, and the repeated pairs in as many more; see ``count_tables``.
         short_counts: the counts of the contexts that all parts share.
         vocabulary: each distinct training ``word`` (the end token is the empty one) with its count ``n``.
         n_tokens: the number of training tokens.
@@ -65,7 +62,6 @@ class LanguageModel:
     table: DataFrame
     short_counts: Broadcast[BitCounts]
     mixer: Mixer
-    followers: Broadcast[Followers]
     vocabulary: DataFrame
     frequent_words: Broadcast[pa.Table]
     n_tokens: int
@@ -96,21 +92,23 @@ class LanguageModel:
 
         n_parts = max(context.defaultParallelism, (n_tokens + stored.n_bytes) // _PART_SIZE)
 
-        def placed(events: np.ndarray) -> Placed:
-            return events, context_mixing.parts_of(events, n_parts)
+        def in_words(batches: Batches) -> Iterator[Placed]:
+            return (_placed_events(events, n_parts) for events in _events_in_words(batches))
 
         def between_words(batches: Batches) -> Iterator[Placed]:
             for block in text_blocks(batches, _TEXT_BYTES):
-                openings, numbers = openings_of(tokenize(block["text"]))
-                yield placed(np.vstack([openings, np.bincount(numbers)]))
+                tokens = tokenize(block["text"])
+                openings, numbers = openings_of(tokens)
+                yield _placed_events(np.vstack([openings, np.bincount(numbers)]), n_parts)
+                yield _placed_pairs(Pairs(tokens).counted(), n_parts)
 
-        in_words = count_tables.deal(shares, lambda batches: map(placed, _events_in_words(batches)))
-        table = count_tables.add_up(in_words.union(count_tables.deal(texts, between_words)), lambda _, own: placed(own))
-        short_counts, mixer = _fit_predictors(table)
+        def finish(part: int, sums: np.ndarray) -> Placed:
+            return _placed_events(sums, n_parts) if part < n_parts else _placed_pairs(matching.repeated(sums), n_parts)
 
-        totals = _sum_over_tasks(shares, lambda rows: matching.slot_totals(rows, _N_SLOTS))
-        followers = context.broadcast(Followers.of(_commonest_pairs(texts, _N_SLOTS, n_tokens).toArrow(), totals))
-        return cls(n_parts, table, short_counts, mixer, followers, vocabulary, frequent_words, n_tokens, n_words)
+        dealt = count_tables.deal(shares, in_words).union(count_tables.deal(texts, between_words))
+        table = count_tables.add_up(dealt, finish)
+        short_counts, mixer = _fit_predictors(table.where(F.col("part") < n_parts))
+        return cls(n_parts, table, short_counts, mixer, vocabulary, frequent_words, n_tokens, n_words)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row for each input row, whether its id is null, repeated or neither. Equal texts score alike.
@@ -120,18 +118,18 @@ class LanguageModel:
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
         n_parts, short_counts, mixer, frequent = self.n_parts, self.short_counts, self.mixer, self.frequent_words
-        followers = self.followers
 
         def ask(tokens: Tokens) -> Placed:
-            return _Questions(tokens, n_parts).placed
+            return _Questions(tokens, n_parts).placed()
 
         def answerer(part: int, records: np.ndarray) -> Answer:
+            if part >= n_parts:
+                return Followers(records).get
             counts = Counts(short_counts.value, records)
             return lambda asked: mixer.costs(counts, Events.of(asked)).astype(np.float32).view(np.int32)
 
         def finish(doc_ids: pa.Array, tokens: Tokens, answers: np.ndarray) -> pa.RecordBatch:
-            bits = followers.value.costs(tokens, _Questions(tokens, n_parts).bits(answers))
-            return _text_totals(doc_ids, tokens, bits, frequent.value)
+            return _text_totals(doc_ids, tokens, _Questions(tokens, n_parts).bits(answers), frequent.value)
 
         texts = ids_and_texts(docs, id_column, text_column)
         scored = count_tables.join_texts(texts, self.table, _TEXT_BYTES, ask, answerer, finish, _SCORED_SCHEMA)
@@ -153,17 +151,32 @@ class _Questions:
     """The keys that a block of texts looks up in the table."""
 
     def __init__(self, tokens: Tokens, n_parts: int) -> None:
-        openings, self._opening_numbers = openings_of(tokens)
-        self._spelling, self._n_openings, self._codes = Spelling(tokens.words), openings.shape[1], tokens.codes
-        events = np.hstack([openings, self._spelling.records])
-        self.placed = events, context_mixing.parts_of(events, n_parts)
+        self._openings, self._opening_numbers = openings_of(tokens)
+        self._spelling, self._pairs = Spelling(tokens.words), Pairs(tokens)
+        self._codes, self._n_parts = tokens.codes, n_parts
+
+    def placed(self) -> Placed:
+        """The openings, the events inside the words, and the pairs."""
+        events, event_parts = _placed_events(np.hstack([self._openings, self._spelling.records]), self._n_parts)
+        pairs, pair_parts = _placed_pairs(self._pairs.asked(), self._n_parts)
+        return np.hstack([events, pairs]), np.concatenate([event_parts, pair_parts])
 
     def bits(self, answers: np.ndarray) -> np.ndarray:
         """The bits that each token takes."""
-        found = np.empty_like(answers)
-        found[by_part(self.placed[1])] = answers
-        opening_bits, inner_bits = np.split(found.astype(np.int32).view(np.float32), [self._n_openings])
-        return opening_bits[self._opening_numbers] + self._spelling.collect(inner_bits)[self._codes]
+        found, n_openings = np.empty_like(answers), self._openings.shape[1]
+        found[by_part(self.placed()[1])] = answers
+        costs, counts = np.split(found, [n_openings + self._spelling.records.shape[1]])
+        opening_bits, inner_bits = np.split(costs.astype(np.int32).view(np.float32), [n_openings])
+        spelled = opening_bits[self._opening_numbers] + self._spelling.collect(inner_bits)[self._codes]
+        return self._pairs.costs(counts, spelled)
+
+
+def _placed_events(events: np.ndarray, n_parts: int) -> Placed:
+    return events, context_mixing.parts_of(events, n_parts)
+
+
+def _placed_pairs(pairs: np.ndarray, n_parts: int) -> Placed:
+    return pairs, n_parts + matching.parts_of(pairs, n_parts)
 
 
 def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tabknn.llm.kernels.context_mixing import Counts, Events, Mixer, Spelling, openings_of, parts_of
+from tabknn.llm.kernels.matching import Followers, Pairs
 from tabknn.llm.kernels.records import summed, unpack
 from tabknn.llm.kernels.tokens import tokenize
 from tabknn.llm.language_model import LanguageModel
@@ -92,7 +93,8 @@ def test_every_context_has_its_own_counts_and_an_unseen_one_has_none(spark):
 def chances_after(model, start, vocabulary):
     """The match model's chance of each word after a start, if all are equally cheap to spell."""
     tokens = tokenize(pa.array([f"{start} {word}" for word in vocabulary]))
-    bits = model.followers.value.costs(tokens, np.full(len(tokens.codes), math.log2(len(vocabulary))))
+    pairs, followers = Pairs(tokens), Followers(stored(model, range(model.n_parts, 2 * model.n_parts)))
+    bits = pairs.costs(followers.get(pairs.asked()), np.full(len(tokens.codes), math.log2(len(vocabulary))))
     return np.exp2(-bits[tokens.offsets[:-1] + len(start.split())])
 
 
@@ -110,12 +112,27 @@ def test_the_match_model_agrees_with_plain_counting(spark):
     vocabulary = [*followers, "go", "stop", ""]
     for start in ("go", "six", "five five two go"):
         seen = Counter({word: pairs[start.split()[-1], word] for word in vocabulary})
-        recalled = Counter({word: (n - 1) / (seen.total() + 1) for word, n in seen.most_common(4) if n})
+        recalled = Counter({word: (n - 1) / (seen.total() + 1) for word, n in seen.items() if n})
         share = (1 - recalled.total()) / (len(start.split()) + 1000)
         expected = [recalled[word] + share * (words(start).count(word) + 1000 / len(vocabulary)) for word in vocabulary]
         assert list(chances_after(fitted, start, vocabulary)) == pytest.approx(expected)
 
 
+def test_a_fifth_follower_is_recalled_like_the_first(spark):
+    followers = [f"w{n:02}" for n in range(30)]
+    fitted = LanguageModel.fit(documents(spark, enumerate(f"go {word}" for word in followers * 50)))
+    # With no weights every decision is a coin toss, so only the match model can make a text likely.
+    untaught = replace(fitted, mixer=Mixer(weights=0 * Mixer().weights))
+    found = scores(spark, untaught, [f"go {word}" for word in followers])
+    assert found == pytest.approx([math.log10(1499 / 1501 * 49 / 1501 * 49 / 51)] * 30, abs=0.01)
+
+
+def test_an_opening_sees_the_whole_word_before_it():
+    openings, numbers = openings_of(tokenize(pa.array(["nation x station x"])))
+    first, second = Events.of(openings[:, numbers[[1, 3]]]).contexts.T
+    assert list(first == second) == [True, True, True, False]
+
+
 def test_no_training_text(spark):
     blank = LanguageModel.fit(documents(spark, []))
     assert blank.score(documents(spark, [])).collect() == []
