@@ -1,15 +1,19 @@
 """A linear classifier learned from positive and unlabelled examples.
 
 The risk is the non-negative one of Kiryo et al. (2017), and the class prior is the best-bin estimate of Garg et al.
-(2021).
+(2021). Both need only sums over the unlabelled examples, so those may lie anywhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from tabknn.llm.kernels.arrays import offsets_of
+
 # A share counts as unusual beyond so many spreads from the positives' median, and a spread is at least this wide.
 _USUAL_SPREADS, _LEAST_SPREAD = 2.0, 0.01
 # The shares of a text with so many words are half as telling as those of a long one.
@@ -24,6 +28,29 @@ class Examples(NamedTuple):
     n_words: np.ndarray
 
 
+class Inputs(NamedTuple):
+    """Rows of a model's inputs without their zeros, each standing for ``counts`` examples. No row is empty."""
+
+    offsets: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> Inputs:
+        """One example for each row."""
+        filled = dense != 0
+        return cls(offsets_of(filled.sum(axis=1)), np.nonzero(filled)[1], dense[filled], np.ones(len(dense)))
+
+    def log_odds(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each row."""
+        return np.add.reduceat(self.values * weights.take(self.columns), self.offsets[:-1])
+
+
+# The sum of a vector over all blocks of the unlabelled examples.
+Total = Callable[[Callable[[Inputs], np.ndarray]], np.ndarray]
+
+
 class PuModel(NamedTuple):
     """Scores a text by how far its shares lie above and below those of the positives. The last weight is the bias."""
 
@@ -44,39 +71,68 @@ class PuModel(NamedTuple):
         return _sigmoid((self.inputs(examples) * self.weights).sum(axis=1)) * (examples.n_words > 0)
 
 
-def fit(positives: Examples, unlabelled: Examples, prior: float | None = None) -> PuModel:
-    """The model of least risk. Without examples of both kinds there is nothing to tell apart, and it scores 0.5."""
-    n_shares = positives.shares.shape[1]
-    if not len(positives.shares) or not len(unlabelled.shares):
-        return PuModel(np.zeros(n_shares), np.ones(n_shares), np.zeros(2 * n_shares + 1), 1.0)
+def undecided(n_shares: int) -> PuModel:
+    """The model that scores 0.5, for when there is nothing to tell apart."""
+    return PuModel(np.zeros(n_shares), np.ones(n_shares), np.zeros(2 * n_shares + 1), 1.0)
+
+
+def starting_model(positives: Examples) -> PuModel:
+    """The model that ranks by mere unusualness. Fitting leaves its inputs as they are."""
     low, center, high = np.percentile(positives.shares, [25, 50, 75], axis=0)
-    start = PuModel(center, high - low + _LEAST_SPREAD, np.append(np.full(2 * n_shares, -1.0), 1.0), 1.0)
-    known, mixed = start.inputs(positives), start.inputs(unlabelled)
-    weights = start.weights
+    return PuModel(center, high - low + _LEAST_SPREAD, np.append(np.full(2 * len(center), -1.0), 1.0), 1.0)
+
+
+def fit(start: PuModel, positives: Examples, unlabelled: Total, prior: float | None = None) -> PuModel:
+    """The model of least risk, given examples of both kinds."""
+    known, weights, share = Inputs.of(start.inputs(positives)), start.weights, prior
     # The prior needs a ranking and the ranking needs a prior, so the first estimate ranks by mere unusualness.
-    for _ in range(2):
-        share = estimate_prior(known @ weights, mixed @ weights) if prior is None else prior
-        weights = _minimize_risk(known, mixed, share, start.weights)
+    for _ in range(2 if prior is None else 1):
+        if prior is None:
+            scores = known.log_odds(weights)
+            share = _best_bin(scores, unlabelled(partial(_score_histogram, np.unique(scores), weights)))
+        weights = _minimize_risk(known, unlabelled, share, start.weights)
     return start._replace(weights=weights, prior=share)
 
 
 def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
     """The share of positives among the unlabelled: how much rarer top scores are there, at the surest cut."""
-    cuts, samples = np.unique(positive_scores), (positive_scores, unlabelled_scores)
-    known, mixed = (1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in samples)
-    doubt = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in samples)
+    return _best_bin(positive_scores, _histogram(np.unique(positive_scores), unlabelled_scores))
+
+
+def _histogram(cuts: np.ndarray, scores: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+    """How many scores reach none of the ascending cuts, just one, two, and so on."""
+    return np.bincount(np.searchsorted(cuts, scores, "right"), counts, len(cuts) + 1)
+
+
+def _score_histogram(cuts: np.ndarray, weights: np.ndarray, inputs: Inputs) -> np.ndarray:
+    return _histogram(cuts, inputs.log_odds(weights), inputs.counts)
+
+
+def _best_bin(positive_scores: np.ndarray, unlabelled_histogram: np.ndarray) -> float:
+    histograms = _histogram(np.unique(positive_scores), positive_scores), unlabelled_histogram
+    known, mixed = (1 - np.cumsum(counts)[:-1] / counts.sum() for counts in histograms)
+    doubt = sum(np.sqrt(np.log(40) / (2 * counts.sum())) for counts in histograms)
     best = np.argmin((mixed + doubt) / known)
     return min(float(mixed[best] / known[best]), 1.0)
 
 
-def _minimize_risk(known: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray) -> np.ndarray:
+def _risk_sums(weights: np.ndarray, inputs: Inputs) -> np.ndarray:
+    """The number of examples, the sum of their scores, and the slope of that sum."""
+    scores = _sigmoid(inputs.log_odds(weights))
+    pulls = np.repeat(inputs.counts * scores * (1 - scores), np.diff(inputs.offsets)) * inputs.values
+    slope = np.bincount(inputs.columns, pulls, len(weights))
+    return np.concatenate([[inputs.counts.sum(), (inputs.counts * scores).sum()], slope])
+
+
+def _minimize_risk(known: Inputs, unlabelled: Total, prior: float, weights: np.ndarray) -> np.ndarray:
     """Adam on the sigmoid loss. Where the risk of the negatives is estimated below zero, a step only raises it."""
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _N_STEPS + 1):
-        accepted, passed = _sigmoid(known @ weights), _sigmoid(mixed @ weights)
-        known_slope = prior * (accepted * (1 - accepted)) @ known / len(known)
-        negative_slope = (passed * (1 - passed)) @ mixed / len(mixed) - known_slope
-        is_overfitted = passed.mean() - prior * accepted.mean() < 0
+        both = _risk_sums(weights, known), unlabelled(partial(_risk_sums, weights))
+        accepted, passed = (sums[1:] / sums[0] for sums in both)
+        known_slope = prior * accepted[1:]
+        negative_slope = passed[1:] - known_slope
+        is_overfitted = passed[0] - prior * accepted[0] < 0
         slope = (-negative_slope if is_overfitted else negative_slope - known_slope) + _WEIGHT_DECAY * weights
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.999 * energy + 0.001 * slope**2
         weights = weights - _STEP_SIZE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-4)

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm.expressions import text_of
 from tabknn.llm.frames import prefer_small_batches
 from tabknn.llm.kernels import pu_learning
-from tabknn.llm.kernels.arrays import text_blocks
-from tabknn.llm.kernels.pu_learning import Examples, PuModel
+from tabknn.llm.kernels.arrays import offsets_of, text_blocks
+from tabknn.llm.kernels.pu_learning import Examples, Inputs, PuModel, Total
 from tabknn.llm.kernels.style import N_FEATURES, style_features
-from tabknn.runtime import measure
+from tabknn.runtime import Limits, Measured, measure
 
 _MEASURED_SCHEMA = "key bigint, shares array<double>, n_words bigint"
+_INPUTS_SCHEMA = "key bigint, columns array<int>, values array<double>"
+_TASK_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -38,15 +43,24 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Minimize the non-negative positive-unlabelled risk. If either table has no words, other texts score 0.5.
 
+        All unlabelled texts are learned from. In both tables a text counts once however many copies it has.
+
         Args:
             prior: the share of good texts among the distinct unlabelled ones. By default it is estimated.
-            sample_rows: the most texts of each table that are learned from. They are picked by their hashes, so the
-                model does not depend on the partitioning, and a text counts once however many copies it has.
+            sample_rows: the most trusted texts that are learned from. They are picked by their hashes, so the choice
+                does not depend on the partitioning.
         """
         prefer_small_batches(unlabelled.sparkSession)
         text = text_of(text_column).alias("text")
-        samples = (_sample(rows.select(text), sample_rows) for rows in (trusted, unlabelled))
-        return cls(pu_learning.fit(*samples, prior))
+        positives = _sample(trusted.select(text), sample_rows)
+        if not len(positives.shares):
+            return cls(pu_learning.undecided(N_FEATURES))
+        start = pu_learning.starting_model(positives)
+        stored = _stored_inputs(unlabelled.select(text), start)
+        if not stored.n_rows:
+            return cls(pu_learning.undecided(N_FEATURES))
+        with _totals_over(stored) as total:
+            return cls(pu_learning.fit(start, positives, total, prior))
 
     def score(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Every row with the ``score`` of its whole text, from 0 to 1. Nothing is shuffled."""
@@ -68,6 +82,46 @@ class QualityClassifier:
         return quality(text)
 
 
+def _stored_inputs(texts: DataFrame, model: PuModel) -> Measured:
+    """The model's inputs for all distinct texts with words. The ``n`` texts with equal inputs share a row."""
+
+    def inputs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            examples = Examples(*style_features(block["text"]))
+            offsets, columns, values, _ = Inputs.of(model.inputs(examples))
+            lists = (pa.ListArray.from_arrays(offsets, flat) for flat in (columns.astype(np.int32), values))
+            yield pa.record_batch([block["key"], *lists], ["key", "columns", "values"]).filter(examples.n_words > 0)
+
+    found = texts.withColumn("key", F.xxhash64("text")).mapInArrow(inputs, _INPUTS_SCHEMA).distinct()
+    return measure(found.groupBy("columns", "values").agg(F.min("key").alias("key"), F.count("*").alias("n")))
+
+
+@contextmanager
+def _totals_over(stored: Measured) -> Iterator[Total]:
+    """Sums over all stored inputs. They are fetched once if they are small enough; otherwise each sum is a job."""
+    spark = stored.frame.sparkSession
+    if stored.n_bytes <= Limits.of(spark).broadcast_bytes:
+        inputs = _as_inputs(pa.concat_batches(stored.frame.toArrow().sort_by("key").to_batches()))
+        yield lambda vector_of: vector_of(inputs)
+        return
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(tuple(_as_inputs(rows)))]}) for rows in batches)
+
+    n_tasks = max(spark.sparkContext.defaultParallelism, stored.n_bytes // _TASK_BYTES)
+    blocks = stored.frame.coalesce(n_tasks).mapInArrow(pack, "block binary").rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda vector_of: blocks.map(lambda row: vector_of(Inputs(*pickle.loads(row.block)))).reduce(np.add)
+    finally:
+        blocks.unpersist()
+
+
+def _as_inputs(rows: pa.RecordBatch) -> Inputs:
+    columns, values = (rows[name].flatten().to_numpy() for name in ("columns", "values"))
+    offsets = offsets_of(rows["values"].value_lengths().to_numpy())
+    return Inputs(offsets, columns.astype(np.intp), values, rows["n"].to_numpy())
+
+
 def _sample(texts: DataFrame, n_rows: int) -> Examples:
     """The measures of the distinct texts with the lowest hashes. Only those texts are measured, where they lie."""
     keyed = texts.withColumn("key", F.xxhash64("text"))

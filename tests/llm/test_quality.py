@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabknn.llm.kernels import pu_learning
 from tabknn.llm.kernels.pu_learning import estimate_prior
 from tabknn.llm.kernels.style import style_features
 from tabknn.llm.quality import QualityClassifier
@@ -33,6 +34,24 @@ def test_junk_is_told_from_prose_without_a_negative_label(spark, classifier):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(2000, 2100)) and kept.dtypes == docs.dtypes
 
 
+def test_every_unlabelled_text_counts_however_few_trusted_ones_are_drawn(spark):
+    trusted = documents(spark, enumerate(map(good, range(40))))
+    web = documents(spark, enumerate([*map(good, range(200, 600)), *map(junk, range(20))]))
+    few, many = (QualityClassifier.fit(trusted, web, sample_rows=n).model for n in (40, 1000))
+    assert few.prior == many.prior and np.array_equal(few.weights, many.weights)
+
+
+def test_sums_taken_in_spark_give_the_same_model(spark, tight, monkeypatch):
+    # Every step is a job under tight limits, and a few show whether the sums agree.
+    monkeypatch.setattr(pu_learning, "_N_STEPS", 4)
+    tables = list(map(good, range(40))), [*map(good, range(200, 300)), *map(junk, range(40)), junk(1), None]
+    fetched, spread = (
+        QualityClassifier.fit(*(documents(session, enumerate(texts)) for texts in tables)).model
+        for session in (spark, tight)
+    )
+    assert spread.prior == fetched.prior < 1 and list(spread.weights) == pytest.approx(list(fetched.weights))
+
+
 def test_every_row_gets_the_score_of_its_whole_text(spark, classifier):
     long = prose(1, 30_000)
     rows = [*enumerate(ODD_TEXTS), (None, good(1)), (None, good(1)), (50, long), (51, f"{long} {long.upper()}")]
