@@ -2,11 +2,14 @@
 
 As all texts sample the same part of the hash space, a sketch grows with its text, the sketch of a union is the union
 of the sketches, and the containment of a paragraph in a book is estimated as well as that in another paragraph.
+
+A fraction of a short text is too few hashes to estimate from, so a sketch also holds the text's smallest hashes up to a
+least number. Two sketches are compared over the range of hashes in which both are complete.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,20 +25,21 @@ class Sketcher:
     Attributes:
         fraction: the share of the hash space that is retained.
         shingle_words: the words in a shingle, with A-Z in lower case. A text with fewer is one shingle.
+        least_hashes: the smallest hashes that are retained in any case. Texts with fewer shingles compare exactly.
     """
 
     fraction: float = 0.125
     shingle_words: int = 5
+    least_hashes: int = 64
 
     def __post_init__(self) -> None:
         if not 0 < self.fraction <= 1 or self.shingle_words < 1:
             raise ValueError("fraction must be above 0 and at most 1, and a shingle needs a word")
+        if self.least_hashes < 1:
+            raise ValueError("least_hashes must be at least 1")
 
     def sketch(self, text: Column) -> Column:
-        """The sketch of a whole text. It is empty if, and only if, the text is null or has no words.
-
-        A text too short to have a hash below the threshold retains its smallest, so that it still differs from others.
-        """
+        """The sketch of a whole text. It is empty if, and only if, the text is null or has no words."""
 
         def shingle_hashes(found: Column) -> Column:
             def hashed(start: Column) -> Column:
@@ -51,35 +55,48 @@ class Sketcher:
         """The sketch of the shingles of two texts together, from their sketches alone."""
         return let(F.concat(left, right), self._retained)
 
+    def containment(self, part: Column, whole: Column) -> Column:
+        """The estimated share of one text's shingles that another holds, from their sketches; 0 if it has none."""
+        return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), self._n_within(part, whole)), F.lit(0.0))
+
+    def resemblance(self, left: Column, right: Column) -> Column:
+        """The estimated Jaccard similarity of two texts' shingles, from their sketches; 1 if neither has any."""
+        n_both = self._n_within(left, right) + self._n_within(right, left)
+        share = let(F.size(F.array_intersect(left, right)), lambda n: F.try_divide(n, n_both - n))
+        return F.coalesce(share, F.lit(1.0))
+
     def corpus_sketch(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """The merged sketches of any number of documents, as one row per distinct ``hash``."""
-        return docs.select(F.explode(self.sketch(column(text_column))).alias("hash")).distinct()
+        return docs.select(F.explode(self._sampled(text_column)).alias("hash")).distinct()
 
     def containment_in_corpus(
         self, docs: DataFrame, corpus_sketch: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     ) -> DataFrame:
         """Per id, the estimated share (``containment``) of its shingles that a corpus holds; 0 if it has none."""
-        hashes = docs.select(column(id_column), F.explode_outer(self.sketch(column(text_column)))).toDF("id", "hash")
+        hashes = docs.select(column(id_column), F.explode_outer(self._sampled(text_column))).toDF("id", "hash")
         found = hashes.join(join_side(corpus_sketch.select("hash", F.lit(1.0).alias("hit"))), "hash", "left")
         return found.groupBy("id").agg(F.avg(F.coalesce("hit", F.lit(0.0)))).toDF(id_column, "containment")
 
+    @property
+    def _threshold(self) -> int:
+        return int(self.fraction * (1 << 63)) - 1
+
+    def _sampled(self, text_column: str) -> Column:
+        """A text's hashes below the threshold, or else its smallest. A corpus is complete only up to the threshold."""
+        return replace(self, least_hashes=1).sketch(column(text_column))
+
     def _retained(self, hashes: Column) -> Column:
-        largest = int(self.fraction * (1 << 63)) - 1
-        below = let(F.greatest(F.lit(largest), F.array_min(hashes)), lambda end: F.filter(hashes, lambda h: h <= end))
-        return F.sort_array(F.array_distinct(below))
+        smallest = F.slice(F.sort_array(F.array_distinct(hashes)), 1, self.least_hashes)
+        below = F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h <= self._threshold)))
+        return let(below, lambda found: F.when(F.size(found) >= self.least_hashes, found).otherwise(smallest))
+
+    def _n_within(self, sketch: Column, other: Column) -> Column:
+        """How many hashes of a sketch lie in the range of which another holds all that its text has."""
+        end = F.greatest(F.lit(self._threshold), F.array_max(other))
+        n_below = let(end, lambda last: F.size(F.filter(sketch, lambda h: h <= last)))
+        return F.when(F.size(other) < self.least_hashes, F.size(sketch)).otherwise(n_below)
 
 
 def as_text(sketch: Column) -> Column:
     """A sketch as a string of 16 hexadecimal digits per hash."""
     return F.lower(F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
-
-
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that another holds, from their sketches; 0 if it has none."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(0.0))
-
-
-def resemblance(left: Column, right: Column) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles, from their sketches; 1 if neither has any."""
-    share = let(F.size(F.array_intersect(left, right)), lambda n: F.try_divide(n, F.size(left) + F.size(right) - n))
-    return F.coalesce(share, F.lit(1.0))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tabknn.llm.fingerprints import Sketcher, as_text, containment, resemblance
+from tabknn.llm.fingerprints import Sketcher, as_text
 from tabknn.runtime import local_frame
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, shingles
 
@@ -12,7 +12,7 @@ def compared(spark, pairs, sketcher):
     a, b = F.col("a"), F.col("b")
     texts = local_frame(spark, pairs, "a string, b string")
     sketched = texts.withColumns({"a": sketcher.sketch(a), "b": sketcher.sketch(b)}).withColumn("text", as_text(a))
-    measures = {"alike": resemblance(a, b), "within": containment(a, b), "both": sketcher.merge(a, b)}
+    measures = {"alike": sketcher.resemblance(a, b), "within": sketcher.containment(a, b), "both": sketcher.merge(a, b)}
     return sketched.withColumns(measures).collect()
 
 
@@ -24,6 +24,18 @@ def test_retaining_everything_gives_the_exact_measures(spark):
         assert (row.alike, row.within, len(row.both)) == (len(a & b) / len(a | b), len(a & b) / len(a), len(a | b))
 
 
+def test_short_texts_are_compared_exactly(spark):
+    pairs = [(f"{prose(n, n)} {prose(100 + n, n)}", f"{prose(n, n)} {prose(200 + n, n)}") for n in range(5, 34)]
+    for (a, b), row in zip(pairs, compared(spark, pairs, Sketcher())):
+        a, b = shingles(a), shingles(b)
+        assert (row.alike, row.within) == (len(a & b) / len(a | b), len(a & b) / len(a))
+
+
+def test_sketches_that_reach_unequally_far_compare_and_merge(spark):
+    pairs = [(prose(n, 60), f"{prose(n, 60)} {prose(100 + n, 40 * n)}") for n in range(1, 30)]
+    assert all(row.within == 1 and row.both == row.b for row in compared(spark, pairs, Sketcher()))
+
+
 def test_a_passage_is_found_in_a_far_longer_text(spark):
     passage, book = prose(1, 600), prose(2, 60_000)
     pairs = [(passage, f"{book} {passage}"), (f"{passage} {prose(3, 600)}", f"{passage} {book}"), (passage, book)]
