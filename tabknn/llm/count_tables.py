@@ -34,6 +34,7 @@ _SCHEMA = "part bigint, block string, data binary"
 _ARROW_SCHEMA = pa.schema({"part": pa.int64(), "block": pa.string(), "data": pa.binary()})
 # The packed bytes that are sent, added up or answered at a time.
 _CHUNK_BYTES = 4 << 20
+_UNSUMMED_RECORDS = 2_000_000
 
 
 class _Row(NamedTuple):
@@ -54,10 +55,13 @@ def add_up(counted: DataFrame, finish: Callable[[int, np.ndarray], Placed]) -> D
 
     def add(batches: Batches) -> Iterator[_Row]:
         for part, rows in groupby(_rows(batches), attrgetter("part")):
-            totals = _no_counts()
+            held = [_no_counts()]
             for chunk in _chunks(rows):
-                totals = _added(totals, chunk)
-            yield from _dealt(finish(part, totals))
+                held.append(np.hstack([records.unpack(row.data) for row in chunk]))
+                # Summing only when the records have doubled keeps the work on a large part in proportion to it.
+                if sum(some.shape[1] for some in held) > max(2 * held[0].shape[1], _UNSUMMED_RECORDS):
+                    held = [records.summed(np.hstack(held))]
+            yield from _dealt(finish(part, records.summed(np.hstack(held))))
 
     return materialize(_grouped(counted, "part").mapInArrow(lambda batches: _batches(add(batches)), _SCHEMA))
 

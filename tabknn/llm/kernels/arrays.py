@@ -60,6 +60,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])[: len(values)])
 
 
+def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's place among the distinct values, and those in ascending order. No value may be negative."""
+    shift = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + shift > 63:
+        return np.unique(values, return_inverse=True)[::-1]
+    # Sorting values that carry their position in their low bits is several times quicker than an indirect sort.
+    keys = np.sort(values << shift | np.arange(len(values)))
+    starts, places = run_starts(keys >> shift), np.empty(len(values), np.int64)
+    places[keys & (1 << shift) - 1] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
+    return places, keys[starts] >> shift
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

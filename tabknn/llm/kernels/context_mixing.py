@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tabknn.llm.kernels.arrays import bytes_of, offsets_of, run_sums, scramble, spans, steps
+from tabknn.llm.kernels.arrays import bytes_of, offsets_of, ranks, run_sums, scramble, spans, steps
 from tabknn.llm.kernels.records import summed
 from tabknn.llm.kernels.tokens import Tokens, running_hashes, word_hashes
 
@@ -104,16 +104,20 @@ def parts_of(records: np.ndarray, n_parts: int) -> np.ndarray:
     return (scramble(records[1] & (_OPENS | 0xFFFFFF00)) % np.uint64(n_parts)).astype(np.int64)
 
 
-def openings_of(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct openings as records, and each token's place among them. A text opens after an empty word."""
+def openings_of(tokens: Tokens, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct openings as records, and each token's place among them. A text opens after an empty word.
+
+    The words are known by their ``keys``, by default their hashes.
+    """
+    keys = word_hashes(tokens.words).view(np.int64) if keys is None else keys
     data, offsets = bytes_of(tokens.words)
     lengths = np.diff(offsets)
     initials = np.where(lengths > 0, np.append(data, 0)[offsets[:-1]], _SPACE)
     endings = _last_bytes(data, offsets[1:], lengths)
-    numbers, distinct = pd.factorize(np.roll(tokens.codes, 1).astype(np.int64) << 8 | initials[tokens.codes], sort=True)
+    numbers, distinct = ranks(np.roll(tokens.codes, 1).astype(np.int64) << 8 | initials[tokens.codes])
     before = distinct >> 8
     near = _OPENS | endings[before] << 8 | distinct & 0xFF
-    return np.stack([word_hashes(tokens.words).view(np.int64)[before], near]), numbers
+    return np.stack([keys[before], near]), numbers
 
 
 class Spelling:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tabknn.llm.kernels.arrays import run_starts, spans
+from tabknn.llm.kernels.arrays import ranks, run_starts, spans
 from tabknn.llm.kernels.records import keys_of, summed
 from tabknn.llm.kernels.tokens import Tokens, word_hashes
 
@@ -21,12 +21,16 @@ _TOTAL, _RECALLED = 1, 2
 
 
 class Pairs:
-    """A block's distinct pairs of words, as records of both hashes. A text opens after an empty word."""
+    """A block's distinct pairs of words, as records of both ``keys``, by default their hashes.
 
-    def __init__(self, tokens: Tokens) -> None:
-        self._tokens, self._hashes = tokens, word_hashes(tokens.words).view(np.int64)
-        self._numbers, pairs = pd.factorize(np.roll(tokens.codes, 1).astype(np.int64) << 32 | tokens.codes, sort=True)
-        self._pairs = self._hashes[np.stack([pairs >> 32, pairs & 0xFFFFFFFF])]
+    A text opens after an empty word.
+    """
+
+    def __init__(self, tokens: Tokens, keys: np.ndarray | None = None) -> None:
+        self._tokens, self._hashes = tokens, word_hashes(tokens.words).view(np.int64) if keys is None else keys
+        shift = len(tokens.words).bit_length()
+        self._numbers, pairs = ranks(np.roll(tokens.codes, 1).astype(np.int64) << shift | tokens.codes)
+        self._pairs = self._hashes[np.stack([pairs >> shift, pairs & (1 << shift) - 1])]
 
     def counted(self) -> np.ndarray:
         """The pairs and the words, with how often the block holds each."""

@@ -47,7 +47,7 @@ def dealt(records: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, bytes]]
 def pack(records: np.ndarray) -> bytes:
     """The records compressed. Bytes of equal rank are put together first, as the high ones are mostly alike."""
     planes = np.ascontiguousarray(records, np.int64).view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return np.array(records.shape, np.int64).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return np.array(records.shape, np.int64).tobytes() + pa.compress(planes.flatten(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 
 from tabknn.llm.kernels.arrays import bytes_of, scramble, spans
 
+# The numbers below this are left to the hash of the empty word and to marks that stand in place of a word.
+_FIRST_RANK = 8
+
 
 class Tokens(NamedTuple):
     """The runs between ASCII white space, with A-Z in lower case. Each text ends with one more token: the empty word.
@@ -46,3 +49,23 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     data, offsets = bytes_of(words)
     lengths = np.diff(offsets)
     return np.diff(running_hashes(data, spans(np.zeros_like(lengths), lengths))[offsets])
+
+
+class ShortKeys:
+    """Stands the rank of each frequent word in for its hash while records are shuffled, as hashes do not compress."""
+
+    def __init__(self, commonest_first: pa.Array) -> None:
+        self._hashes = np.append(np.arange(_FIRST_RANK), word_hashes(commonest_first).view(np.int64))
+        self._ascending, self._ranks = np.unique(self._hashes, return_index=True)
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """Each word's rank if it is frequent, or else its hash."""
+        hashes = word_hashes(words).view(np.int64)
+        places = np.searchsorted(self._ascending[:-1], hashes)
+        return np.where(self._ascending[places] == hashes, self._ranks[places], hashes)
+
+    def expanded(self, records: np.ndarray, n_fields: int) -> np.ndarray:
+        """Records with hashes again in place of the keys in their first fields."""
+        keys = records[:n_fields]
+        is_rank = (keys >= 0) & (keys < len(self._hashes))
+        return np.vstack([np.where(is_rank, self._hashes.take(keys, mode="clip"), keys), records[n_fields:]])

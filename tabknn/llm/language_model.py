@@ -29,8 +29,8 @@ from tabknn.llm.kernels import context_mixing, matching
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
 from tabknn.llm.kernels.context_mixing import BitCounts, Counts, Events, Mixer, Spelling, openings_of
 from tabknn.llm.kernels.matching import Followers, Pairs
-from tabknn.llm.kernels.records import by_part
-from tabknn.llm.kernels.tokens import Tokens, tokenize
+from tabknn.llm.kernels.records import by_part, summed
+from tabknn.llm.kernels.tokens import ShortKeys, Tokens, tokenize
 from tabknn.runtime import materialize, measure
 
 _SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
@@ -40,6 +40,8 @@ _COUNTS_PER_TASK = 1_000_000
 _TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
 # The table gets a part for so many tokens and bytes of distinct words, each of which makes at most one event.
 _PART_SIZE = 1_000_000
+# Every block sends a row to every part, so where there are many parts, so many of them travel together.
+_PARTS_PER_BUNDLE = 3
 _N_VECTOR_PARTS = 64
 
 
@@ -64,6 +66,7 @@ class LanguageModel:
     mixer: Mixer
     vocabulary: DataFrame
     frequent_words: Broadcast[pa.Table]
+    short_keys: Broadcast[ShortKeys]
     n_tokens: int
     n_words: int
 
@@ -79,7 +82,9 @@ class LanguageModel:
         texts = docs.select(text_of(text_column).alias("text"))
         counted = texts.mapInArrow(_count_block_by_block, "word string, n bigint")
         stored = measure(counted.groupBy("word").agg(F.sum("n").alias("n")))
-        shares = stored.frame.coalesce(max(context.defaultParallelism, stored.n_rows // _COUNTS_PER_TASK))
+        # Neighbors in the alphabet share their starts, whose events are then made and sent only once.
+        n_shares = max(context.defaultParallelism, stored.n_rows // _COUNTS_PER_TASK)
+        shares = stored.frame.repartitionByRange(n_shares, "word").sortWithinPartitions("word")
 
         vocabulary = stored.frame
         octave = F.length(F.bin("n"))
@@ -88,27 +93,33 @@ class LanguageModel:
         fitting = [row[0] for row, n_words in zip(octaves, n_above) if n_words <= broadcast_words]
         frequent = vocabulary.where(octave.isin(fitting) & (F.octet_length("word") <= _LONGEST_FREQUENT_WORD))
         n_words, n_tokens = (sum(row[place] for row in octaves) for place in (1, 2))
-        frequent_words = context.broadcast(frequent.toArrow())
+        frequent_words = context.broadcast(frequent.toArrow().sort_by([("n", "descending")]))
+        short_keys = context.broadcast(ShortKeys(frequent_words.value["word"].combine_chunks()))
 
         n_parts = max(context.defaultParallelism, (n_tokens + stored.n_bytes) // _PART_SIZE)
+        singly, bundled = _Dealer(n_parts, n_parts), _Dealer.in_bundles(n_parts, context.defaultParallelism)
 
         def in_words(batches: Batches) -> Iterator[Placed]:
-            return (_placed_events(events, n_parts) for events in _events_in_words(batches))
+            return map(bundled.events, _events_in_words(batches))
 
         def between_words(batches: Batches) -> Iterator[Placed]:
             for block in text_blocks(batches, _TEXT_BYTES):
                 tokens = tokenize(block["text"])
-                openings, numbers = openings_of(tokens)
-                yield _placed_events(np.vstack([openings, np.bincount(numbers)]), n_parts)
-                yield _placed_pairs(Pairs(tokens).counted(), n_parts)
+                keys = short_keys.value.of(tokens.words)
+                openings, numbers = openings_of(tokens, keys)
+                yield bundled.events(np.vstack([openings, np.bincount(numbers)]))
+                yield bundled.pairs(Pairs(tokens, keys).counted())
 
         def finish(part: int, sums: np.ndarray) -> Placed:
-            return _placed_events(sums, n_parts) if part < n_parts else _placed_pairs(matching.repeated(sums), n_parts)
+            if part < n_parts:
+                return singly.events(summed(short_keys.value.expanded(sums, 1)))
+            pairs, parts = singly.pairs(matching.repeated(sums))
+            return short_keys.value.expanded(pairs, 2), parts
 
         dealt = count_tables.deal(shares, in_words).union(count_tables.deal(texts, between_words))
         table = count_tables.add_up(dealt, finish)
         short_counts, mixer = _fit_predictors(table.where(F.col("part") < n_parts))
-        return cls(n_parts, table, short_counts, mixer, vocabulary, frequent_words, n_tokens, n_words)
+        return cls(n_parts, table, short_counts, mixer, vocabulary, frequent_words, short_keys, n_tokens, n_words)
 
     def score(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """One row for each input row, whether its id is null, repeated or neither. Equal texts score alike.
@@ -118,21 +129,26 @@ class LanguageModel:
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
         n_parts, short_counts, mixer, frequent = self.n_parts, self.short_counts, self.mixer, self.frequent_words
+        dealer = _Dealer.in_bundles(n_parts, docs.sparkSession.sparkContext.defaultParallelism)
+        short_keys = self.short_keys
 
         def ask(tokens: Tokens) -> Placed:
-            return _Questions(tokens, n_parts).placed()
+            return _Questions(tokens, short_keys.value, dealer).placed()
 
         def answerer(part: int, records: np.ndarray) -> Answer:
             if part >= n_parts:
-                return Followers(records).get
+                followers = Followers(records)
+                return lambda asked: followers.get(short_keys.value.expanded(asked, 2))
             counts = Counts(short_counts.value, records)
-            return lambda asked: mixer.costs(counts, Events.of(asked)).astype(np.float32).view(np.int32)
+            return lambda asked: _costs(mixer, counts, short_keys.value.expanded(asked, 1)).view(np.int32)
 
         def finish(doc_ids: pa.Array, tokens: Tokens, answers: np.ndarray) -> pa.RecordBatch:
-            return _text_totals(doc_ids, tokens, _Questions(tokens, n_parts).bits(answers), frequent.value)
+            bits = _Questions(tokens, short_keys.value, dealer).bits(answers)
+            return _text_totals(doc_ids, tokens, bits, frequent.value)
 
         texts = ids_and_texts(docs, id_column, text_column)
-        scored = count_tables.join_texts(texts, self.table, _TEXT_BYTES, ask, answerer, finish, _SCORED_SCHEMA)
+        table = self.table.withColumn("part", dealer.bundle_of(F.col("part")))
+        scored = count_tables.join_texts(texts, table, _TEXT_BYTES, ask, answerer, finish, _SCORED_SCHEMA)
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary.hint("merge"), "word")
         known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
@@ -147,36 +163,62 @@ class LanguageModel:
         )
 
 
+@dataclass(frozen=True)
+class _Dealer:
+    """Sends records to the bundle of their part. A bundle has the number of its first part."""
+
+    n_parts: int
+    n_bundles: int
+
+    @classmethod
+    def in_bundles(cls, n_parts: int, n_cores: int) -> _Dealer:
+        """A dealer that bundles parts as far as that leaves several bundles for every core."""
+        return cls(n_parts, math.ceil(n_parts / min(max(n_parts // (4 * n_cores), 1), _PARTS_PER_BUNDLE)))
+
+    def events(self, records: np.ndarray) -> Placed:
+        """Events with their bundles."""
+        return records, context_mixing.parts_of(records, self.n_parts) % self.n_bundles
+
+    def pairs(self, records: np.ndarray) -> Placed:
+        """Pairs with their bundles."""
+        return records, self.n_parts + matching.parts_of(records, self.n_parts) % self.n_bundles
+
+    def bundle_of(self, part: Column) -> Column:
+        """The bundle of a stored part of either kind."""
+        return part - part % self.n_parts + part % self.n_parts % self.n_bundles
+
+
 class _Questions:
     """The keys that a block of texts looks up in the table."""
 
-    def __init__(self, tokens: Tokens, n_parts: int) -> None:
-        self._openings, self._opening_numbers = openings_of(tokens)
-        self._spelling, self._pairs = Spelling(tokens.words), Pairs(tokens)
-        self._codes, self._n_parts = tokens.codes, n_parts
+    def __init__(self, tokens: Tokens, short_keys: ShortKeys, dealer: _Dealer) -> None:
+        keys = short_keys.of(tokens.words)
+        self._openings, self._opening_numbers = openings_of(tokens, keys)
+        self._spelling, self._pairs = Spelling(tokens.words), Pairs(tokens, keys)
+        self._codes = tokens.codes
+        events = map(dealer.events, (self._openings, self._spelling.records))
+        self._records, self._parts = zip(*events, dealer.pairs(self._pairs.asked()))
 
     def placed(self) -> Placed:
         """The openings, the events inside the words, and the pairs."""
-        events, event_parts = _placed_events(np.hstack([self._openings, self._spelling.records]), self._n_parts)
-        pairs, pair_parts = _placed_pairs(self._pairs.asked(), self._n_parts)
-        return np.hstack([events, pairs]), np.concatenate([event_parts, pair_parts])
+        return np.hstack(self._records), np.concatenate(self._parts)
 
     def bits(self, answers: np.ndarray) -> np.ndarray:
         """The bits that each token takes."""
         found, n_openings = np.empty_like(answers), self._openings.shape[1]
-        found[by_part(self.placed()[1])] = answers
+        found[by_part(np.concatenate(self._parts))] = answers
         costs, counts = np.split(found, [n_openings + self._spelling.records.shape[1]])
         opening_bits, inner_bits = np.split(costs.astype(np.int32).view(np.float32), [n_openings])
         spelled = opening_bits[self._opening_numbers] + self._spelling.collect(inner_bits)[self._codes]
         return self._pairs.costs(counts, spelled)
 
 
-def _placed_events(events: np.ndarray, n_parts: int) -> Placed:
-    return events, context_mixing.parts_of(events, n_parts)
-
-
-def _placed_pairs(pairs: np.ndarray, n_parts: int) -> Placed:
-    return pairs, n_parts + matching.parts_of(pairs, n_parts)
+def _costs(mixer: Mixer, counts: Counts, events: np.ndarray) -> np.ndarray:
+    """The bits of each event. Events with the same last bytes go together, as they read the same counts."""
+    order = np.sort((events[1] & 0x7FFFFFFF) << 32 | np.arange(events.shape[1])) & 0xFFFFFFFF
+    costs = np.empty(len(order), np.float32)
+    costs[order] = mixer.costs(counts, Events.of(events.take(order, axis=1)))
+    return costs
 
 
 def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -227,20 +269,6 @@ def _fit_predictors(events: DataFrame) -> tuple[Broadcast[BitCounts], Mixer]:
     return shared, Mixer.from_evidence(_sum_over_tasks(events, adapt))
 
 
-def _commonest_pairs(texts: DataFrame, n_slots: int, n_tokens: int) -> DataFrame:
-    """The few words that most often follow each hashed word, with their count and ``rank``."""
-    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, n_tokens // _PAIRS_PER_TASK)
-
-    def pack(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _TEXT_BYTES):
-            yield matching.packed_pairs(tokenize(block["text"]), n_slots, _PARTS_PER_TASK * n_tasks)
-
-    parts = texts.mapInArrow(pack, matching.PACKED_SCHEMA).repartition(n_tasks, "part")
-    pairs = parts.mapInArrow(lambda batches: matching.repeated_pairs(batches, n_slots), matching.PAIR_SCHEMA)
-    ranked = pairs.withColumn("rank", F.row_number().over(Window.partitionBy("slot").orderBy(F.desc("n"), "follower")))
-    return ranked.where(F.col("rank") <= matching.N_FOLLOWERS).withColumn("rank", F.col("rank") - 1)
-
-
 def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray]) -> np.ndarray:
     """The sum of a vector of fixed size from each partition. Parts of the vectors are added up by a shuffle."""
     nothing = vector_of([])

@@ -10,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabknn.llm import language_model
 from tabknn.llm.kernels.context_mixing import Counts, Events, Mixer, Spelling, openings_of, parts_of
 from tabknn.llm.kernels.matching import Followers, Pairs
-from tabknn.llm.kernels.records import summed, unpack
+from tabknn.llm.kernels.records import pack, summed, unpack
 from tabknn.llm.kernels.tokens import tokenize
 from tabknn.llm.language_model import LanguageModel
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
@@ -133,6 +134,23 @@ def test_an_opening_sees_the_whole_word_before_it():
     assert list(first == second) == [True, True, True, False]
 
 
+def test_short_keys_save_bytes_and_lose_nothing(model):
+    tokens, keys = tokenize(pa.array(TRAINING[:2])), model.short_keys.value
+    short, full = Pairs(tokens, keys.of(tokens.words)).counted(), Pairs(tokens).counted()
+    assert np.array_equal(keys.expanded(short, 2), full) and len(pack(short)) < len(pack(full))
+
+
+def test_parts_that_travel_together_give_the_same_scores(spark, monkeypatch):
+    def scored(parts_per_bundle):
+        monkeypatch.setattr(language_model, "_PARTS_PER_BUNDLE", parts_per_bundle)
+        fitted = LanguageModel.fit(documents(spark, enumerate(TRAINING)), broadcast_words=40 * parts_per_bundle)
+        assert fitted.n_parts > 36
+        return scores(spark, fitted, [TRAINING[0], prose(1002, 300)])
+
+    monkeypatch.setattr(language_model, "_PART_SIZE", 800)
+    assert scored(3) == scored(1)
+
+
 def test_no_training_text(spark):
     blank = LanguageModel.fit(documents(spark, []))
     assert blank.score(documents(spark, [])).collect() == []
