@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabknn.functions.values import round_half_even, rounded_mean, short_id
-from tabknn.models.knn import for_each_k
 from tabknn.operators.cleaning import top_per_key
 from tabknn.operators.sampling import Split, first_rows
 from tabknn.plans.neighbors import DEFAULT_K
@@ -22,6 +21,7 @@ from tabknn.plans.records import (
     load_split,
 )
 from tabknn.runtime import materialize, measure
+from tabknn.search.index import for_each_k
 from tabknn.search.lists import all_distances
 
 PREVIEW_ROWS = 4

@@ -43,7 +43,8 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
         raise ValueError("hashing needs the cosine norm and a recall between 0 and 1")
     key = quote(id_column)
     points, n_points, _ = measure(metric.encode(vectors, f"{key} AS id").drop(CATEGORIES))
-    bucket_rows = min(math.isqrt(n_points) + 1, Limits.of(vectors.sparkSession).cell_rows)
+    limits = Limits.of(vectors.sparkSession)
+    bucket_rows = min(math.isqrt(n_points) + 1, limits.bucket_rows, limits.cell_rows)
     hashing = DirectionHash.with_buckets(n_points / bucket_rows + 1)
 
     no_entries = "slice(array(struct(0D AS dist, id AS other)), 1, 0) AS nearest"
