@@ -62,3 +62,27 @@ def test_ever_so_many_ties_are_counted_a_few_queries_at_a_time():
     found = list(search(vector_rows(corners), [vector_rows(np.zeros((600, 12)))]))
     assert max(map(len, found)) <= 128
     assert pa.Table.from_batches(found)[HITS].to_pylist() == [[{"dist": 12**0.5, "n_rows": 4096}]] * 600
+
+
+def test_a_pass_leaves_only_its_result_in_storage(spark):
+    def is_stored(frame):
+        return os.path.exists(urlparse(frame._jdf.queryExecution().logical().rdd().getCheckpointFile().get()).path)
+
+    def build():
+        made.extend(runtime.concurrently(spark, [lambda: runtime.materialize(given.where("id < 4"))]))
+        return made[0].where("id > 1")
+
+    given, made = runtime.materialize(spark.range(9)), []
+    result = runtime.materialize_only(build)
+    assert [is_stored(frame) for frame in (given, *made, result)] == [True, False, True]
+    assert sorted(result.collect()) == [(2,), (3,)]
+
+
+@pytest.mark.parametrize("limits", ["spark", "nested"])
+def test_lists_from_a_small_index_need_no_shuffle(request, limits):
+    session = request.getfixturevalue(limits)
+    index = NeighborIndex(session.createDataFrame(ROWS), METRIC, tags=["id"])
+    lists = index.nearest_lists(session.createDataFrame(QUERIES), 4, ["id"])
+    assert ("Exchange" in plan_of(lists)) == (limits == "nested")
+    expected = np.argwhere(neighbors(brute_force.distances(QUERIES, ROWS, METRIC), 4)).tolist()
+    assert sorted([row.id, hit.neighbor_id] for row in lists.collect() for hit in row.hits) == expected
