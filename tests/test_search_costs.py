@@ -86,3 +86,14 @@ def test_lists_from_a_small_index_need_no_shuffle(request, limits):
     assert ("Exchange" in plan_of(lists)) == (limits == "nested")
     expected = np.argwhere(neighbors(brute_force.distances(QUERIES, ROWS, METRIC), 4)).tolist()
     assert sorted([row.id, hit.neighbor_id] for row in lists.collect() for hit in row.hits) == expected
+
+
+def test_a_revision_builds_the_present_rows_once(spark, tmp_path):
+    n_built = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda x: n_built.add(1) or x, "long").asNondeterministic()
+    rows, query = spark.range(20).selectExpr("id", "id AS x"), spark.range(1).selectExpr("id", "id AS x")
+    table = NeighborTable(str(tmp_path), query, MixedMetric(["x"]), 2)
+    table.add("first", rows)
+    table.revise("second", rows.where("id > 0").withColumn("x", counted("x")), rows.where("id = 0"))
+    assert sorted(row.neighbor_id for row in table.read().collect()) == [1, 2]
+    assert n_built.value == 19
