@@ -97,3 +97,33 @@ def test_a_revision_builds_the_present_rows_once(spark, tmp_path):
     table.revise("second", rows.where("id > 0").withColumn("x", counted("x")), rows.where("id = 0"))
     assert sorted(row.neighbor_id for row in table.read().collect()) == [1, 2]
     assert n_built.value == 19
+
+
+@pytest.fixture
+def indexed(spark, monkeypatch):
+    """A session with small cells, and the number of points in each index that is built in it."""
+    session, sizes, planned = with_limits(spark, cell_rows=64), [], cells._planned_sizes
+
+    def counting(points, size_factor):
+        sizes.extend([points.n_rows] * (points.frame.sparkSession is session))
+        return planned(points, size_factor)
+
+    monkeypatch.setattr(cells, "_planned_sizes", counting)
+    return session, sizes
+
+
+def errors_by_group(rows, groups, visible, k):
+    near = neighbors(np.where(visible, brute_force.distances(rows, rows, METRIC), np.inf), k)
+    labels, counts = rows.label.to_numpy(), np.where(near.any(axis=1), near.sum(axis=1), np.nan)
+    cents = np.abs(np.rint(near @ labels * 100 / counts) - labels * 100)
+    return pytest.approx(list(pd.Series(cents / 100).groupby(groups).mean()), nan_ok=True)
+
+
+def test_all_folds_share_one_copy_of_each_row(indexed):
+    (session, sizes), rows = indexed, ROWS.assign(y=ROWS.id / 500)
+    stored = runtime.measure(session.createDataFrame(rows))
+    found = validation.cross_validate(stored, METRIC, [2, 20], 3).toPandas().sort_values("fold")
+    folds = with_folds(stored.frame, 3).toPandas().sort_values("id").fold.to_numpy()
+    assert sizes == [len(rows)]
+    for k in (2, 20):
+        assert list(found.mae[found.k == k]) == errors_by_group(rows, folds, folds != folds[:, None], k)
