@@ -127,3 +127,17 @@ def test_all_folds_share_one_copy_of_each_row(indexed):
     assert sizes == [len(rows)]
     for k in (2, 20):
         assert list(found.mae[found.k == k]) == errors_by_group(rows, folds, folds != folds[:, None], k)
+
+
+def test_a_cell_of_vectors_is_held_in_little_more_than_its_own_bytes():
+    vectors = np.random.default_rng(0).standard_normal((100_000, 64), np.float32)
+    cell, search = vector_rows(vectors), TileSearch(Formula("cosine"), {"n_rows": "sum"}, ["id"], ["id"], 1, 0.0)
+    tracemalloc.start()
+    try:
+        searching = search(cell, [cell[:200]])
+        found = next(searching)
+        held = tracemalloc.take_snapshot().filter_traces([tracemalloc.DomainFilter(True, np.lib.tracemalloc_domain)])
+    finally:
+        tracemalloc.stop()
+    assert sum(trace.size for trace in held.traces) < 2 * vectors.nbytes
+    assert found[HITS].flatten().field("id").to_pylist() == found["id"].to_pylist()
