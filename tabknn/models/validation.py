@@ -16,7 +16,7 @@ from tabknn.models.knn import KnnRegressor
 from tabknn.operators import sampling
 from tabknn.operators.joins import Lookup
 from tabknn.operators.ordering import with_position
-from tabknn.runtime import Measured, local_frame
+from tabknn.runtime import Measured, local_frame, materialize, measure
 from tabknn.search.metrics import Metric
 
 LABELED = ("id", "label")
@@ -81,29 +81,40 @@ def cross_validate(
 def backtest(rows: DataFrame, metric: Metric, k: int, period: str) -> DataFrame:
     """``n_train``, ``n_test`` and ``mae`` for each value of the column ``period``, predicted from all earlier ones.
 
-    Periods are numbered and gathered in blocks of 1, 2, 4, ... periods, each named after the period that follows
-    it. Any period's past is a union of a few such blocks, so a row is copied a logarithmic number of times rather
-    than once for every later period, and all periods share one search.
+    All periods share one search, in which a row sees only the rows of lower period numbers. So that these are never
+    a small share of what is searched, the earliest eighth of the rows is indexed again as a scope of its own, and so
+    is the earliest eighth of that, and so on. A period uses the smallest scope that holds all its past.
     """
     sizes = rows.groupBy(period).agg(F.expr("count(*) AS n_test"))
-    periods = Lookup(with_position(sizes, period, "_no"), [period])
-    widths = f"array({', '.join(f'{1 << bit}L' for bit in range(periods.n_rows.bit_length() or 1))})"
+    counted = materialize(_with_rows_before(with_position(sizes, period, "_no")))
+    (n_rows,) = counted.selectExpr("coalesce(sum(n_test), 0)").first()
+
+    def last_scope(n_earliest: str) -> str:
+        return f"(length(bin({n_rows}L div greatest({n_earliest}, 1))) - 1) div 3"
+
+    scopes = f"{last_scope('n_train')} AS _scope", f"{last_scope('n_train + n_test')} AS _last_scope"
+    numbered = Lookup(counted.selectExpr(period, "_no", *scopes), [period]).join(rows)
+    offered = numbered.withColumn("_scope", F.expr("explode(sequence(0, _last_scope))"))
+    model = KnnRegressor(offered, metric, scope="_scope", group="_no", sees="lower")
+    errors = model.predict(numbered.where("_no > 0"), [k], [*LABELED, period]).groupBy(period).agg(mae())
+    return counted.join(errors, period, "left").select(period, "n_train", "n_test", "mae")
+
+
+def _with_rows_before(periods: DataFrame) -> DataFrame:
+    """Numbered periods with ``n_train``, the sum of ``n_test`` over all earlier ones.
+
+    Periods are gathered in blocks of 1, 2, 4, ... periods, each named after the period that follows it. Any period's
+    past is a union of a few such blocks, so no task has to see all periods.
+    """
+    periods, n_periods, _ = measure(periods)
+    widths = f"array({', '.join(f'{1 << bit}L' for bit in range(n_periods.bit_length() or 1))})"
     # Period 5, binary 101, lies in the blocks 6 and 8, and its past consists of the blocks 4 and 5.
-    block_ends = f"transform(filter({widths}, width -> _no & width = 0), width -> _no - _no % width + width)"
-    holding = f"explode(filter({block_ends}, block -> block < {periods.n_rows})) AS _block"
-    before = f"explode(transform(filter({widths}, width -> _no & width > 0), width -> _no - _no % width)) AS _block"
-
-    numbered = periods.join(rows)
-    model = KnnRegressor(numbered.selectExpr("*", holding), metric, scope="_block")
-    errors = model.predict(numbered.selectExpr("*", before), [k], [*LABELED, period]).groupBy(period).agg(mae())
-
-    block_sizes = periods.table.selectExpr("n_test", holding).groupBy("_block").agg(F.expr("sum(n_test) AS _size"))
-    past = periods.table.selectExpr(period, before).join(block_sizes, "_block")
-    return (
-        periods.table.join(past.groupBy(period).agg(F.expr("sum(_size) AS n_train")), period, "left")
-        .join(errors, period, "left")
-        .selectExpr(period, "coalesce(n_train, 0) AS n_train", "n_test", "mae")
-    )
+    holding = f"explode(transform(filter({widths}, width -> _no & width = 0), width -> _no - _no % width + width))"
+    before = f"explode(transform(filter({widths}, width -> _no & width > 0), width -> _no - _no % width))"
+    blocks = periods.selectExpr("n_test", f"{holding} AS _block").groupBy("_block").agg(F.expr("sum(n_test) AS _size"))
+    past = periods.selectExpr("_no", f"{before} AS _block").join(blocks, "_block")
+    totals = past.groupBy("_no").agg(F.expr("sum(_size) AS n_train"))
+    return periods.join(totals, "_no", "left").fillna({"n_train": 0})
 
 
 def estimate_mae(split: sampling.Split, metric: Metric, ks: Sequence[int], tolerance: float) -> dict[int, float]:

@@ -141,3 +141,17 @@ def test_a_cell_of_vectors_is_held_in_little_more_than_its_own_bytes():
         tracemalloc.stop()
     assert sum(trace.size for trace in held.traces) < 2 * vectors.nbytes
     assert found[HITS].flatten().field("id").to_pylist() == found["id"].to_pylist()
+
+
+def test_a_backtest_indexes_few_rows_twice(indexed):
+    (session, sizes), rows = indexed, ROWS.assign(y=ROWS.id % 97 / 50, week=np.sqrt(ROWS.id).astype(int))
+    found = validation.backtest(session.createDataFrame(rows), METRIC, 3, "week").toPandas().sort_values("week")
+    weeks = rows.week.to_numpy()
+    assert sum(sizes) <= len(rows) * 8 / 7
+    assert list(found.n_train) == [week**2 for week in range(30)]
+    assert list(found.mae) == errors_by_group(rows, weeks, weeks < weeks[:, None], 3)
+
+
+def test_rows_of_alternating_scopes_are_not_placed_one_by_one():
+    rows = pa.record_batch({CELL: ["0", "1"] * 500})
+    assert [len(batch) for batch in by_cell([rows], lambda table, batches: batches, {})] == [500, 500]
