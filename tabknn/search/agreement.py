@@ -25,9 +25,12 @@ from tabknn.search.metrics import Metric, MixedMetric
 
 # The number of keys doubles with each column.
 _MOST_COLUMNS = 12
-_KEYS_PER_PASS = 64
+# Most queries end on the first levels, and should not pay for the many keys of the next.
+_KEYS_PER_PASS = 16
 # A number in a broadcast hash table, with its share of the row around it.
 _BROADCAST_VALUE_BYTES = 40
+# With more keys than this for each of its 64-bit words, a bit set lets too many others pass to be of use.
+_KEYS_PER_WORD = 64
 # A key is a 128-bit fingerprint of the columns that it does not ignore, held in two halves.
 _HALVES = ("a", "b")
 _KEY = [f"_key_{half}" for half in _HALVES]
@@ -110,6 +113,8 @@ class AgreementIndex:
         n_wanted = pending.n_rows * self._n_keys(levels)
         if n_wanted <= self._most_broadcast_values:
             offered = offered.join(F.broadcast(wanted.select(_KEY[0])), _KEY[0], "left_semi")
+        elif levels[0] and n_wanted <= _KEYS_PER_WORD * self._most_broadcast_values:
+            offered = _perhaps_wanted(offered, wanted, min(n_wanted // 4 + 1, self._most_broadcast_values))
         totals = offered.groupBy(*_KEY).agg(*(F.expr(f"sum({name}) AS {name}") for name in self._totals))
         if n_wanted * len(totals.columns) <= self._most_broadcast_values:
             found = wanted.join(F.broadcast(totals), _KEY)
@@ -152,3 +157,11 @@ class AgreementIndex:
             return f"struct({n_unequal}D / {len(self._columns)} AS dist, {totals}, {rank})"
 
         return counted.selectExpr(*_PATTERN, f"inline(array({', '.join(map(hit, range(last_level + 1)))}))")
+
+
+def _perhaps_wanted(offered: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
+    """The offered rows with a wanted key, and some others, by a broadcast bit set of at most ``n_words`` words."""
+    word = f"pmod({_KEY[0]}, {n_words})"
+    bits = f"(shiftleft(1L, int({_KEY[1]} & 63)) | shiftleft(1L, int(shiftright({_KEY[1]}, 6) & 63)))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return offered.join(F.broadcast(materialize(words)), F.expr(f"{word} = _word AND _bits & {bits} = {bits}"), "semi")

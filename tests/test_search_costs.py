@@ -155,3 +155,21 @@ def test_a_backtest_indexes_few_rows_twice(indexed):
 def test_rows_of_alternating_scopes_are_not_placed_one_by_one():
     rows = pa.record_batch({CELL: ["0", "1"] * 500})
     assert [len(batch) for batch in by_cell([rows], lambda table, batches: batches, {})] == [500, 500]
+
+
+def test_keys_too_many_to_broadcast_are_sifted_before_the_shuffle(spark, monkeypatch):
+    session, shares, sifted = with_limits(spark, broadcast_bytes=2000), [], agreement._perhaps_wanted
+
+    def counting(offered, wanted, n_words):
+        kept = sifted(offered, wanted, n_words)
+        if offered.sparkSession is session:
+            shares.append(kept.count() / offered.count())
+        return kept
+
+    monkeypatch.setattr(agreement, "_perhaps_wanted", counting)
+    values, metric = np.random.default_rng(1).integers(0, 9, (1040, 6)), MixedMetric(categorical="abcdef")
+    rows = pd.DataFrame(values.astype(str), columns=list("abcdef")).assign(id=range(1040), label=1.0)
+    model = KnnRegressor(session.createDataFrame(rows[40:]), metric)
+    found = model.predict(session.createDataFrame(rows[:40]), [1]).toPandas().sort_values("id")
+    assert list(found.n_neighbors) == list(neighbors((values[:40, None] != values[40:]).sum(axis=2), 1).sum(axis=1))
+    assert shares[0] < 0.3
