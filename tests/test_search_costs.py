@@ -173,3 +173,14 @@ def test_keys_too_many_to_broadcast_are_sifted_before_the_shuffle(spark, monkeyp
     found = model.predict(session.createDataFrame(rows[:40]), [1]).toPandas().sort_values("id")
     assert list(found.n_neighbors) == list(neighbors((values[:40, None] != values[40:]).sum(axis=2), 1).sum(axis=1))
     assert shares[0] < 0.3
+
+
+def test_the_votes_of_long_lists_are_counted_where_they_are_found(nested):
+    rows = ROWS.assign(label=ROWS.id % 4)
+    voted = KnnClassifier(nested.createDataFrame(rows), METRIC).predict(nested.createDataFrame(QUERIES), [2, 20])
+    assert "Window" not in plan_of(voted)
+    found = voted.toPandas().sort_values("id")
+    for k in (2, 20):
+        votes, own = neighbors(brute_force.distances(QUERIES, rows, METRIC), k) @ np.eye(4)[rows.label], found.k == k
+        assert list(found.prediction[own]) == list(votes.argmax(axis=1))
+        assert list(found.n_votes[own]) == list(votes.max(axis=1))
