@@ -9,14 +9,17 @@ import pytest
 from tabknn import runtime
 from tabknn.kernels.bundles import BUNDLE, bundled, opened
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, unpack
+from tabknn.kernels.tiles import HITS
 from tabknn.plans import tuning
 from tabknn.search.index import NeighborIndex
 from tests import brute_force
+from tests.conftest import with_limits
 from tests.test_search import METRIC, QUERIES, ROWS
 from tests.test_search_costs import neighbors
 
 REPORTS = [
     tuning.metric_sweep,
+    tuning.scaler_sweep,
 ]
 
 
@@ -56,3 +59,13 @@ def test_copies_are_merged_before_the_shuffle_but_equal_hashes_are_not():
     (bundles,) = bundled([pa.RecordBatch.from_pylist(rows)] * 100, 3, {"n_rows": "sum"})
     assert bundles[CELL].to_pylist() == ["0", "0", "1"]
     assert [points["n_rows"].to_pylist() for points in opened(bundles[BUNDLE])] == [[100] * 3, [100], [100]]
+
+
+def test_many_visits_are_stored_and_shuffled_in_bundles(spark):
+    session = with_limits(spark, cell_rows=128, tile_queries=20, broadcast_bytes=0)
+    rows = runtime.measure(session.createDataFrame(ROWS))
+    index, hits = NeighborIndex(rows, METRIC), []
+    tables = stored_by(lambda: hits.append(index.nearest(rows, 4, ["id"])))
+    assert [HITS in columns for columns in tables if NUMBERS in columns] == [True]
+    found = hits[0].groupBy("id").sum("n_rows").collect()
+    assert sorted(found) == list(enumerate(neighbors(brute_force.distances(ROWS, ROWS, METRIC), 4).sum(axis=1)))
