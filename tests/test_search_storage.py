@@ -20,6 +20,7 @@ from tests.test_search_costs import neighbors
 REPORTS = [
     tuning.metric_sweep,
     tuning.scaler_sweep,
+    tuning.clock_sweep,
 ]
 
 
@@ -69,3 +70,10 @@ def test_many_visits_are_stored_and_shuffled_in_bundles(spark):
     assert [HITS in columns for columns in tables if NUMBERS in columns] == [True]
     found = hits[0].groupBy("id").sum("n_rows").collect()
     assert sorted(found) == list(enumerate(neighbors(brute_force.distances(ROWS, ROWS, METRIC), 4).sum(axis=1)))
+
+
+def test_large_sweeps_keep_only_the_errors_of_each_variant(spark, small_tables):
+    session, found = with_limits(spark, cell_rows=200), []
+    tables = stored_by(lambda: found.extend(tuning.clock_sweep(session, small_tables).collect()))
+    assert tables == [{"clock", "k", "n_test", "mae"}] * 2
+    assert sorted(found) == sorted(tuning.clock_sweep(spark, small_tables).collect())
