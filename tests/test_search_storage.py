@@ -1,6 +1,10 @@
 """Searches over stored rows make no further copies of them, and move what they must in compressed bundles."""
 
+import subprocess
+import sys
 from contextvars import copy_context
+from pathlib import Path
+from textwrap import dedent
 
 import numpy as np
 import pyarrow as pa
@@ -77,3 +81,23 @@ def test_large_sweeps_keep_only_the_errors_of_each_variant(spark, small_tables):
     tables = stored_by(lambda: found.extend(tuning.clock_sweep(session, small_tables).collect()))
     assert tables == [{"clock", "k", "n_test", "mae"}] * 2
     assert sorted(found) == sorted(tuning.clock_sweep(spark, small_tables).collect())
+
+
+def test_a_worker_returns_the_memory_of_its_tiles():
+    worker = """
+        import mmap, pathlib
+        import numpy as np, pyarrow as pa
+        from tabknn.kernels.rows import CELL, by_cell
+
+        def resident_after(n_tiles):
+            def work(cell, batches):
+                yield from [np.ones(8000) for _ in range(n_tiles)][::-100]
+
+            kept = list(by_cell([pa.record_batch({CELL: ["0"]})], work, {}))
+            n_pages = int(pathlib.Path("/proc/self/statm").read_text().split()[1])
+            return n_pages * mmap.PAGESIZE - sum(tile.nbytes for tile in kept)
+
+        print(-resident_after(1) + resident_after(2000))
+    """
+    grown = subprocess.check_output([sys.executable, "-c", dedent(worker)], cwd=Path(__file__).parents[1])
+    assert int(grown) < 2000 * 64_000 / 4
