@@ -25,6 +25,7 @@ REPORTS = [
     tuning.metric_sweep,
     tuning.scaler_sweep,
     tuning.clock_sweep,
+    tuning.learn_feature_weights,
 ]
 
 
