@@ -26,7 +26,7 @@ from tabknn.plans.records import (
     build_records,
     first_quotes,
 )
-from tabknn.runtime import concurrently, local_frame, materialize, measure, work_folder
+from tabknn.runtime import Measured, concurrently, local_frame, materialize, measure, work_folder
 from tabknn.sources.store import WHOLE, Commits, StoredTable
 from tabknn.sources.tables import read_table
 
@@ -44,21 +44,25 @@ class IncompleteModelError(RuntimeError):
 
 @dataclass(frozen=True)
 class FareModel:
-    """All that is needed to price a trip: labeled records, the weather lookup, k, and optionally a scaler."""
+    """All that is needed to price a trip: labeled records, the weather lookup, k, and optionally a scaler.
+
+    ``n_bytes`` is the size of records that are stored already, which are then indexed without another copy.
+    """
 
     records: DataFrame
     n_records: int
     weather: WeatherLookup
     k: int
     scaler: Scaler | None = None
+    n_bytes: int | None = None
 
     @classmethod
     def fit(cls, rides: DataFrame, readings: DataFrame, k: int = SCORING_K, scaling: str | None = None) -> FareModel:
         """Build a model from raw rides and readings. ``scaling`` is a method of ``Scaler``."""
         weather = WeatherLookup.of(readings)
-        records, n_records, _ = measure(build_records(rides, weather).select(*RECORD_COLUMNS))
+        records, n_records, n_bytes = measure(build_records(rides, weather).select(*RECORD_COLUMNS))
         scaler = Scaler.fit(records, NUMERIC_FEATURES, scaling) if scaling else None
-        return cls(records, n_records, weather, k, scaler)
+        return cls(records, n_records, weather, k, scaler, n_bytes)
 
     def save(self, path: str) -> None:
         """Write the model as a new version under a path. Until that is complete, ``load`` gives the version before."""
@@ -89,7 +93,9 @@ class FareModel:
     @cached_property
     def _regressor(self) -> KnnRegressor:
         margin = TIE_MARGIN if self.scaler else 0.0
-        return KnnRegressor(self._scaled(self.records), FARE_METRIC, margin=margin, extremes=True)
+        scaled = self._scaled(self.records)
+        records = scaled if self.n_bytes is None else Measured(scaled, self.n_records, self.n_bytes)
+        return KnnRegressor(records, FARE_METRIC, margin=margin, extremes=True)
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
         return self.scaler.transform(rows) if self.scaler else rows

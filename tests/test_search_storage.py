@@ -14,18 +14,25 @@ from tabknn import runtime
 from tabknn.kernels.bundles import BUNDLE, bundled, opened
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, unpack
 from tabknn.kernels.tiles import HITS
-from tabknn.plans import tuning
+from tabknn.plans import scoring, tuning
 from tabknn.search.index import NeighborIndex
+from tabknn.sources.tables import read_table
 from tests import brute_force
 from tests.conftest import with_limits
 from tests.test_search import METRIC, QUERIES, ROWS
 from tests.test_search_costs import neighbors
 
+
+def answered_batch(spark, tables):
+    return scoring.load_model(spark, tables).score(read_table(spark, tables, "fare_requests"))
+
+
 REPORTS = [
     tuning.metric_sweep,
     tuning.scaler_sweep,
     tuning.clock_sweep,
     tuning.learn_feature_weights,
+    answered_batch,
 ]
 
 
