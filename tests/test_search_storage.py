@@ -33,6 +33,7 @@ REPORTS = [
     tuning.clock_sweep,
     tuning.learn_feature_weights,
     answered_batch,
+    tuning.weather_ablation,
 ]
 
 
