@@ -14,7 +14,7 @@ from tabknn import runtime
 from tabknn.kernels.bundles import BUNDLE, bundled, opened
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, unpack
 from tabknn.kernels.tiles import HITS
-from tabknn.plans import scoring, tuning
+from tabknn.plans import errors, scoring, tuning
 from tabknn.search.index import NeighborIndex
 from tabknn.sources.tables import read_table
 from tests import brute_force
@@ -34,6 +34,7 @@ REPORTS = [
     tuning.learn_feature_weights,
     answered_batch,
     tuning.weather_ablation,
+    errors.k_sweep,
 ]
 
 
