@@ -93,9 +93,9 @@ class KnnRegressor:
 class KnnClassifier:
     """Predicts a query's class by the plurality vote of its neighbors. A tied vote goes to the lowest class."""
 
-    def __init__(self, train: DataFrame, metric: Metric, label: str = "label") -> None:
-        voters = train.selectExpr("*", f"{quote(label)} AS _class").where("_class IS NOT NULL")
-        self._index = NeighborIndex(voters, metric, tags=["_class"])
+    def __init__(self, train: DataFrame | Measured, metric: Metric, label: str = "label") -> None:
+        voters = frame_of(train).selectExpr("*", f"{quote(label)} AS _class").where("_class IS NOT NULL")
+        self._index = NeighborIndex(sized_like(train, voters), metric, tags=["_class"])
         self._train, self._label = train, label
 
     def predict(self, queries: DataFrame | Measured, ks: Sequence[int], keep: Sequence[str] = ("id",)) -> DataFrame:

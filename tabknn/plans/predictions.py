@@ -38,8 +38,9 @@ def predict_test_fares(
 def classify_test_fares(split: Split, ks: Sequence[int]) -> DataFrame:
     """Each test record's ``actual_class`` and, for each ``k``, the ``predicted_class`` with its votes."""
     classed = replace(split, rows=split.rows.selectExpr("*", f"{FARE_CLASS} AS actual_class"))
-    model = KnnClassifier(classed["train"], FARE_METRIC, label="actual_class")
-    return model.predict(classed["test"], ks, ["id", "actual_class"]).withColumnRenamed("prediction", "predicted_class")
+    model = KnnClassifier(classed.measured("train"), FARE_METRIC, label="actual_class")
+    voted = model.predict(classed.measured("test"), ks, ["id", "actual_class"])
+    return voted.withColumnRenamed("prediction", "predicted_class")
 
 
 def scaled_by_train(split: Split, method: str) -> Split:

@@ -35,6 +35,7 @@ REPORTS = [
     answered_batch,
     tuning.weather_ablation,
     errors.k_sweep,
+    errors.classify_confusion,
 ]
 
 
