@@ -76,6 +76,6 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the test records as a stream, predict each from the training records, and track the error per day."""
     split = load_split(spark, data_dir)
     held_out, model = concurrently(
-        spark, [partial(replay, split["test"]), partial(KnnRegressor, split["train"], FARE_METRIC)]
+        spark, [partial(replay, split["test"]), partial(KnnRegressor, split.measured("train"), FARE_METRIC)]
     )
     return ErrorMonitor(spark, work_folder(spark, "error-monitor"), model).run(held_out)

@@ -17,6 +17,7 @@ from tabknn.kernels.tiles import HITS
 from tabknn.plans import errors, scoring, tuning
 from tabknn.search.index import NeighborIndex
 from tabknn.sources.tables import read_table
+from tabknn.streaming import serving
 from tests import brute_force
 from tests.conftest import with_limits
 from tests.test_search import METRIC, QUERIES, ROWS
@@ -36,6 +37,7 @@ REPORTS = [
     tuning.weather_ablation,
     errors.k_sweep,
     errors.classify_confusion,
+    serving.stream_error_monitor,
 ]
 
 
