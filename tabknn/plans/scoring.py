@@ -26,7 +26,7 @@ from tabknn.plans.records import (
     build_records,
     first_quotes,
 )
-from tabknn.runtime import Measured, concurrently, local_frame, materialize, measure, work_folder
+from tabknn.runtime import Measured, concurrently, local_frame, materialize, measure, measure_stored, work_folder
 from tabknn.sources.store import WHOLE, Commits, StoredTable
 from tabknn.sources.tables import read_table
 
@@ -84,11 +84,12 @@ class FareModel:
             records, readings, settings = concurrently(spark, readers)
         except AnalysisException as error:
             raise IncompleteModelError(f"a part of the model at {path} is missing") from error
-        n_records, n_readings, saved = concurrently(spark, [records.count, readings.count, settings.first])
+        checks = [partial(measure_stored, records), readings.count, settings.first]
+        (_, n_records, n_bytes), n_readings, saved = concurrently(spark, checks)
         if saved is None or (n_records, n_readings) != (saved.n_records, saved.n_readings):
             raise IncompleteModelError(f"the model at {path} does not hold the rows that were saved")
         scaler = Scaler(saved.origins, saved.units) if saved.units else None
-        return cls(records, n_records, WeatherLookup(readings), saved.k, scaler)
+        return cls(records, n_records, WeatherLookup(readings), saved.k, scaler, n_bytes)
 
     @cached_property
     def _regressor(self) -> KnnRegressor:

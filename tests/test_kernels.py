@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tabknn.kernels.layout import HOME, REACH, Layout, enclosing_box
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, Formula, by_cell, pack
-from tabknn.kernels.tiles import HITS, RADIUS, Points, TileSearch
+from tabknn.kernels.tiles import HITS, RADIUS, Points, TiledPoints, TileSearch
 
 repeatable = settings(max_examples=150, deadline=None, derandomize=True, database=None)
 
@@ -107,3 +107,13 @@ def test_packed_tables_reach_their_rows_across_batches():
         labeled = by_cell((rows[at : at + size] for at in range(0, 8, size)), label)
         found = [tuple(row.values()) for batch in labeled for row in batch.to_pylist()]
         assert found == [("a", 1), ("a", 1), ("b", None), ("d", 2)]
+
+
+def test_pairs_with_too_many_unequal_categories_get_no_distance():
+    random, formula = np.random.default_rng(0), Formula("euclidean", (), [1.0] * 3, 2 / 5, 5)
+    cell = encoded(random.random((3000, 2)) / 4, random.integers(0, (4, 30, 600), (3000, 3)))
+    points, search = TiledPoints(cell, formula), TileSearch(formula, {"n_rows": "sum"}, [], ["id"], None, 0.0)
+    with patch.object(points.tiles[0], "least_distances", None):
+        pairs = search._possible_pairs(points, points.block_of(cell[:50]), np.full(50, 0.3))
+    expected = np.argwhere(all_distances(formula, cell, cell[:50]) <= 0.3)
+    assert sorted(zip(pairs.query, pairs.point)) == list(map(tuple, expected))

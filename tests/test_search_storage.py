@@ -38,6 +38,7 @@ REPORTS = [
     errors.k_sweep,
     errors.classify_confusion,
     serving.stream_error_monitor,
+    scoring.knn_model_save_and_serve,
 ]
 
 
