@@ -124,7 +124,7 @@ def regress_leave_one_out(rows: DataFrame, metric: MixedMetric, k: int, id_colum
     return rows.select(quote(id_column)).join(predicted, id_column, "left").fillna({"n_neighbors": 0})
 
 
-def distance_to_others(rows: DataFrame, metric: Metric, k: int, id_column: str = "id") -> DataFrame:
+def distance_to_others(rows: DataFrame | Measured, metric: Metric, k: int, id_column: str = "id") -> DataFrame:
     """Each row's distance to its ``k``-th nearest other row, as ``kth_dist``: large for an outlier."""
     hits = NeighborIndex(rows, metric).nearest(rows, k + 1, [id_column])
     reach = hits.groupBy(quote(id_column)).agg(F.expr("max(dist) AS kth_dist"), F.expr("sum(n_rows) AS _n_with_self"))

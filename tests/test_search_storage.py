@@ -14,14 +14,14 @@ from tabknn import runtime
 from tabknn.kernels.bundles import BUNDLE, bundled, opened
 from tabknn.kernels.rows import CATEGORIES, CELL, HASHES, NUMBERS, PACKED, unpack
 from tabknn.kernels.tiles import HITS
-from tabknn.plans import errors, scoring, tuning
+from tabknn.plans import errors, neighbors, scoring, tuning
 from tabknn.search.index import NeighborIndex
 from tabknn.sources.tables import read_table
 from tabknn.streaming import serving
 from tests import brute_force
 from tests.conftest import with_limits
 from tests.test_search import METRIC, QUERIES, ROWS
-from tests.test_search_costs import neighbors
+from tests.test_search_costs import neighbors as true_neighbors
 
 
 def answered_batch(spark, tables):
@@ -39,6 +39,7 @@ REPORTS = [
     errors.classify_confusion,
     serving.stream_error_monitor,
     scoring.knn_model_save_and_serve,
+    neighbors.knn_outliers,
 ]
 
 
@@ -66,7 +67,7 @@ def test_stored_copies_become_one_point_with_all_their_totals(request, limits):
     assert n_points == len(ROWS.drop_duplicates(METRIC.features))
 
     found = index.totals_by_k(session.createDataFrame(QUERIES), [4], ["id"]).toPandas().sort_values("id")
-    near, labels = neighbors(brute_force.distances(QUERIES, ROWS, METRIC), 4), ROWS.label.to_numpy()
+    near, labels = true_neighbors(brute_force.distances(QUERIES, ROWS, METRIC), 4), ROWS.label.to_numpy()
     assert list(found.n_rows) == list(near.sum(axis=1))
     assert list(found.label_sum) == list(near @ labels)
     assert list(found.label_max) == list((near * labels).max(axis=1))
@@ -87,7 +88,8 @@ def test_many_visits_are_stored_and_shuffled_in_bundles(spark):
     tables = stored_by(lambda: hits.append(index.nearest(rows, 4, ["id"])))
     assert [HITS in columns for columns in tables if NUMBERS in columns] == [True]
     found = hits[0].groupBy("id").sum("n_rows").collect()
-    assert sorted(found) == list(enumerate(neighbors(brute_force.distances(ROWS, ROWS, METRIC), 4).sum(axis=1)))
+    near = true_neighbors(brute_force.distances(ROWS, ROWS, METRIC), 4)
+    assert sorted(found) == list(enumerate(near.sum(axis=1)))
 
 
 def test_large_sweeps_keep_only_the_errors_of_each_variant(spark, small_tables):
