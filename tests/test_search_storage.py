@@ -40,6 +40,7 @@ REPORTS = [
     serving.stream_error_monitor,
     scoring.knn_model_save_and_serve,
     neighbors.knn_outliers,
+    scoring.score_requests_job,
 ]
 
 
