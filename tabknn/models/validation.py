@@ -56,10 +56,10 @@ def select_k(split: sampling.Split, metric: Metric, ks: Sequence[int]) -> DataFr
     """The validation error of each k, and the test error of the ``chosen`` one alone. No rows if a set is empty."""
     report = []
     if all(split.sizes.values()):
-        model = KnnRegressor(split["train"], metric)
-        errors = error_cents(model, split["validation"], ks)
+        model = KnnRegressor(split.measured("train"), metric)
+        errors = error_cents(model, split.measured("validation"), ks)
         best = min(sorted(errors), key=errors.get)
-        test_mae = error_cents(model, split["test"], [best])[best] / 100 / split.sizes["test"]
+        test_mae = error_cents(model, split.measured("test"), [best])[best] / 100 / split.sizes["test"]
         for k, cents in sorted(errors.items()):
             report.append((k, cents / 100 / split.sizes["validation"], k == best, test_mae if k == best else None))
     return local_frame(split.rows.sparkSession, report, "k int, validation_mae double, chosen boolean, test_mae double")

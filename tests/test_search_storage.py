@@ -41,6 +41,7 @@ REPORTS = [
     scoring.knn_model_save_and_serve,
     neighbors.knn_outliers,
     scoring.score_requests_job,
+    tuning.select_k_on_validation,
 ]
 
 
