@@ -42,6 +42,7 @@ REPORTS = [
     neighbors.knn_outliers,
     scoring.score_requests_job,
     tuning.select_k_on_validation,
+    neighbors.nearest_neighbors,
 ]
 
 
