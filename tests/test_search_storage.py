@@ -43,6 +43,7 @@ REPORTS = [
     scoring.score_requests_job,
     tuning.select_k_on_validation,
     neighbors.nearest_neighbors,
+    errors.worst_predictions,
 ]
 
 
