@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -70,7 +71,10 @@ def nearly_top_k_others(vectors: DataFrame, metric: VectorMetric, k: int, id_col
         return hashed
     log.info("%(pairs)d pairs at most for %(vectors)d exact lists", {"pairs": n_open * n_points, "vectors": n_open})
     rest = vectors.join(pending.selectExpr(f"id AS {key}"), id_column, "left_semi")
-    hits = list_index(vectors, metric, [id_column], k + 1).nearest(rest, k + 1, [id_column])
+    # Large cells only save copies of queries. A cell with a point for each query already keeps those below the table.
+    size_factor = min(max(n_open, _OVERFULL * limits.bucket_rows) / limits.cell_rows, metric.cell_size_factor)
+    index = list_index(vectors, replace(metric, cell_size_factor=size_factor), [id_column], k + 1)
+    hits = index.nearest(rest, k + 1, [id_column])
     return hashed.union(closest_others(hits, id_column, k))
 
 
