@@ -3,11 +3,15 @@
 import numpy as np
 import pandas as pd
 
+from tabknn.kernels.bundles import BUNDLE
+from tabknn.kernels.rows import ROW
+from tabknn.kernels.tiles import HITS
 from tabknn.models.knn import KnnRegressor
 from tabknn.search.metrics import MixedMetric
 from tests import brute_force
 from tests.conftest import with_limits
 from tests.test_search_costs import neighbors
+from tests.test_search_storage import stored_by
 
 METRIC = MixedMetric(tuple("abcdefgh"))
 ROWS = pd.DataFrame(np.random.default_rng(0).random((2000, 8)), columns=METRIC.features).assign(
@@ -29,3 +33,12 @@ def test_hits_from_other_cells_go_home_compressed(spark):
     near = neighbors(brute_force.distances(ROWS, ROWS, METRIC), 100)
     assert sorted(predicted.collect()) == list(enumerate(near @ ROWS.label / 100))
     assert last_shuffle_bytes(predicted) < 25 * near.sum()
+
+
+def test_hits_are_not_stored_on_their_way_home(spark):
+    rows, found = with_limits(spark, cell_rows=500, tile_queries=20, broadcast_bytes=0).createDataFrame(ROWS), []
+    model = KnnRegressor(rows, METRIC)
+    tables = stored_by(lambda: found.extend(model.predict(rows, [20]).select("id", "mean_label").collect()))
+    assert not any(HITS in columns or {BUNDLE, ROW} <= columns for columns in tables)
+    near = neighbors(brute_force.distances(ROWS, ROWS, METRIC), 20)
+    assert sorted(found) == list(enumerate(near @ ROWS.label / 20))
