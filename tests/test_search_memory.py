@@ -1,14 +1,18 @@
 """What the Python workers of a search hold, and how many of them a task takes, must not grow with the table."""
 
+import tracemalloc
 from contextvars import copy_context
 
 import numpy as np
 
 from tabknn import runtime
-from tabknn.kernels.rows import PACKED, unpack
+from tabknn.kernels.rows import PACKED, Formula, unpack
+from tabknn.kernels.tiles import HITS, TileSearch
 from tabknn.search.hashed import nearly_top_k_others
+from tabknn.search.index import NeighborIndex
 from tabknn.search.metrics import VectorMetric
 from tests.conftest import with_limits
+from tests.test_search_costs import vector_rows
 
 
 def with_stored(job):
@@ -29,3 +33,25 @@ def test_the_few_vectors_that_hashing_leaves_are_searched_in_small_cells(spark):
     sizes, lists = cell_sizes(stored), found.toPandas()
     assert sum(sizes) == len(rows) and max(sizes) <= 256
     assert lists.groupby("id").neighbor_id.nunique().tolist() == [1, 1] + [2] * 2000
+
+
+def test_vectors_that_exceed_the_bytes_of_a_cell_are_cut(spark):
+    rows = enumerate(np.random.default_rng(0).normal(size=(1000, 64)).tolist())
+    table = runtime.local_frame(with_limits(spark, cell_bytes=200_000), rows, "id long, v array<float>")
+    sizes = cell_sizes(with_stored(lambda: NeighborIndex(table, VectorMetric("v", "manhattan")))[1])
+    assert sum(sizes) == 1000 and max(sizes) * 64 * 4 <= 200_000
+
+
+def test_a_search_keeps_no_second_copy_of_long_vectors():
+    vectors = np.random.default_rng(0).standard_normal((100_000, 64), np.float32)
+    cell, search = vector_rows(vectors), TileSearch(Formula("manhattan"), {"n_rows": "sum"}, ["id"], ["id"], 3, 0.0)
+    tracemalloc.start()
+    try:
+        searching = search(cell, [cell[:4]])
+        found = next(searching)
+        held = tracemalloc.take_snapshot().filter_traces([tracemalloc.DomainFilter(True, np.lib.tracemalloc_domain)])
+    finally:
+        tracemalloc.stop()
+    assert sum(trace.size for trace in held.traces) < vectors.nbytes / 4
+    nearest = [np.abs(vectors - query.astype(float)).sum(axis=1).argsort()[:3].tolist() for query in vectors[:4]]
+    assert [[hit["id"] for hit in hits] for hits in found[HITS].to_pylist()] == nearest
