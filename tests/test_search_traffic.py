@@ -2,11 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from tabknn.kernels.bundles import BUNDLE
-from tabknn.kernels.rows import ROW
+from tabknn.kernels.rows import NUMBERS, ROW
 from tabknn.kernels.tiles import HITS
 from tabknn.models.knn import KnnRegressor
+from tabknn.models.tuning import forward_selection
+from tabknn.operators.sampling import train_validation_test
 from tabknn.search.metrics import MixedMetric
 from tests import brute_force
 from tests.conftest import with_limits
@@ -42,3 +45,12 @@ def test_hits_are_not_stored_on_their_way_home(spark):
     assert not any(HITS in columns or {BUNDLE, ROW} <= columns for columns in tables)
     near = neighbors(brute_force.distances(ROWS, ROWS, METRIC), 20)
     assert sorted(found) == list(enumerate(near @ ROWS.label / 20))
+
+
+def test_a_trial_stores_neither_ids_nor_another_copy_of_distinct_rows(spark):
+    split, trials = train_validation_test(spark.createDataFrame(ROWS)), []
+    tables = stored_by(lambda: trials.extend(forward_selection(split, METRIC, {"first": ["a", "b"]}, 5)))
+    assert not any(columns & {"id", "c"} or {NUMBERS, "n_rows"} <= columns for columns in tables)
+    train, validation = split["train"].toPandas(), split["validation"].toPandas()
+    near = neighbors(brute_force.distances(validation, train, METRIC.only(["a", "b"])), 5)
+    assert trials == [(1, "first", pytest.approx(np.abs(near @ train.label / 5 - validation.label).mean()), True)]
