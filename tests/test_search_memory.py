@@ -4,6 +4,7 @@ import tracemalloc
 from contextvars import copy_context
 
 import numpy as np
+import pytest
 
 from tabknn import runtime
 from tabknn.kernels.rows import PACKED, Formula, unpack
@@ -11,8 +12,10 @@ from tabknn.kernels.tiles import HITS, TileSearch
 from tabknn.search.hashed import nearly_top_k_others
 from tabknn.search.index import NeighborIndex
 from tabknn.search.metrics import VectorMetric
+from tests import brute_force
 from tests.conftest import with_limits
-from tests.test_search_costs import vector_rows
+from tests.test_search import METRIC, ROWS
+from tests.test_search_costs import neighbors, vector_rows
 
 
 def with_stored(job):
@@ -55,3 +58,31 @@ def test_a_search_keeps_no_second_copy_of_long_vectors():
     assert sum(trace.size for trace in held.traces) < vectors.nbytes / 4
     nearest = [np.abs(vectors - query.astype(float)).sum(axis=1).argsort()[:3].tolist() for query in vectors[:4]]
     assert [[hit["id"] for hit in hits] for hits in found[HITS].to_pylist()] == nearest
+
+
+@pytest.fixture
+def workers_per_task(spark, monkeypatch):
+    """A function that checks a search under some limits, and gives the most Python steps in any of its tasks."""
+
+    def search(k, **limits):
+        session, frame_type, counts = with_limits(spark, **limits), type(spark.range(0)), []
+        map_in_arrow = frame_type.mapInArrow
+
+        def counting(frame, *arguments, **options):
+            mapped = map_in_arrow(frame, *arguments, **options)
+            if frame.sparkSession is session:
+                plan = mapped._jdf.queryExecution().analyzed().toString()
+                counts.append(plan.split("RepartitionByExpression")[0].count("MapInArrow"))
+            return mapped
+
+        monkeypatch.setattr(frame_type, "mapInArrow", counting)
+        rows = session.createDataFrame(ROWS)
+        found = NeighborIndex(rows, METRIC).totals_by_k(rows, [k], ["id"]).select("id", "n_rows").collect()
+        assert sorted(found) == list(enumerate(neighbors(brute_force.distances(ROWS, ROWS, METRIC), k).sum(axis=1)))
+        return max(counts)
+
+    return search
+
+
+def test_all_broadcast_levels_share_one_worker(workers_per_task):
+    assert workers_per_task(10, cell_rows=32, cell_fanout=4) == 1
