@@ -86,3 +86,8 @@ def workers_per_task(spark, monkeypatch):
 
 def test_all_broadcast_levels_share_one_worker(workers_per_task):
     assert workers_per_task(10, cell_rows=32, cell_fanout=4) == 1
+
+
+@pytest.mark.parametrize("k", [5, 20])
+def test_visits_are_bundled_by_the_worker_that_routes_them(workers_per_task, k):
+    assert workers_per_task(k, cell_rows=128, tile_queries=20, broadcast_bytes=0) == 1
