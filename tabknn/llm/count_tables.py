@@ -2,26 +2,24 @@
 
 A row holds many packed ``kernels.records`` of one numbered part, and a task unpacks one part at a time. Each block of
 texts sends its distinct keys to their parts, and a second shuffle brings the answers and the block together again.
+Each step stores its result and frees its shuffle, so the disk holds the traffic of one step at a time.
 """
 
 from __future__ import annotations
 
-import hashlib
-import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tabknn.llm.frames import shuffle_partitions
 from tabknn.llm.kernels import records
-from tabknn.llm.kernels.arrays import text_blocks
-from tabknn.llm.kernels.tokens import Tokens, tokenize
 from tabknn.runtime import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -30,24 +28,24 @@ Placed = tuple[np.ndarray, np.ndarray]
 # Gives a 64-bit integer for each of some keys.
 Answer = Callable[[np.ndarray], np.ndarray]
 
-_SCHEMA = "part bigint, block string, data binary"
-_ARROW_SCHEMA = pa.schema({"part": pa.int64(), "block": pa.string(), "data": pa.binary()})
-# The packed bytes that are sent, added up or answered at a time.
-_CHUNK_BYTES = 4 << 20
+_SCHEMA = "part bigint, block bigint, data binary"
+_ARROW_SCHEMA = pa.schema({"part": pa.int64(), "block": pa.int64(), "data": pa.binary()})
+# The packed bytes that are sent at a time, and the records that are unpacked at a time.
+_CHUNK_BYTES, _CHUNK_RECORDS = 4 << 20, 1_250_000
 _UNSUMMED_RECORDS = 2_000_000
 
 
 class _Row(NamedTuple):
-    """Counts have no block. A negative part marks the tokens of a block, which only pass through the first shuffle."""
+    """Counts have no block. A negative part marks the block itself, as opposed to its keys or their answers."""
 
     part: int
-    block: str | None
+    block: int | None
     data: bytes
 
 
 def deal(rows: DataFrame, count: Callable[[Batches], Iterable[Placed]]) -> DataFrame:
     """The counted records that a function makes of each partition, packed."""
-    return rows.mapInArrow(lambda batches: _batches(row for found in count(batches) for row in _dealt(found)), _SCHEMA)
+    return _mapped(rows, lambda batches: (row for found in count(batches) for row in _dealt(found)))
 
 
 def add_up(counted: DataFrame, finish: Callable[[int, np.ndarray], Placed]) -> DataFrame:
@@ -57,13 +55,13 @@ def add_up(counted: DataFrame, finish: Callable[[int, np.ndarray], Placed]) -> D
         for part, rows in groupby(_rows(batches), attrgetter("part")):
             held = [_no_counts()]
             for chunk in _chunks(rows):
-                held.append(np.hstack([records.unpack(row.data) for row in chunk]))
+                held += (records.unpack(row.data) for row in chunk)
                 # Summing only when the records have doubled keeps the work on a large part in proportion to it.
                 if sum(some.shape[1] for some in held) > max(2 * held[0].shape[1], _UNSUMMED_RECORDS):
                     held = [records.summed(np.hstack(held))]
-            yield from _dealt(finish(part, records.summed(np.hstack(held))))
+            yield from _dealt(finish(part, records.summed(np.hstack(held)) if len(held) > 1 else held[0]))
 
-    return materialize(_grouped(counted, "part").mapInArrow(lambda batches: _batches(add(batches)), _SCHEMA))
+    return materialize(_mapped(_grouped(counted, "part"), add), frees_shuffles=True)
 
 
 def stored_records(batches: Batches) -> Iterator[np.ndarray]:
@@ -71,62 +69,72 @@ def stored_records(batches: Batches) -> Iterator[np.ndarray]:
     return (records.unpack(row.data) for row in _rows(batches))
 
 
-def join_texts(
-    texts: DataFrame,
-    table: DataFrame,
-    block_bytes: int,
-    ask: Callable[[Tokens], Placed],
-    answerer: Callable[[int, np.ndarray], Answer],
-    finish: Callable[[pa.Array, Tokens, np.ndarray], pa.RecordBatch],
-    schema: str,
+def blocks_of(rows: DataFrame, cut: Callable[[Batches], Iterable[bytes]]) -> DataFrame:
+    """The blocks that a function makes of each partition, numbered from 0 up. Store them before they are looked up."""
+    blocks = _mapped(rows, lambda batches: (_Row(-1, None, data) for data in cut(batches)))
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def look_up(
+    blocks: DataFrame, table: DataFrame, ask: Callable[[bytes], Placed], answerer: Callable[[np.ndarray], Answer]
 ) -> DataFrame:
-    """Look up the keys of each block of ``doc_id`` and ``text`` in a table.
+    """The stored answers of a table to the keys of each block.
 
     Args:
         ask: the keys that a block needs.
-        answerer: makes the ``Answer`` of a part from its number and its records.
-        finish: makes rows of the ``schema`` from a block's ids, its tokens and its answers, in ``by_part`` order.
+        answerer: makes the ``Answer`` of a part from its records.
     """
 
     def questions(batches: Batches) -> Iterator[_Row]:
-        task = TaskContext.get().partitionId()
-        for number, block in enumerate(text_blocks(batches, block_bytes)):
-            words, codes, offsets = tokens = tokenize(block["text"])
-            data = pickle.dumps((block["doc_id"].to_pylist(), words, records.pack(codes[None]), offsets))
-            # A repeated task may cut other blocks. The digest keeps their answers from being taken for these.
-            digest = hashlib.sha256(data).hexdigest()[:15]
-            name = f"{task}-{number}-{digest}"
-            yield _Row(~int(digest, 16), name, data)
-            yield from _dealt(ask(tokens), name)
+        for row in _rows(batches):
+            yield from _dealt(ask(row.data), row.block)
 
     def answers(batches: Batches) -> Iterator[_Row]:
-        for part, rows in groupby(_rows(batches), attrgetter("part")):
-            yield from rows if part < 0 else _answered(part, rows, answerer)
+        for _, rows in groupby(_rows(batches), attrgetter("part")):
+            yield from _answered(rows, answerer)
+
+    asked = _grouped(table.union(_mapped(blocks, questions)), "part", "block")
+    return materialize(_mapped(asked, answers), frees_shuffles=True)
+
+
+def join_answers(
+    blocks: DataFrame,
+    answers: Sequence[DataFrame],
+    chosen: Column,
+    finish: Callable[[bytes, list[np.ndarray]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """The stored rows of the ``schema`` that ``finish`` makes of some blocks.
+
+    Args:
+        answers: the results of ``look_up``. ``finish`` gets a block and its answers from each, in ``by_part`` order.
+        chosen: a condition on the number ``block``.
+    """
+    n_lookups = len(answers)
 
     def results(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for _, (block, *found) in groupby(_rows(batches), attrgetter("block")):
-            if block.part >= 0:
-                raise RuntimeError("the texts changed between two attempts of a task; store them first")
-            doc_ids, words, codes, offsets = pickle.loads(block.data)
-            tokens = Tokens(words, records.unpack(codes)[0].astype(np.int32), offsets)
-            yield finish(pa.array(doc_ids, pa.int64()), tokens, np.hstack([records.unpack(r.data)[0] for r in found]))
+        for _, (block, *rows) in groupby(_rows(batches), attrgetter("block")):
+            found = [[np.zeros(0, np.int64)] for _ in range(n_lookups)]
+            for row in rows:
+                found[row.part % n_lookups].append(records.unpack(row.data)[0])
+            found = [np.concatenate(pieces) for pieces in found]
+            yield finish(block.data, found)
 
-    asked = texts.mapInArrow(lambda batches: _batches(questions(batches)), _SCHEMA)
-    answered = _grouped(table.union(asked), "part", "block").mapInArrow(lambda rows: _batches(answers(rows)), _SCHEMA)
-    return _grouped(answered, "block", "part").mapInArrow(results, schema)
+    marked = (rows.withColumn("part", F.col("part") * n_lookups + n) for n, rows in enumerate(answers))
+    together = _grouped(reduce(DataFrame.union, marked, blocks).where(chosen), "block", "part")
+    return materialize(together.mapInArrow(results, schema), frees_shuffles=True)
 
 
-def _answered(part: int, rows: Iterable[_Row], answerer: Callable[[int, np.ndarray], Answer]) -> Iterator[_Row]:
+def _answered(rows: Iterable[_Row], answerer: Callable[[np.ndarray], Answer]) -> Iterator[_Row]:
     """The answers to the questions among a part's rows, in which the counts come first."""
     totals, answer = _no_counts(), None
     for chunk in _chunks(rows):
         if stored := [row for row in chunk if row.block is None]:
             totals = _added(totals, stored)
         if asked := chunk[len(stored) :]:
-            answer = answer or answerer(part, totals)
+            answer = answer or answerer(totals)
             keys = [records.unpack(row.data) for row in asked]
-            distinct, numbers = records.distinct(np.hstack(keys))
-            found = np.split(answer(distinct)[numbers], np.cumsum([own.shape[1] for own in keys]))
+            found = np.split(answer(np.hstack(keys)), np.cumsum([own.shape[1] for own in keys]))
             yield from (row._replace(data=records.pack(own[None])) for row, own in zip(asked, found))
 
 
@@ -138,11 +146,15 @@ def _added(totals: np.ndarray, rows: list[_Row]) -> np.ndarray:
     return records.summed(np.hstack([totals, *(records.unpack(row.data) for row in rows)]))
 
 
+def _mapped(rows: DataFrame, step: Callable[[Batches], Iterable[_Row]]) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(step(batches)), _SCHEMA)
+
+
 def _grouped(rows: DataFrame, key: str, *order: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key, *order)
 
 
-def _dealt(placed: Placed, block: str | None = None) -> Iterator[_Row]:
+def _dealt(placed: Placed, block: int | None = None) -> Iterator[_Row]:
     return (_Row(part, block, data) for part, data in records.dealt(*placed))
 
 
@@ -152,17 +164,19 @@ def _rows(batches: Batches) -> Iterator[_Row]:
 
 
 def _batches(rows: Iterable[_Row]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(rows):
+    for chunk in _chunks(rows, len, _CHUNK_BYTES):
         yield pa.record_batch(list(map(list, zip(*chunk))), _ARROW_SCHEMA)
 
 
-def _chunks(rows: Iterable[_Row]) -> Iterator[list[_Row]]:
-    chunk, n_bytes = [], 0
+def _chunks(
+    rows: Iterable[_Row], size_of: Callable[[bytes], int] = records.n_packed, full: int = _CHUNK_RECORDS
+) -> Iterator[list[_Row]]:
+    chunk, size = [], 0
     for row in rows:
         chunk.append(row)
-        n_bytes += len(row.data)
-        if n_bytes >= _CHUNK_BYTES:
+        size += size_of(row.data)
+        if size >= full:
             yield chunk
-            chunk, n_bytes = [], 0
+            chunk, size = [], 0
     if chunk:
         yield chunk

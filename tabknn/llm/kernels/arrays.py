@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 14
+# So many numbers stay in the processor's cache from one pass over them to the next.
+_CACHED_NUMBERS = 1 << 15
 
 
 def steps(n_rows: int, size: int) -> list[slice]:
@@ -66,10 +68,13 @@ def ranks(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if int(values.max(initial=0)).bit_length() + shift > 63:
         return np.unique(values, return_inverse=True)[::-1]
     # Sorting values that carry their position in their low bits is several times quicker than an indirect sort.
-    keys = np.sort(values << shift | np.arange(len(values)))
-    starts, places = run_starts(keys >> shift), np.empty(len(values), np.int64)
-    places[keys & (1 << shift) - 1] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(values)))
-    return places, keys[starts] >> shift
+    keys = values << shift | np.arange(len(values))
+    keys.sort()
+    ordered, is_new, places = keys >> shift, np.ones(len(values), bool), np.empty(len(values), np.int64)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    keys &= (1 << shift) - 1
+    places[keys] = np.cumsum(is_new) - 1
+    return places, ordered.compress(is_new)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,9 +93,11 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers. The constants are those of the SplitMix64 generator."""
-    values = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(factor)
-    values ^= values >> np.uint64(31)
-    return values
+    hashes = values.astype(np.uint64, order="C")
+    for some in (hashes.reshape(-1)[step] for step in steps(hashes.size, _CACHED_NUMBERS)):
+        some += np.uint64(0x9E3779B97F4A7C15)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            some ^= some >> np.uint64(shift)
+            some *= np.uint64(factor)
+        some ^= some >> np.uint64(31)
+    return hashes

@@ -88,7 +88,7 @@ class Events(NamedTuple):
 
     def take(self, rows: slice | np.ndarray) -> Events:
         """Some of the events."""
-        return Events(self.contexts[:, rows], self.byte[rows], self.opens[rows])
+        return Events(np.stack([row[rows] for row in self.contexts]), self.byte[rows], self.opens[rows])
 
     def is_short(self, predictor: int) -> np.ndarray:
         """Where a predictor's context has fewer than three bytes."""
@@ -104,6 +104,11 @@ def parts_of(records: np.ndarray, n_parts: int) -> np.ndarray:
     return (scramble(records[1] & (_OPENS | 0xFFFFFF00)) % np.uint64(n_parts)).astype(np.int64)
 
 
+def is_opening(records: np.ndarray) -> np.ndarray:
+    """Which events open a word. They share no context with those inside one."""
+    return records[1] >= _OPENS
+
+
 def openings_of(tokens: Tokens, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """A block's distinct openings as records, and each token's place among them. A text opens after an empty word.
 
@@ -112,12 +117,11 @@ def openings_of(tokens: Tokens, keys: np.ndarray | None = None) -> tuple[np.ndar
     keys = word_hashes(tokens.words).view(np.int64) if keys is None else keys
     data, offsets = bytes_of(tokens.words)
     lengths = np.diff(offsets)
-    initials = np.where(lengths > 0, np.append(data, 0)[offsets[:-1]], _SPACE)
-    endings = _last_bytes(data, offsets[1:], lengths)
-    numbers, distinct = ranks(np.roll(tokens.codes, 1).astype(np.int64) << 8 | initials[tokens.codes])
+    initials = np.where(lengths > 0, np.append(data, np.uint8(0))[offsets[:-1]], _SPACE)
+    endings = _OPENS | _last_bytes(data, offsets[1:], lengths) << 8
+    numbers, distinct = ranks(np.roll(tokens.codes, 1).astype(np.int64) << 8 | initials.take(tokens.codes))
     before = distinct >> 8
-    near = _OPENS | endings[before] << 8 | distinct & 0xFF
-    return np.stack([keys[before], near]), numbers
+    return np.stack([keys.take(before), endings.take(before) | distinct & 0xFF]), numbers
 
 
 class Spelling:
@@ -154,7 +158,11 @@ def _last_bytes(data: np.ndarray, ends: np.ndarray, available: np.ndarray) -> np
 
 
 class BitCounts:
-    """How often each decision was 0 and 1 in each context, from records of a context, a byte and a count."""
+    """How often each decision was 0 and 1 in each context, from distinct records of a context, a byte and a count.
+
+    Attributes:
+        paths: the counts of each record's decisions in turn, so that one lookup serves all decisions of its byte.
+    """
 
     def __init__(self, counted: np.ndarray) -> None:
         contexts, byte, weights = counted
@@ -163,6 +171,12 @@ class BitCounts:
         counts = np.bincount(2 * numbers + (bits > 0), np.repeat(weights, n_decisions), 2 * len(keys) + 2)
         # Read as complex numbers, both counts of a decision come in one memory access. The last is for unseen keys.
         self._keys, self._pairs = pd.Index(keys), counts.astype(np.float32).view(np.complex64)
+        self.paths = self._pairs.take(numbers)
+        self._records, self._path_starts = pd.Index(contexts + byte), np.append(offsets_of(n_decisions)[:-1], -1)
+
+    def path_starts(self, keys: np.ndarray) -> np.ndarray:
+        """The place in ``paths`` for each sum of a context and a byte; -1 where the byte never followed the context."""
+        return self._path_starts[self._records.get_indexer(keys)] if len(keys) else keys
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The zeros and ones, as the real and imaginary part, for each sum of a context and a node."""
@@ -181,13 +195,23 @@ class Counts:
     def __init__(self, shared: BitCounts, records: np.ndarray) -> None:
         events, self._shared = Events.of(records), shared
         self._own = [BitCounts(events.counted(n, ~events.is_short(n), records[2])) for n in range(N_PREDICTORS)]
+        paths = [counts.paths for counts in (shared, *self._own)]
+        # A byte without a path reads any place at first, so there must be one even if nothing was counted.
+        self._paths = np.concatenate([*paths, np.zeros(1, np.complex64)])
+        self._own_starts = np.cumsum([len(some) for some in paths])
 
     def seen(self, events: Events, n_decisions: np.ndarray, nodes: np.ndarray) -> Iterator[np.ndarray]:
-        """For each predictor, the counts of the events' decisions."""
-        for n, own in enumerate(self._own):
-            keys, short = np.repeat(events.contexts[n], n_decisions) + nodes, np.repeat(events.is_short(n), n_decisions)
-            found = np.empty(len(keys), np.complex64)
-            found[short], found[~short] = self._shared.get(keys[short]), own.get(keys[~short])
+        """For each predictor, the counts of so many first decisions of each event, which lie at the ``nodes``."""
+        firsts, owners = offsets_of(n_decisions)[:-1], np.repeat(np.arange(len(n_decisions)), n_decisions)
+        depths = np.arange(len(nodes)) - firsts.take(owners)
+        for n, (own, contexts) in enumerate(zip(self._own, events.contexts)):
+            keys, short, starts = contexts + events.byte, events.is_short(n), np.empty_like(contexts)
+            starts[short], starts[~short] = self._shared.path_starts(keys[short]), own.path_starts(keys[~short])
+            found = self._paths.take((starts + ~short * self._own_starts[n]).take(owners) + depths, mode="clip")
+            for counts, is_new in ((self._shared, (starts < 0) & short), (own, (starts < 0) & ~short)):
+                if is_new.any():
+                    places = spans(firsts[is_new], n_decisions[is_new])
+                    found[places] = counts.get(contexts[owners[places]] + nodes[places])
             yield found
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tabknn.llm.kernels.arrays import ranks, run_starts, spans
+from tabknn.llm.kernels.arrays import ranks, scramble, spans
 from tabknn.llm.kernels.records import keys_of, summed
 from tabknn.llm.kernels.tokens import Tokens, word_hashes
 
@@ -18,6 +18,7 @@ from tabknn.llm.kernels.tokens import Tokens, word_hashes
 _TEXT_PRIOR = 1000
 # In place of a follower's hash, these mark the count of the word itself and the part of it that its followers take.
 _TOTAL, _RECALLED = 1, 2
+_NEAR_RANK_BITS = 12
 
 
 class Pairs:
@@ -30,16 +31,16 @@ class Pairs:
         self._tokens, self._hashes = tokens, word_hashes(tokens.words).view(np.int64) if keys is None else keys
         shift = len(tokens.words).bit_length()
         self._numbers, pairs = ranks(np.roll(tokens.codes, 1).astype(np.int64) << shift | tokens.codes)
-        self._pairs = self._hashes[np.stack([pairs >> shift, pairs & (1 << shift) - 1])]
+        self._pairs = self._hashes.take(np.stack([pairs >> shift, pairs & (1 << shift) - 1]))
 
     def counted(self) -> np.ndarray:
-        """The pairs and the words, with how often the block holds each."""
-        counts = np.concatenate([np.bincount(self._numbers), np.bincount(self._tokens.codes)])
-        return np.vstack([np.hstack([self._pairs, _marked(self._hashes, _TOTAL)]), counts])
+        """The pairs, with how often the block holds each."""
+        return np.vstack([self._pairs, np.bincount(self._numbers)])
 
-    def asked(self) -> np.ndarray:
-        """The keys whose counts in training the block needs."""
-        return np.hstack([self._pairs, _marked(self._hashes, _TOTAL), _marked(self._hashes, _RECALLED)])
+    def asked(self, n_known: int = 0) -> np.ndarray:
+        """The keys whose counts in training the block needs: its pairs, then two for each word after ``n_known``."""
+        words = self._hashes[n_known:]
+        return np.hstack([self._pairs, _marked(words, _TOTAL), _marked(words, _RECALLED)])
 
     def costs(self, counts: np.ndarray, spelled_bits: np.ndarray) -> np.ndarray:
         """The bits that each token takes, from the counts that were ``asked`` and the bits it takes to spell it out.
@@ -48,9 +49,9 @@ class Pairs:
         """
         tokens, n_pairs = self._tokens, self._pairs.shape[1]
         totals, taken = counts[n_pairs:].reshape(2, -1)
-        before = np.roll(tokens.codes, 1)
-        recalled = (counts[self._numbers] - 1).clip(0) / (totals + 1)[before]
-        share = (1 - taken / (totals + 1))[before] / (_places_in_runs(np.diff(tokens.offsets)) + _TEXT_PRIOR)
+        before = np.roll(tokens.codes, 1).astype(np.int64)
+        recalled = (counts - 1).clip(0).take(self._numbers) / (totals + 1).take(before)
+        share = (1 - taken / (totals + 1)).take(before) / (_places_in_runs(np.diff(tokens.offsets)) + _TEXT_PRIOR)
         with np.errstate(divide="ignore"):
             matched = np.log2(recalled + share * _earlier_repeats(tokens))
         return -np.logaddexp2(matched, np.log2(share * _TEXT_PRIOR) - spelled_bits)
@@ -68,13 +69,22 @@ class Followers:
 
 
 def parts_of(records: np.ndarray, n_parts: int) -> np.ndarray:
-    """The part of each pair, by a hash of both words, so that a common word is in all of them."""
-    return (keys_of(records) % np.uint64(n_parts)).astype(np.int64)
+    """The part of each pair, by a hash of both words, so that a common word is in all of them.
+
+    A word's followers of about the same rank stay together, as they pack better that way.
+    """
+    mixed = scramble(records[0] + (records[1] >> _NEAR_RANK_BITS << 32)) >> np.uint64(32)
+    return mixed.view(np.int64) * n_parts >> 32
+
+
+def word_totals(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often some words occur, as records that go with those of the pairs."""
+    return np.vstack([_marked(keys, _TOTAL), counts])
 
 
 def repeated(records: np.ndarray) -> np.ndarray:
-    """Of a part's final counts, all that add to a chance, and how much of each word's count those followers take."""
-    kept = records[:, records[2] > 1]
+    """Of a part's final counts, the words, the repeated pairs, and how much of each word's count those pairs take."""
+    kept = records.compress((records[2] > 1) | (records[1] == _TOTAL), axis=1)
     words, _, counts = kept[:, kept[1] != _TOTAL]
     return np.hstack([kept, summed(np.vstack([_marked(words, _RECALLED), counts - 1]))])
 
@@ -85,11 +95,14 @@ def _marked(words: np.ndarray, mark: int) -> np.ndarray:
 
 def _earlier_repeats(tokens: Tokens) -> np.ndarray:
     """How often each token has stood before in its text."""
-    lengths, words = np.diff(tokens.offsets), tokens.codes.astype(np.int64) << 32
-    by_word = np.sort(words | np.arange(len(words))) & 0xFFFFFFFF
-    starts = run_starts((words | np.repeat(np.arange(len(lengths)), lengths))[by_word])
-    repeats = np.empty(len(words), np.int32)
-    repeats[by_word] = _places_in_runs(np.diff(starts, append=len(words)))
+    lengths, places = np.diff(tokens.offsets), np.arange(len(tokens.codes), dtype=np.int32)
+    keys = tokens.codes.astype(np.int64) << 32 | places
+    keys.sort()
+    by_word, words = keys & 0xFFFFFFFF, (keys >> 32).astype(np.int32)
+    texts = np.repeat(np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))), lengths).take(by_word)
+    is_first = (words != np.roll(words, 1)) | (texts != np.roll(texts, 1))
+    repeats = np.empty_like(places)
+    repeats[by_word] = places - np.maximum.accumulate(places * is_first)
     return repeats
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from io import BytesIO
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,11 @@ import pyarrow as pa
 
 from tabknn.llm.kernels.arrays import run_starts, scramble
 
+# The bytes that small numbers take. The largest value of such a width means that the number follows in a wider one.
+_NARROW_WIDTHS = (1, 3)
+# So many packed bytes of one kind are worth compressing on their own.
+_FRAME_BYTES = 2048
+
 
 def keys_of(records: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each record's key."""
@@ -26,10 +33,29 @@ def distinct(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def summed(records: np.ndarray) -> np.ndarray:
     """Each key with the sum of its counts, in an order that depends on the keys alone."""
-    keys = keys_of(records)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return np.vstack([records[:2].take(order[starts], axis=1), np.add.reduceat(records[2][order], starts)])
+    order, keys = _sorted(keys_of(records))
+    starts = run_starts(keys)
+    totals = np.cumsum(records[2].take(order)).take(np.append(starts, len(keys))[1:] - 1)
+    return np.vstack([records[:2].take(order.take(starts), axis=1), np.diff(totals, prepend=0)])
+
+
+def ascending(records: np.ndarray) -> np.ndarray:
+    """The order in which records pack best."""
+    first, *others = records.view(np.uint64)
+    order = np.argsort(others[0]) if others else np.arange(len(first))
+    return order.take(_sorted(first.take(order))[0])
+
+
+def _sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of unsigned hashes, and the hashes in it."""
+    # A plain sort with positions in place of the low bits is quick, and leaves next to nothing for the indirect one.
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
+    order.sort()
+    order = (order & low_bits).view(np.int64)
+    hashes = hashes.take(order)
+    rest = np.argsort(hashes, kind="stable") if (hashes[1:] < hashes[:-1]).any() else slice(None)
+    return order[rest], hashes[rest]
 
 
 def by_part(parts: np.ndarray) -> np.ndarray:
@@ -45,14 +71,70 @@ def dealt(records: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, bytes]]
 
 
 def pack(records: np.ndarray) -> bytes:
-    """The records compressed. Bytes of equal rank are put together first, as the high ones are mostly alike."""
-    planes = np.ascontiguousarray(records, np.int64).view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    return np.array(records.shape, np.int64).tobytes() + pa.compress(planes.flatten(), "zstd", asbytes=True)
+    """Any records, compressed in their order. A key is held as a step from the last, which suits ascending ones."""
+    fields, planes = list(np.ascontiguousarray(records, np.int64)), []
+    if len(fields) > 1:
+        first, second = fields[:2]
+        starts, is_start = run_starts(first), np.zeros(len(first), bool)
+        fields[:2] = np.diff(first[starts], prepend=0), np.diff(second, prepend=0)
+        is_start[starts], fields[1][starts] = True, second[starts]
+        planes.append(np.packbits(is_start))
+    planes += [plane for numbers in fields for plane in _planes(numbers.view(np.uint64))]
+    body, cuts, end = np.concatenate(planes), [0], 0
+    for plane in planes[:-1]:
+        end += len(plane)
+        if end - cuts[-1] >= _FRAME_BYTES:
+            cuts.append(end)
+    codec = pa.Codec("zstd")
+    frames = (codec.compress(body[start:stop], asbytes=True) for start, stop in pairwise([*cuts, len(body)]))
+    return b"".join([np.array([*records.shape, len(body)], np.int64).tobytes(), *frames])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The records that were packed."""
-    n_fields, n_records = map(int, np.frombuffer(packed, np.int64, 2))
-    planes = np.frombuffer(pa.decompress(packed[16:], 8 * n_fields * n_records, "zstd", asbytes=True), np.uint8)
-    ordered = planes.reshape(n_fields, 8, n_records).transpose(0, 2, 1).flatten()
-    return ordered.view(np.int64).reshape(n_fields, n_records)
+    header = np.frombuffer(packed, np.int64, 3)
+    n_fields, n_records, n_bytes = header.tolist()
+    body = BytesIO(pa.decompress(packed[header.nbytes :], n_bytes, "zstd", asbytes=True))
+    if n_fields == 1:
+        return _numbers(body, n_records)[None]
+    is_start = np.unpackbits(np.frombuffer(body.read((n_records + 7) // 8), np.uint8), count=n_records).view(bool)
+    starts = np.flatnonzero(is_start)
+    first = np.cumsum(_numbers(body, len(starts)))
+    second, *others = (_numbers(body, n_records) for _ in range(n_fields - 1))
+    if len(starts) < n_records:
+        runs, totals = np.cumsum(is_start.astype(np.int64)) - 1, np.cumsum(second)
+        first, second = first.take(runs), totals - (totals - second).take(starts).take(runs)
+    return np.stack([first, second, *others])
+
+
+def n_packed(packed: bytes) -> int:
+    """How many records were packed."""
+    return int(np.frombuffer(packed, np.int64, 2)[1])
+
+
+def _planes(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """The bytes of unsigned numbers, width by width. Those of equal rank go together, as the high ones are alike."""
+
+    def cut(values: np.ndarray, width: int, goes_on: bool) -> list[np.ndarray]:
+        return [np.array([width, goes_on], np.uint8), *values.view(np.uint8).reshape(-1, 8).T[:width]]
+
+    widest = (int(numbers.max(initial=1)).bit_length() + 7) // 8
+    for width in (width for width in _NARROW_WIDTHS if width < widest):
+        largest = np.uint64(256**width - 1)
+        is_wider = numbers >= largest
+        if np.count_nonzero(is_wider) < 0.9 * len(numbers):
+            yield from cut(np.minimum(numbers, largest), width, True)
+            numbers = numbers.compress(is_wider)
+    yield from cut(numbers, widest, False)
+
+
+def _numbers(planes: BytesIO, n: int) -> np.ndarray:
+    """The next ``n`` numbers."""
+    width, goes_on = planes.read(2)
+    numbers = np.frombuffer(planes.read(n), np.uint8).astype(np.int64)
+    for rank in range(1, width):
+        numbers.view(np.uint8)[rank::8] = np.frombuffer(planes.read(n), np.uint8)
+    if goes_on:
+        wider = np.flatnonzero(numbers == 256**width - 1)
+        numbers[wider] = _numbers(planes, len(wider))
+    return numbers

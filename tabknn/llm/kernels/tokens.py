@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tabknn.llm.kernels.arrays import bytes_of, scramble, spans
+from tabknn.llm.kernels.arrays import binaries, bytes_of, offsets_of, scramble, spans
+from tabknn.llm.kernels.records import pack, unpack
 
 # The numbers below this are left to the hash of the empty word and to marks that stand in place of a word.
 _FIRST_RANK = 8
@@ -52,20 +54,75 @@ def word_hashes(words: pa.Array) -> np.ndarray:
 
 
 class ShortKeys:
-    """Stands the rank of each frequent word in for its hash while records are shuffled, as hashes do not compress."""
+    """Stands the rank of each frequent word in for its hash while records are shuffled, as hashes do not compress.
+
+    Attributes:
+        words: the word of each rank.
+    """
 
     def __init__(self, commonest_first: pa.Array) -> None:
+        self.words = pa.concat_arrays([pa.array([""] * _FIRST_RANK), commonest_first.cast(pa.string())])
         self._hashes = np.append(np.arange(_FIRST_RANK), word_hashes(commonest_first).view(np.int64))
         self._ascending, self._ranks = np.unique(self._hashes, return_index=True)
 
     def of(self, words: pa.Array) -> np.ndarray:
         """Each word's rank if it is frequent, or else its hash."""
-        hashes = word_hashes(words).view(np.int64)
+        keys = word_hashes(words).view(np.int64)
+        order = np.argsort(keys)
+        hashes = keys[order]
         places = np.searchsorted(self._ascending[:-1], hashes)
-        return np.where(self._ascending[places] == hashes, self._ranks[places], hashes)
+        keys[order] = np.where(self._ascending[places] == hashes, self._ranks[places], hashes)
+        return keys
+
+    def ordered(self, tokens: Tokens) -> tuple[Tokens, np.ndarray]:
+        """The same tokens with their words in the order of their keys, ranks before hashes, and those keys."""
+        keys = self.of(tokens.words)
+        order, places = np.argsort(keys.view(np.uint64)), np.empty(len(keys), np.int32)
+        places[order] = np.arange(len(keys))
+        return Tokens(tokens.words.take(order), places.take(tokens.codes), tokens.offsets), keys[order]
+
+    def is_rank(self, keys: np.ndarray) -> np.ndarray:
+        """Which keys are ranks rather than hashes."""
+        return keys.view(np.uint64) < len(self._hashes)
 
     def expanded(self, records: np.ndarray, n_fields: int) -> np.ndarray:
         """Records with hashes again in place of the keys in their first fields."""
         keys = records[:n_fields]
-        is_rank = (keys >= 0) & (keys < len(self._hashes))
-        return np.vstack([np.where(is_rank, self._hashes.take(keys, mode="clip"), keys), records[n_fields:]])
+        return np.vstack([np.where(self.is_rank(keys), self._hashes.take(keys, mode="clip"), keys), records[n_fields:]])
+
+
+class Block(NamedTuple):
+    """Some texts as ``ShortKeys.ordered`` tokens. What is known of the first ``n_shared`` words serves all blocks."""
+
+    doc_ids: list[int | None]
+    tokens: Tokens
+    keys: np.ndarray
+    n_shared: int
+
+    @classmethod
+    def of_texts(cls, doc_ids: pa.Array, texts: pa.Array, short_keys: ShortKeys) -> Block:
+        """A block that shares all its frequent words."""
+        tokens, keys = short_keys.ordered(tokenize(texts))
+        return cls(doc_ids.to_pylist(), tokens, keys, np.count_nonzero(short_keys.is_rank(keys)))
+
+    @classmethod
+    def of_ranks(cls, ranks: np.ndarray, short_keys: ShortKeys) -> Block:
+        """A block without texts, which holds some frequent words on behalf of all others."""
+        return cls([], Tokens(short_keys.words.take(ranks), np.zeros(0, np.int32), np.zeros(1, np.int64)), ranks, 0)
+
+    def packed(self, short_keys: ShortKeys) -> bytes:
+        """The block compressed. Only the words without a rank are spelled out."""
+        words, codes, offsets = self.tokens
+        ranks = self.keys[short_keys.is_rank(self.keys)]
+        letters, edges = bytes_of(words[len(ranks) :])
+        arrays = [pack(numbers[None]) for numbers in (np.diff(ranks, prepend=0), letters, np.diff(edges), codes)]
+        return pickle.dumps((self.doc_ids, offsets, self.n_shared, arrays))
+
+    @classmethod
+    def unpacked(cls, data: bytes, short_keys: ShortKeys) -> Block:
+        """The block that was packed."""
+        doc_ids, offsets, n_shared, arrays = pickle.loads(data)
+        steps, letters, lengths, codes = (unpack(packed)[0] for packed in arrays)
+        ranks, rare = np.cumsum(steps), binaries(letters.astype(np.uint8), offsets_of(lengths)).view(pa.string())
+        tokens = Tokens(pa.concat_arrays([short_keys.words.take(ranks), rare]), codes.astype(np.int32), offsets)
+        return cls(doc_ids, tokens, np.append(ranks, word_hashes(rare).view(np.int64)), n_shared)

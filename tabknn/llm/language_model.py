@@ -2,9 +2,9 @@
 
 Training takes all training texts. Their words are counted by a shuffle. The events in and between the words, and the
 pairs of words for the match model, are added up in a table that stays in Spark and grows with the corpus. An online
-mixer runs over each part of the events; the mixers are averaged. Scoring joins the texts to the table. Of the
-vocabulary only the most frequent words are broadcast, and the others are joined. See ``kernels.context_mixing`` and
-``kernels.matching`` for the model itself.
+mixer runs over each part of the events; the mixers are averaged. Scoring joins the texts to the table, for one kind
+of key at a time. The most frequent words are looked up once and broadcast, and the others by each block of texts that
+holds them. See ``kernels.context_mixing`` and ``kernels.matching`` for the model itself.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabknn.llm import count_tables
@@ -29,12 +30,14 @@ from tabknn.llm.kernels import context_mixing, matching
 from tabknn.llm.kernels.arrays import run_sums, slices, text_blocks
 from tabknn.llm.kernels.context_mixing import BitCounts, Counts, Events, Mixer, Spelling, openings_of
 from tabknn.llm.kernels.matching import Followers, Pairs
-from tabknn.llm.kernels.records import by_part, summed
-from tabknn.llm.kernels.tokens import ShortKeys, Tokens, tokenize
-from tabknn.runtime import materialize, measure
+from tabknn.llm.kernels.records import ascending, by_part, distinct, summed
+from tabknn.llm.kernels.tokens import Block, ShortKeys, Tokens, tokenize
+from tabknn.runtime import materialize, materialize_only, measure
 
-_SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double, rare array<string>"
+_SCORED_SCHEMA = "doc_id long, n_tokens long, n_bytes long, bits double, n_known long, gain double"
+_FACTS_SCHEMA = "first_rank long, facts binary"
 _LONGEST_FREQUENT_WORD = 32
+_FREQUENT_WORDS_PER_BLOCK = 100_000
 _COUNTS_PER_TASK = 1_000_000
 # The bytes of text, and of counted words, that a task works on at a time. More of them repeat in a larger block.
 _TEXT_BYTES, _SPELLED_BYTES = 8 << 20, 2 << 20
@@ -43,6 +46,8 @@ _PART_SIZE = 1_000_000
 # Every block sends a row to every part, so where there are many parts, so many of them travel together.
 _PARTS_PER_BUNDLE = 3
 _N_VECTOR_PARTS = 64
+# Blocks meet their answers in so many turns, since the shuffle of a turn is a second copy of both.
+_N_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,8 @@ class LanguageModel:
     Without any training text every decision is a coin toss and every word is unknown.
 
     Attributes:
-        table: the counted events, in ``n_parts`` parts, and the repeated pairs in as many more; see ``count_tables``.
+        table: the counted events, in ``n_parts`` parts, and the words and repeated pairs in as many more, all under
+            64-bit hashes; see ``count_tables``.
         short_counts: the counts of the contexts that all parts share.
         vocabulary: each distinct training ``word`` (the end token is the empty one) with its count ``n``.
         n_tokens: the number of training tokens.
@@ -81,7 +87,8 @@ class LanguageModel:
         context = docs.sparkSession.sparkContext
         texts = docs.select(text_of(text_column).alias("text"))
         counted = texts.mapInArrow(_count_block_by_block, "word string, n bigint")
-        stored = measure(counted.groupBy("word").agg(F.sum("n").alias("n")))
+        # Each block has added up its own words, so a further sum ahead of the shuffle would cost more than it saves.
+        stored = measure(counted.repartition("word").groupBy("word").agg(F.sum("n").alias("n")), frees_shuffles=True)
         # Neighbors in the alphabet share their starts, whose events are then made and sent only once.
         n_shares = max(context.defaultParallelism, stored.n_rows // _COUNTS_PER_TASK)
         shares = stored.frame.repartitionByRange(n_shares, "word").sortWithinPartitions("word")
@@ -100,21 +107,26 @@ class LanguageModel:
         singly, bundled = _Dealer(n_parts, n_parts), _Dealer.in_bundles(n_parts, context.defaultParallelism)
 
         def in_words(batches: Batches) -> Iterator[Placed]:
-            return map(bundled.events, _events_in_words(batches))
+            for rows in _word_blocks(batches):
+                spelling, counts = Spelling(rows["word"]), rows["n"].to_numpy()
+                yield bundled.events(np.vstack([spelling.records, spelling.spread(counts)]))
+                yield bundled.pairs(matching.word_totals(short_keys.value.of(rows["word"]), counts))
 
         def between_words(batches: Batches) -> Iterator[Placed]:
             for block in text_blocks(batches, _TEXT_BYTES):
-                tokens = tokenize(block["text"])
-                keys = short_keys.value.of(tokens.words)
+                tokens, keys = short_keys.value.ordered(tokenize(block["text"]))
                 openings, numbers = openings_of(tokens, keys)
                 yield bundled.events(np.vstack([openings, np.bincount(numbers)]))
                 yield bundled.pairs(Pairs(tokens, keys).counted())
 
         def finish(part: int, sums: np.ndarray) -> Placed:
             if part < n_parts:
-                return singly.events(summed(short_keys.value.expanded(sums, 1)))
-            pairs, parts = singly.pairs(matching.repeated(sums))
-            return short_keys.value.expanded(pairs, 2), parts
+                records, parts = singly.events(short_keys.value.expanded(sums, 1))
+            else:
+                pairs, parts = singly.pairs(matching.repeated(sums))
+                records = short_keys.value.expanded(pairs, 2)
+            order = ascending(records)
+            return records.take(order, axis=1), parts[order]
 
         dealt = count_tables.deal(shares, in_words).union(count_tables.deal(texts, between_words))
         table = count_tables.add_up(dealt, finish)
@@ -128,40 +140,74 @@ class LanguageModel:
         probability under word counts that are all raised by a half), ``score`` (that under the mixing model) and
         ``bits_per_byte`` (its bits over the bytes of the tokens, each with one separator).
         """
-        n_parts, short_counts, mixer, frequent = self.n_parts, self.short_counts, self.mixer, self.frequent_words
-        dealer = _Dealer.in_bundles(n_parts, docs.sparkSession.sparkContext.defaultParallelism)
-        short_keys = self.short_keys
-
-        def ask(tokens: Tokens) -> Placed:
-            return _Questions(tokens, short_keys.value, dealer).placed()
-
-        def answerer(part: int, records: np.ndarray) -> Answer:
-            if part >= n_parts:
-                followers = Followers(records)
-                return lambda asked: followers.get(short_keys.value.expanded(asked, 2))
-            counts = Counts(short_counts.value, records)
-            return lambda asked: _costs(mixer, counts, short_keys.value.expanded(asked, 1)).view(np.int32)
-
-        def finish(doc_ids: pa.Array, tokens: Tokens, answers: np.ndarray) -> pa.RecordBatch:
-            bits = _Questions(tokens, short_keys.value, dealer).bits(answers)
-            return _text_totals(doc_ids, tokens, bits, frequent.value)
-
-        texts = ids_and_texts(docs, id_column, text_column)
-        table = self.table.withColumn("part", dealer.bundle_of(F.col("part")))
-        scored = count_tables.join_texts(texts, table, _TEXT_BYTES, ask, answerer, finish, _SCORED_SCHEMA)
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode("rare").alias("word")).join(self.vocabulary.hint("merge"), "word")
-        known = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.expr("sum(log10(2 * n + 1)) AS rare_gain"))
+        scored = materialize_only(partial(self._totals, ids_and_texts(docs, id_column, text_column)))
         unknown_word = math.log10(0.5 / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        return scored.join(known, "row", "left").select(
+        return scored.select(
             "doc_id",
             "n_tokens",
-            F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
-            (F.col("n_tokens") * unknown_word + F.expr("gain + coalesce(rare_gain, 0)")).alias("base_score"),
+            "n_known",
+            (F.col("n_tokens") * unknown_word + F.col("gain")).alias("base_score"),
             (F.col("bits") * -math.log10(2)).alias("score"),
             F.expr("bits / n_bytes AS bits_per_byte"),
         )
 
+    def _totals(self, texts: DataFrame) -> DataFrame:
+        """A row of the ``_SCORED_SCHEMA`` for each text."""
+        context = texts.sparkSession.sparkContext
+        short_counts, mixer, short_keys = self.short_counts, self.mixer, self.short_keys
+        dealer = _Dealer.in_bundles(self.n_parts, context.defaultParallelism)
+        table = self.table.withColumn("part", dealer.bundle_of(F.col("part")))
+        events, pairs = table.where(F.col("part") < self.n_parts), table.where(F.col("part") >= self.n_parts)
+        blocks, holds_texts = self._blocks(texts), F.col("block") >= 0
+
+        def asking(kind: Callable[[_Questions], Placed]) -> Callable[[bytes], Placed]:
+            return lambda block: kind(_Questions(block, short_keys.value, dealer))
+
+        def costing(opens: bool, records: np.ndarray) -> Answer:
+            counts = Counts(short_counts.value, records.compress(context_mixing.is_opening(records) == opens, axis=1))
+            return lambda asked: _costs(mixer, counts, short_keys.value.expanded(asked, 1)).view(np.int32)
+
+        def counting(records: np.ndarray) -> Answer:
+            followers = Followers(records)
+            return lambda asked: followers.get(short_keys.value.expanded(asked, 2))
+
+        answers = [
+            count_tables.look_up(blocks, events, asking(_Questions.in_words), partial(costing, False)),
+            count_tables.look_up(blocks, pairs, asking(_Questions.pairs), counting),
+            count_tables.look_up(blocks, events, asking(_Questions.openings), partial(costing, True)),
+        ]
+
+        def finish_words(block: bytes, found: list[np.ndarray]) -> pa.RecordBatch:
+            asked = _Questions(block, short_keys.value, dealer)
+            return pa.record_batch({"first_rank": asked.keys[:1], "facts": [asked.facts(found)[0].tobytes()]})
+
+        listed = sorted(count_tables.join_answers(blocks, answers, ~holds_texts, finish_words, _FACTS_SCHEMA).collect())
+        by_rank = context.broadcast(np.hstack([np.frombuffer(row.facts).reshape(3, -1) for row in listed]))
+
+        def finish(block: bytes, found: list[np.ndarray]) -> pa.RecordBatch:
+            return _Questions(block, short_keys.value, dealer).totals(found, by_rank.value)
+
+        turns = (holds_texts & (F.pmod(F.xxhash64("block"), F.lit(_N_TURNS)) == n) for n in range(_N_TURNS))
+        scored = [count_tables.join_answers(blocks, answers, turn, finish, _SCORED_SCHEMA) for turn in turns]
+        return reduce(DataFrame.union, scored)
+
+    def _blocks(self, texts: DataFrame) -> DataFrame:
+        """The texts as stored blocks, and the frequent words as blocks with negative numbers."""
+        short_keys, n_ranks, step = self.short_keys, len(self.short_keys.value.words), _FREQUENT_WORDS_PER_BLOCK
+
+        def of_texts(batches: Batches) -> Iterator[bytes]:
+            for rows in text_blocks(batches, _TEXT_BYTES):
+                yield Block.of_texts(rows["doc_id"], rows["text"], short_keys.value).packed(short_keys.value)
+
+        def of_ranks(batches: Batches) -> Iterator[bytes]:
+            for first in (first for batch in batches for first in batch["id"].to_pylist()):
+                ranks = np.arange(first, min(first + step, n_ranks))
+                yield Block.of_ranks(ranks, short_keys.value).packed(short_keys.value)
+
+        firsts = texts.sparkSession.range(0, n_ranks, step, math.ceil(n_ranks / step))
+        words = count_tables.blocks_of(firsts, of_ranks).withColumn("block", F.bitwise_not("block"))
+        return materialize(count_tables.blocks_of(texts, of_texts).union(words))
+
 
 @dataclass(frozen=True)
 class _Dealer:
@@ -177,48 +223,82 @@ class _Dealer:
 
     def events(self, records: np.ndarray) -> Placed:
         """Events with their bundles."""
-        return records, context_mixing.parts_of(records, self.n_parts) % self.n_bundles
+        return records, self._bundles(0).take(context_mixing.parts_of(records, self.n_parts))
 
     def pairs(self, records: np.ndarray) -> Placed:
         """Pairs with their bundles."""
-        return records, self.n_parts + matching.parts_of(records, self.n_parts) % self.n_bundles
+        return records, self._bundles(self.n_parts).take(matching.parts_of(records, self.n_parts))
 
     def bundle_of(self, part: Column) -> Column:
         """The bundle of a stored part of either kind."""
         return part - part % self.n_parts + part % self.n_parts % self.n_bundles
 
+    def _bundles(self, first: int) -> np.ndarray:
+        return (first + np.arange(self.n_parts) % self.n_bundles).astype(np.min_scalar_type(first + self.n_bundles))
+
 
 class _Questions:
-    """The keys that a block of texts looks up in the table."""
-
-    def __init__(self, tokens: Tokens, short_keys: ShortKeys, dealer: _Dealer) -> None:
-        keys = short_keys.of(tokens.words)
-        self._openings, self._opening_numbers = openings_of(tokens, keys)
-        self._spelling, self._pairs = Spelling(tokens.words), Pairs(tokens, keys)
-        self._codes = tokens.codes
-        events = map(dealer.events, (self._openings, self._spelling.records))
-        self._records, self._parts = zip(*events, dealer.pairs(self._pairs.asked()))
-
-    def placed(self) -> Placed:
-        """The openings, the events inside the words, and the pairs."""
-        return np.hstack(self._records), np.concatenate(self._parts)
-
-    def bits(self, answers: np.ndarray) -> np.ndarray:
-        """The bits that each token takes."""
-        found, n_openings = np.empty_like(answers), self._openings.shape[1]
-        found[by_part(np.concatenate(self._parts))] = answers
-        costs, counts = np.split(found, [n_openings + self._spelling.records.shape[1]])
-        opening_bits, inner_bits = np.split(costs.astype(np.int32).view(np.float32), [n_openings])
-        spelled = opening_bits[self._opening_numbers] + self._spelling.collect(inner_bits)[self._codes]
-        return self._pairs.costs(counts, spelled)
-
-
-def _costs(mixer: Mixer, counts: Counts, events: np.ndarray) -> np.ndarray:
+    """The three kinds of keys that a packed block looks up in the table. Answers are listed in the same order."""
+
+    def __init__(self, block: bytes, short_keys: ShortKeys, dealer: _Dealer) -> None:
+        self.doc_ids, self.tokens, self.keys, self._n_shared = Block.unpacked(block, short_keys)
+        self._dealer = dealer
+
+    @cached_property
+    def _spelling(self) -> Spelling:
+        return Spelling(self.tokens.words[self._n_shared :])
+
+    @cached_property
+    def _pairs(self) -> Pairs:
+        return Pairs(self.tokens, self.keys)
+
+    @cached_property
+    def _openings(self) -> tuple[np.ndarray, np.ndarray]:
+        return openings_of(self.tokens, self.keys)
+
+    def in_words(self) -> Placed:
+        """The events inside the words that are not shared."""
+        return self._dealer.events(self._spelling.records)
+
+    def pairs(self) -> Placed:
+        """The pairs, and the counts of the words that are not shared."""
+        return self._dealer.pairs(self._pairs.asked(self._n_shared))
+
+    def openings(self) -> Placed:
+        """The events between the words."""
+        return self._dealer.events(self._openings[0])
+
+    def facts(self, answers: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with the inner bits and the two counts of the words that are not shared, and the counts of the pairs."""
+        inner_bits = self._spelling.collect(_as_asked(self.in_words(), answers[0].astype(np.int32).view(np.float32)))
+        counts = _as_asked(self.pairs(), answers[1])
+        of_pairs, of_words = np.split(counts, [len(counts) - 2 * len(inner_bits)])
+        return np.vstack([inner_bits, of_words.reshape(2, len(inner_bits))]), of_pairs
+
+    def totals(self, answers: list[np.ndarray], facts_by_rank: np.ndarray) -> pa.RecordBatch:
+        """The ``_text_totals``, given also the ``facts`` of the frequent words."""
+        own, of_pairs = self.facts(answers)
+        inner_bits, seen, taken = np.hstack([facts_by_rank.take(self.keys[: self._n_shared], axis=1), own])
+        opening_bits = _as_asked(self.openings(), answers[2].astype(np.int32).view(np.float32))
+        spelled = opening_bits.take(self._openings[1]) + inner_bits.take(self.tokens.codes)
+        bits = self._pairs.costs(np.concatenate([of_pairs, seen, taken]), spelled)
+        return _text_totals(pa.array(self.doc_ids, pa.int64()), self.tokens, bits, seen)
+
+
+def _as_asked(asked: Placed, answers: np.ndarray) -> np.ndarray:
+    """Answers that came part by part, in the order of their keys."""
+    found = np.empty_like(answers)
+    found[by_part(asked[1])] = answers
+    return found
+
+
+def _costs(mixer: Mixer, counts: Counts, asked: np.ndarray) -> np.ndarray:
     """The bits of each event. Events with the same last bytes go together, as they read the same counts."""
+    events, numbers = distinct(asked)
     order = np.sort((events[1] & 0x7FFFFFFF) << 32 | np.arange(events.shape[1])) & 0xFFFFFFFF
     costs = np.empty(len(order), np.float32)
     costs[order] = mixer.costs(counts, Events.of(events.take(order, axis=1)))
-    return costs
+    return costs[numbers]
 
 
 def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -228,22 +308,20 @@ def _count_block_by_block(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "n": np.bincount(codes)})
 
 
-def _events_in_words(batches: Batches) -> Iterator[np.ndarray]:
-    """The counted events of counted words. Batches are joined, since more words have more starts in common."""
+def _word_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Counted words, as many as are spelled at a time. Batches are joined, since more words share more starts."""
 
-    def spelled(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for part in slices(pc.binary_length(rows["word"]).to_numpy(), 2 * _SPELLED_BYTES, len(rows)):
-            spelling = Spelling(rows[part]["word"])
-            yield np.vstack([spelling.records, spelling.spread(rows[part]["n"].to_numpy())])
+    def cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (rows[part] for part in slices(pc.binary_length(rows["word"]).to_numpy(), 2 * _SPELLED_BYTES, len(rows)))
 
     waiting = []
     for batch in batches:
         waiting.append(batch)
         if sum(rows["word"].nbytes for rows in waiting) >= _SPELLED_BYTES:
-            yield from spelled(pa.concat_batches(waiting))
+            yield from cut(pa.concat_batches(waiting))
             waiting = []
     if waiting:
-        yield from spelled(pa.concat_batches(waiting))
+        yield from cut(pa.concat_batches(waiting))
 
 
 def _fit_predictors(events: DataFrame) -> tuple[Broadcast[BitCounts], Mixer]:
@@ -260,7 +338,7 @@ def _fit_predictors(events: DataFrame) -> tuple[Broadcast[BitCounts], Mixer]:
 
     def adapt(batches: Batches) -> np.ndarray:
         evidence = Mixer().evidence()
-        for records in stored_records(batches):
+        for records in map(summed, stored_records(batches)):
             mixer = Mixer()
             mixer.learn(Counts(shared.value, records), Events.of(records), records[2])
             evidence += mixer.evidence()
@@ -293,23 +371,16 @@ def _sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray])
     return np.concatenate([np.frombuffer(numbers, kind) for _, numbers in sums]) if sums else nothing
 
 
-def _text_totals(doc_ids: pa.Array, tokens: Tokens, bits: np.ndarray, frequent: pa.Table) -> pa.RecordBatch:
-    """Each text's bits, the log10 by which its frequent words beat unknown ones, and the words left to look up."""
+def _text_totals(doc_ids: pa.Array, tokens: Tokens, bits: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    """Each text's bits, and the log10 by which its words beat unknown ones if training has ``seen`` them so often."""
     words, codes, offsets = tokens
-    places = pc.index_in(frequent["word"], words)
-    seen = np.zeros(len(words))
-    seen[places.drop_null().to_numpy()] = frequent["n"].filter(places.is_valid()).to_numpy()
-    gains = np.log10(2 * seen + 1)[codes]
-    rare = np.flatnonzero(gains == 0)
-    rare_offsets = np.searchsorted(rare, offsets)
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "n_tokens": np.diff(offsets),
             "n_bytes": run_sums(pc.binary_length(words).to_numpy()[codes] + 1, offsets),
             "bits": run_sums(bits, offsets),
-            "n_known": np.diff(offsets - rare_offsets),
-            "gain": run_sums(gains, offsets),
-            "rare": pa.ListArray.from_arrays(rare_offsets, words.take(codes[rare])),
+            "n_known": run_sums((seen > 0).take(codes), offsets),
+            "gain": run_sums(np.log10(2 * seen + 1).take(codes), offsets),
         }
     )
